@@ -31,13 +31,17 @@ def percent(part: ColumnOrName, base: ColumnOrName) -> Column:
 def rounded_percent(part: ColumnOrName, base: ColumnOrName, digits: int = 2) -> Column:
     """The exact ``100 * part / base`` of two decimals, rounded half away from zero to at most 5 digits.
 
-    Spark rounds a decimal quotient to six places, and rounding that again would lift 0.0049999996 to 0.01.
-    Taking the remainder off first cuts the quotient one digit past ``digits``, so it is rounded only once.
+    Doubles are far cheaper and decide the rounding unless the value is huge or lies next to a tie. Only then is
+    it divided in decimals. Spark rounds such a quotient to six places, and rounding that again would lift
+    0.0049999996 to 0.01; taking the remainder off first cuts it one digit past ``digits`` instead.
     """
-    base = as_column(base)
+    base, unit = as_column(base), Decimal(1).scaleb(-digits)
+    units = percent(part, base) * 10**digits
+    is_clear = (F.abs(units) < 1e9) & (F.abs(units - F.rint(units)) < 0.499)
     hundredfold = as_column(part) * 100
-    remainder = F.try_mod(hundredfold, base * F.lit(Decimal(1).scaleb(-digits - 1)))
-    return F.round(F.try_divide(hundredfold - remainder, base), digits).cast(f"decimal(38,{digits})")
+    remainder = F.try_mod(hundredfold, base * F.lit(unit / 10))
+    exact = F.round(F.try_divide(hundredfold - remainder, base), digits)
+    return F.when(is_clear, F.rint(units).try_cast("int") * F.lit(unit)).otherwise(exact).cast(f"decimal(38,{digits})")
 
 
 def percent_diff(first: ColumnOrName, second: ColumnOrName) -> Column:

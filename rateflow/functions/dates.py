@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def naive_utc(value: datetime) -> datetime:
     return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
 
 
+def epoch_micros(value: datetime) -> int:
+    """The microseconds from 1970 to a time."""
+    return (naive_utc(value) - EPOCH) // timedelta(microseconds=1)
+
+
 def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.lit(naive_utc(value).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -1,13 +1,16 @@
-"""Reducing rows to one per key, joining such rows back, and handing out new keys."""
+"""Reducing rows to one per key, and giving keys to rows that have none."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateflow.functions.columns import differs
+from rateflow.operators.skew import split_hot
 from rateflow.sources.workspace import materialize
 
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
@@ -24,14 +27,28 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, of which one key may hold any share, to an aggregate over the same keys.
+def greatest_in_groups(rows: DataFrame, group: Sequence[str], key: str, order: Sequence[str]) -> DataFrame:
+    """The greatest row per group and non-null ``key``, with each group left in one task and sorted by the key.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. An
-    aggregate is already partitioned by its keys, would get no shuffle, and would so pin the hot key to one
-    task. Rebalancing the aggregate prevents that. Whether it is small enough to broadcast is left to Spark.
+    Windows and aggregations over the groups then need no further shuffle. A hot group is reduced to one row
+    per key before it is gathered, so the key must come from a bounded set, such as the days of the calendar.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    ordinary, hot = split_hot(rows, group)
+    candidates = ordinary if hot is None else ordinary.unionByName(greatest_per_key(hot, [*group, key], order))
+    next_key = F.lead(key).over(Window.partitionBy(*group).orderBy(key, *order))
+    return candidates.withColumn("_next_key", next_key).where(differs("_next_key", key)).drop("_next_key")
+
+
+def with_row_identity(rows: DataFrame, name: str) -> DataFrame:
+    """Add a value that tells even exact copies apart and is the same whenever a row is read: its place on disk.
+
+    Rows that don't come straight from Parquet files are written out first.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")
+        return rows.withColumn(name, F.struct(place["file_path"].alias("file"), place["row_index"].alias("row")))
+    except AnalysisException:
+        return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def with_new_ids(rows: DataFrame, existing: DataFrame, name: str = "id") -> DataFrame:

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.sources.stored import NO_MONTH, Batch, StoredTable, month_number, months_of
-from rateflow.sources.workspace import materialize
+from rateflow.sources.stored import Batch, StoredTable
+from rateflow.sources.workspace import materialize, temporary_steps
 
 
 class DuplicateKeyError(ValueError):
     """A batch has a merge key more than once, so it is unclear which row should be stored."""
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with the columns that any of them has."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 def merged(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` with ``changes`` updating or adding rows by key. Null keys match nothing.
 
@@ -28,7 +34,7 @@ def merged(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     untouched = target.join(changes.select(*keys), keys, "left_anti").select(*target.columns)
     if retained:
         changes = changes.join(target.select(*keys, *retained), keys, "left")
-    return untouched.unionByName(changes, allowMissingColumns=True)
+    return union_all([untouched, changes])
 
 
 def merge_into(table: StoredTable, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
@@ -38,13 +44,12 @@ def merge_into(table: StoredTable, changes: DataFrame, keys: Sequence[str], batc
     """
     if table.has(batch):
         return
-    changes = materialize(changes)
-    month = month_number(table.monthly_by) if table.monthly_by else F.lit(NO_MONTH)
-    per_key = changes.groupBy(*keys).agg(F.min(month).alias("_month"), F.count("*").alias("_rows"))
-    repeated_by_month = dict(per_key.groupBy("_month").agg(F.count_if(F.col("_rows") > 1)).collect())
-    if repeated := sum(repeated_by_month.values()):
-        raise DuplicateKeyError(f"{repeated} values of ({', '.join(keys)}) occur more than once in the batch.")
-    if repeated_by_month or batch or not table.exists():
+    with temporary_steps(table.spark):
+        changes = materialize(changes)
+        per_key = changes.groupBy(*keys).agg(F.min(table.month()).alias("_month"), F.count("*").alias("_rows"))
+        repeated_by_month = dict(per_key.groupBy("_month").agg(F.count_if(F.col("_rows") > 1)).collect())
+        if repeated := sum(repeated_by_month.values()):
+            raise DuplicateKeyError(f"{repeated} values of ({', '.join(keys)}) occur more than once in the batch.")
         table.rewrite(repeated_by_month.keys(), lambda stored: merged(stored, changes, keys), batch)
 
 
@@ -53,11 +58,10 @@ def fold_into(
 ) -> None:
     """Add partial aggregates to the stored ones; ``combine`` reduces both together to one row per key.
 
-    ``partials`` is read twice and should be materialized. Counts and sums need a ``batch``, which keeps a
+    ``partials`` is read twice and should be cheap to compute. Counts and sums need a ``batch``, which keeps a
     repeated call from adding them again.
     """
-    months = months_of(partials, table.monthly_by) if table.monthly_by else {NO_MONTH}
-    table.rewrite(months, lambda stored: combine(stored.unionByName(partials, allowMissingColumns=True)), batch)
+    table.rewrite(table.months_for(partials), lambda stored: combine(union_all([stored, partials])), batch)
 
 
 def not_yet_in(rows: DataFrame, tables: Sequence[StoredTable], keys: Sequence[str]) -> DataFrame:
@@ -65,7 +69,6 @@ def not_yet_in(rows: DataFrame, tables: Sequence[StoredTable], keys: Sequence[st
 
     The tables must be split by the same column, and the key must determine its value.
     """
-    months = months_of(rows, tables[0].monthly_by)
-    for table in tables:
-        rows = rows.join(table.read(months).select(*keys).distinct(), list(keys), "left_anti")
-    return rows
+    months = tables[0].months_for(rows) if any(table.exists() for table in tables) else None
+    seen = union_all(table.read(months).select(*keys) for table in tables).distinct()
+    return rows.join(seen, list(keys), "left_anti")

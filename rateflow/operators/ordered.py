@@ -1,9 +1,9 @@
 """Window calculations over groups of any size.
 
 A Spark window sorts each group in one task, which fails when one feed or one day holds a third of a table.
-Here groups are counted first. Those of ordinary size get plain windows. Hot ones are cut into consecutive
-blocks by range partitioning; each block gets its own window, and what it needs to know about the other
-blocks comes from a second window over one summary row per block.
+Here only groups of ordinary size get plain windows. Hot ones are cut into consecutive blocks by range
+partitioning; each block gets its own window, and what it needs to know about the other blocks comes from a
+second window over one summary row per block.
 """
 
 from __future__ import annotations
@@ -11,23 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import ColumnOrName, as_column, or_default
+from rateflow.operators.skew import slot_count, split_hot
 from rateflow.sources.workspace import materialize
 
-# The session setting for the number of rows above which a group is hot, and its default.
-HOT_GROUP_SETTING = "spark.rateflow.hotGroupRows"
-HOT_GROUP_ROWS = 200_000
-
 _BLOCK = "_block"
-# Blocks reach their tasks by hash, which evens out only if each task gets several.
-_BLOCKS_PER_TASK = 4
-
-
-def _hot_group_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -40,38 +31,38 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by non-null ``keys``, ascending within each group by ``order``.
+    """Rows grouped by ``keys``, ascending within each group by ``order``.
+
+    The order must tell distinct rows of a group apart. Each method adds one column; ``rows`` ends the chain::
 
-    The order must tell distinct rows of a group apart. Each method adds one column; ``rows`` ends the chain.
+        OrderedGroups.of(log, ["feed_id"], ["quote_id"]).greatest_before("mark", "updated_at").rows()
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame | None = None
+    hot_is_written: bool = True
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> OrderedGroups:
-        """Find and cut the hot groups, counting repeated rows once if ``distinct`` is set.
+        """Find and cut the hot groups. ``rows`` is read more than once and should be cheap to compute.
 
-        ``rows`` is read more than once and should be a table, not a long calculation.
+        ``condense`` is an aggregation within the groups to apply first, such as ``DataFrame.distinct``. For
+        ordinary groups it shares the shuffle of the windows.
         """
-
-        def gathered(small_groups: DataFrame) -> DataFrame:
-            return small_groups.repartition(*keys).distinct() if distinct else small_groups
-
-        spark = rows.sparkSession
-        sizes = rows.groupBy(*keys).count().where(F.col("count") > _hot_group_rows(spark))
-        hot_keys = materialize(sizes.select(*keys))
-        if hot_keys.isEmpty():
-            return cls(keys, order, gathered(rows), None)
-        hot = rows.join(hot_keys, list(keys), "left_semi")
-        blocks = _BLOCKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        cut = (hot.distinct() if distinct else hot).repartitionByRange(blocks, *keys, *order)
-        ordinary = gathered(rows.join(hot_keys, list(keys), "left_anti"))
-        return cls(keys, order, ordinary, materialize(cut.withColumn(_BLOCK, F.spark_partition_id())))
+        ordinary, hot = split_hot(rows, keys)
+        if hot is not None:
+            blocks = condense(hot).repartitionByRange(slot_count(rows.sparkSession), *keys, *order)
+            # Range bounds come from a sample. Writing the blocks keeps them the same if a task is retried.
+            hot = materialize(blocks.withColumn(_BLOCK, F.spark_partition_id()))
+        return cls(keys, order, condense(ordinary.repartition(*keys)), hot)
 
     def previous(self, name: str, *columns: str) -> OrderedGroups:
         """A struct of columns of the row before; null in a group's first row."""
@@ -133,15 +124,27 @@ class OrderedGroups:
             combine=lambda _, across: across,
         )
 
+    def median(self, name: str) -> OrderedGroups:
+        """The exact median of the first order column, the lower middle value for an even count.
+
+        That column must not be null.
+        """
+        is_middle = F.col("_rank") == F.shiftright(F.col("_size") - 1, 1)
+        ranked = self.rows_before("_rank").overall("_size", F.sum, F.lit(1))
+        groups = ranked.overall(name, F.max, F.when(is_middle, F.col(self.order[0])))
+        return groups._each(lambda rows: rows.drop("_rank", "_size"))
+
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later steps see only those."""
-        hot = None if self.hot is None else self.hot.where(condition)
-        return replace(self, ordinary=self.ordinary.where(condition), hot=hot)
+        return self._each(lambda rows: rows.where(condition))
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_BLOCK))
 
+    def _each(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
+
     def _add(
         self,
         name: str,
@@ -151,32 +154,21 @@ class OrderedGroups:
         combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
         """Run ``scan`` within each block and across the blocks' summaries, and ``combine`` the two."""
-        ordinary = self.ordinary.withColumn(name, scan(value, Window.partitionBy(*self.keys).orderBy(*self.order)))
+        group = Window.partitionBy(*self.keys)
+        ordinary = self.ordinary.withColumn(name, scan(value, group.orderBy(*self.order)))
         if self.hot is None:
             return replace(self, ordinary=ordinary)
-        block = [*self.keys, _BLOCK]
-        summaries = self.hot.groupBy(*block).agg(summarize(value).alias("_summary"))
-        across = scan(F.col("_summary"), Window.partitionBy(*self.keys).orderBy(_BLOCK))
-        hot = (
-            self.hot.withColumn(name, scan(value, Window.partitionBy(*block).orderBy(*self.order)))
-            .join(summaries.select(*block, across.alias("_across")), block)
-            .withColumn(name, combine(F.col(name), F.col("_across")))
-            .drop("_across")
+        # The blocks are read twice, for their rows and for their summaries, so earlier steps are written out.
+        blocks = self.hot if self.hot_is_written else materialize(self.hot)
+        # As a struct, the key of a block matches even where a part of it is null.
+        block = F.struct(*self.keys, _BLOCK)
+        summaries = (
+            blocks.groupBy(*self.keys, _BLOCK)
+            .agg(summarize(value).alias("_summary"))
+            .select(block.alias("_key"), scan(F.col("_summary"), group.orderBy(_BLOCK)).alias("_across"))
         )
-        return replace(self, ordinary=ordinary, hot=materialize(hot))
-
-
-def with_median(rows: DataFrame, keys: Sequence[str], value: str, tie_break: str, name: str) -> DataFrame:
-    """Give each row the exact median of its group's non-null values, the lower middle one for an even count.
-
-    ``tie_break`` must be unique within a group, so that a mass of equal values can be cut into blocks too.
-    """
-    is_middle = F.col("_rank") == F.shiftright(F.col("_size") - 1, 1)
-    return (
-        OrderedGroups.of(materialize(rows), keys, [value, tie_break])
-        .rows_before("_rank")
-        .overall("_size", F.sum, F.lit(1))
-        .overall(name, F.max, F.when(is_middle, F.col(value)))
-        .rows()
-        .drop("_rank", "_size")
-    )
+        within = scan(value, Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order))
+        # Fewer hot groups than slots, cut at fewer places than slots, have under two summaries per slot.
+        hot = blocks.withColumn("_key", block).join(F.broadcast(summaries), "_key")
+        hot = hot.select(*blocks.columns, combine(within, F.col("_across")).alias(name))
+        return replace(self, ordinary=ordinary, hot=hot, hot_is_written=False)

@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 
 def along(keys: Sequence[str], day: str = "date_val") -> WindowSpec:
-    """The window over a series in date order. Its range frames count calendar days."""
-    return Window.partitionBy(*keys).orderBy(F.unix_date(day))
+    """The window over a series in date order."""
+    return Window.partitionBy(*keys).orderBy(day)
+
+
+def days_around(keys: Sequence[str], first: int, last: int, day: str = "date_val") -> WindowSpec:
+    """The window over the rows of a series from ``first`` to ``last`` calendar days away; the past is negative."""
+    return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(first, last)
 
 
 def with_previous(
     series: DataFrame, keys: Sequence[str], columns: Sequence[str], day: str = "date_val", step: int = 1
 ) -> DataFrame:
     """Add ``prev``, a struct of the columns of the row exactly ``step`` days earlier; null after a gap."""
-    window = Window.partitionBy(*keys).orderBy(day)
+    window = along(keys, day)
     is_adjacent = F.datediff(day, F.lag(day).over(window)) == step
     return series.withColumn("prev", F.when(is_adjacent, F.lag(F.struct(*columns)).over(window)))
 

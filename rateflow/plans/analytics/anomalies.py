@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.functions.change import excess_move, percent_change, rounded_percent_change
-from rateflow.operators.series import adjacent, along, with_run
-from rateflow.plans.history.current import SERIES, SERIES_DAY, by_series
+from rateflow.operators.series import adjacent, days_around, with_run
+from rateflow.plans.history.current import SERIES, SERIES_DAY
 
 
 def spikes(days: DataFrame, limit_percent: int = 10, look_back_days: int = 7, min_days: int = 3) -> DataFrame:
     """The days more than the limit away from the median of the days just before, if there are enough of those."""
-    earlier_rates = F.collect_list("rate").over(along(SERIES).rangeBetween(-look_back_days, -1))
+    earlier_rates = F.collect_list("rate").over(days_around(SERIES, -look_back_days, -1))
     count = F.size("earlier")
+    median = F.get("earlier", F.shiftright(count - 1, 1))
     return (
         days.withColumn("earlier", F.sort_array(earlier_rates))
         .where(count >= min_days)
-        .select(*SERIES_DAY, "rate", F.get("earlier", F.shiftright(count - 1, 1)).alias("baseline"), count.alias("baseline_days"))
+        .select(*SERIES_DAY, "rate", median.alias("baseline"), count.alias("baseline_days"))
         .where(excess_move("baseline", "rate", limit_percent) > 0)
         .withColumn("deviation_pct", percent_change("baseline", "rate"))
     )
@@ -38,7 +39,7 @@ def frozen_runs(days: DataFrame, min_days: int = 5) -> DataFrame:
     days_at_rate = F.sum("run_days").over(Window.partitionBy(*SERIES, "rate"))
     all_days = F.sum("run_days").over(Window.partitionBy(*SERIES))
     return (
-        with_run(by_series(days), SERIES, "rate")
+        with_run(days, SERIES, "rate")
         .groupBy(*SERIES, "rate", "run")
         .agg(
             F.min("date_val").alias("run_start"),

@@ -9,9 +9,9 @@ from rateflow.functions.change import excess_move, percent_change
 from rateflow.functions.dates import days_from_to
 from rateflow.operators.components import connected_components
 from rateflow.operators.correlation import pairwise_correlation
-from rateflow.operators.ordered import with_median
+from rateflow.operators.ordered import OrderedGroups
 from rateflow.operators.series import adjacent, along
-from rateflow.plans.history.current import good_days
+from rateflow.plans.history.current import current_rates_by_day, latest_statements
 from rateflow.sources.workspace import materialize
 
 PAIR_DAY = ("pair", "date_val")
@@ -26,10 +26,19 @@ def listed_only(log: DataFrame, currency_pairs: DataFrame) -> DataFrame:
     return log.join(currency_pairs, "pair", "left_semi")
 
 
-def consensus(days: DataFrame, stray_percent: int = 1) -> DataFrame:
-    """Per pair and day: the exact median over the feeds, their range, and how many stray from the median."""
+def consensus(log: DataFrame, stray_percent: int = 1) -> DataFrame:
+    """Per pair and day: the exact median over the feeds, their range, and how many stray from the median.
+
+    A feed counts once, with its current rate, and only if that is positive.
+    """
+
+    def votes(statements: DataFrame) -> DataFrame:
+        return latest_statements(statements).where(F.col("rate") > 0).select(*PAIR_DAY, "rate", "feed_id")
+
     return (
-        with_median(days, PAIR_DAY, "rate", "feed_id", "consensus_rate")
+        OrderedGroups.of(log, PAIR_DAY, ["rate", "feed_id"], votes)
+        .median("consensus_rate")
+        .rows()
         .groupBy(*PAIR_DAY)
         .agg(
             F.count("*").alias("feeds"),
@@ -41,15 +50,15 @@ def consensus(days: DataFrame, stray_percent: int = 1) -> DataFrame:
     )
 
 
-def market_rates(days: DataFrame) -> DataFrame:
+def market_rates(log: DataFrame) -> DataFrame:
     """``pair, date_val, rate``: the consensus as a series of its own."""
-    return consensus(days).select(*PAIR_DAY, F.col("consensus_rate").alias("rate"))
+    return consensus(log).select(*PAIR_DAY, F.col("consensus_rate").alias("rate"))
 
 
-def correlations(days: DataFrame, min_common_days: int = 30, max_move_percent: int = 20) -> DataFrame:
+def correlations(log: DataFrame, min_common_days: int = 30, max_move_percent: int = 20) -> DataFrame:
     """The correlation of the daily market moves of every two pairs, leaving out jumps, which would dominate it."""
     changes = (
-        adjacent(market_rates(days), ["pair"], ["rate"])
+        adjacent(market_rates(log), ["pair"], ["rate"])
         .where(excess_move("prev.rate", "rate", max_move_percent) <= 0)
         .select(*PAIR_DAY, percent_change("prev.rate", "rate").alias("change"))
     )
@@ -65,11 +74,9 @@ def currency_blocs(correlated: DataFrame, currency_pairs: DataFrame, min_correla
     links = correlated.where(F.col("correlation") >= min_correlation).select("pair_a", "pair_b")
     loops = currency_pairs.select("pair", "pair")
     edges = materialize(links.union(loops).toDF("node", "other").withColumn("graph", F.lit("currencies")))
-    degrees = (
-        edges.select(F.explode(F.array("node", "other")).alias("end"), (F.col("node") != F.col("other")).alias("is_link"))
-        .groupBy(F.col("end").alias("node"))
-        .agg(F.count_if("is_link").alias("links"))
-    )
+    is_link = (F.col("node") != F.col("other")).alias("is_link")
+    ends = edges.select(F.explode(F.array("node", "other")).alias("node"), is_link)
+    degrees = ends.groupBy("node").agg(F.count_if("is_link").alias("links"))
     return (
         connected_components(edges)
         .join(degrees, "node")
@@ -89,13 +96,14 @@ def cross_rates(log: DataFrame, currency_pairs: DataFrame) -> DataFrame:
     """
     is_peso = F.col("pair") == PESO
     currencies = currency_pairs.select("pair", "quote_currency")
+    wanted = log.join(currencies, "pair", "left").where(is_peso | F.col("quote_currency").isNotNull())
     rate, pesos = F.col("rate").cast("double"), F.col("pesos")
     return (
-        good_days(log)
-        .join(currencies, "pair", "left")
-        .where(is_peso | F.col("quote_currency").isNotNull())
+        current_rates_by_day(wanted)
+        .where(F.col("rate") > 0)
         .withColumn("pesos", F.max(F.when(is_peso, rate)).over(Window.partitionBy("feed_id", "date_val")))
         .where(~is_peso & pesos.isNotNull())
+        .join(currencies, "pair")
         .select(
             "feed_id",
             "date_val",
@@ -113,7 +121,7 @@ def convert_to_pesos(events: DataFrame, log: DataFrame) -> DataFrame:
     The as-of join becomes an equi-join: every rate is laid out on the days for which it is the latest, and
     events after the end of that calendar look up its last day.
     """
-    rates = materialize(market_rates(good_days(log.where(F.col("pair") == PESO))))
+    rates = materialize(market_rates(log.where(F.col("pair") == PESO)))
     first_use = F.date_add("date_val", 1)
     last_day, span = rates.agg(F.max(first_use), F.datediff(F.max("date_val"), F.min("date_val"))).first()
     calendar = rates.withColumn("last_use", F.coalesce(F.lead("date_val").over(along(["pair"])), first_use)).select(

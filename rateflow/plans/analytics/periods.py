@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rateflow.functions.change import mean_rate, percent_change, rounded_percent_change, slope
 from rateflow.functions.dates import month_start, week_start
 from rateflow.operators.series import adjacent, with_run
-from rateflow.plans.history.current import SERIES, by_series
+from rateflow.plans.history.current import SERIES
 from rateflow.plans.models.weekly import WEEK
 
 GRAINS = ("week", "month", "quarter", "year")
@@ -19,17 +19,14 @@ def period_summaries(days: DataFrame) -> DataFrame:
 
     Days are first summed up in pieces that cross neither a week nor a month; every period consists of those.
     """
-    pieces = (
-        by_series(days)
-        .groupBy(*SERIES, F.greatest(week_start("date_val"), month_start("date_val")).alias("piece"))
-        .agg(
-            F.count("*").alias("days"),
-            F.min_by("rate", "date_val").alias("open_rate"),
-            F.max_by("rate", "date_val").alias("close_rate"),
-            F.min("rate").alias("min_rate"),
-            F.max("rate").alias("max_rate"),
-            F.sum("rate").alias("rate_sum"),
-        )
+    piece = F.greatest(week_start("date_val"), month_start("date_val"))
+    pieces = days.groupBy(*SERIES, piece.alias("piece")).agg(
+        F.count("*").alias("days"),
+        F.min_by("rate", "date_val").alias("open_rate"),
+        F.max_by("rate", "date_val").alias("close_rate"),
+        F.min("rate").alias("min_rate"),
+        F.max("rate").alias("max_rate"),
+        F.sum("rate").alias("rate_sum"),
     )
     periods = (
         F.struct(
@@ -60,11 +57,8 @@ def period_summaries(days: DataFrame) -> DataFrame:
 
 def weekly_closes(days: DataFrame) -> DataFrame:
     """``close_rate`` and ``prev_close`` for each week of a series that follows a week with a close."""
-    closes = (
-        by_series(days)
-        .groupBy(*SERIES, week_start("date_val").alias(WEEK))
-        .agg(F.max_by("rate", "date_val").alias("close_rate"))
-    )
+    weeks = days.groupBy(*SERIES, week_start("date_val").alias(WEEK))
+    closes = weeks.agg(F.max_by("rate", "date_val").alias("close_rate"))
     return adjacent(closes, SERIES, ["close_rate"], day=WEEK, step=7).select(
         *SERIES, WEEK, F.col("prev.close_rate").alias("prev_close"), "close_rate"
     )

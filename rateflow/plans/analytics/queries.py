@@ -70,7 +70,7 @@ def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_consensus_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Combine all feeds into one rate per pair and day, and count those more than 1% away from it."""
-    return market.consensus(_good_days(spark, folder))
+    return market.consensus(Catalog(spark, folder)["rate_history"])
 
 
 def cross_rates_in_mxn(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def convert_event_amounts(spark: SparkSession, folder: str) -> DataFrame:
 def pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how closely the daily moves of every two listed currencies follow each other."""
     catalog = Catalog(spark, folder)
-    return market.correlations(good_days(market.listed_only(catalog["rate_history"], catalog["currency_pairs"])))
+    return market.correlations(market.listed_only(catalog["rate_history"], catalog["currency_pairs"]))
 
 
 def linked_currency_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import or_default
-from rateflow.operators.series import along
+from rateflow.operators.series import along, days_around
 from rateflow.plans.history.current import SERIES, SERIES_DAY
 
 
@@ -89,7 +90,7 @@ def _evidence(rules: RegimeRules) -> Column:
         F.least(before["days"], after["days"]) >= rules.min_days / 3
     )
     growth = F.try_divide(after["usual_move"], before["usual_move"])
-    spread_changes = floating(before) & floating(after) & (F.abs(F.log(growth)) >= F.log(F.lit(rules.volatility_factor)))
+    spread_changes = floating(before) & floating(after) & (F.abs(F.log(growth)) >= math.log(rules.volatility_factor))
     # How much better two Laplace distributions fit the moves than one; it peaks on the day of the change.
     moving_days = before["moving_days"] + after["moving_days"]
     pooled = F.try_divide(sum(side["moving_days"] * side["usual_move"] for side in (before, after)), moving_days)
@@ -116,7 +117,7 @@ def regime_changes(days: DataFrame, rules: RegimeRules = RegimeRules()) -> DataF
         .where(F.col("evidence").isNotNull())
     )
     claim = F.struct("evidence", (-F.unix_date("date_val")).alias("earliness"))
-    strongest = F.max(claim).over(along(SERIES).rangeBetween(-rules.horizon, rules.horizon))
+    strongest = F.max(claim).over(days_around(SERIES, -rules.horizon, rules.horizon))
     sides = ("before", "after")
     return (
         candidates.withColumn("stands", claim == strongest)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.change import diff, percent_change, rounded_percent
 from rateflow.functions.columns import differs, or_default
-from rateflow.operators.series import along, with_previous
+from rateflow.operators.series import along, days_around, with_previous
 from rateflow.plans.history.current import SERIES, SERIES_DAY
 
 # The factor by which smoothing weights may grow within one stretch of days, far inside the range of a double.
@@ -18,7 +18,7 @@ _MAX_WEIGHT_GROWTH = 1e100
 
 def rolling_statistics(days: DataFrame, window_days: int = 30) -> DataFrame:
     """Range and mean of the rate, and standard deviation of the daily changes, over trailing calendar days."""
-    window = along(SERIES).rangeBetween(1 - window_days, 0)
+    window = days_around(SERIES, 1 - window_days, 0)
     return (
         with_previous(days, SERIES, ["rate"])
         .withColumns({"level": F.col("rate").cast("double"), "change": percent_change("prev.rate", "rate")})
@@ -58,12 +58,14 @@ def smoothed(days: DataFrame, decay: float = 0.9) -> DataFrame:
         total * F.pow(decay, day - anchor),
         lambda result, past: result + past["total"] * F.pow(decay, day - past["anchor"]),
     )
+    # Rounding must not carry the result outside the range of the rates so far.
+    bounds = {"low": F.min(level).over(so_far), "high": F.max(level).over(so_far)}
     return (
         days.withColumns({"day": F.unix_date("date_val"), "level": F.col("rate").cast("double")})
         .withColumn("anchor", day - F.pmod(day, F.lit(stretch)))
-        .withColumns({"share": share, "ends_stretch": ends_stretch})
+        .withColumns({"share": share, "ends_stretch": ends_stretch, **bounds})
         .withColumn("total", F.sum(F.col("share") * level * F.pow(decay, anchor - day)).over(stretch_so_far))
-        .withColumns({"earlier": earlier_stretches, "low": F.min(level).over(so_far), "high": F.max(level).over(so_far)})
+        .withColumn("earlier", earlier_stretches)
         .select(*SERIES_DAY, "rate", F.least(F.greatest(value, "low"), "high").alias("smoothed_rate"))
     )
 

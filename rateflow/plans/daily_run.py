@@ -14,38 +14,40 @@ from rateflow.plans.models import build, incremental, weekly
 from rateflow.plans.quality import checks
 from rateflow.sources import schemas
 from rateflow.sources.catalog import DEFAULT_RUN_TIME, Catalog, output_folder
-from rateflow.sources.stored import StoredTable, months_of, no_rows
-from rateflow.sources.workspace import materialize
+from rateflow.sources.stored import Batch, StoredTable, no_rows
+from rateflow.sources.workspace import temporary_steps
 
+# The wide table and the model record, under this name, the version of the raw table that they have caught up with.
+_RAW_VERSION = "raw table"
 
-def run_daily(catalog: Catalog, target: str, run_time: datetime) -> DataFrame:
+
+def run_daily(catalog: Catalog, target: str, run_time: datetime, landing_folder: str | None = None) -> DataFrame:
     """Run every stage, keeping all tables and files below ``target``, and return the published weekly fact.
 
-    The first run builds the wide table and the model from the whole raw table. Later runs merge only what is
-    in the landing folders. Every stage either remembers the run or changes nothing when it is repeated, so
-    after a stop anywhere the chain is started again with the same run time.
+    The first run builds the wide table and the model from the whole raw table; later runs merge only the files
+    loaded since. Every stage either remembers how far it got or changes nothing when it is repeated, so after a
+    stop anywhere the chain is started again with the same run time.
     """
     spark = catalog.spark
-    extract = ExtractRun(catalog, target, run_time)
-    landed = load.as_raw(extract.files(extract.run()).where(F.col("outcome") == LANDED))
+    extract = ExtractRun(catalog, target, run_time, landing_folder=landing_folder)
+    fetched = load.as_raw(extract.run().files.where(F.col("outcome") == LANDED))
 
     raw = catalog.stored_copy("fx_raw", target)
-    load.load_new_files(extract.landing, raw, load.raw_table(spark, f"{target}/fx_raw_quarantine"))
+    with temporary_steps(spark):
+        load.load_new_files(extract.landing, raw, load.raw_table(spark, f"{target}/fx_raw_quarantine"))
+    loaded = Batch(_RAW_VERSION, raw.version())
 
     wide = StoredTable(spark, f"{target}/cv_exchange_rates", "date_val", initial=no_rows(spark, schemas.WIDE))
-    listing = materialize(load.as_raw(extract.landing.listing(subfolders=False)))
-    loaded = raw.read()
-    if wide.exists():
-        loaded = raw.read(months_of(listing, "last_modified")).join(listing, list(load.FILE_VERSION), "left_semi")
     # What has just been fetched holds, whatever time an earlier file of the same name claims.
-    others = loaded.join(landed, ["feed_id", "filename"], "left_anti")
-    payloads.upsert_wide(wide, others.unionByName(landed.select(*loaded.columns)))
+    others = raw.written_since(wide.last_batch(_RAW_VERSION)).join(fetched, ["feed_id", "filename"], "left_anti")
+    payloads.upsert_wide(wide, others.unionByName(fetched.select(*others.columns)), loaded)
     rates = wide.read().select("id", "feed_id", "date_val", "usdmxn", "updated_at")
     checks.store(checks.source_keys(rates), StoredTable(spark, f"{target}/source_key_checks")).require()
 
-    landed_dates = listing.select("feed_id", filename_date("filename").alias("date_val"))
-    model = build.build_weekly(rates, target, run_time, changed_rows=landed_dates)
-    return build.publish_view(weekly.weekly_fact(model), build.FACT_VIEW)
+    model = incremental.model_table(spark, f"{target}/{build.WEEKLY_TABLE}")
+    changed = raw.written_since(model.last_batch(_RAW_VERSION)).withColumn("date_val", filename_date("filename"))
+    incremental.merge_changed_weeks(model, rates, changed, build.run_stamp(run_time), loaded)
+    return build.publish_view(weekly.weekly_fact(model.read()), build.FACT_VIEW)
 
 
 def daily_run_end_to_end(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.columns import or_default
 from rateflow.functions.dates import EPOCH, moment
-from rateflow.operators.keyed import lookup
+from rateflow.operators.skew import lookup
 from rateflow.plans.extract.requests import (
     COMPLETED,
     FAILED,

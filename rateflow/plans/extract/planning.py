@@ -11,8 +11,9 @@ from rateflow.functions.columns import or_default
 from rateflow.functions.dates import days_from_to, moment, month_start
 from rateflow.functions.documents import response_succeeded
 from rateflow.operators.components import connected_components
-from rateflow.operators.keyed import lookup, with_new_ids
+from rateflow.operators.keyed import with_new_ids
 from rateflow.operators.series import along
+from rateflow.operators.skew import lookup
 from rateflow.plans.extract.ledger import with_ledger_state
 from rateflow.plans.extract.requests import (
     COMPLETED,
@@ -54,12 +55,7 @@ def calls_until_success(responses: DataFrame) -> DataFrame:
     first_successes = responses.where(response_succeeded()).groupBy(*PROCESS_DATE).agg(F.min(attempt).alias("first"))
     succeeds = F.col("first").isNotNull()
     used = lookup(responses, first_successes, PROCESS_DATE).where(~succeeds | (attempt <= F.col("first")))
-    # Grouping by one struct asks for a shuffle of its own, which leaves the join free to split a hot date.
-    return (
-        used.groupBy(F.struct(*PROCESS_DATE, succeeds.alias("succeeds")).alias("date"))
-        .agg(F.count("*").alias("calls"))
-        .select("date.*", "calls")
-    )
+    return used.groupBy(*PROCESS_DATE, succeeds.alias("succeeds")).agg(F.count("*").alias("calls"))
 
 
 def retries_needed(requests: DataFrame, ledger: DataFrame, responses: DataFrame) -> DataFrame:
@@ -72,7 +68,7 @@ def retries_needed(requests: DataFrame, ledger: DataFrame, responses: DataFrame)
     calls = F.when(~F.col("done"), F.col("calls"))
     finished = F.col("failed_dates") == 0
     return (
-        lookup(dates.hint("rebalance"), calls_until_success(responses), PROCESS_DATE)
+        lookup(dates, calls_until_success(responses), PROCESS_DATE)
         .groupBy("id")
         .agg(
             F.greatest(F.max(calls), F.lit(1)).alias("last_run"),
@@ -107,11 +103,11 @@ def overlap_groups(requests: DataFrame) -> DataFrame:
         F.sum("requests").over(component).alias("group_requests"),
         F.count("*").over(component).alias("group_dates"),
     )
-    grouped = listing.join(groups, ["graph", "node"]).select("id", "group_id", "group_requests", "group_dates")
+    grouped = lookup(listing, groups, ["graph", "node"], "inner")
     alone = requests.where(F.col("node").isNull()).select(
         "id", F.col("id").alias("group_id"), F.lit(1).alias("group_requests"), F.lit(0).alias("group_dates")
     )
-    return grouped.unionByName(alone)
+    return grouped.select(*alone.columns).unionByName(alone)
 
 
 def missing_days(wide: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def extract_land_responses(
     run = ExtractRun(Catalog(spark, folder), output_folder(spark, target), run_time)
     decisions = run.decide()
     run.land_files(decisions)
-    return run.files(decisions).select("feed_id", "rate_date", "outcome", F.col("path").alias("filename"), "content")
+    return decisions.files.select("feed_id", "rate_date", "outcome", F.col("path").alias("filename"), "content")
 
 
 def extract_run_counted(
@@ -66,7 +66,8 @@ def pending_requests(
     """List the requests that still need work, each with its dates or the reason they can't be read."""
     catalog = Catalog(spark, folder)
     pulled = requests.pull_requests(catalog["ct_request_info"], catalog["rate_feeds"], statuses, processes)
-    return pulled.select("id", "feed_id", "status", "ts_requested", "dates", "problem")
+    with_feed = requests.with_feed(pulled, catalog["rate_feeds"], "feed_id")
+    return with_feed.select("id", "feed_id", "status", "ts_requested", "dates", "problem")
 
 
 def requested_date_status(spark: SparkSession, folder: str) -> DataFrame:

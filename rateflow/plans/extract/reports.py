@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.dates import SECONDS_PER_DAY, week_start, whole_seconds_between
 from rateflow.functions.documents import response_outcome
-from rateflow.operators.ordered import with_median
+from rateflow.operators.ordered import OrderedGroups
 from rateflow.plans.extract.requests import COMPLETED, FAILED, REQUESTED, with_feed
 
 
@@ -30,8 +30,8 @@ def turnaround_by_week(requests: DataFrame) -> DataFrame:
         F.max(seconds).alias("max_seconds"),
         F.count_if(seconds <= SECONDS_PER_DAY).alias("within_one_day"),
     )
-    turnarounds = timed.where(finished).select(*keys, "id", "seconds")
-    medians = with_median(turnarounds, keys, "seconds", "id", "median_seconds").select(*keys, "median_seconds")
+    turnarounds = OrderedGroups.of(timed.where(finished).select(*keys, "seconds", "id"), keys, ["seconds", "id"])
+    medians = turnarounds.median("median_seconds").rows().select(*keys, "median_seconds")
     return totals.join(medians.distinct(), keys, "left").select(
         *keys, "requests", "completed", "waiting", "failed", "median_seconds", "max_seconds", "within_one_day"
     )

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from rateflow.functions.columns import differs
 from rateflow.functions.dates import moment
 from rateflow.functions.documents import listed_dates
-from rateflow.operators.keyed import lookup
-from rateflow.operators.merge import merge_into
+from rateflow.operators.skew import lookup
 from rateflow.sources.stored import Batch, StoredTable
 
 REQUESTED = "Requested"
@@ -46,7 +45,7 @@ def pull_requests(
     statuses: Sequence[str] = OPEN_STATUSES,
     processes: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The requests whose status is like one of the patterns, with ``feed_id``, ``dates`` and ``problem``.
+    """The requests whose status is like one of the patterns, with their ``dates`` or their ``problem``.
 
     Only the processes of ``feeds`` are served; ``processes`` narrows them down further.
     """
@@ -55,7 +54,7 @@ def pull_requests(
         wanted |= F.col("status").like(pattern)
     if processes is not None:
         wanted &= F.col("process_name").isin(list(processes))
-    return with_dates(with_feed(requests.where(wanted), feeds, "feed_id"))
+    return with_dates(requests.where(wanted).join(feeds, "process_name", "left_semi"))
 
 
 def open_requests(requests: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -89,6 +88,18 @@ def with_verdict(requests: DataFrame, decided: Column, run_time: datetime, count
 
 
 def store_verdicts(table: StoredTable, verdicts: DataFrame, batch: Batch | None = None) -> None:
-    """Write the changed verdicts into the stored request table. All other rows and columns stay."""
-    changes = verdicts.where("changed").select("id", "ts_requested", "status", "ts_completed")
-    merge_into(table, changes, ["id"], batch)
+    """Write the changed verdicts into the stored request table. All other rows and columns stay.
+
+    ``verdicts`` has one row per request; it is read twice and should be a table.
+    """
+    columns = ("status", "ts_completed")
+    changed = verdicts.where("changed")
+
+    def with_changes(requests: DataFrame) -> DataFrame:
+        joined = requests.join(changed.select("id", F.struct(*columns).alias("verdict")), "id", "left")
+        current = F.coalesce("verdict", F.struct(*columns))
+        return joined.withColumns({name: current[name] for name in columns}).select(*requests.columns)
+
+    months = table.months_for(changed)
+    if months or batch or not table.exists():
+        table.rewrite(months, with_changes, batch)

@@ -9,9 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateflow.functions.dates import moment, naive_utc
+from rateflow.functions.dates import epoch_micros, moment, naive_utc
 from rateflow.functions.documents import response_outcome
 from rateflow.operators.keyed import greatest_per_key
+from rateflow.operators.skew import lookup
 from rateflow.plans.extract.ledger import record_outcomes, with_ledger_state
 from rateflow.plans.extract.requests import (
     OPEN_STATUSES,
@@ -23,10 +24,11 @@ from rateflow.plans.extract.requests import (
     store_verdicts,
     with_verdict,
 )
+from rateflow.session import side_by_side
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.folders import FeedFolders
-from rateflow.sources.stored import Batch, StoredTable, months_of
-from rateflow.sources.workspace import materialize
+from rateflow.sources.stored import Batch, StoredTable, months_of, no_rows
+from rateflow.sources.workspace import materialize, temporary_steps
 
 LANDED = "landed"
 
@@ -67,20 +69,22 @@ COUNTED = ExtractRules(
 class Decisions:
     """What a run has decided to do.
 
-    ``fetches`` has one row per fetched process and date. ``verdicts`` has one per pulled request, with the
+    ``files`` has one row per feed and fetched date. ``verdicts`` has one per pulled request, with the
     outcomes of its dates, or the ``problem`` for which it is set aside.
     """
 
-    fetches: DataFrame
+    files: DataFrame
     verdicts: DataFrame
     nothing_pending: bool = False
 
 
 def fetch(wanted: DataFrame, responses: DataFrame) -> DataFrame:
-    """The ``outcome`` and ``content`` of the latest response for each wanted process and date."""
-    answers = responses.join(wanted, list(PROCESS_DATE), "left_semi")
-    # The rebalance lets the join above split a hot date; only each date's winner has its body parsed.
-    latest = greatest_per_key(answers.hint("rebalance"), PROCESS_DATE, ["fetched_at", "response_id"])
+    """The ``outcome`` and ``content`` of the latest response for each wanted process and date.
+
+    Only that response has its body parsed.
+    """
+    answers = lookup(responses, wanted, PROCESS_DATE, "left_semi")
+    latest = greatest_per_key(answers, PROCESS_DATE, ["fetched_at", "response_id"])
     return (
         wanted.join(latest, list(PROCESS_DATE), "left")
         .select(*PROCESS_DATE, response_outcome().alias("outcome"), F.col("body").alias("content"))
@@ -88,13 +92,26 @@ def fetch(wanted: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def judge_requests(dates: DataFrame, fetches: DataFrame, run_time: datetime, counted: bool) -> DataFrame:
+def as_files(fetches: DataFrame, feeds: DataFrame, run_time: datetime) -> DataFrame:
+    """One file per feed and fetched date: ``<date>.json`` if it landed, otherwise ``<date>.err``."""
+    suffix = F.when(F.col("outcome") == LANDED, ".json").otherwise(".err")
+    return fetches.join(feeds, "process_name").select(
+        "feed_id",
+        *PROCESS_DATE,
+        "outcome",
+        F.concat(F.col("rate_date").cast("string"), suffix).alias("path"),
+        moment(run_time).alias("last_modified"),
+        "content",
+    )
+
+
+def judge_requests(dates: DataFrame, files: DataFrame, run_time: datetime, counted: bool) -> DataFrame:
     """Gather the rows per request and date, with their ledger state, into one verdict per request."""
     accepted, done, succeeded = F.col("problem").isNull(), F.col("done"), F.col("succeeded")
     counts = {"skipped_dates": done, "fetched_dates": succeeded & ~done, "failed_dates": ~succeeded}
     outcome = F.when(accepted & F.col("rate_date").isNotNull(), F.struct("rate_date", "tracked", done, succeeded))
     requests = (
-        dates.join(fetches.select(*PROCESS_DATE, "outcome"), list(PROCESS_DATE), "left")
+        lookup(dates, files.select(*PROCESS_DATE, "outcome").distinct(), PROCESS_DATE)
         .withColumn("succeeded", done | F.col("outcome").eqNullSafe(LANDED))
         .groupBy("id", "process_name", *_REQUEST_COLUMNS)
         .agg(
@@ -123,61 +140,54 @@ class ExtractRun:
         landing_folder: str | None = None,
         error_folder: str | None = None,
     ) -> None:
-        spark = catalog.spark
+        self.spark = spark = catalog.spark
         self.catalog, self.run_time, self.rules = catalog, run_time, rules
-        self.batch = Batch(f"extract-{rules.name}", f"{naive_utc(run_time):%Y%m%dT%H%M%S.%f}")
+        self.batch = Batch(f"extract-{rules.name}", epoch_micros(run_time))
+        self.journal = f"{target}/runs/{self.batch.writer}-{naive_utc(run_time):%Y%m%dT%H%M%S.%f}"
         self.requests = catalog.stored_copy("ct_request_info", target)
         self.ledger = catalog.stored_copy("ct_extracted_dates", target)
         self.landing = FeedFolders(spark, landing_folder or f"{target}/landing")
         self.errors = FeedFolders(spark, error_folder or f"{target}/errors")
-        journal = f"{target}/runs/{self.batch.writer}-{self.batch.id}"
-        self.set_aside = StoredTable(spark, f"{journal}/set_aside")
-        self._fetches = StoredTable(spark, f"{journal}/fetches")
-        self._verdicts = StoredTable(spark, f"{journal}/verdicts")
+        self.set_aside = StoredTable(spark, f"{self.journal}/set_aside")
+        self._files = StoredTable(spark, f"{self.journal}/files")
+        self._verdicts = StoredTable(spark, f"{self.journal}/verdicts")
 
     def run(self) -> Decisions:
-        """Carry out all steps that are still open."""
+        """Carry out all steps that are still open. If no request is pending, nothing is written."""
         decisions = self.decide()
-        self.land_files(decisions)
+        side_by_side(self.spark, lambda: self.land_files(decisions), lambda: self.report_rejected(decisions))
         self.update_ledger(decisions)
         self.update_requests(decisions)
         return decisions
 
     def decide(self) -> Decisions:
-        """Work out the fetches and verdicts, or take them from the journal of a stopped run."""
+        """Work out the files and verdicts, or take them from the journal of a stopped run."""
         if self._verdicts.exists():
-            return Decisions(self._fetches.read(), self._verdicts.read())
-        counted = self.rules.count_failures_in_status
-        dates = materialize(self._dates_to_judge())
-        to_fetch = F.col("problem").isNull() & F.col("rate_date").isNotNull() & ~F.col("done")
-        fetches = fetch(dates.where(to_fetch).select(*PROCESS_DATE).distinct(), self.catalog["api_responses"])
-        if dates.isEmpty():
-            return Decisions(fetches, judge_requests(dates, fetches, self.run_time, counted), nothing_pending=True)
-        fetches = self._fetches.replace(fetches)
-        rejected = dates.where(F.col("problem").isNotNull())
-        self.set_aside.replace(rejected.select("id", "process_name", *_REQUEST_COLUMNS).distinct())
-        return Decisions(fetches, self._verdicts.replace(judge_requests(dates, fetches, self.run_time, counted)))
-
-    def files(self, decisions: Decisions) -> DataFrame:
-        """One row per feed and fetched date: ``<date>.json`` if it landed, otherwise ``<date>.err``."""
-        suffix = F.when(F.col("outcome") == LANDED, ".json").otherwise(".err")
-        return decisions.fetches.join(self.catalog["rate_feeds"], "process_name").select(
-            "feed_id",
-            "rate_date",
-            "outcome",
-            F.concat(F.col("rate_date").cast("string"), suffix).alias("path"),
-            moment(self.run_time).alias("last_modified"),
-            "content",
-        )
+            return Decisions(self._files.read(), self._verdicts.read())
+        if self.ledger.has(self.batch):
+            raise ValueError(f"{self.ledger.path} already holds a run at or after {self.run_time}.")
+        with temporary_steps(self.spark):
+            dates = materialize(self._requested_dates())
+            if dates.isEmpty():
+                dates = no_rows(self.spark, dates.schema)
+                files = self._fetch_files(dates)
+                return Decisions(files, self._judge(dates, files), nothing_pending=True)
+            files = self._files.replace(self._fetch_files(dates))
+            return Decisions(files, self._verdicts.replace(self._judge(dates, files)))
 
     def land_files(self, decisions: Decisions) -> None:
         """Write payloads to the landing folder and error texts to their own, where they can replace no payload."""
         if decisions.nothing_pending or self.ledger.has(self.batch):
             return
-        files = self.files(decisions)
-        self.landing.write(files.where(F.col("outcome") == LANDED))
+        self.landing.write(decisions.files.where(F.col("outcome") == LANDED))
         if self.rules.write_error_files:
-            self.errors.write(files.where(F.col("outcome") != LANDED))
+            self.errors.write(decisions.files.where(F.col("outcome") != LANDED))
+
+    def report_rejected(self, decisions: Decisions) -> None:
+        """Write the requests that the run can't work on, each with its ``problem``, to the table ``set_aside``."""
+        if not decisions.nothing_pending:
+            rejected = decisions.verdicts.where(F.col("problem").isNotNull())
+            self.set_aside.replace(rejected.select("id", "process_name", *_REQUEST_COLUMNS), self.batch)
 
     def update_ledger(self, decisions: Decisions) -> None:
         """Insert and update the ledger rows of this run in one commit."""
@@ -194,10 +204,18 @@ class ExtractRun:
         if not decisions.nothing_pending:
             store_verdicts(self.requests, decisions.verdicts, self.batch)
 
-    def _dates_to_judge(self) -> DataFrame:
+    def _requested_dates(self) -> DataFrame:
         pulled = pull_requests(self.requests.read(), self.catalog["rate_feeds"], self.rules.statuses)
         dates = with_ledger_state(by_date(pulled, *_REQUEST_COLUMNS, keep_empty=True), self.ledger.read())
         if self.rules.refuse_unknown_ledger_status:
             unknown = F.bool_or("any_other").over(Window.partitionBy("id"))
             dates = dates.withColumn("problem", F.when(unknown, "unknown_ledger_status").otherwise(F.col("problem")))
         return dates.select("id", *PROCESS_DATE, *_REQUEST_COLUMNS, "tracked", "done")
+
+    def _fetch_files(self, dates: DataFrame) -> DataFrame:
+        is_open = F.col("problem").isNull() & F.col("rate_date").isNotNull() & ~F.col("done")
+        fetches = fetch(dates.where(is_open).select(*PROCESS_DATE).distinct(), self.catalog["api_responses"])
+        return as_files(fetches, self.catalog["rate_feeds"], self.run_time)
+
+    def _judge(self, dates: DataFrame, files: DataFrame) -> DataFrame:
+        return judge_requests(dates, files, self.run_time, self.rules.count_failures_in_status)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.operators.keyed import greatest_per_key
+from rateflow.operators.keyed import greatest_in_groups, greatest_per_key
 from rateflow.operators.merge import fold_into
 from rateflow.sources.stored import Batch, StoredTable
 
@@ -17,27 +17,33 @@ STATEMENT_ORDER = ("updated_at", "quote_id")
 _LOG_WRITER = "change log"
 
 
-def current_rates(log: DataFrame) -> DataFrame:
+def _statements(log: DataFrame) -> DataFrame:
+    return log.select(*SERIES_DAY, "rate", *STATEMENT_ORDER)
+
+
+def latest_statements(log: DataFrame) -> DataFrame:
     """The latest statement per feed, pair and date, even if its rate is null, zero or negative."""
-    return greatest_per_key(log.select(*SERIES_DAY, "rate", *STATEMENT_ORDER), SERIES_DAY, STATEMENT_ORDER)
+    return greatest_per_key(_statements(log), SERIES_DAY, STATEMENT_ORDER)
 
 
-def good_days(log: DataFrame) -> DataFrame:
-    """``feed_id, pair, date_val, rate`` for the days whose current rate is positive."""
-    return current_rates(log).where(F.col("rate") > 0).select(*SERIES_DAY, "rate")
+def current_rates(log: DataFrame) -> DataFrame:
+    """The latest statements, gathered by series in date order, so that work along the series needs no shuffle."""
+    return greatest_in_groups(_statements(log), SERIES, "date_val", STATEMENT_ORDER)
 
 
-def by_series(days: DataFrame) -> DataFrame:
-    """Bring each series together once, so that the aggregations and windows after it need no more shuffles.
+def current_rates_by_day(log: DataFrame) -> DataFrame:
+    """The latest statements, gathered by feed and date. ``log`` must be narrowed down to a list of pairs."""
+    return greatest_in_groups(_statements(log), ["feed_id", "date_val"], "pair", STATEMENT_ORDER)
 
-    Use it only on one row per series and day; the calendar then bounds every series.
-    """
-    return days.repartition(*SERIES)
+
+def good_days(log: DataFrame) -> DataFrame:
+    """``feed_id, pair, date_val, rate`` for the days whose current rate is positive."""
+    return current_rates(log).where(F.col("rate") > 0).select(*SERIES_DAY, "rate")
 
 
 def merge_statements(table: StoredTable, statements: DataFrame, batch: Batch | None = None) -> None:
     """Merge log rows into a table of current rates. An older or repeated row never replaces a newer one."""
-    fold_into(table, statements, current_rates, batch)
+    fold_into(table, statements, latest_statements, batch)
 
 
 def apply_log(table: StoredTable, log: DataFrame, batches: int = 3) -> None:
@@ -49,13 +55,12 @@ def apply_log(table: StoredTable, log: DataFrame, batches: int = 3) -> None:
 
     def unseen() -> DataFrame:
         applied = table.last_batch(_LOG_WRITER)
-        return log if applied is None else log.where(quote_id > int(applied))
+        return log if applied is None else log.where(quote_id > applied)
 
-    shares = [number / batches for number in range(1, batches + 1)]
-    cuts, last = unseen().agg(F.percentile_approx(quote_id, shares, 100), F.max(quote_id)).first()
+    first, last = unseen().agg(F.min(quote_id), F.max(quote_id)).first()
     if last is None:
         if not table.exists():
-            table.replace(current_rates(log))
+            table.replace(latest_statements(log))
         return
-    for cut in sorted({*cuts[:-1], last}):
-        merge_statements(table, unseen().where(quote_id <= cut), Batch(_LOG_WRITER, str(cut)))
+    for cut in sorted({first + (last - first) * number // batches for number in range(1, batches + 1)}):
+        merge_statements(table, unseen().where(quote_id <= cut), Batch(_LOG_WRITER, cut))

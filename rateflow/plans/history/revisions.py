@@ -11,6 +11,7 @@ from rateflow.functions.change import diff
 from rateflow.functions.columns import differs
 from rateflow.functions.dates import moment, week_start, whole_seconds_between
 from rateflow.operators.ordered import OrderedGroups
+from rateflow.operators.skew import aggregate_in_groups
 from rateflow.plans.history.current import SERIES, SERIES_DAY, STATEMENT_ORDER
 from rateflow.plans.models.incremental import FIRST_MARK
 
@@ -27,7 +28,7 @@ def versions(log: DataFrame) -> DataFrame:
     """
     is_first = F.col("before").isNull()
     starts = (
-        OrderedGroups.of(log, SERIES_DAY, STATEMENT_ORDER, distinct=True)
+        OrderedGroups.of(log, SERIES_DAY, STATEMENT_ORDER, DataFrame.distinct)
         .previous("before", "rate")
         .where(is_first | differs("rate", "before.rate"))
         .rows_before("earlier_versions")
@@ -61,13 +62,12 @@ def as_known_at(log: DataFrame, time: datetime) -> DataFrame:
 
 def missed_by_high_water_mark(log: DataFrame) -> DataFrame:
     """The rows that arrived with an ``updated_at`` before one their feed had already delivered."""
-    marked = (
-        OrderedGroups.of(log.select("quote_id", *SERIES_DAY, "updated_at"), ["feed_id"], ["quote_id"], distinct=True)
+    arrivals = log.select("quote_id", *SERIES_DAY, "updated_at")
+    return (
+        OrderedGroups.of(arrivals, ["feed_id"], ["quote_id"], DataFrame.distinct)
         .greatest_before("watermark", "updated_at")
         .rows()
-    )
-    return (
-        marked.select("quote_id", *SERIES_DAY, "updated_at", F.coalesce("watermark", moment(FIRST_MARK)).alias("watermark"))
+        .withColumn("watermark", F.coalesce("watermark", moment(FIRST_MARK)))
         .where(F.col("updated_at") < F.col("watermark"))
         .withColumn("seconds_late", whole_seconds_between("updated_at", "watermark"))
     )
@@ -75,6 +75,10 @@ def missed_by_high_water_mark(log: DataFrame) -> DataFrame:
 
 def changed_after_reporting(log: DataFrame) -> DataFrame:
     """The weeks whose closing or highest rate is no longer what was known when the week ended."""
+    return aggregate_in_groups(log, SERIES, _changed_weeks)
+
+
+def _changed_weeks(log: DataFrame) -> DataFrame:
     is_late = F.col("updated_at") >= F.date_add(week_start("date_val"), 7).cast("timestamp_ntz")
 
     def last_value(view: str) -> Column:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.functions.documents import is_object_or_array
 from rateflow.operators.merge import not_yet_in
+from rateflow.session import side_by_side
 from rateflow.sources import schemas
 from rateflow.sources.folders import FeedFolders
 from rateflow.sources.stored import StoredTable, no_rows
@@ -45,20 +44,24 @@ def read_new_files(landing: FeedFolders, *tables: StoredTable) -> DataFrame:
     return as_raw(landing.read(new.withColumnRenamed("filename", "path")))
 
 
-def route_files(
-    files: DataFrame, accept: Callable[[str], Column], raw: StoredTable, quarantine: StoredTable
-) -> DataFrame:
-    """Append new files to the raw table if their content is accepted, else to quarantine; return the former.
+def append_files(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> DataFrame:
+    """Append the files that are one complete JSON object or array to the raw table, and return those.
 
-    Each table is changed in one commit, or not at all if it gets no file.
+    The others go to quarantine unless they are there already. Each table is changed in one commit, or not at
+    all if it gets no file.
     """
-    judged = materialize(files.withColumn("accepted", accept("data")))
-    accepted, refused = (judged.where(F.col("accepted") == side).drop("accepted") for side in (True, False))
-    if not accepted.isEmpty():
-        raw.append(accepted)
-    refused = not_yet_in(refused, [quarantine], FILE_VERSION)
-    if not refused.isEmpty():
-        quarantine.append(refused)
+    judged = materialize(files.withColumn("parses", is_object_or_array("data")))
+    accepted, refused = (judged.where(F.col("parses") == side).drop("parses") for side in (True, False))
+
+    def append_any(table: StoredTable, rows: DataFrame) -> None:
+        if not rows.isEmpty():
+            table.append(rows)
+
+    side_by_side(
+        raw.spark,
+        lambda: append_any(raw, accepted),
+        lambda: append_any(quarantine, not_yet_in(refused, [quarantine], FILE_VERSION)),
+    )
     return accepted
 
 
@@ -66,6 +69,11 @@ def load_new_files(landing: FeedFolders, raw: StoredTable, quarantine: StoredTab
     """Load the payload files that the raw table doesn't have yet, and return the rows appended to it.
 
     The raw table is its own load history, so a repeated or restarted load neither loses nor repeats a file.
-    A file that isn't one complete JSON object or array is quarantined once, and tried again by later loads.
+    A file that doesn't parse or can't be read is quarantined once, and tried again by later loads.
     """
-    return route_files(read_new_files(landing, raw), is_object_or_array, raw, quarantine)
+    return append_files(read_new_files(landing, raw), raw, quarantine)
+
+
+def load_snapshot(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> DataFrame:
+    """The same load for files that are given as rows of ``feed_id, path, last_modified, content``."""
+    return append_files(not_yet_in(as_raw(files.where(is_payload_file())), [raw], FILE_VERSION), raw, quarantine)

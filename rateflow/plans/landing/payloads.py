@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.documents import filename_date, quote_numbers, reports_success
 from rateflow.operators.keyed import greatest_per_key, with_new_ids
+from rateflow.operators.merge import union_all
 from rateflow.plans.models.staging import pairs_of, with_known
-from rateflow.sources.stored import StoredTable, months_of
-from rateflow.sources.workspace import materialize
+from rateflow.sources.stored import Batch, StoredTable
+from rateflow.sources.workspace import materialize, temporary_steps
 
 FEED_DATE = ("feed_id", "date_val")
 
@@ -38,49 +39,41 @@ def apply_payloads(wide: DataFrame, inserts: DataFrame, updates: DataFrame) -> D
 
     An update overwrites all rates of every row of its feed and date that is older than it or has no time.
     """
-    pairs = pairs_of(wide)
-    if "action" not in wide.columns:
-        wide = wide.withColumn("action", F.lit(None).cast("string"))
-    # Each rate column gets a line of SQL: building 170 of them from Column objects takes seconds.
-    kept_or_updated = (
-        wide.join(updates, list(FEED_DATE), "left")
-        .withColumn("is_stale", F.expr("coalesce(updated_at < last_modified, last_modified IS NOT NULL)"))
-        .selectExpr(
-            "id",
-            *FEED_DATE,
-            *(f"if(is_stale, quotes['{pair}'], {pair.lower()}) AS {pair.lower()}" for pair in pairs),
-            "if(is_stale, last_modified, updated_at) AS updated_at",
-            "if(is_stale, 'updated', action) AS action",
-        )
-    )
-    inserted = inserts.selectExpr(
-        "id",
-        *FEED_DATE,
-        *(f"quotes['{pair}'] AS {pair.lower()}" for pair in pairs),
-        "last_modified AS updated_at",
-        "'inserted' AS action",
+    is_stale = F.expr("coalesce(updated_at < last_modified, last_modified IS NOT NULL)")
+    matched = wide.join(updates, list(FEED_DATE), "left")
+    written = union_all(
+        rows.select("id", *FEED_DATE, "last_modified", "quotes", F.lit(action).alias("action"))
+        for rows, action in ((matched.where(is_stale), "updated"), (inserts, "inserted"))
     )
-    return kept_or_updated.unionByName(inserted)
+    # Each rate column gets a line of SQL: building 170 of them from Column objects takes seconds.
+    rates = (f"quotes['{pair}'] AS {pair.lower()}" for pair in pairs_of(wide))
+    kept = matched.where(~is_stale).selectExpr(*wide.columns)
+    return union_all([kept, written.selectExpr("id", *FEED_DATE, *rates, "last_modified AS updated_at", "action")])
 
 
-def upsert_wide(table: StoredTable, raw: DataFrame) -> None:
+def upsert_wide(table: StoredTable, raw: DataFrame, batch: Batch | None = None) -> None:
     """Merge the newest payload of each feed and date into the stored wide table, in one commit.
 
     Only payloads that change something have their quotes parsed, and only their months are rewritten. So
     merging the same files again writes nothing.
     """
-    wide = table.read()
-    stored = wide.groupBy(*FEED_DATE).agg(
-        F.min("updated_at").alias("oldest"), F.bool_or(F.isnull("updated_at")).alias("undated")
+    if table.has(batch):
+        return
+    file_dates = raw.select(filename_date("filename").alias("date_val"))
+    stored = (
+        table.read(table.months_for(file_dates))
+        .groupBy(*FEED_DATE)
+        .agg(F.min("updated_at").alias("oldest"), F.bool_or(F.isnull("updated_at")).alias("undated"))
     )
     is_new = F.col("undated").isNull()
-    changes = materialize(
-        newest_payloads(raw)
-        .join(stored, list(FEED_DATE), "left")
-        .where(is_new | F.col("undated") | (F.col("oldest") < F.col("last_modified")))
-        .select(*FEED_DATE, "last_modified", quote_numbers("data").alias("quotes"), is_new.alias("is_new"))
-    )
-    months = months_of(changes, "date_val")
-    if months or not table.exists():
-        inserts, updates = with_new_ids(changes.where("is_new"), wide), changes.where(~F.col("is_new"))
-        table.rewrite(months, lambda rows: apply_payloads(rows, inserts, updates))
+    with temporary_steps(table.spark):
+        changes = materialize(
+            newest_payloads(raw)
+            .join(stored, list(FEED_DATE), "left")
+            .where(is_new | F.col("undated") | (F.col("oldest") < F.col("last_modified")))
+            .select(*FEED_DATE, "last_modified", quote_numbers("data").alias("quotes"), is_new.alias("is_new"))
+        )
+        months = table.months_for(changes)
+        if months or batch or not table.exists():
+            inserts, updates = with_new_ids(changes.where("is_new"), table.read()), changes.where(~F.col("is_new"))
+            table.rewrite(months, lambda rows: apply_payloads(rows, inserts, updates), batch)

@@ -19,9 +19,11 @@ from rateflow.sources.folders import FeedFolders
 def load_landing_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load each new or rewritten payload file into the raw table, and return the appended rows."""
     catalog, target = Catalog(spark, folder), output_folder(spark, target)
-    landing = FeedFolders(spark, f"{target}/landing").restore(catalog["landing_files"])
-    quarantine = load.raw_table(spark, f"{target}/fx_raw_quarantine")
-    return load.load_new_files(landing, catalog.stored_copy("fx_raw", target), quarantine)
+    snapshot, landing = catalog["landing_files"], FeedFolders(spark, f"{target}/landing")
+    raw, quarantine = catalog.stored_copy("fx_raw", target), load.raw_table(spark, f"{target}/fx_raw_quarantine")
+    if landing.keeps_times:
+        return load.load_new_files(landing.restore(snapshot), raw, quarantine)
+    return load.load_snapshot(snapshot, raw, quarantine)
 
 
 def purge_failed_payloads(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

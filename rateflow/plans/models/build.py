@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.dates import moment
+from rateflow.operators.merge import union_all
 from rateflow.plans.models import daily, incremental, staging, weekly
 from rateflow.plans.quality import checks
+from rateflow.session import side_by_side
 from rateflow.sources.stored import StoredTable
 
 STAGING_VIEW = "staged_rates"
@@ -25,19 +26,17 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def build_weekly(
-    wide: DataFrame,
-    target: str,
-    run_time: datetime,
-    full_refresh: bool = False,
-    changed_rows: DataFrame | None = None,
-) -> DataFrame:
-    """Replace the stored weekly model or merge the changed weeks into it, and return it."""
+def run_stamp(run_time: datetime) -> dict[str, Column]:
+    """The column that tells which run wrote a row of the stored weekly model."""
+    return {"run_timestamp": moment(run_time)}
+
+
+def build_weekly(wide: DataFrame, target: str, run_time: datetime, full_refresh: bool = False) -> DataFrame:
+    """Replace the stored weekly model or merge the weeks past its high-water marks into it, and return it."""
     table = incremental.model_table(wide.sparkSession, f"{target}/{WEEKLY_TABLE}")
-    stamps = {"run_timestamp": moment(run_time)}
     if full_refresh:
-        return table.replace(weekly.week_over_week(wide).withColumns(stamps))
-    incremental.merge_changed_weeks(table, wide, changed_rows, stamps)
+        return table.replace(weekly.week_over_week(wide).withColumns(run_stamp(run_time)))
+    incremental.merge_changed_weeks(table, wide, stamps=run_stamp(run_time))
     return table.read()
 
 
@@ -49,11 +48,18 @@ def build_models(source: DataFrame, target: str, run_time: datetime, full_refres
     """
     spark = source.sparkSession
     staged = publish_view(staging.stage(source), STAGING_VIEW)
-    daily_model = StoredTable(spark, f"{target}/{DAILY_TABLE}").replace(daily.day_over_day(staged))
-    weekly_model = build_weekly(staged, target, run_time, full_refresh)
+
+    def table(name: str) -> StoredTable:
+        return StoredTable(spark, f"{target}/{name}")
+
+    daily_model, weekly_model, source_checks = side_by_side(
+        spark,
+        lambda: table(DAILY_TABLE).replace(daily.day_over_day(staged)),
+        lambda: build_weekly(staged, target, run_time, full_refresh),
+        lambda: checks.store(checks.source_keys(source), table("source_key_checks")),
+    )
+    weekly_checks = checks.store(checks.weekly_keys(weekly_model), table("weekly_key_checks"))
     fact = publish_view(weekly.weekly_fact(weekly_model), FACT_VIEW)
-    source_checks = checks.store(checks.source_keys(source), StoredTable(spark, f"{target}/source_key_checks"))
-    weekly_checks = checks.store(checks.weekly_keys(weekly_model), StoredTable(spark, f"{target}/weekly_key_checks"))
 
     one, failures = F.lit(1), F.col("failures")
     tallies = {
@@ -66,7 +72,7 @@ def build_models(source: DataFrame, target: str, run_time: datetime, full_refres
     }
     parts = (rows.select("feed_id", amount.alias(name)) for name, (rows, amount) in tallies.items())
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        union_all(parts)
         .groupBy("feed_id")
         .agg(*(F.sum(name).alias(name) for name in tallies))
         .fillna(0, list(tallies))

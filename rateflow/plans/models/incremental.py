@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.functions.dates import moment, week_start
-from rateflow.operators.keyed import lookup
 from rateflow.operators.merge import merge_into
+from rateflow.operators.skew import lookup
 from rateflow.plans.models.weekly import FEED, WEEK, week_over_week
 from rateflow.sources.stored import Batch, StoredTable
-from rateflow.sources.workspace import materialize
+from rateflow.sources.workspace import materialize, temporary_steps
 
 MODEL_WEEK = f"curr_{WEEK}"
 MODEL_KEY = (*FEED, MODEL_WEEK)
@@ -99,17 +99,22 @@ def merge_changed_weeks(
     """
     if table.has(batch):
         return
-    if table.exists():
-        changed = past_high_water_mark(wide, table.read()) if changed_rows is None else changed_rows
-        weeks = materialize(weeks_of(changed))
-        model = affected_by(week_over_week(rows_in_weeks(wide, shifted(weeks, -1, 0, 1))), weeks)
-    else:
-        model = week_over_week(wide)
-    merge_into(table, model.withColumns(dict(stamps or {})), MODEL_KEY, batch)
+    with temporary_steps(table.spark):
+        if table.exists():
+            changed = past_high_water_mark(wide, table.read()) if changed_rows is None else changed_rows
+            weeks = materialize(weeks_of(changed))
+            model = affected_by(week_over_week(rows_in_weeks(wide, shifted(weeks, -1, 0, 1))), weeks)
+        else:
+            model = week_over_week(wide)
+        merge_into(table, model.withColumns(dict(stamps or {})), MODEL_KEY, batch)
 
 
 def merge_weekly_measures(
-    table: StoredTable, wide: DataFrame, measures: Mapping[str, Column], changed_rows: DataFrame | None = None
+    table: StoredTable,
+    wide: DataFrame,
+    measures: Mapping[str, Column],
+    changed_rows: DataFrame | None = None,
+    batch: Batch | None = None,
 ) -> None:
     """Merge any aggregates by feed and week, for the weeks of ``changed_rows`` or else for all.
 
@@ -121,4 +126,4 @@ def merge_weekly_measures(
         .groupBy(*FEED, week_start("date_val").alias(WEEK))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
-    merge_into(table, weeks, FEED_WEEK)
+    merge_into(table, weeks, FEED_WEEK, batch)

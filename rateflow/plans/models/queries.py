@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.plans.history.current import SERIES, by_series, current_rates
+from rateflow.plans.history.current import SERIES, current_rates, current_rates_by_day
 from rateflow.plans.models import build, daily, incremental, staging, weekly
 from rateflow.plans.quality import checks
 from rateflow.sources.catalog import DEFAULT_RUN_TIME, Catalog, output_folder, output_table
@@ -16,7 +16,7 @@ from rateflow.sources.stored import Batch
 # The incremental queries build their table as of this time and then bring it up to date in a second run.
 DEFAULT_FIRST_RUN = datetime(2025, 7, 3)
 
-_FIRST, _SECOND = Batch("first run", "done"), Batch("second run", "done")
+_FIRST, _SECOND = Batch("incremental run", 1), Batch("incremental run", 2)
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,8 @@ def wide_to_long_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def long_to_wide_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Pivot the corrected rates of the change log into the shape of the wide table."""
-    return staging.to_wide(current_rates(Catalog(spark, folder)["rate_history"]))
+    declared = Catalog(spark, folder)["rate_history"].where(staging.pair_is_in())
+    return staging.to_wide(current_rates_by_day(declared))
 
 
 def day_over_day_change(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -75,7 +76,7 @@ def week_over_week_change(
 
 def week_over_week_all_pairs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the weekly model of every feed and pair, on corrected rates."""
-    rates = by_series(current_rates(Catalog(spark, folder)["rate_history"]))
+    rates = current_rates(Catalog(spark, folder)["rate_history"])
     table = output_table(spark, target, "week_over_week_all_pairs")
     return table.replace(weekly.week_over_week(rates, SERIES, "rate"))
 
@@ -115,8 +116,10 @@ def weekly_merge_new_columns(
     wide = _peso_rows(spark, folder)
     earlier, later = incremental.written_before(wide, first_run), incremental.written_since(wide, first_run)
     table = output_table(spark, target, "weekly_measures", monthly_by=weekly.WEEK)
-    incremental.merge_weekly_measures(table, earlier, {"max_val": F.max("usdmxn"), "day_rows": F.count("*")})
-    incremental.merge_weekly_measures(table, wide, {"max_val": F.max("usdmxn"), "min_val": F.min("usdmxn")}, later)
+    old_measures = {"max_val": F.max("usdmxn"), "day_rows": F.count("*")}
+    new_measures = {"max_val": F.max("usdmxn"), "min_val": F.min("usdmxn")}
+    incremental.merge_weekly_measures(table, earlier, old_measures, batch=_FIRST)
+    incremental.merge_weekly_measures(table, wide, new_measures, later, batch=_SECOND)
     return table.read()
 
 

@@ -21,6 +21,11 @@ def pairs_of(wide: DataFrame) -> list[str]:
     return [name.upper() for name in wide.columns if re.fullmatch("usd[a-z]{3}", name)]
 
 
+def pair_is_in(pairs: Sequence[str] = DECLARED_PAIRS) -> Column:
+    """Whether a long row's pair is one of these."""
+    return F.expr(f"pair IN ({', '.join(repr(pair) for pair in pairs)})")
+
+
 def with_known(rows: DataFrame, currency_pairs: DataFrame) -> DataFrame:
     """Add ``known``: whether the row's pair is in the list of pairs."""
     listed = currency_pairs.select("pair", F.lit(True).alias("known"))
@@ -44,7 +49,7 @@ def to_wide(rates: DataFrame, pairs: Sequence[str] = DECLARED_PAIRS) -> DataFram
     """From one row per feed, pair and date to one per feed and date, with a column for each of the pairs."""
     quotes = F.map_from_entries(F.collect_list(F.struct("pair", "rate")))
     return (
-        rates.where(f"pair IN ({', '.join(repr(pair) for pair in pairs)})")
+        rates.where(pair_is_in(pairs))
         .groupBy("feed_id", "date_val")
         .agg(quotes.alias("quotes"), F.max("updated_at").alias("updated_at"))
         .selectExpr("feed_id", "date_val", *(f"quotes['{pair}'] AS {pair.lower()}" for pair in pairs), "updated_at")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.change import diff, mean_rate, percent_diff, rounded_percent, slope
 from rateflow.functions.dates import period_label, week_start
-from rateflow.operators.keyed import lookup
 from rateflow.operators.series import adjacent
+from rateflow.operators.skew import lookup
 
 FEED = ("feed_id",)
 WEEK = "first_week_day"

@@ -6,16 +6,18 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import or_default
 from rateflow.functions.dates import SECONDS_PER_DAY, moment, seconds_between
-from rateflow.operators.keyed import lookup
+from rateflow.operators.keyed import with_row_identity
+from rateflow.operators.merge import union_all
+from rateflow.operators.skew import lookup
+from rateflow.session import side_by_side
 from rateflow.sources.stored import StoredTable
-from rateflow.sources.workspace import materialize
+from rateflow.sources.workspace import materialize, temporary_steps
 
 logger = logging.getLogger(__name__)
 
@@ -94,7 +96,7 @@ def key_checks(rows: DataFrame, unique_within: Mapping[str, Sequence[str]], by:
         )
         return tallies.select(by, both.alias("check_name", "failures", "failing_rows"))
 
-    results = reduce(DataFrame.unionByName, (check(column, scope) for column, scope in unique_within.items()))
+    results = union_all(check(column, scope) for column, scope in unique_within.items())
     return results.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise("fail"))
 
 
@@ -141,7 +143,7 @@ def status_vocabulary(tables: Mapping[str, DataFrame], quarantine: StoredTable,
         for name, rows in tables.items()
     )
     counts = (
-        quarantine.replace(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), offenders))
+        quarantine.replace(union_all(offenders))
         .groupBy("table_name", "status")
         .agg(F.count("*").alias("bad_rows"), F.count_distinct("process_name").alias("processes"))
     )
@@ -151,26 +153,34 @@ def status_vocabulary(tables: Mapping[str, DataFrame], quarantine: StoredTable,
 def with_row_verdict(wide: DataFrame, rate: str = "usdmxn") -> DataFrame:
     """Add ``verdict``: ``null_id``, ``null_date``, ``bad_rate``, ``superseded``, or ``ok`` for one row per date.
 
-    Rows get a number first, in a written table, because nothing else tells exact copies apart. Winners are
-    then found on a few narrow columns and joined back by that number, which spreads evenly whatever the skew.
+    Winners are found on a few narrow columns, and only for dates that several rows contest. Those are usually
+    few enough for Spark to broadcast, and the wide rows are then never shuffled.
     """
-    numbered = materialize(wide.withColumn("_row", F.monotonically_increasing_id()))
+    feed_date = ["feed_id", "date_val"]
+    rows = with_row_identity(wide, "_row")
     defect = (
         F.when(F.col("id").isNull(), "null_id")
         .when(F.col("date_val").isNull(), "null_date")
         .when(F.col(rate).isNull() | (F.col(rate) <= 0), "bad_rate")
     )
-    sound = numbered.where(defect.isNull())
-    winners = sound.groupBy("feed_id", "date_val").agg(F.max(F.struct("updated_at", "id", rate, "_row")).alias("best"))
-    superseded = sound.select("_row").join(winners.select("best._row"), "_row", "left_anti")
-    return numbered.join(superseded.withColumn("_lost", F.lit("superseded")), "_row", "left").select(
-        *wide.columns, F.coalesce(defect, "_lost", F.lit("ok")).alias("verdict")
+    winner = F.max(F.struct("updated_at", "id", rate, "_row"))["_row"]
+    contested = materialize(
+        rows.where(defect.isNull())
+        .groupBy(*feed_date)
+        .agg(winner.alias("_winner"), F.count("*").alias("_rivals"))
+        .where(F.col("_rivals") > 1)
     )
+    verdict = defect.when(F.col("_row") != F.col("_winner"), "superseded").otherwise("ok")
+    return rows.join(contested, feed_date, "left").withColumn("verdict", verdict).selectExpr(*wide.columns, "verdict")
 
 
 def split_by_verdict(wide: DataFrame, clean: StoredTable, quarantine: StoredTable) -> DataFrame:
     """Write the ok rows to one table and the others, with their verdict, to another; return both together."""
-    judged = with_row_verdict(wide)
-    ok = clean.replace(judged.where(F.col("verdict") == "ok").drop("verdict"))
-    rejected = quarantine.replace(judged.where(F.col("verdict") != "ok"))
+    with temporary_steps(wide.sparkSession):
+        judged = with_row_verdict(wide)
+        ok, rejected = side_by_side(
+            wide.sparkSession,
+            lambda: clean.replace(judged.where(F.col("verdict") == "ok").drop("verdict")),
+            lambda: quarantine.replace(judged.where(F.col("verdict") != "ok")),
+        )
     return ok.withColumn("verdict", F.lit("ok")).unionByName(rejected)

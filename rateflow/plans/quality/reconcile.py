@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import differs
 from rateflow.functions.documents import quote_numbers
-from rateflow.operators.keyed import lookup
+from rateflow.operators.merge import union_all
+from rateflow.operators.skew import lookup
 from rateflow.plans.extract.requests import COMPLETED
 from rateflow.plans.landing.load import as_raw
 from rateflow.plans.landing.payloads import FEED_DATE, newest_payloads, usable_payloads
@@ -29,7 +28,7 @@ def ledger_against_raw(ledger: DataFrame, raw: DataFrame, landing_files: DataFra
     sightings = (rows.select(*FEED_DATE, F.lit(name).alias("stage")) for name, rows in stages.items())
     finding = F.when(F.col("loaded"), "not_in_ledger").when(F.col("landed"), "awaiting_load").otherwise("lost")
     return (
-        reduce(DataFrame.unionByName, sightings)
+        union_all(sightings)
         .groupBy(*FEED_DATE)
         .agg(*(F.bool_or(F.col("stage") == name).alias(name) for name in stages))
         .where(F.col("completed") != F.col("loaded"))

@@ -1,9 +1,13 @@
-"""A Spark session with the settings the jobs are meant to run under."""
+"""A Spark session with the settings the jobs are meant to run under, and running steps in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -37,3 +41,13 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return build_session(settings={**sizing, **(settings or {})})
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that don't depend on each other at the same time, so that one's last tasks don't idle the cluster.
+
+    Returns their results in order. If one fails, the others still run to their end before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

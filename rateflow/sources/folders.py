@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rateflow.functions.columns import or_default
 from rateflow.sources import file_tasks, schemas
@@ -27,6 +26,11 @@ class FeedFolders:
         self.spark = spark
         self.root = Location(spark, root).uri()
 
+    @property
+    def keeps_times(self) -> bool:
+        """Whether files can be given a modification time here. Object stores use the time of the upload."""
+        return file_tasks.is_mounted(self.root)
+
     def listing(self, subfolders: bool = True) -> DataFrame:
         """``feed_id, path, last_modified`` of every file. A missing root has no files."""
         feeds = self.spark.range(1, numPartitions=1).mapInArrow(
@@ -43,21 +47,20 @@ class FeedFolders:
             partial(file_tasks.read_files, self.root), schemas.FILES
         )
 
-    def write(self, files: DataFrame) -> int:
-        """Write ``feed_id, path, last_modified, content`` rows as files, and return how many there were.
+    def write(self, files: DataFrame) -> None:
+        """Write ``feed_id, path, last_modified, content`` rows as files.
 
-        Each file appears whole and takes the place of one of the same name. The modification time is set on
-        mounted file systems; other stores give a file the time of its upload.
+        Each file appears whole and takes the place of one of the same name.
         """
         rows = files.select("feed_id", "path", "last_modified", or_default("content", "").alias("content"))
-        counts = self._spread(rows, "feed_id", "path").mapInArrow(
+        written = self._spread(rows, "feed_id", "path").mapInArrow(
             partial(file_tasks.write_files, self.root), "files bigint"
         )
-        return counts.agg(F.sum("files")).first()[0] or 0
+        written.write.format("noop").mode("append").save()
 
     def restore(self, snapshot: DataFrame) -> FeedFolders:
         """Turn a table of files back into folders, with the modification times the table has."""
-        if not file_tasks.is_mounted(self.root):
+        if not self.keeps_times:
             raise ValueError(f"Modification times can't be set in {self.root}; restore to a mounted folder.")
         self.write(snapshot)
         return self

@@ -11,7 +11,7 @@ class Location:
     """A file or folder, resolved with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,6 +19,14 @@ class Location:
         """The path with its scheme, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._path)
+
+    def file_count(self) -> int:
+        """How many files lie at or below this place."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def names(self) -> list[str]:
         """The entries of this folder; none if it is no folder."""
         if not self._fs.isDirectory(self._path):
@@ -41,5 +49,9 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
+        if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri())
+
+    def delete(self) -> None:
+        """Remove this folder. The library does so only with intermediate results that it has just written."""
+        self._fs.delete(self._path, True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -26,10 +26,10 @@ _MONTH = "_month"
 
 
 class Batch(NamedTuple):
-    """Names one write. A table ignores a writer's batch if it is the one it took from that writer last."""
+    """Names one write, so that it can be repeated: a table takes a writer's batches only in rising order."""
 
     writer: str
-    id: str
+    id: int
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class _Commit:
     schema: dict | None = None
     monthly_by: str | None = None
     folders: list[tuple[int, str]] = field(default_factory=list)
-    batches: dict[str, str] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
 
 
 def month_number(day: ColumnOrName) -> Column:
@@ -59,7 +59,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class StoredTable:
-    """A table at ``path``, optionally split by the month of the column ``monthly_by``.
+    """A table at ``path``, optionally split by the month of the column ``monthly_by`` and sorted by it.
 
     Until its first commit the table reads as ``initial``. That makes a working copy of a source table
     without touching the source: the copy is written together with the first change.
@@ -73,26 +73,50 @@ class StoredTable:
         self.monthly_by = monthly_by
         self._initial = initial
 
+    def version(self) -> int:
+        """The number of commits so far. They are numbered without gaps, so a few probes find the last."""
+        version, step = 0, 1
+        while step:
+            if self._commit_file(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._latest().number > 0
+        return self._commit_file(1).exists()
 
     def months(self) -> set[int]:
         """The months for which rows have been committed."""
         return {month for month, _ in self._latest().folders}
 
-    def last_batch(self, writer: str) -> str | None:
+    def month(self) -> Column:
+        """The month under which the table keeps a row."""
+        return month_number(self.monthly_by) if self.monthly_by else F.lit(NO_MONTH)
+
+    def months_for(self, rows: DataFrame) -> set[int]:
+        """The months under which the table would keep these rows."""
+        return months_of(rows, self.monthly_by) if self.monthly_by else {NO_MONTH}
+
+    def last_batch(self, writer: str) -> int | None:
         """The id of the last batch taken from a writer."""
         return self._latest().batches.get(writer)
 
     def has(self, batch: Batch | None) -> bool:
-        """Whether this batch is the last one taken from its writer."""
-        return batch is not None and self.last_batch(batch.writer) == batch.id
+        """Whether this batch, or a later one of its writer, has been taken."""
+        last = self.last_batch(batch.writer) if batch else None
+        return last is not None and last >= batch.id
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The rows as of now, of all months or of at least the given ones. Later writes don't affect them."""
         return self._read(self._latest(), months)
 
+    def written_since(self, version: int | None) -> DataFrame:
+        """The rows written after a version, or all. For a table that is only appended to, those are the new rows."""
+        latest, earlier = self._latest(), self._commit_at(version or 0).folders
+        return self._read(replace(latest, folders=[entry for entry in latest.folders if entry not in earlier]), None)
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
         if not self.has(batch):
@@ -127,11 +151,14 @@ class StoredTable:
         names = Location(self.spark, f"{self.path}/data").names()
         return sorted(f"{self.path}/data/{name}" for name in names if name not in used)
 
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{version:012d}.json")
+
+    def _commit_at(self, version: int) -> _Commit:
+        return _Commit(**json.loads(self._commit_file(version).read_text())) if version else _Commit()
+
     def _latest(self) -> _Commit:
-        names = [name for name in Location(self.spark, f"{self.path}/commits").names() if name.endswith(".json")]
-        if not names:
-            return _Commit()
-        return _Commit(**json.loads(Location(self.spark, f"{self.path}/commits/{max(names)}").read_text()))
+        return self._commit_at(self.version())
 
     def _read(self, commit: _Commit, months: Collection[int] | None) -> DataFrame:
         if not commit.number:
@@ -151,8 +178,8 @@ class StoredTable:
             rows.write.parquet(path)
             return [(NO_MONTH, name)]
         # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-        by_month = rows.withColumn(_MONTH, month_number(self.monthly_by)).hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(path)
+        by_month = rows.withColumn(_MONTH, self.month()).hint("rebalance", _MONTH)
+        by_month.sortWithinPartitions(_MONTH, self.monthly_by).write.partitionBy(_MONTH).parquet(path)
         parts = [part for part in Location(self.spark, path).names() if part.startswith(f"{_MONTH}=")]
         return [(int(part.partition("=")[2]), f"{name}/{part}") for part in parts]
 
@@ -164,4 +191,4 @@ class StoredTable:
             folders=[*kept, *self._write(rows)],
             batches={**base.batches, **({batch.writer: batch.id} if batch else {})},
         )
-        Location(self.spark, f"{self.path}/commits/{commit.number:012d}.json").create(json.dumps(asdict(commit)))
+        self._commit_file(commit.number).create(json.dumps(asdict(commit)))

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rateflow.sources.locations import Location
+
+# Inside ``temporary_steps``: the folders that ``materialize`` has made there so far.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary steps", default=None)
+
 
 @cache
 def _local_folder() -> TemporaryDirectory:
@@ -44,4 +52,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    if (made := _temporary.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that ``materialize`` makes inside the block when it ends; they can't be read afterwards."""
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            Location(spark, path).delete()

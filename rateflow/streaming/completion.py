@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.dates import EPOCH, moment, seconds_between
 from rateflow.functions.documents import response_succeeded
-from rateflow.operators.keyed import lookup
-from rateflow.operators.merge import merge_into
+from rateflow.operators.merge import merged
 from rateflow.operators.ordered import OrderedGroups
+from rateflow.operators.skew import lookup
 from rateflow.plans.extract.requests import PROCESS_DATE, by_date, with_dates
 from rateflow.sources import schemas
 from rateflow.sources.stored import Batch, months_of, no_rows
@@ -41,7 +41,7 @@ def with_next_success(events: DataFrame) -> DataFrame:
     timeline = materialize(events.withColumn("backwards", seconds_between("at", moment(EPOCH))))
     # A null id sorts first, so a success at the very moment of a request is seen before the request.
     return (
-        OrderedGroups.of(timeline, PROCESS_DATE, ["backwards", "id"], distinct=True)
+        OrderedGroups.of(timeline, PROCESS_DATE, ["backwards", "id"], DataFrame.distinct)
         .least_before("next_success", F.when(F.col("id").isNull(), F.col("at")))
         .rows()
         .where(F.col("id").isNotNull())
@@ -85,7 +85,8 @@ class RequestCompletion(StreamJob):
         touched = lookup(demand, newly_served, PROCESS_DATE, "left_semi").unionByName(changes.where(is_request))
         demand = demand.join(touched.select("id").distinct(), "id", "left_semi")
         supply = lookup(supply, demand.select(*PROCESS_DATE).distinct(), PROCESS_DATE, "left_semi")
-        merge_into(self.requests, completion(with_next_success(demand.unionByName(supply))), ["id"], batch)
+        judged = materialize(completion(with_next_success(demand.unionByName(supply))))
+        self.requests.rewrite(self.requests.months_for(judged), lambda stored: merged(stored, judged, ["id"]), batch)
 
     def result(self) -> DataFrame:
         return self.requests.read().drop("at")

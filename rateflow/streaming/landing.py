@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from rateflow.functions.dates import from_epoch_micros
 from rateflow.functions.documents import reports_success
 from rateflow.operators.merge import not_yet_in
-from rateflow.plans.landing.load import FILE_VERSION, raw_table, read_new_files, route_files
+from rateflow.plans.landing.load import FILE_VERSION, raw_table, read_new_files
+from rateflow.session import side_by_side
 from rateflow.sources.folders import FeedFolders
 from rateflow.sources.stored import Batch
-from rateflow.sources.workspace import materialize
+from rateflow.sources.workspace import materialize, temporary_steps
 from rateflow.streaming.runner import ANY_FILE_AGE, StreamJob
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _with_success(files: DataFrame) -> DataFrame:
+    return files.withColumn("success", reports_success("data"))
+
+
 class LandingLoad(StreamJob):
     """Sends each payload file once to the raw table, if it reports success, or to quarantine, and archives it.
 
@@ -48,18 +53,29 @@ class LandingLoad(StreamJob):
             F.try_validate_utf8(F.col("content").cast("string")).alias("data"),
         ).where(F.col("feed_id").isNotNull())
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        # Spark plans a task for every few dozen files, however small they are.
+        files = rows.coalesce(self.spark.sparkContext.defaultParallelism)
+        return _with_success(not_yet_in(files, [self.raw, self.quarantine], FILE_VERSION))
+
     def apply(self, changes: DataFrame, batch: Batch | None = None) -> None:
         # Archiving comes first: once a file is in a table, nothing would come back to archive it.
         self.archive.write(changes.withColumnsRenamed({"filename": "path", "data": "content"}))
-        new = not_yet_in(changes, [self.raw, self.quarantine], FILE_VERSION)
-        route_files(new, reports_success, self.raw, self.quarantine)
+        side_by_side(
+            self.spark,
+            lambda: self.raw.append(changes.where("success").drop("success"), batch),
+            lambda: self.quarantine.append(changes.where(~F.col("success")).drop("success"), batch),
+        )
 
     def sweep(self) -> None:
         """Load what Spark's file stream passes over: empty files, hidden names, and names it has seen before.
 
         Call it only while the stream isn't running.
         """
-        self.apply(materialize(read_new_files(self.landing, self.raw, self.quarantine)))
+        with temporary_steps(self.spark):
+            missed = materialize(_with_success(read_new_files(self.landing, self.raw, self.quarantine)))
+            if not missed.isEmpty():
+                self.apply(missed)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         super().catch_up(stream)

@@ -6,10 +6,11 @@ Called again with the same ``target``, a job goes on from its checkpoint.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateflow.plans.landing.load import is_payload_file
+from rateflow.plans.landing.load import as_raw, is_payload_file
 from rateflow.sources.catalog import Catalog, output_folder
 from rateflow.sources.folders import FeedFolders
 from rateflow.streaming.completion import RequestCompletion, demand_and_supply
@@ -22,63 +23,65 @@ from rateflow.streaming.weekly import WeekOverWeek
 BATCHES = 3
 
 
-def _run(job: StreamJob, rows: DataFrame) -> DataFrame:
-    return job.catch_up(replay(rows, f"{job.folder}/input", BATCHES))
+def _replay(job: StreamJob, folder: str, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    return replay(Catalog(job.spark, folder), table, f"{job.folder}/input", BATCHES, columns)
 
 
 def stream_landing_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load payload files as they land, each once, into the raw table or into quarantine."""
-    files, home = Catalog(spark, folder)["landing_files"], f"{output_folder(spark, target)}/landing_load"
-    job = LandingLoad(spark, home, FeedFolders(spark, f"{home}/landing").restore(files))
-    return job.catch_up(job.stream(math.ceil(files.where(is_payload_file()).count() / BATCHES)))
+    home = f"{output_folder(spark, target)}/landing_load"
+    job = LandingLoad(spark, home, FeedFolders(spark, f"{home}/landing"))
+    if not job.landing.keeps_times:
+        return job.catch_up(as_raw(_replay(job, folder, "landing_files").where(is_payload_file())))
+    snapshot = Catalog(spark, folder)["landing_files"]
+    job.landing.restore(snapshot)
+    return job.catch_up(job.stream(math.ceil(snapshot.where(is_payload_file()).count() / BATCHES)))
 
 
 def stream_quote_intake(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Take in the stream of rates, dropping redeliveries and diverting unusable rows."""
-    catalog = Catalog(spark, folder)
-    job = QuoteIntake(spark, f"{output_folder(spark, target)}/quote_intake", catalog["currency_pairs"])
-    return _run(job, catalog["rate_history"])
+    job = QuoteIntake(spark, f"{output_folder(spark, target)}/quote_intake", Catalog(spark, folder)["currency_pairs"])
+    return job.catch_up(_replay(job, folder, "rate_history"))
 
 
 def stream_latest_rates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep a board with the newest usable rate of every feed and pair."""
     job = LatestRates(spark, f"{output_folder(spark, target)}/latest_rates")
-    return _run(job, Catalog(spark, folder)["rate_history"])
+    return job.catch_up(_replay(job, folder, "rate_history"))
 
 
 def stream_daily_move_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep alerts for daily moves of 2% or more in step with corrections."""
     job = DailyMoveAlerts(spark, f"{output_folder(spark, target)}/daily_move_alerts")
-    return _run(job, Catalog(spark, folder)["rate_history"])
+    return job.catch_up(_replay(job, folder, "rate_history"))
 
 
 def stream_week_over_week(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep the weekly USD/MXN model current while wide rows stream in."""
     job = WeekOverWeek(spark, f"{output_folder(spark, target)}/week_over_week_stream")
-    return _run(job, Catalog(spark, folder)["cv_exchange_rates"].select("feed_id", "date_val", "usdmxn", "updated_at"))
+    return job.catch_up(_replay(job, folder, "cv_exchange_rates", ["feed_id", "date_val", "usdmxn", "updated_at"]))
 
 
 def stream_date_ledger(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep a ledger of fetched dates current from the stream of responses."""
     job = DateLedger(spark, f"{output_folder(spark, target)}/date_ledger")
-    return _run(job, Catalog(spark, folder)["api_responses"])
+    return job.catch_up(_replay(job, folder, "api_responses"))
 
 
 def stream_fetch_failure_windows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Watch each process's share of failed calls in sliding one-day windows."""
     job = FailureWindows(spark, f"{output_folder(spark, target)}/failure_windows")
-    return _run(job, Catalog(spark, folder)["api_responses"])
+    return job.catch_up(_replay(job, folder, "api_responses"))
 
 
 def stream_fetch_outages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Group each process's failed calls into outages as they happen."""
     job = Outages(spark, f"{output_folder(spark, target)}/outages")
-    return _run(job, Catalog(spark, folder)["api_responses"])
+    return job.catch_up(_replay(job, folder, "api_responses"))
 
 
 def stream_request_completion(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Match requests with responses to see which were fully served within seven days."""
-    catalog, job = Catalog(spark, folder), RequestCompletion(spark, f"{output_folder(spark, target)}/completion")
-    requests = replay(catalog["ct_request_info"], f"{job.folder}/input_requests", BATCHES)
-    responses = replay(catalog["api_responses"], f"{job.folder}/input_responses", BATCHES)
+    job = RequestCompletion(spark, f"{output_folder(spark, target)}/completion")
+    requests, responses = _replay(job, folder, "ct_request_info"), _replay(job, folder, "api_responses")
     return job.catch_up(demand_and_supply(requests, responses))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateflow.functions.dates import month_start
 from rateflow.operators.keyed import greatest_per_key
 from rateflow.operators.merge import merged, not_yet_in
 from rateflow.plans.analytics.anomalies import large_daily_moves
-from rateflow.plans.history.current import SERIES, SERIES_DAY, STATEMENT_ORDER, current_rates, merge_statements
+from rateflow.plans.history.current import SERIES, SERIES_DAY, STATEMENT_ORDER, latest_statements, merge_statements
 from rateflow.plans.models.staging import with_known
+from rateflow.session import side_by_side
 from rateflow.sources import schemas
 from rateflow.sources.stored import NO_MONTH, Batch, months_of, no_rows
 from rateflow.streaming.runner import StreamJob
@@ -21,27 +23,32 @@ class QuoteIntake(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, currency_pairs: DataFrame) -> None:
         super().__init__(spark, folder)
         self._currency_pairs = currency_pairs
-        judged = self.condense(no_rows(spark, schemas.HISTORY))
+        judged = self._with_verdict(no_rows(spark, schemas.HISTORY))
         # Copies agree in all columns, so a row's twin can only lie in the month of its own updated_at.
         self.accepted = self.table("accepted", judged, "updated_at")
         self.quarantine = self.table("quarantine", judged, "updated_at")
 
     def condense(self, rows: DataFrame) -> DataFrame:
+        return self._with_verdict(not_yet_in(rows.distinct(), [self.accepted, self.quarantine], ["quote_id"]))
+
+    def apply(self, changes: DataFrame, batch: Batch) -> None:
+        side_by_side(
+            self.spark,
+            lambda: self.accepted.append(changes.where(F.col("verdict") == "ok"), batch),
+            lambda: self.quarantine.append(changes.where(F.col("verdict") != "ok"), batch),
+        )
+
+    def result(self) -> DataFrame:
+        return self.accepted.read().unionByName(self.quarantine.read())
+
+    def _with_verdict(self, rows: DataFrame) -> DataFrame:
         verdict = (
             F.when(~F.col("known"), "unknown_pair")
             .when(F.col("rate").isNull(), "null_rate")
             .when(F.col("rate") <= 0, "nonpositive_rate")
             .otherwise("ok")
         )
-        return with_known(rows.distinct(), self._currency_pairs).select(*rows.columns, verdict.alias("verdict"))
-
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
-        new = not_yet_in(changes, [self.accepted, self.quarantine], ["quote_id"])
-        self.accepted.append(new.where(F.col("verdict") == "ok"), batch)
-        self.quarantine.append(new.where(F.col("verdict") != "ok"), batch)
-
-    def result(self) -> DataFrame:
-        return self.accepted.read().unionByName(self.quarantine.read())
+        return with_known(rows, self._currency_pairs).select(*rows.columns, verdict.alias("verdict"))
 
 
 class LatestRates(StreamJob):
@@ -77,23 +84,19 @@ class DailyMoveAlerts(StreamJob):
         self.alerts = self.table("alerts", large_daily_moves(rates), "date_val")
 
     def condense(self, rows: DataFrame) -> DataFrame:
-        return current_rates(rows)
+        return latest_statements(rows)
 
     def apply(self, changes: DataFrame, batch: Batch) -> None:
         merge_statements(self.rates, changes, batch)
-        # A changed day decides its own alert and the next day's; judging those takes the day before too.
-        day_before, day, day_after = (F.date_add("date_val", offset) for offset in (-1, 0, 1))
-        affected = changes.select(*SERIES, F.explode(F.array(day, day_after)).alias("date_val"))
-        nearby = (
-            self.rates.read(months_of(changes, day_before, day, day_after))
-            .where(F.col("rate") > 0)
-            .join(changes.select(*SERIES).distinct(), list(SERIES), "left_semi")
-        )
-        raised = large_daily_moves(nearby).join(affected, list(SERIES_DAY), "left_semi")
+        # A changed day decides its own alert and the next day's. The changed series are judged anew for the
+        # months of those two days, which takes the last day before each month too.
+        day_after, eve_of_month = F.date_add("date_val", 1), F.date_sub(month_start("date_val"), 1)
+        months = months_of(changes, "date_val", day_after)
+        series = changes.select(*SERIES).distinct()
+        days = self.rates.read(months | months_of(changes, eve_of_month)).where(F.col("rate") > 0)
+        raised = large_daily_moves(days.join(series, list(SERIES), "left_semi")).where(self.alerts.month().isin(months))
         self.alerts.rewrite(
-            months_of(changes, day, day_after),
-            lambda stored: stored.join(affected, list(SERIES_DAY), "left_anti").unionByName(raised),
-            batch,
+            months, lambda stored: stored.join(series, list(SERIES), "left_anti").unionByName(raised), batch
         )
 
     def result(self) -> DataFrame:

@@ -64,7 +64,7 @@ class FailureWindows(StreamJob):
             F.count("*").alias("responses"), F.sum((~response_succeeded()).cast("int")).alias("failures")
         )
         windows = slots.withColumn("window", F.window("slot", "24 hours", "6 hours"))
-        return self._add_up(windows.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")}))
+        return self._add_up(windows.withColumns({f"window_{end}": F.col("window")[end] for end in ("start", "end")}))
 
     def apply(self, changes: DataFrame, batch: Batch) -> None:
         fold_into(self.windows, changes, self._add_up, batch)

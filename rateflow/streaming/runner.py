@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rateflow.sources import schemas
+from rateflow.sources.catalog import Catalog
 from rateflow.sources.locations import Location
 from rateflow.sources.stored import Batch, StoredTable, no_rows
-from rateflow.sources.workspace import materialize
+from rateflow.sources.workspace import materialize, temporary_steps
 
 # By default Spark passes over files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "100000d"
@@ -26,20 +29,28 @@ def read_stream(
     return spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, **limit).parquet(folder)
 
 
-def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """A whole table as a stream of about so many batches, to fill a job's tables from history.
+def replay(catalog: Catalog, name: str, folder: str, batches: int, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """A whole source table as a stream of about so many batches, to fill a job's tables from history.
 
-    The rows are written below ``folder`` once, so that a restarted job finds the same files again.
+    A folder with enough files is streamed where it lies. Any other table is first cut into files below
+    ``folder``, once, so that a restarted job finds the same files again.
     """
-    spark = rows.sparkSession
-    pointer = Location(spark, f"{folder}/complete")
-    if "complete" not in Location(spark, folder).names():
-        name = uuid4().hex
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(f"{folder}/{name}")
-        pointer.create(name)
-    path = f"{folder}/{pointer.read_text()}"
-    files = sum(name.endswith(".parquet") for name in Location(spark, path).names())
-    return read_stream(spark, path, rows.schema, max(1, files // batches))
+    spark, path, schema = catalog.spark, catalog.path(name), schemas.BY_TABLE[name]
+    enough_files = 2 * batches
+    if StoredTable(spark, path).exists() or Location(spark, path).file_count() < enough_files:
+        rows = catalog[name].select(*columns)
+        path, schema = _cut_into_files(rows, f"{folder}/{name}", enough_files), rows.schema
+    files_per_batch = math.ceil(Location(spark, path).file_count() / batches)
+    return read_stream(spark, path, schema, files_per_batch).select(*columns)
+
+
+def _cut_into_files(rows: DataFrame, folder: str, files: int) -> str:
+    pointer = Location(rows.sparkSession, f"{folder}/complete")
+    if not pointer.exists():
+        attempt = uuid4().hex
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(f"{folder}/{attempt}")
+        pointer.create(attempt)
+    return f"{folder}/{pointer.read_text()}"
 
 
 class StreamJob(ABC):
@@ -89,5 +100,6 @@ class StreamJob(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}", monthly_by, no_rows(self.spark, like.schema))
 
     def _handle(self, rows: DataFrame, batch_id: int) -> None:
-        # Reading the batch back in the job's own session gives the merges adaptive execution.
-        self.apply(materialize(self.condense(rows), self.spark), Batch("stream", str(batch_id)))
+        with temporary_steps(self.spark):
+            # A stateful stream's session has adaptive execution off, so the batch is read back in the job's own.
+            self.apply(materialize(self.condense(rows), self.spark), Batch("stream", batch_id))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.operators.merge import fold_into, merge_into
+from rateflow.operators.merge import fold_into, merged
 from rateflow.plans.models.incremental import FEED_WEEK, MODEL_KEY, MODEL_WEEK, affected_by, shifted
 from rateflow.plans.models.weekly import WEEK, add_up_weeks, compare_weeks, weekly_totals
 from rateflow.sources import schemas
@@ -27,9 +27,11 @@ class WeekOverWeek(StreamJob):
 
     def apply(self, changes: DataFrame, batch: Batch) -> None:
         fold_into(self.totals, changes, add_up_weeks, batch)
-        months = months_of(changes, *(F.date_add(WEEK, days) for days in (-7, 0, 7)))
-        nearby = self.totals.read(months).join(shifted(changes, -1, 0, 1), list(FEED_WEEK), "left_semi")
-        merge_into(self.model, affected_by(compare_weeks(nearby), changes), MODEL_KEY, batch)
+        months = months_of(changes, WEEK, F.date_add(WEEK, 7))
+        totals = self.totals.read(months | months_of(changes, F.date_sub(WEEK, 7)))
+        nearby = totals.join(shifted(changes, -1, 0, 1), list(FEED_WEEK), "left_semi")
+        weeks = affected_by(compare_weeks(nearby), changes)
+        self.model.rewrite(months, lambda stored: merged(stored, weeks, MODEL_KEY), batch)
 
     def result(self) -> DataFrame:
         return self.model.read()

@@ -13,6 +13,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -98,6 +99,15 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    """The table sorted by its exact columns and then by its doubles, with lists written out as text."""
+    for index, field in enumerate(table.schema):
+        if pa.types.is_list(field.type):
+            table = table.set_column(index, field.name, pc.binary_join(table[index].cast(pa.list_(pa.string())), ","))
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same column names and types and the same rows in any order, doubles up to rounding."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
@@ -105,19 +115,17 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     def columns(table: pa.Table) -> list[tuple]:
         return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
-    def ordered(table: pa.Table) -> list[tuple]:
-        exact = [index for index, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
-        rows = zip(*(column.to_pylist() for column in table.columns))
-        return sorted(rows, key=lambda row: (str([row[index] for index in exact]), str(row)))
-
     def agree(left: object, right: object) -> bool:
         both_doubles = isinstance(left, float) and isinstance(right, float)
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) if both_doubles else left == right
 
     assert columns(actual) == columns(expected)
-    for found, wanted in zip(ordered(actual), ordered(expected)):
-        assert found == wanted or all(map(agree, found, wanted)), f"{found} should be {wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows should be {expected.num_rows}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for row, values in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert agree(*values), f"{actual.take([row]).to_pylist()} should be {expected.take([row]).to_pylist()}"
 
 
 @contextmanager
