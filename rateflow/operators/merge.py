@@ -65,10 +65,10 @@ def fold_into(
 
 
 def not_yet_in(rows: DataFrame, tables: Sequence[StoredTable], keys: Sequence[str]) -> DataFrame:
-    """The rows whose key none of the tables has. Only the keys of the months of ``rows`` are read.
+    """One row for each key that none of the tables has. Only the keys of the months of ``rows`` are read.
 
-    The tables must be split by the same column, and the key must determine its value.
+    Rows with the same key must be copies, and the tables must be split by the same column.
     """
     months = tables[0].months_for(rows) if any(table.exists() for table in tables) else None
     seen = union_all(table.read(months).select(*keys) for table in tables).distinct()
-    return rows.join(seen, list(keys), "left_anti")
+    return rows.dropDuplicates(list(keys)).join(seen, list(keys), "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rateflow.functions.documents import filename_date, quote_numbers, reports_success
 from rateflow.operators.keyed import greatest_per_key, with_new_ids
 from rateflow.operators.merge import union_all
-from rateflow.plans.models.staging import pairs_of, with_known
+from rateflow.plans.models.staging import pairs_of, rate_columns, with_known
 from rateflow.sources.stored import Batch, StoredTable
 from rateflow.sources.workspace import materialize, temporary_steps
 
@@ -39,16 +39,20 @@ def apply_payloads(wide: DataFrame, inserts: DataFrame, updates: DataFrame) -> D
 
     An update overwrites all rates of every row of its feed and date that is older than it or has no time.
     """
-    is_stale = F.expr("coalesce(updated_at < last_modified, last_modified IS NOT NULL)")
-    matched = wide.join(updates, list(FEED_DATE), "left")
-    written = union_all(
-        rows.select("id", *FEED_DATE, "last_modified", "quotes", F.lit(action).alias("action"))
-        for rows, action in ((matched.where(is_stale), "updated"), (inserts, "inserted"))
+    old, new = wide.alias("old"), updates.alias("new")
+    overwrites = F.expr("""
+        old.feed_id = new.feed_id AND old.date_val = new.date_val
+        AND (old.updated_at IS NULL OR old.updated_at < new.last_modified)
+    """)
+    updated = old.join(new, overwrites).select("old.id", "new.*", F.lit("updated").alias("action"))
+    written = updated.unionByName(inserts.withColumn("action", F.lit("inserted"))).select(
+        "id",
+        *FEED_DATE,
+        rate_columns(F.col("quotes"), pairs_of(wide)),
+        F.col("last_modified").alias("updated_at"),
+        "action",
     )
-    # Each rate column gets a line of SQL: building 170 of them from Column objects takes seconds.
-    rates = (f"quotes['{pair}'] AS {pair.lower()}" for pair in pairs_of(wide))
-    kept = matched.where(~is_stale).selectExpr(*wide.columns)
-    return union_all([kept, written.selectExpr("id", *FEED_DATE, *rates, "last_modified AS updated_at", "action")])
+    return union_all([old.join(new, overwrites, "left_anti"), written])
 
 
 def upsert_wide(table: StoredTable, raw: DataFrame, batch: Batch | None = None) -> None:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rateflow.functions.change import RATE
 from rateflow.sources.schemas import DECLARED_PAIRS
 
 
@@ -32,17 +33,26 @@ def with_known(rows: DataFrame, currency_pairs: DataFrame) -> DataFrame:
     return rows.join(listed, "pair", "left").select(*rows.columns, F.isnotnull("known").alias("known"))
 
 
-def rate_cells(pairs: Sequence[str]) -> Column:
-    """A wide row's rates as an array of ``struct<pair, rate>``."""
+def filled_cells(pairs: Sequence[str]) -> Column:
+    """A wide row's rates that aren't null, as an array of ``struct<pair, rate>``."""
+    # One line of SQL each: building 170 columns from Column objects takes seconds.
     names = F.expr(f"array({', '.join(repr(pair) for pair in pairs)})")
     rates = F.expr(f"array({', '.join(pair.lower() for pair in pairs)})")
-    return F.arrays_zip(names.alias("pair"), rates.alias("rate"))
+    return F.filter(F.arrays_zip(names.alias("pair"), rates.alias("rate")), lambda cell: cell["rate"].isNotNull())
+
+
+def rate_columns(quotes: Column, pairs: Sequence[str]) -> Column:
+    """Selects a map from pair to rate as one column per pair, null where the map has no such key.
+
+    The way through JSON places each key once; looking up every column would search the map once per column.
+    """
+    fields = ", ".join(f"{pair} {RATE}" for pair in pairs)
+    return F.inline(F.array(F.from_json(F.to_json(quotes), fields))).alias(*(pair.lower() for pair in pairs))
 
 
 def to_long(wide: DataFrame, pairs: Sequence[str] = DECLARED_PAIRS) -> DataFrame:
     """One row per wide row and rate that isn't null. The many empty cells are dropped before they become rows."""
-    filled = F.filter(rate_cells(pairs), lambda cell: cell["rate"].isNotNull())
-    return wide.select("id", "feed_id", "date_val", F.inline(filled), "updated_at")
+    return wide.select("id", "feed_id", "date_val", F.inline(filled_cells(pairs)), "updated_at")
 
 
 def to_wide(rates: DataFrame, pairs: Sequence[str] = DECLARED_PAIRS) -> DataFrame:
@@ -52,5 +62,5 @@ def to_wide(rates: DataFrame, pairs: Sequence[str] = DECLARED_PAIRS) -> DataFram
         rates.where(pair_is_in(pairs))
         .groupBy("feed_id", "date_val")
         .agg(quotes.alias("quotes"), F.max("updated_at").alias("updated_at"))
-        .selectExpr("feed_id", "date_val", *(f"quotes['{pair}'] AS {pair.lower()}" for pair in pairs), "updated_at")
+        .select("feed_id", "date_val", rate_columns(F.col("quotes"), pairs), "updated_at")
     )

@@ -12,7 +12,7 @@ from rateflow.operators.skew import lookup
 from rateflow.plans.extract.requests import COMPLETED
 from rateflow.plans.landing.load import as_raw
 from rateflow.plans.landing.payloads import FEED_DATE, newest_payloads, usable_payloads
-from rateflow.plans.models.staging import rate_cells
+from rateflow.plans.models.staging import filled_cells, pair_is_in
 from rateflow.sources.schemas import DECLARED_PAIRS
 
 
@@ -40,17 +40,21 @@ def ledger_against_raw(ledger: DataFrame, raw: DataFrame, landing_files: DataFra
 def raw_against_wide(raw: DataFrame, wide: DataFrame) -> DataFrame:
     """The declared rates in which a wide row differs from the newest payload of its feed and date.
 
-    Cells are compared inside the joined row; only those that differ become rows of their own.
+    A wide row is cut down to its filled cells before the join, and only cells that differ become rows.
     """
     payloads = newest_payloads(raw).select(*FEED_DATE, quote_numbers("data").alias("quotes"))
-    quotes = F.col("quotes")
-    differing = F.filter(rate_cells(DECLARED_PAIRS), lambda cell: differs(cell["rate"], quotes[cell["pair"]]))
-    raw_rate, wide_rate = quotes[F.col("pair")], F.col("rate")
-    finding = F.when(wide_rate.isNull(), "only_raw").when(raw_rate.isNull(), "only_wide").otherwise("different")
+    rows = wide.select("id", *FEED_DATE, F.map_from_entries(filled_cells(DECLARED_PAIRS)).alias("cells"))
+    both_sides = F.map_zip_with(
+        F.coalesce("quotes", F.create_map()),
+        "cells",
+        lambda _, quoted, stored: F.struct(quoted.alias("raw_rate"), stored.alias("wide_rate")),
+    )
+    differing = F.map_filter(both_sides, lambda _, rates: differs(rates["raw_rate"], rates["wide_rate"]))
+    finding = F.when(F.isnull("wide_rate"), "only_raw").when(F.isnull("raw_rate"), "only_wide").otherwise("different")
     return (
-        lookup(wide, payloads, FEED_DATE, "inner")
-        .select("id", *FEED_DATE, "quotes", F.inline(differing))
-        .select(
-            "id", *FEED_DATE, "pair", raw_rate.alias("raw_rate"), wide_rate.alias("wide_rate"), finding.alias("finding")
-        )
+        lookup(rows, payloads, FEED_DATE, "inner")
+        .select("id", *FEED_DATE, F.explode(differing).alias("pair", "rates"))
+        .where(pair_is_in(DECLARED_PAIRS))
+        .select("id", *FEED_DATE, "pair", "rates.*")
+        .withColumn("finding", finding)
     )

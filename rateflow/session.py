@@ -1,9 +1,10 @@
-"""A Spark session with the settings the jobs are meant to run under, and running steps in it at once."""
+"""A Spark session with the settings the jobs are meant to run under, and two helpers for working in one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -43,6 +44,22 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session(settings={**sizing, **(settings or {})})
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that don't depend on each other at the same time, so that one's last tasks don't idle the cluster.
 

@@ -53,6 +53,12 @@ def months_of(rows: DataFrame, *days: ColumnOrName) -> set[int]:
     return {month for (month,) in months.collect()}
 
 
+def and_month_before(months: Collection[int]) -> set[int]:
+    """The months together with the one before each."""
+    dated = [divmod(month, 100) for month in months if month != NO_MONTH]
+    return {*months, *((year - 1) * 100 + 12 if number == 1 else year * 100 + number - 1 for year, number in dated)}
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

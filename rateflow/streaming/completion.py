@@ -73,10 +73,8 @@ class RequestCompletion(StreamJob):
         self.events = self.table("events", events, "at")
         self.requests = self.table("requests", completion(events.withColumn("next_success", F.col("at"))), "at")
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct()
-
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        changes = materialize(rows.distinct())
         self.events.append(changes, batch)
         at, deadline, is_request = F.col("at"), F.expr(DEADLINE), F.col("id").isNotNull()
         nearby = self.events.read(months_of(changes, at - deadline, at, at + deadline))

@@ -9,17 +9,14 @@ from rateflow.functions.dates import from_epoch_micros
 from rateflow.functions.documents import reports_success
 from rateflow.operators.merge import not_yet_in
 from rateflow.plans.landing.load import FILE_VERSION, raw_table, read_new_files
-from rateflow.session import side_by_side
+from rateflow.session import changed_settings, side_by_side
 from rateflow.sources.folders import FeedFolders
 from rateflow.sources.stored import Batch
 from rateflow.sources.workspace import materialize, temporary_steps
 from rateflow.streaming.runner import ANY_FILE_AGE, StreamJob
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _with_success(files: DataFrame) -> DataFrame:
-    return files.withColumn("success", reports_success("data"))
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class LandingLoad(StreamJob):
@@ -53,19 +50,10 @@ class LandingLoad(StreamJob):
             F.try_validate_utf8(F.col("content").cast("string")).alias("data"),
         ).where(F.col("feed_id").isNotNull())
 
-    def condense(self, rows: DataFrame) -> DataFrame:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
         # Spark plans a task for every few dozen files, however small they are.
-        files = rows.coalesce(self.spark.sparkContext.defaultParallelism)
-        return _with_success(not_yet_in(files, [self.raw, self.quarantine], FILE_VERSION))
-
-    def apply(self, changes: DataFrame, batch: Batch | None = None) -> None:
-        # Archiving comes first: once a file is in a table, nothing would come back to archive it.
-        self.archive.write(changes.withColumnsRenamed({"filename": "path", "data": "content"}))
-        side_by_side(
-            self.spark,
-            lambda: self.raw.append(changes.where("success").drop("success"), batch),
-            lambda: self.quarantine.append(changes.where(~F.col("success")).drop("success"), batch),
-        )
+        files = materialize(rows.coalesce(self.spark.sparkContext.defaultParallelism))
+        self._route(not_yet_in(files, [self.raw, self.quarantine], FILE_VERSION))
 
     def sweep(self) -> None:
         """Load what Spark's file stream passes over: empty files, hidden names, and names it has seen before.
@@ -73,15 +61,27 @@ class LandingLoad(StreamJob):
         Call it only while the stream isn't running.
         """
         with temporary_steps(self.spark):
-            missed = materialize(_with_success(read_new_files(self.landing, self.raw, self.quarantine)))
-            if not missed.isEmpty():
-                self.apply(missed)
+            self._route(read_new_files(self.landing, self.raw, self.quarantine))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        super().catch_up(stream)
+        # By default Spark checks the files of a batch in up to 10,000 tasks, which takes longer than loading them.
+        with changed_settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            super().catch_up(stream)
         self.sweep()
         return self.result()
 
     def result(self) -> DataFrame:
         raw = self.raw.read().withColumn("destination", F.lit("raw"))
         return raw.unionByName(self.quarantine.read().withColumn("destination", F.lit("quarantine")))
+
+    def _route(self, new_files: DataFrame) -> None:
+        judged = materialize(new_files.withColumn("success", reports_success("data")))
+        if judged.isEmpty():
+            return
+        # Archiving comes first: once a file is in a table, nothing would come back to archive it.
+        self.archive.write(judged.withColumnsRenamed({"filename": "path", "data": "content"}))
+        side_by_side(
+            self.spark,
+            lambda: self.raw.append(judged.where("success").drop("success")),
+            lambda: self.quarantine.append(judged.where(~F.col("success")).drop("success")),
+        )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.functions.dates import month_start
 from rateflow.operators.keyed import greatest_per_key
 from rateflow.operators.merge import merged, not_yet_in
 from rateflow.plans.analytics.anomalies import large_daily_moves
@@ -13,7 +12,8 @@ from rateflow.plans.history.current import SERIES, SERIES_DAY, STATEMENT_ORDER,
 from rateflow.plans.models.staging import with_known
 from rateflow.session import side_by_side
 from rateflow.sources import schemas
-from rateflow.sources.stored import NO_MONTH, Batch, months_of, no_rows
+from rateflow.sources.stored import NO_MONTH, Batch, and_month_before, months_of, no_rows
+from rateflow.sources.workspace import materialize
 from rateflow.streaming.runner import StreamJob
 
 
@@ -28,14 +28,13 @@ class QuoteIntake(StreamJob):
         self.accepted = self.table("accepted", judged, "updated_at")
         self.quarantine = self.table("quarantine", judged, "updated_at")
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        return self._with_verdict(not_yet_in(rows.distinct(), [self.accepted, self.quarantine], ["quote_id"]))
-
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        unseen = not_yet_in(rows, [self.accepted, self.quarantine], ["quote_id"])
+        new = materialize(self._with_verdict(unseen.select(*rows.columns)))
         side_by_side(
             self.spark,
-            lambda: self.accepted.append(changes.where(F.col("verdict") == "ok"), batch),
-            lambda: self.quarantine.append(changes.where(F.col("verdict") != "ok"), batch),
+            lambda: self.accepted.append(new.where(F.col("verdict") == "ok"), batch),
+            lambda: self.quarantine.append(new.where(F.col("verdict") != "ok"), batch),
         )
 
     def result(self) -> DataFrame:
@@ -67,7 +66,9 @@ class LatestRates(StreamJob):
         usable = stream.where(F.col("rate") > 0).select(*SERIES_DAY, "rate", *STATEMENT_ORDER)
         return greatest_per_key(usable, SERIES, ["date_val", *STATEMENT_ORDER])
 
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        # A stateful stream's session has adaptive execution off, so the batch is read back in the job's own.
+        changes = materialize(rows, self.spark)
         self.board.rewrite([NO_MONTH], lambda stored: merged(stored, changes, SERIES), batch)
 
     def result(self) -> DataFrame:
@@ -79,21 +80,17 @@ class DailyMoveAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        rates = self.condense(no_rows(spark, schemas.HISTORY))
+        rates = latest_statements(no_rows(spark, schemas.HISTORY))
         self.rates = self.table("current_rates", rates, "date_val")
         self.alerts = self.table("alerts", large_daily_moves(rates), "date_val")
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        return latest_statements(rows)
-
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
-        merge_statements(self.rates, changes, batch)
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        merge_statements(self.rates, rows, batch)
         # A changed day decides its own alert and the next day's. The changed series are judged anew for the
         # months of those two days, which takes the last day before each month too.
-        day_after, eve_of_month = F.date_add("date_val", 1), F.date_sub(month_start("date_val"), 1)
-        months = months_of(changes, "date_val", day_after)
-        series = changes.select(*SERIES).distinct()
-        days = self.rates.read(months | months_of(changes, eve_of_month)).where(F.col("rate") > 0)
+        months = months_of(rows, "date_val", F.date_add("date_val", 1))
+        series = rows.select(*SERIES).distinct()
+        days = self.rates.read(and_month_before(months)).where(F.col("rate") > 0)
         raised = large_daily_moves(days.join(series, list(SERIES), "left_semi")).where(self.alerts.month().isin(months))
         self.alerts.rewrite(
             months, lambda stored: stored.join(series, list(SERIES), "left_anti").unionByName(raised), batch

@@ -11,6 +11,7 @@ from rateflow.operators.merge import fold_into
 from rateflow.plans.extract.requests import COMPLETED, FAILED, PROCESS_DATE
 from rateflow.sources import schemas
 from rateflow.sources.stored import Batch, months_of, no_rows
+from rateflow.sources.workspace import materialize
 from rateflow.streaming.runner import StreamJob
 
 # Failures at most this far apart belong to one outage.
@@ -22,23 +23,24 @@ class DateLedger(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ledger = self.table("ledger", self.condense(no_rows(spark, schemas.RESPONSES)), "rate_date")
+        no_attempts = self._attempts(no_rows(spark, schemas.RESPONSES))
+        self.ledger = self.table("ledger", self._add_up(no_attempts), "rate_date")
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        attempts = rows.withColumn("succeeded", response_succeeded()).select(
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        fold_into(self.ledger, self._attempts(rows), self._add_up, batch)
+
+    def result(self) -> DataFrame:
+        return self.ledger.read()
+
+    @staticmethod
+    def _attempts(responses: DataFrame) -> DataFrame:
+        return responses.withColumn("succeeded", response_succeeded()).select(
             *PROCESS_DATE,
             F.lit(1).alias("attempts"),
             (~F.col("succeeded")).cast("int").alias("failures"),
             F.when(F.col("succeeded"), F.col("fetched_at")).alias("ts_completed"),
             F.col("fetched_at").alias("last_attempt_at"),
         )
-        return self._add_up(attempts)
-
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
-        fold_into(self.ledger, changes, self._add_up, batch)
-
-    def result(self) -> DataFrame:
-        return self.ledger.read()
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
@@ -56,22 +58,22 @@ class FailureWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.windows = self.table("windows", self.condense(no_rows(spark, schemas.RESPONSES)), "window_start")
+        self.windows = self.table("windows", self._counts(no_rows(spark, schemas.RESPONSES)), "window_start")
 
-    def condense(self, rows: DataFrame) -> DataFrame:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        fold_into(self.windows, materialize(self._counts(rows)), self._add_up, batch)
+
+    def result(self) -> DataFrame:
+        return self.windows.read()
+
+    def _counts(self, responses: DataFrame) -> DataFrame:
         # Counting by six hours first parses each body once, and copies only counts into the four windows.
-        slots = rows.groupBy("process_name", F.window("fetched_at", "6 hours").start.alias("slot")).agg(
+        slots = responses.groupBy("process_name", F.window("fetched_at", "6 hours").start.alias("slot")).agg(
             F.count("*").alias("responses"), F.sum((~response_succeeded()).cast("int")).alias("failures")
         )
         windows = slots.withColumn("window", F.window("slot", "24 hours", "6 hours"))
         return self._add_up(windows.withColumns({f"window_{end}": F.col("window")[end] for end in ("start", "end")}))
 
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
-        fold_into(self.windows, changes, self._add_up, batch)
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
         return (
@@ -81,6 +83,21 @@ class FailureWindows(StreamJob):
         )
 
 
+def failure_spans(responses: DataFrame) -> DataFrame:
+    """The failed calls as spans, one per process and slot as long as the gap, whose failures always share an outage."""
+    return (
+        responses.where(~response_succeeded())
+        .groupBy("process_name", F.window("fetched_at", OUTAGE_GAP))
+        .agg(
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("failures"),
+            F.collect_set("rate_date").alias("dates"),
+        )
+        .drop("window")
+    )
+
+
 def join_outages(spans: DataFrame) -> DataFrame:
     """Join spans of failures that overlap or lie within the outage gap of each other.
 
@@ -107,28 +124,16 @@ def join_outages(spans: DataFrame) -> DataFrame:
 class Outages(StreamJob):
     """Groups each process's failed calls into outages. A late failure can join two of them.
 
-    Failures in one slot as long as the gap always share an outage, so they are aggregated by slot first. The
-    window that joins spans then holds a few rows per hour, however many calls a process makes.
+    Failures are aggregated into spans first. The window that joins those holds a few rows per hour, however
+    many calls a process makes.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.outages = self.table("outages", self.condense(no_rows(spark, schemas.RESPONSES)), "ended_at")
-
-    def condense(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(~response_succeeded())
-            .groupBy("process_name", F.window("fetched_at", OUTAGE_GAP))
-            .agg(
-                F.min("fetched_at").alias("started_at"),
-                F.max("fetched_at").alias("ended_at"),
-                F.count("*").alias("failures"),
-                F.collect_set("rate_date").alias("dates"),
-            )
-            .drop("window")
-        )
+        self.outages = self.table("outages", failure_spans(no_rows(spark, schemas.RESPONSES)), "ended_at")
 
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        changes = materialize(failure_spans(rows))
         reach = months_of(changes, F.col("started_at") - F.expr(f"INTERVAL {OUTAGE_GAP}"))
         if reach:
             # Outages that ended before the batch's reach can't change.

@@ -15,7 +15,7 @@ from rateflow.sources import schemas
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.locations import Location
 from rateflow.sources.stored import Batch, StoredTable, no_rows
-from rateflow.sources.workspace import materialize, temporary_steps
+from rateflow.sources.workspace import temporary_steps
 
 # By default Spark passes over files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "100000d"
@@ -66,13 +66,9 @@ class StreamJob(ABC):
         """What is done to the stream before it is cut into batches."""
         return stream
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        """Reduce a micro-batch to what ``apply`` needs of it."""
-        return rows
-
     @abstractmethod
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
-        """Bring the tables up to date with a condensed batch. After a stop, the last batch may come again."""
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        """Bring the tables up to date with a micro-batch. After a stop, the last batch may come again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -101,5 +97,4 @@ class StreamJob(ABC):
 
     def _handle(self, rows: DataFrame, batch_id: int) -> None:
         with temporary_steps(self.spark):
-            # A stateful stream's session has adaptive execution off, so the batch is read back in the job's own.
-            self.apply(materialize(self.condense(rows), self.spark), Batch("stream", batch_id))
+            self.process(rows, Batch("stream", batch_id))

@@ -9,7 +9,8 @@ from rateflow.operators.merge import fold_into, merged
 from rateflow.plans.models.incremental import FEED_WEEK, MODEL_KEY, MODEL_WEEK, affected_by, shifted
 from rateflow.plans.models.weekly import WEEK, add_up_weeks, compare_weeks, weekly_totals
 from rateflow.sources import schemas
-from rateflow.sources.stored import Batch, months_of, no_rows
+from rateflow.sources.stored import Batch, and_month_before, months_of, no_rows
+from rateflow.sources.workspace import materialize
 from rateflow.streaming.runner import StreamJob
 
 
@@ -18,17 +19,15 @@ class WeekOverWeek(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        totals = self.condense(no_rows(spark, schemas.WIDE))
+        totals = weekly_totals(no_rows(spark, schemas.WIDE))
         self.totals = self.table("weekly_totals", totals, WEEK)
         self.model = self.table("week_over_week", compare_weeks(totals), MODEL_WEEK)
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        return weekly_totals(rows)
-
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        changes = materialize(weekly_totals(rows))
         fold_into(self.totals, changes, add_up_weeks, batch)
         months = months_of(changes, WEEK, F.date_add(WEEK, 7))
-        totals = self.totals.read(months | months_of(changes, F.date_sub(WEEK, 7)))
+        totals = self.totals.read(and_month_before(months))
         nearby = totals.join(shifted(changes, -1, 0, 1), list(FEED_WEEK), "left_semi")
         weeks = affected_by(compare_weeks(nearby), changes)
         self.model.rewrite(months, lambda stored: merged(stored, weeks, MODEL_KEY), batch)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
@@ -126,19 +124,3 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         if not actual[name].equals(expected[name]):
             for row, values in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
                 assert agree(*values), f"{actual.take([row]).to_pylist()} should be {expected.take([row]).to_pylist()}"
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
