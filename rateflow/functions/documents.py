@@ -21,6 +21,11 @@ def _marker(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
+def as_text(content: ColumnOrName) -> Column:
+    """A file's content as text; null if it isn't UTF-8."""
+    return F.try_validate_utf8(as_column(content).cast("string"))
+
+
 def json_fields(text: ColumnOrName, *names: str) -> Column:
     """A struct of the named top-level fields as variants; null unless the text is one complete object."""
     text = as_column(text)

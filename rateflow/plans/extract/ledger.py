@@ -133,6 +133,24 @@ def verdicts_from_ledger(requests: DataFrame, ledger: DataFrame, run_time: datet
     return with_verdict(counts, F.col("untracked_dates") == 0, run_time, counted=True)
 
 
+def stuck_dates(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The dates that the requests wait for and that no run of them can ever mark as done.
+
+    A run updates only a request's own rows. An unfinished row of any other request therefore stays for good,
+    and its date is fetched again whenever it is asked for. ``blocking_rows`` counts such rows.
+    """
+    dates = by_date(requests)
+    waiting = dates.groupBy(*PROCESS_DATE).agg(F.count("*").alias("waiting_requests"))
+    return (
+        _by_rate_date(ledger)
+        .where(F.col("status") != COMPLETED)
+        .join(dates.withColumnRenamed("id", "request_id"), ["request_id", "rate_date"], "left_anti")
+        .groupBy(*PROCESS_DATE)
+        .agg(F.count("*").alias("blocking_rows"), F.min("request_id").alias("first_blocking_request"))
+        .join(waiting, list(PROCESS_DATE))
+    )
+
+
 def compact(ledger: DataFrame) -> DataFrame:
     """One row per process and date: the last one completed, then of the newest request, then the least status."""
     # Time and request are reversed, so that the survivor is the least row in all parts of the order.

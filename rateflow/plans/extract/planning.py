@@ -16,6 +16,7 @@ from rateflow.operators.series import along
 from rateflow.operators.skew import lookup
 from rateflow.plans.extract.ledger import with_ledger_state
 from rateflow.plans.extract.requests import (
+    ATTEMPT_ORDER,
     COMPLETED,
     FAILED,
     PROCESS_DATE,
@@ -49,12 +50,17 @@ def work_list(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def with_first_success(responses: DataFrame) -> DataFrame:
+    """Add ``first_success``: time and id of the first successful response for the row's process and date, if any."""
+    first = F.min(F.struct(*ATTEMPT_ORDER)).alias("first_success")
+    return lookup(responses, responses.where(response_succeeded()).groupBy(*PROCESS_DATE).agg(first), PROCESS_DATE)
+
+
 def calls_until_success(responses: DataFrame) -> DataFrame:
     """Per process and date: whether it ever ``succeeds``, and the ``calls`` up to its first success or last try."""
-    attempt = F.struct("fetched_at", "response_id")
-    first_successes = responses.where(response_succeeded()).groupBy(*PROCESS_DATE).agg(F.min(attempt).alias("first"))
-    succeeds = F.col("first").isNotNull()
-    used = lookup(responses, first_successes, PROCESS_DATE).where(~succeeds | (attempt <= F.col("first")))
+    first = F.col("first_success")
+    succeeds = first.isNotNull()
+    used = with_first_success(responses).where(~succeeds | (F.struct(*ATTEMPT_ORDER) <= first))
     return used.groupBy(*PROCESS_DATE, succeeds.alias("succeeds")).agg(F.count("*").alias("calls"))
 
 

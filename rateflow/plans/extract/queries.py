@@ -105,6 +105,12 @@ def finalize_requests_from_ledger(
     return verdicts.select("id", "status", "ts_completed", "completed_dates", "failed_dates", "untracked_dates")
 
 
+def stuck_ledger_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the wanted dates that are fetched again and again because nothing will ever complete their ledger rows."""
+    catalog = Catalog(spark, folder)
+    return ledger.stuck_dates(_open_requests(catalog), catalog["ct_extracted_dates"])
+
+
 def compact_date_ledger(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the ledger with one row per process and date, flagging dates whose rows disagreed."""
     table = output_table(spark, target, "compact_date_ledger")
@@ -140,3 +146,9 @@ def response_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the outcomes of all calls per provider and day."""
     catalog = Catalog(spark, folder)
     return reports.outcomes_by_provider(catalog["api_responses"], catalog["rate_feeds"])
+
+
+def service_call_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Show per provider and month how much of the call quota went on failures and on dates already fetched."""
+    catalog = Catalog(spark, folder)
+    return reports.call_usage(catalog["api_responses"], catalog["rate_feeds"])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateflow.functions.dates import SECONDS_PER_DAY, week_start, whole_seconds_between
+from rateflow.functions.dates import SECONDS_PER_DAY, month_start, week_start, whole_seconds_between
 from rateflow.functions.documents import response_outcome
 from rateflow.operators.ordered import OrderedGroups
-from rateflow.plans.extract.requests import COMPLETED, FAILED, REQUESTED, with_feed
+from rateflow.plans.extract.planning import with_first_success
+from rateflow.plans.extract.requests import ATTEMPT_ORDER, COMPLETED, FAILED, REQUESTED, with_feed
 
 
 def turnaround_by_week(requests: DataFrame) -> DataFrame:
@@ -49,3 +50,20 @@ def outcomes_by_provider(responses: DataFrame, feeds: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("responses"), F.count("*").alias("processes"))
         .withColumn("share", F.col("responses") / day_total)
     )
+
+
+def call_usage(responses: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per provider and month: how many calls brought a new date, failed to, or asked for a date already fetched."""
+    attempt, first = F.struct(*ATTEMPT_ORDER), F.col("first_success")
+    kinds = {
+        "useful_calls": attempt == first,
+        "failed_calls": first.isNull() | (attempt < first),
+        "needless_calls": attempt > first,
+    }
+    per_process = (
+        with_first_success(responses)
+        .groupBy("process_name", month_start("fetched_at").alias("month_start"))
+        .agg(F.count("*").alias("calls"), *(F.count_if(condition).alias(name) for name, condition in kinds.items()))
+    )
+    totals = (F.sum(name).alias(name) for name in ("calls", *kinds))
+    return with_feed(per_process, feeds, "provider").groupBy("provider", "month_start").agg(*totals)

@@ -24,6 +24,8 @@ PENDING_STATUSES = (REQUESTED, FAILED)
 OPEN_STATUSES = (REQUESTED, f"{FAILED}%")
 
 PROCESS_DATE = ("process_name", "rate_date")
+# The responses for one process and date follow each other in these columns.
+ATTEMPT_ORDER = ("fetched_at", "response_id")
 
 
 def with_feed(rows: DataFrame, feeds: DataFrame, *columns: str) -> DataFrame:

@@ -15,6 +15,7 @@ from rateflow.operators.keyed import greatest_per_key
 from rateflow.operators.skew import lookup
 from rateflow.plans.extract.ledger import record_outcomes, with_ledger_state
 from rateflow.plans.extract.requests import (
+    ATTEMPT_ORDER,
     OPEN_STATUSES,
     PENDING_STATUSES,
     PROCESS_DATE,
@@ -84,7 +85,7 @@ def fetch(wanted: DataFrame, responses: DataFrame) -> DataFrame:
     Only that response has its body parsed.
     """
     answers = lookup(responses, wanted, PROCESS_DATE, "left_semi")
-    latest = greatest_per_key(answers, PROCESS_DATE, ["fetched_at", "response_id"])
+    latest = greatest_per_key(answers, PROCESS_DATE, ATTEMPT_ORDER)
     return (
         wanted.join(latest, list(PROCESS_DATE), "left")
         .select(*PROCESS_DATE, response_outcome().alias("outcome"), F.col("body").alias("content"))
@@ -181,7 +182,7 @@ class ExtractRun:
             return
         self.landing.write(decisions.files.where(F.col("outcome") == LANDED))
         if self.rules.write_error_files:
-            self.errors.write(decisions.files.where(F.col("outcome") != LANDED))
+            self.errors.write(decisions.files.where(F.col("outcome") != LANDED).fillna({"content": ""}))
 
     def report_rejected(self, decisions: Decisions) -> None:
         """Write the requests that the run can't work on, each with its ``problem``, to the table ``set_aside``."""

@@ -169,6 +169,16 @@ SELECT id,
 FROM taken JOIN counts USING (id)
 """
 
+STUCK_LEDGER_DATES = f"""
+WITH {_OPEN_DATES},
+waiting AS (SELECT process_name, rate_date AS extract_date, count(*) AS waiting_requests FROM asked GROUP BY ALL)
+SELECT process_name, extract_date AS rate_date, count(*) AS blocking_rows, min(request_id) AS first_blocking_request,
+       waiting_requests
+FROM ct_extracted_dates l JOIN waiting USING (process_name, extract_date)
+WHERE status <> 'Completed' AND NOT EXISTS (FROM asked a WHERE a.id = l.request_id AND a.rate_date = l.extract_date)
+GROUP BY ALL
+"""
+
 COMPACT_DATE_LEDGER = """
 SELECT process_name, extract_date, request_id, status, ts_completed, count(*) OVER day AS ledger_rows,
        count(DISTINCT request_id) OVER day AS requests, count(DISTINCT status) OVER day > 1 AS conflicting
@@ -249,3 +259,17 @@ WITH counts AS (
 )
 SELECT *, responses / sum(responses) OVER (PARTITION BY provider, fetch_date) AS share FROM counts
 """
+
+SERVICE_CALL_USAGE = f"""
+WITH judged AS (
+    SELECT *, count(*) FILTER (ok) OVER earlier > 0 AS fetched_before
+    FROM (SELECT *, {RESPONSE_SUCCEEDED} AS ok FROM api_responses)
+    WINDOW earlier AS (PARTITION BY process_name, rate_date ORDER BY fetched_at, response_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT provider, date_trunc('month', fetched_at)::DATE AS month_start, count(*) AS calls,
+       count(*) FILTER (ok AND NOT fetched_before) AS useful_calls,
+       count(*) FILTER (NOT ok AND NOT fetched_before) AS failed_calls,
+       count(*) FILTER (fetched_before) AS needless_calls
+FROM judged JOIN rate_feeds USING (process_name) GROUP BY 1, 2
+"""

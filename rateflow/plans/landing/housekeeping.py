@@ -1,8 +1,8 @@
 """Tidying the landing folders: purge failed payloads, archive processed files, expire old backups.
 
 No job here deletes or moves a file that it was given. Each takes the files as rows and writes its own copy of
-the folders as they should be afterwards, which the owner then puts in place of the old one. The copy must
-start out empty. Writing a file twice does no harm, so a stopped job is simply run again.
+the folders as they should be afterwards, which the owner then puts in place of the old one. Writing a file
+twice does no harm, so a stopped job is simply run again.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.dates import SECONDS_PER_DAY, moment, seconds_between
-from rateflow.functions.documents import payload_verdict
+from rateflow.functions.documents import as_text, payload_verdict
 from rateflow.operators.keyed import greatest_per_key
 from rateflow.plans.landing.load import is_payload_file, is_top_level
 from rateflow.sources.folders import FeedFolders
@@ -26,10 +26,10 @@ RETENTION_DAYS = 14
 
 def purge(files: DataFrame, copy: FeedFolders, quarantine: StoredTable) -> DataFrame:
     """Leave payloads that report no success out of the copy and quarantine them; return each payload's verdict."""
-    judged = materialize(files.withColumn("verdict", F.when(is_payload_file(), payload_verdict("content"))))
+    judged = materialize(files.withColumn("verdict", F.when(is_payload_file(), payload_verdict(as_text("content")))))
     verdict = F.col("verdict")
     quarantine.replace(judged.where(verdict != "ok"))
-    copy.write(judged.where(verdict.isNull() | (verdict == "ok")))
+    copy.fill(judged.where(verdict.isNull() | (verdict == "ok")))
     return judged.where(verdict.isNotNull()).select("feed_id", "path", verdict, (verdict == "ok").alias("kept"))
 
 
@@ -39,7 +39,7 @@ def archive(files: DataFrame, copy: FeedFolders) -> DataFrame:
         "path", F.when(F.col("moved"), F.concat(F.lit(BACKUP), "path")).otherwise(F.col("path"))
     )
     survivors = materialize(greatest_per_key(placed, ["feed_id", "path"], ["moved"]))
-    copy.write(survivors)
+    copy.fill(survivors)
     return survivors
 
 
@@ -49,7 +49,7 @@ def expire_backups(
     """Leave backups older than so many whole days out of the copy; report what each feed keeps and frees."""
     is_backup = F.col("path").startswith(BACKUP)
     expired = seconds_between("last_modified", moment(run_time)) >= (retention_days + 1) * SECONDS_PER_DAY
-    copy.write(files.where(~(is_backup & expired)))
+    copy.fill(files.where(~(is_backup & expired)))
     size = F.octet_length("content").cast("bigint")
     return (
         files.where(is_backup)

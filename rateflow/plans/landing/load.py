@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.functions.documents import is_object_or_array
+from rateflow.functions.documents import as_text, is_object_or_array
 from rateflow.operators.merge import not_yet_in
 from rateflow.session import side_by_side
 from rateflow.sources import schemas
@@ -41,7 +41,7 @@ def read_new_files(landing: FeedFolders, *tables: StoredTable) -> DataFrame:
     """The payload files whose version none of the tables has, as raw rows. No other file is opened."""
     listing = materialize(as_raw(landing.listing(subfolders=False).where(is_payload_file())))
     new = not_yet_in(listing, tables, FILE_VERSION)
-    return as_raw(landing.read(new.withColumnRenamed("filename", "path")))
+    return as_raw(landing.read(new.withColumnRenamed("filename", "path"))).withColumn("data", as_text("data"))
 
 
 def append_files(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> DataFrame:

@@ -12,7 +12,7 @@ from rateflow.functions.dates import moment
 from rateflow.functions.documents import response_succeeded
 from rateflow.operators.classifier import Classifier
 from rateflow.operators.ordered import OrderedGroups
-from rateflow.plans.extract.requests import PROCESS_DATE, with_feed
+from rateflow.plans.extract.requests import ATTEMPT_ORDER, PROCESS_DATE, with_feed
 from rateflow.plans.learning.report import store_classifier
 from rateflow.sources.workspace import materialize
 
@@ -22,14 +22,13 @@ HOURS_PER_SLOT = 4
 
 def examples(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     """Each call of a known feed with ``failed``, its provider, its time of day and how the date's last try went."""
-    order = ["fetched_at", "response_id"]
-    calls = responses.select(*PROCESS_DATE, *order, (~response_succeeded()).alias("failed"))
-    attempts = OrderedGroups.of(materialize(with_feed(calls, feeds, "provider")), PROCESS_DATE, order)
+    calls = responses.select(*PROCESS_DATE, *ATTEMPT_ORDER, (~response_succeeded()).alias("failed"))
+    attempts = OrderedGroups.of(materialize(with_feed(calls, feeds, "provider")), PROCESS_DATE, ATTEMPT_ORDER)
     return (
         attempts.previous("before", "failed")
         .rows()
         .select(
-            *order,
+            *ATTEMPT_ORDER,
             "failed",
             "provider",
             F.floor(F.hour("fetched_at") / HOURS_PER_SLOT).cast("string").alias("time_of_day"),

@@ -8,10 +8,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateflow.functions.columns import differs
 from rateflow.functions.dates import moment, week_start
 from rateflow.operators.merge import merge_into
 from rateflow.operators.skew import lookup
-from rateflow.plans.models.weekly import FEED, WEEK, week_over_week
+from rateflow.plans.models.weekly import FEED, MEASURES, WEEK, week_over_week
 from rateflow.sources.stored import Batch, StoredTable
 from rateflow.sources.workspace import materialize, temporary_steps
 
@@ -127,3 +128,21 @@ def merge_weekly_measures(
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     merge_into(table, weeks, FEED_WEEK, batch)
+
+
+def drift(stored: DataFrame, wide: DataFrame) -> DataFrame:
+    """The weeks in which a stored weekly model differs from a full refresh, with the main values of both.
+
+    ``finding`` is ``missing`` (only in the refresh), ``surplus`` (only stored) or ``stale`` (a measure differs).
+    """
+    measures = F.struct(*(f"{side}_{measure}" for side in ("curr", "prev") for measure in MEASURES), "slope")
+    versions = {"stored": stored, "refreshed": week_over_week(wide)}
+    old, new = (model.select(*MODEL_KEY, measures.alias(name)) for name, model in versions.items())
+    finding = F.when(F.isnull("stored"), "missing").when(F.isnull("refreshed"), "surplus").otherwise("stale")
+    shown = {"last_val": "curr_last_val", "avg_val": "curr_avg_val", "slope": "slope"}
+    values = (F.col(side)[column].alias(f"{side}_{name}") for name, column in shown.items() for side in versions)
+    return (
+        old.join(new, list(MODEL_KEY), "full")
+        .where(differs("stored", "refreshed"))
+        .select(*MODEL_KEY, finding.alias("finding"), *values)
+    )

@@ -109,6 +109,13 @@ def week_over_week_incremental_exact(
     return table.read()
 
 
+def incremental_model_drift(
+    spark: SparkSession, folder: str, target: str | None = None, first_run: datetime = DEFAULT_FIRST_RUN
+) -> DataFrame:
+    """List the weeks that merging by high-water mark has left missing or stale, as against a full refresh."""
+    return incremental.drift(week_over_week_incremental(spark, folder, target, first_run), _peso_rows(spark, folder))
+
+
 def weekly_merge_new_columns(
     spark: SparkSession, folder: str, target: str | None = None, first_run: datetime = DEFAULT_FIRST_RUN
 ) -> DataFrame:

@@ -116,6 +116,20 @@ SELECT *, CASE WHEN EXISTS (FROM added WHERE added.feed_id = m.feed_id
 FROM {weekly_model(_peso_rows())} m
 """
 
+_ANY_MEASURE_DIFFERS = " OR ".join(
+    f"s.{side}_{name} IS DISTINCT FROM r.{side}_{name}" for side in ("curr", "prev") for name in _MEASURES
+)
+
+INCREMENTAL_MODEL_DRIFT = f"""
+SELECT feed_id, curr_first_week_day,
+       CASE WHEN s.slope IS NULL THEN 'missing' WHEN r.slope IS NULL THEN 'surplus' ELSE 'stale' END AS finding,
+       s.curr_last_val AS stored_last_val, r.curr_last_val AS refreshed_last_val,
+       s.curr_avg_val AS stored_avg_val, r.curr_avg_val AS refreshed_avg_val,
+       s.slope AS stored_slope, r.slope AS refreshed_slope
+FROM ({WEEK_OVER_WEEK_INCREMENTAL}) s FULL JOIN ({WEEK_OVER_WEEK}) r USING (feed_id, curr_first_week_day)
+WHERE s.slope IS DISTINCT FROM r.slope OR {_ANY_MEASURE_DIFFERS}
+"""
+
 WEEKLY_MERGE_NEW_COLUMNS = f"""
 SELECT feed_id, {monday("date_val")} AS first_week_day, max(usdmxn) AS max_val,
        nullif(count(*) FILTER ({_IN_FIRST_RUN}), 0) AS day_rows,

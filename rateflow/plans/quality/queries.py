@@ -62,6 +62,12 @@ def validate_and_quarantine_rates(spark: SparkSession, folder: str, target: str
     return judged.select("id", "feed_id", "date_val", "usdmxn", "updated_at", "verdict")
 
 
+def request_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """List the requests on which the request table and the ledger disagree."""
+    catalog = Catalog(spark, folder)
+    return reconcile.requests_against_ledger(catalog["ct_request_info"], catalog["ct_extracted_dates"])
+
+
 def ledger_raw_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """List the dates on which the ledger and the raw table disagree."""
     catalog = Catalog(spark, folder)

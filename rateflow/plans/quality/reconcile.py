@@ -1,4 +1,4 @@
-"""Do the stages agree? The ledger against the raw table, and the raw table against the wide one."""
+"""Do the stages agree? Requests against the ledger, that against the raw table, and that against the wide one."""
 
 from __future__ import annotations
 
@@ -9,13 +9,40 @@ from rateflow.functions.columns import differs
 from rateflow.functions.documents import quote_numbers
 from rateflow.operators.merge import union_all
 from rateflow.operators.skew import lookup
-from rateflow.plans.extract.requests import COMPLETED
+from rateflow.plans.extract.requests import COMPLETED, PROCESS_DATE, by_date, with_dates
 from rateflow.plans.landing.load import as_raw
 from rateflow.plans.landing.payloads import FEED_DATE, newest_payloads, usable_payloads
 from rateflow.plans.models.staging import filled_cells, pair_is_in
 from rateflow.sources.schemas import DECLARED_PAIRS
 
 
+def requests_against_ledger(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per request and kind of disagreement with the ledger: the number and range of the dates concerned.
+
+    ``completed_too_early``: the request is Completed, but no ledger row of its process says so of the date.
+    ``unlisted_date``: the ledger has a row of the request for a date that the request doesn't list.
+    ``unknown_request``: the ledger has rows of a request that doesn't exist. Unreadable requests aren't judged.
+    """
+    requests = with_dates(requests)
+    ledger = ledger.withColumnsRenamed({"request_id": "id", "extract_date": "rate_date"})
+    is_completed = F.col("status") == COMPLETED
+    fetched = ledger.where(is_completed).select(*PROCESS_DATE).distinct()
+    unfetched = lookup(by_date(requests.where(is_completed)), fetched, PROCESS_DATE, "left_anti")
+    unlisted = ~F.array_contains("dates", F.col("rate_date"))
+    unasked = (
+        ledger.select("id", "rate_date")
+        .distinct()
+        .join(requests.select("id", "dates", F.lit(True).alias("exists")), "id", "left")
+        .withColumn("finding", F.when(F.isnull("exists"), "unknown_request").when(unlisted, "unlisted_date"))
+        .where(F.isnotnull("finding"))
+    )
+    return (
+        union_all([unfetched.withColumn("finding", F.lit("completed_too_early")), unasked])
+        .groupBy(F.col("id").alias("request_id"), "finding")
+        .agg(F.count("*").alias("dates"), F.min("rate_date").alias("first_date"), F.max("rate_date").alias("last_date"))
+    )
+
+
 def ledger_against_raw(ledger: DataFrame, raw: DataFrame, landing_files: DataFrame, feeds: DataFrame) -> DataFrame:
     """The dates that are completed but not loaded (``awaiting_load`` or ``lost``), or the reverse."""
     completed = (

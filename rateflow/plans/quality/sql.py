@@ -1,6 +1,7 @@
 """What the checks and profiles return, stated in DuckDB SQL."""
 
 from rateflow.functions.sql import RUN_TIME, reports_success, whole_seconds
+from rateflow.plans.extract.sql import PARSED_REQUESTS
 from rateflow.plans.landing.sql import PAYLOADS, file_date, number, quotes_of
 
 _CELLS = """
@@ -65,6 +66,21 @@ FROM screened
 WINDOW best AS (PARTITION BY feed_id, date_val, defect ORDER BY updated_at DESC NULLS LAST, id DESC, usdmxn DESC)
 """
 
+REQUEST_LEDGER_RECONCILIATION = f"""
+WITH {PARSED_REQUESTS},
+findings(request_id, finding, day) AS (
+    SELECT id, 'completed_too_early', extract_date
+    FROM (SELECT *, unnest(dates) AS extract_date FROM parsed WHERE status = 'Completed' AND problem IS NULL)
+    ANTI JOIN (FROM ct_extracted_dates WHERE status = 'Completed') USING (process_name, extract_date)
+    UNION
+    SELECT request_id, 'unlisted_date', extract_date FROM ct_extracted_dates JOIN parsed ON id = request_id
+    WHERE problem IS NULL AND NOT list_contains(dates, extract_date)
+    UNION
+    SELECT request_id, 'unknown_request', extract_date FROM ct_extracted_dates ANTI JOIN parsed ON id = request_id
+)
+SELECT request_id, finding, count(*) AS dates, min(day) AS first_date, max(day) AS last_date FROM findings GROUP BY ALL
+"""
+
 LEDGER_RAW_RECONCILIATION = f"""
 WITH {PAYLOADS},
 finished AS (

@@ -1,4 +1,4 @@
-"""All ready-made queries by name."""
+"""The ready-made queries and the streaming jobs by name."""
 
 from __future__ import annotations
 
@@ -16,6 +16,11 @@ from rateflow.plans.learning import queries as learning
 from rateflow.plans.models import queries as models
 from rateflow.plans.quality import queries as quality
 from rateflow.streaming import queries as streaming
+from rateflow.streaming.completion import RequestCompletion
+from rateflow.streaming.quotes import DailyMoveAlerts, LatestRates, QuoteIntake
+from rateflow.streaming.responses import DateLedger, FailureWindows, Outages
+from rateflow.streaming.runner import StreamJob
+from rateflow.streaming.weekly import WeekOverWeek
 
 # Each query takes a session and the folder of the source tables, and any other argument has a default.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -27,3 +32,18 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     },
 }
+
+# The jobs that run on streams of source tables. The landing load, which reads folders of files, is not one of them.
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    job.name: job
+    for job in (
+        QuoteIntake,
+        LatestRates,
+        DailyMoveAlerts,
+        WeekOverWeek,
+        DateLedger,
+        FailureWindows,
+        Outages,
+        RequestCompletion,
+    )
+}

@@ -38,11 +38,11 @@ def _inside(base: str, feed_id: int, path: str) -> str:
     return f"{base}/{feed_id}/{path}"
 
 
-def _read(system: fs.FileSystem, path: str) -> str | None:
+def _read(system: fs.FileSystem, path: str) -> bytes | None:
     try:
         with system.open_input_stream(path, compression=None) as stream:
-            return stream.read().decode()
-    except (FileNotFoundError, PermissionError, UnicodeDecodeError):
+            return stream.read()
+    except (FileNotFoundError, PermissionError):
         return None
 
 
@@ -70,14 +70,14 @@ def list_files(root: str, recursive: bool, batches: Batches) -> Iterator[pa.Reco
 
 
 def read_files(root: str, batches: Batches, files_per_batch: int = 256) -> Iterator[pa.RecordBatch]:
-    """Add each file's content; null if it is gone, may not be read, or isn't UTF-8."""
+    """Add each file's bytes; null if it is gone or may not be read."""
     system, base = _open(root)
     for batch in batches:
         for start in range(0, len(batch), files_per_batch):
             part = batch.slice(start, files_per_batch)
             names = zip(part["feed_id"].to_pylist(), part["path"].to_pylist())
             contents = [_read(system, _inside(base, feed_id, path)) for feed_id, path in names]
-            yield part.append_column("content", pa.array(contents, pa.string()))
+            yield part.append_column("content", pa.array(contents, pa.binary()))
 
 
 def write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -89,6 +89,8 @@ def write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         columns = [batch[name].to_pylist() for name in ("feed_id", "path", "content")]
         for feed_id, path, content, micros in zip(*columns, batch["last_modified"].cast(pa.int64()).to_pylist()):
             target, draft = _inside(base, feed_id, path), f"{base}/{_DRAFTS}/{uuid4().hex}"
+            if content is None:
+                raise ValueError(f"The content for {target} is missing.")
             # Where times can't be set, writing the same content again would make the file look new.
             if not mounted and _read(system, target) == content:
                 continue
@@ -96,7 +98,7 @@ def write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
                 system.create_dir(folder)
                 made.add(folder)
             with system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.encode())
+                stream.write(content)
             if mounted:
                 os.utime(draft, ns=(micros * 1000, micros * 1000))
             system.move(draft, target)

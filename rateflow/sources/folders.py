@@ -1,4 +1,4 @@
-"""Folders of small text files, one folder per feed: ``<root>/<feed_id>/<path>``."""
+"""Folders of small files, one folder per feed: ``<root>/<feed_id>/<path>``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from rateflow.functions.columns import or_default
 from rateflow.sources import file_tasks, schemas
 from rateflow.sources.locations import Location
 
@@ -41,10 +40,10 @@ class FeedFolders:
         )
 
     def read(self, listing: DataFrame | None = None) -> DataFrame:
-        """The listed files, by default all, with their ``content``. It is null for an unreadable file."""
+        """The listed files, by default all, with their binary ``content``. It is null for an unreadable file."""
         names = self.listing() if listing is None else listing.select("feed_id", "path", "last_modified")
         return self._spread(names, "feed_id", "path").mapInArrow(
-            partial(file_tasks.read_files, self.root), schemas.FILES
+            partial(file_tasks.read_files, self.root), f"{schemas.FILE_LISTING}, content binary"
         )
 
     def write(self, files: DataFrame) -> None:
@@ -52,12 +51,23 @@ class FeedFolders:
 
         Each file appears whole and takes the place of one of the same name.
         """
-        rows = files.select("feed_id", "path", "last_modified", or_default("content", "").alias("content"))
+        rows = files.select("feed_id", "path", "last_modified", files["content"].cast("binary"))
         written = self._spread(rows, "feed_id", "path").mapInArrow(
             partial(file_tasks.write_files, self.root), "files bigint"
         )
         written.write.format("noop").mode("append").save()
 
+    def fill(self, files: DataFrame) -> None:
+        """Make these files all that the folders hold, finishing an earlier attempt if there was one.
+
+        Nothing is deleted: folders that hold any other file are refused.
+        """
+        if Location(self.spark, self.root).exists():
+            others = self.listing().join(files, ["feed_id", "path"], "left_anti")
+            if stray := others.first():
+                raise FileExistsError(f"{self.root} holds other files, such as {stray.feed_id}/{stray.path}.")
+        self.write(files)
+
     def restore(self, snapshot: DataFrame) -> FeedFolders:
         """Turn a table of files back into folders, with the modification times the table has."""
         if not self.keeps_times:

@@ -9,6 +9,7 @@ the months it touches. Each table must have one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -21,7 +22,11 @@ from pyspark.sql.types import StructType
 from rateflow.functions.columns import ColumnOrName, as_column, or_default
 from rateflow.sources.locations import Location
 
+# Stands for the month of rows without a date, and of all rows of a table that is not split.
 NO_MONTH = 0
+# The most folders over which appends may spread one month.
+MAX_PIECES = 64
+
 _MONTH = "_month"
 
 
@@ -119,7 +124,7 @@ class StoredTable:
         return self._read(self._latest(), months)
 
     def written_since(self, version: int | None) -> DataFrame:
-        """The rows written after a version, or all. For a table that is only appended to, those are the new rows."""
+        """The rows that were added or rewritten after a version; without a version, all."""
         latest, earlier = self._latest(), self._commit_at(version or 0).folders
         return self._read(replace(latest, folders=[entry for entry in latest.folders if entry not in earlier]), None)
 
@@ -130,8 +135,10 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows without reading or rewriting the stored ones."""
-        self.rewrite([], lambda stored: stored.unionByName(rows, allowMissingColumns=True), batch)
+        """Add rows. Stored ones are rewritten only to join up a month that many appends have left in pieces."""
+        pieces = Counter(month for month, _ in self._latest().folders)
+        scattered = [month for month, count in pieces.items() if count >= MAX_PIECES]
+        self.rewrite(scattered, lambda stored: stored.unionByName(rows, allowMissingColumns=True), batch)
 
     def rewrite(
         self, months: Collection[int], change: Callable[[DataFrame], DataFrame], batch: Batch | None = None

@@ -63,16 +63,21 @@ def completion(requested: DataFrame) -> DataFrame:
 class RequestCompletion(StreamJob):
     """Keeps the completion of every request current, whether a request or its responses arrive first.
 
-    It runs on ``demand_and_supply`` of the two streams. Only events within the deadline of each other can
-    match, so a batch reads just the stored months around its own.
+    Only events within the deadline of each other can match, so a batch reads just the stored months around its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    name = "request_completion"
+    reads = ("ct_request_info", "api_responses")
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        super().__init__(spark, target)
         events = demand_and_supply(no_rows(spark, schemas.REQUESTS), no_rows(spark, schemas.RESPONSES))
         self.events = self.table("events", events, "at")
         self.requests = self.table("requests", completion(events.withColumn("next_success", F.col("at"))), "at")
 
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        return demand_and_supply(*streams)
+
     def process(self, rows: DataFrame, batch: Batch) -> None:
         changes = materialize(rows.distinct())
         self.events.append(changes, batch)

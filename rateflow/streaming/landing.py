@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.functions.dates import from_epoch_micros
-from rateflow.functions.documents import reports_success
+from rateflow.functions.documents import as_text, reports_success
 from rateflow.operators.merge import not_yet_in
 from rateflow.plans.landing.load import FILE_VERSION, raw_table, read_new_files
 from rateflow.session import changed_settings, side_by_side
@@ -26,12 +26,15 @@ class LandingLoad(StreamJob):
     whoever fills it and is left as it is; the checkpoint and the two tables keep its files from loading again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, landing: FeedFolders) -> None:
-        super().__init__(spark, folder)
+    name = "landing_load"
+    reads = ("fx_raw",)
+
+    def __init__(self, spark: SparkSession, target: str, landing: FeedFolders) -> None:
+        super().__init__(spark, target)
         self.landing = landing
-        self.archive = FeedFolders(spark, f"{folder}/archive")
-        self.raw = raw_table(spark, f"{folder}/raw")
-        self.quarantine = raw_table(spark, f"{folder}/quarantine")
+        self.archive = FeedFolders(spark, f"{self.folder}/archive")
+        self.raw = raw_table(spark, f"{self.folder}/raw")
+        self.quarantine = raw_table(spark, f"{self.folder}/quarantine")
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The ``.json`` files at the top of the feeds' landing folders, as a stream of raw rows."""
@@ -47,7 +50,7 @@ class LandingLoad(StreamJob):
             F.element_at(parts, -2).try_cast("bigint").alias("feed_id"),
             F.element_at(parts, -1).alias("filename"),
             from_epoch_micros(F.unix_micros("modificationTime")).alias("last_modified"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("data"),
+            as_text("content").alias("data"),
         ).where(F.col("feed_id").isNotNull())
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
@@ -63,10 +66,10 @@ class LandingLoad(StreamJob):
         with temporary_steps(self.spark):
             self._route(read_new_files(self.landing, self.raw, self.quarantine))
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
         # By default Spark checks the files of a batch in up to 10,000 tasks, which takes longer than loading them.
         with changed_settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            super().catch_up(stream)
+            super().catch_up(*streams)
         self.sweep()
         return self.result()
 
@@ -79,7 +82,7 @@ class LandingLoad(StreamJob):
         if judged.isEmpty():
             return
         # Archiving comes first: once a file is in a table, nothing would come back to archive it.
-        self.archive.write(judged.withColumnsRenamed({"filename": "path", "data": "content"}))
+        self.archive.write(judged.dropna(subset="data").withColumnsRenamed({"filename": "path", "data": "content"}))
         side_by_side(
             self.spark,
             lambda: self.raw.append(judged.where("success").drop("success")),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rateflow.plans.landing.load import as_raw, is_payload_file
 from rateflow.sources.catalog import Catalog, output_folder
 from rateflow.sources.folders import FeedFolders
-from rateflow.streaming.completion import RequestCompletion, demand_and_supply
+from rateflow.streaming.completion import RequestCompletion
 from rateflow.streaming.landing import LandingLoad
 from rateflow.streaming.quotes import DailyMoveAlerts, LatestRates, QuoteIntake
 from rateflow.streaming.responses import DateLedger, FailureWindows, Outages
@@ -23,65 +23,61 @@ from rateflow.streaming.weekly import WeekOverWeek
 BATCHES = 3
 
 
-def _replay(job: StreamJob, folder: str, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    return replay(Catalog(job.spark, folder), table, f"{job.folder}/input", BATCHES, columns)
+def _replay_into(
+    kind: type[StreamJob], spark: SparkSession, folder: str, target: str | None, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    catalog = Catalog(spark, folder)
+    job = kind.for_catalog(catalog, output_folder(spark, target))
+    return job.catch_up(*(replay(catalog, name, f"{job.folder}/input", BATCHES, columns) for name in job.reads))
 
 
 def stream_landing_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load payload files as they land, each once, into the raw table or into quarantine."""
-    home = f"{output_folder(spark, target)}/landing_load"
-    job = LandingLoad(spark, home, FeedFolders(spark, f"{home}/landing"))
-    if not job.landing.keeps_times:
-        return job.catch_up(as_raw(_replay(job, folder, "landing_files").where(is_payload_file())))
-    snapshot = Catalog(spark, folder)["landing_files"]
-    job.landing.restore(snapshot)
+    catalog, target = Catalog(spark, folder), output_folder(spark, target)
+    landing = FeedFolders(spark, f"{target}/{LandingLoad.name}/input")
+    job = LandingLoad(spark, target, landing)
+    if not landing.keeps_times:
+        return job.catch_up(as_raw(replay(catalog, "landing_files", landing.root, BATCHES).where(is_payload_file())))
+    snapshot = catalog["landing_files"]
+    landing.restore(snapshot)
     return job.catch_up(job.stream(math.ceil(snapshot.where(is_payload_file()).count() / BATCHES)))
 
 
 def stream_quote_intake(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Take in the stream of rates, dropping redeliveries and diverting unusable rows."""
-    job = QuoteIntake(spark, f"{output_folder(spark, target)}/quote_intake", Catalog(spark, folder)["currency_pairs"])
-    return job.catch_up(_replay(job, folder, "rate_history"))
+    return _replay_into(QuoteIntake, spark, folder, target)
 
 
 def stream_latest_rates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep a board with the newest usable rate of every feed and pair."""
-    job = LatestRates(spark, f"{output_folder(spark, target)}/latest_rates")
-    return job.catch_up(_replay(job, folder, "rate_history"))
+    return _replay_into(LatestRates, spark, folder, target)
 
 
 def stream_daily_move_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep alerts for daily moves of 2% or more in step with corrections."""
-    job = DailyMoveAlerts(spark, f"{output_folder(spark, target)}/daily_move_alerts")
-    return job.catch_up(_replay(job, folder, "rate_history"))
+    return _replay_into(DailyMoveAlerts, spark, folder, target)
 
 
 def stream_week_over_week(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep the weekly USD/MXN model current while wide rows stream in."""
-    job = WeekOverWeek(spark, f"{output_folder(spark, target)}/week_over_week_stream")
-    return job.catch_up(_replay(job, folder, "cv_exchange_rates", ["feed_id", "date_val", "usdmxn", "updated_at"]))
+    return _replay_into(WeekOverWeek, spark, folder, target, ["feed_id", "date_val", "usdmxn", "updated_at"])
 
 
 def stream_date_ledger(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep a ledger of fetched dates current from the stream of responses."""
-    job = DateLedger(spark, f"{output_folder(spark, target)}/date_ledger")
-    return job.catch_up(_replay(job, folder, "api_responses"))
+    return _replay_into(DateLedger, spark, folder, target)
 
 
 def stream_fetch_failure_windows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Watch each process's share of failed calls in sliding one-day windows."""
-    job = FailureWindows(spark, f"{output_folder(spark, target)}/failure_windows")
-    return job.catch_up(_replay(job, folder, "api_responses"))
+    return _replay_into(FailureWindows, spark, folder, target)
 
 
 def stream_fetch_outages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Group each process's failed calls into outages as they happen."""
-    job = Outages(spark, f"{output_folder(spark, target)}/outages")
-    return job.catch_up(_replay(job, folder, "api_responses"))
+    return _replay_into(Outages, spark, folder, target)
 
 
 def stream_request_completion(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Match requests with responses to see which were fully served within seven days."""
-    job = RequestCompletion(spark, f"{output_folder(spark, target)}/completion")
-    requests, responses = _replay(job, folder, "ct_request_info"), _replay(job, folder, "api_responses")
-    return job.catch_up(demand_and_supply(requests, responses))
+    return _replay_into(RequestCompletion, spark, folder, target)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from rateflow.plans.history.current import SERIES, SERIES_DAY, STATEMENT_ORDER,
 from rateflow.plans.models.staging import with_known
 from rateflow.session import side_by_side
 from rateflow.sources import schemas
+from rateflow.sources.catalog import Catalog
 from rateflow.sources.stored import NO_MONTH, Batch, and_month_before, months_of, no_rows
 from rateflow.sources.workspace import materialize
 from rateflow.streaming.runner import StreamJob
@@ -20,14 +23,21 @@ from rateflow.streaming.runner import StreamJob
 class QuoteIntake(StreamJob):
     """Drops redelivered rows, however late they come, and diverts unusable ones to a quarantine table."""
 
-    def __init__(self, spark: SparkSession, folder: str, currency_pairs: DataFrame) -> None:
-        super().__init__(spark, folder)
+    name = "quote_intake"
+    reads = ("rate_history",)
+
+    def __init__(self, spark: SparkSession, target: str, currency_pairs: DataFrame) -> None:
+        super().__init__(spark, target)
         self._currency_pairs = currency_pairs
         judged = self._with_verdict(no_rows(spark, schemas.HISTORY))
         # Copies agree in all columns, so a row's twin can only lie in the month of its own updated_at.
         self.accepted = self.table("accepted", judged, "updated_at")
         self.quarantine = self.table("quarantine", judged, "updated_at")
 
+    @classmethod
+    def for_catalog(cls, catalog: Catalog, target: str) -> Self:
+        return cls(catalog.spark, target, catalog["currency_pairs"])
+
     def process(self, rows: DataFrame, batch: Batch) -> None:
         unseen = not_yet_in(rows, [self.accepted, self.quarantine], ["quote_id"])
         new = materialize(self._with_verdict(unseen.select(*rows.columns)))
@@ -56,14 +66,17 @@ class LatestRates(StreamJob):
     Its state is one row per series and doesn't grow with time, so here it is kept in Spark's state store.
     """
 
+    name = "latest_rates"
+    reads = ("rate_history",)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        super().__init__(spark, target)
         self.board = self.table("board", self.prepare(no_rows(spark, schemas.HISTORY)))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        usable = stream.where(F.col("rate") > 0).select(*SERIES_DAY, "rate", *STATEMENT_ORDER)
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        (log,) = streams
+        usable = log.where(F.col("rate") > 0).select(*SERIES_DAY, "rate", *STATEMENT_ORDER)
         return greatest_per_key(usable, SERIES, ["date_val", *STATEMENT_ORDER])
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
@@ -78,8 +91,11 @@ class LatestRates(StreamJob):
 class DailyMoveAlerts(StreamJob):
     """Keeps an alert for each daily move of 2% or more, and amends or withdraws it when a rate is corrected."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    name = "daily_move_alerts"
+    reads = ("rate_history",)
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        super().__init__(spark, target)
         rates = latest_statements(no_rows(spark, schemas.HISTORY))
         self.rates = self.table("current_rates", rates, "date_val")
         self.alerts = self.table("alerts", large_daily_moves(rates), "date_val")

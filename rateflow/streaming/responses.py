@@ -21,8 +21,11 @@ OUTAGE_GAP = "30 minutes"
 class DateLedger(StreamJob):
     """Keeps one row per process and date with its attempts. A date that succeeded once stays Completed."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    name = "date_ledger"
+    reads = ("api_responses",)
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        super().__init__(spark, target)
         no_attempts = self._attempts(no_rows(spark, schemas.RESPONSES))
         self.ledger = self.table("ledger", self._add_up(no_attempts), "rate_date")
 
@@ -56,8 +59,11 @@ class DateLedger(StreamJob):
 class FailureWindows(StreamJob):
     """Keeps each process's share of failed calls in windows of a day that start every six hours."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    name = "failure_windows"
+    reads = ("api_responses",)
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        super().__init__(spark, target)
         self.windows = self.table("windows", self._counts(no_rows(spark, schemas.RESPONSES)), "window_start")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
@@ -128,8 +134,11 @@ class Outages(StreamJob):
     many calls a process makes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    name = "outages"
+    reads = ("api_responses",)
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        super().__init__(spark, target)
         self.outages = self.table("outages", failure_spans(no_rows(spark, schemas.RESPONSES)), "ended_at")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,16 +55,27 @@ def _cut_into_files(rows: DataFrame, folder: str, files: int) -> str:
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and tables below ``folder``. Started again there, it goes on."""
+    """A job that keeps its checkpoint and tables in ``<target>/<name>``. Started again there, it goes on.
 
+    It takes one stream for each source table in ``reads``, with the columns of that table.
+    """
+
+    name: str
+    reads: tuple[str, ...]
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, target: str) -> None:
         self.spark = spark
-        self.folder = str(folder)
+        self.folder = f"{target}/{self.name}"
+
+    @classmethod
+    def for_catalog(cls, catalog: Catalog, target: str) -> Self:
+        """The job, with any lookup tables it needs taken from a catalog."""
+        return cls(catalog.spark, target)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """What is done to the stream before it is cut into batches."""
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The one stream that is cut into batches."""
+        (stream,) = streams
         return stream
 
     @abstractmethod
@@ -74,11 +86,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as stored now."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process the stream at an interval such as ``"5 minutes"``, or else just what has arrived so far."""
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Process the streams at an interval such as ``"5 minutes"``, or else just what has arrived so far."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
+            self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._handle)
@@ -86,9 +98,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(*streams).awaitTermination()
         return self.result()
 
     def table(self, name: str, like: DataFrame, monthly_by: str | None = None) -> StoredTable:

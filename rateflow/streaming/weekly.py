@@ -17,8 +17,11 @@ from rateflow.streaming.runner import StreamJob
 class WeekOverWeek(StreamJob):
     """Adds each batch to stored weekly totals, then merges the changed weeks and those after them into the model."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    name = "weekly_model"
+    reads = ("cv_exchange_rates",)
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        super().__init__(spark, target)
         totals = weekly_totals(no_rows(spark, schemas.WIDE))
         self.totals = self.table("weekly_totals", totals, WEEK)
         self.model = self.table("week_over_week", compare_weeks(totals), MODEL_WEEK)
