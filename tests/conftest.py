@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from rateflow.session import local_session
+from tests.odd_rows import fill_with_odd_rows
 from tests.support import Tables
 
 
@@ -31,12 +33,25 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample(data_dir: str) -> str:
+    """The folder of the medium sample tables."""
+    return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small source tables full of nulls, repeats, ties and broken documents."""
+    return fill_with_odd_rows(Tables(spark, tmp_path_factory.mktemp("odd") / "source")).folder
+
+
 @pytest.fixture
-def tables(spark: SparkSession, tmp_path) -> Tables:
+def tables(spark: SparkSession, tmp_path: Path) -> Tables:
     """A folder of empty source tables for the test to fill."""
     return Tables(spark, tmp_path / "source")
 
 
 @pytest.fixture
-def target(tmp_path) -> str:
+def target(tmp_path: Path) -> str:
+    """A folder, not yet made, for a job to write in."""
     return str(tmp_path / "target")

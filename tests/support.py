@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import json
 import math
-from datetime import date, datetime
+import os
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rateflow.sources import schemas
 from rateflow.sources.catalog import Catalog
+from rateflow.sources.locations import Location
 
 
 @cache
@@ -68,6 +74,27 @@ def payload(success: object = True, **quotes: object) -> str:
     return json.dumps({"success": success, "quotes": quotes})
 
 
+def wanting(*dates: object) -> str:
+    """The ``additional_info`` of a request for these dates."""
+    return json.dumps({"dates": dates})
+
+
+def days_from(first: str, count: int) -> list[str]:
+    """So many consecutive dates."""
+    return [str(date.fromisoformat(first) + timedelta(offset)) for offset in range(count)]
+
+
+def log_of(series: Mapping[str, Sequence[object]], first_day: str = "2024-01-01", feed_id: int = 1) -> list[tuple]:
+    """A change log that states each pair's rates on consecutive days, each in its evening. ``...`` skips a day."""
+    statements = (
+        (feed_id, pair, day, round(rate, 8) if isinstance(rate, float) else rate, f"{day} 20:00")
+        for pair, rates in series.items()
+        for day, rate in zip(days_from(first_day, len(rates)), rates)
+        if rate is not ...
+    )
+    return [(feed_id * 1_000_000 + number, *statement) for number, statement in enumerate(statements)]
+
+
 def _plain(value: object) -> object:
     if isinstance(value, list):
         return [_plain(item) for item in value]
@@ -83,6 +110,14 @@ def rows_of(rows: DataFrame, columns: str | None = None) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def put_file(path: Path, content: str | bytes, modified: str = "2025-07-10 12:00") -> None:
+    """Write a file with a modification time in UTC."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+    seconds = datetime.fromisoformat(f"{modified}Z").timestamp()
+    os.utime(path, (seconds, seconds))
+
+
 def files_in(folder: str | Path) -> dict[str, str]:
     """The content of every file below a folder, by relative path."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
@@ -124,3 +159,17 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         if not actual[name].equals(expected[name]):
             for row, values in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
                 assert agree(*values), f"{actual.take([row]).to_pylist()} should be {expected.take([row]).to_pylist()}"
+
+
+@contextmanager
+def stopped_before_commit(table: str, version: int = 1) -> Iterator[None]:
+    """Expect the job in the block to die after it has written a version of the named table, before committing it."""
+    create = Location.create
+
+    def create_or_stop(location: Location, text: str) -> None:
+        if location.uri().endswith(f"/{table}/commits/{version:012d}.json"):
+            raise RuntimeError("stopped by the test")
+        create(location, text)
+
+    with patch.object(Location, "create", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield

@@ -1,7 +1,13 @@
-"""Every query with an exact result against its SQL, on the sample tables, on odd rows and on empty tables."""
+"""Every query with an exact result against its SQL: on the sample tables, on odd rows and on empty tables.
+
+The odd rows run as a huge table would, with no broadcast joins and with even small groups counting as hot.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from rateflow.operators.skew import MIN_HOT_ROWS_SETTING
 from rateflow.plans import sql as chain
 from rateflow.plans.analytics import sql as analytics
 from rateflow.plans.extract import sql as extract
@@ -11,7 +17,7 @@ from rateflow.plans.models import sql as models
 from rateflow.plans.quality import sql as quality
 from rateflow.registry import QUERIES
 from rateflow.streaming import sql as streaming
-from tests.support import assert_same, run_sql
+from tests.support import Tables, assert_same, run_sql
 
 SQL = {
     name: getattr(module, name.upper())
@@ -22,12 +28,41 @@ SQL = {
 
 FREE_COLUMNS = {"backfill_requests": ["id"], "week_over_week_change": ["run_timestamp"]}
 
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "5"}
+
+
+@pytest.fixture(scope="module")
+def folders(spark, sample, odd, tmp_path_factory):
+    return {"sample": sample, "odd": odd, "empty": Tables(spark, tmp_path_factory.mktemp("empty") / "source").folder}
+
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark, folder).drop(*FREE_COLUMNS.get(name, []))
-    assert_same(result, run_sql(SQL[name], folder))
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The results for the selected tests. Small queries mostly wait, so several run at once, each in its session."""
+
+    def run(name, data):
+        session = spark.newSession()
+        for setting, value in (AS_IF_HUGE if data == "odd" else {}).items():
+            session.conf.set(setting, value)
+        return QUERIES[name](session, folders[data]).drop(*FREE_COLUMNS.get(name, [])).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, data_dir, name):
-    check(spark, name, f"{data_dir}/sf0.01")
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+def test_result_equals_sql(results, folders, name, data):
+    expected = run_sql(SQL[name], folders[data])
+    assert_same(results[name, data].result(), expected)
+    assert expected.num_rows > 0 or data == "empty"
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
+@pytest.mark.parametrize("data", ["odd", "empty"])
+def test_query_without_sql_gives_whole_rows(results, name, data):
+    result = results[name, data].result()
+    assert all(column.null_count == 0 for column in result.columns)
+    assert result.num_rows == 0 or data != "empty"
