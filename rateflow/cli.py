@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.plans import daily_run
 from rateflow.plans.extract.run import COUNTED, DAILY, ExtractRun
-from rateflow.plans.landing import housekeeping, load
+from rateflow.plans.landing import housekeeping, load, payloads
 from rateflow.plans.models import build
 from rateflow.plans.quality.checks import CheckFailedError
 from rateflow.registry import QUERIES, STREAM_JOBS
@@ -20,7 +20,7 @@ from rateflow.session import build_session
 from rateflow.sources import schemas
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.folders import FeedFolders
-from rateflow.sources.stored import StoredTable
+from rateflow.sources.stored import Batch, StoredTable
 from rateflow.sources.workspace import temporary_steps
 from rateflow.streaming.landing import LandingLoad
 from rateflow.streaming.runner import read_stream
@@ -41,6 +41,13 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return load.load_new_files(FeedFolders(spark, args.landing), raw, quarantine).drop("data")
 
 
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge the payloads loaded since the last upsert into the wide table."""
+    raw, wide = load.raw_table(spark, args.raw), payloads.wide_table(spark, args.wide)
+    loaded = Batch(payloads.RAW_VERSION, raw.version())
+    payloads.upsert_wide(wide, raw.written_since(wide.last_batch(loaded.writer)), loaded)
+
+
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the staging, daily, weekly and fact models and run their checks."""
     source = _catalog(spark, args)["cv_exchange_rates"]
@@ -125,6 +132,7 @@ _ARGUMENTS = {
     "--landing": {"help": "the folder that holds one landing folder per feed id"},
     "--errors": {"help": "the folder for the texts of failed fetches"},
     "--raw": {"help": "the stored table of loaded files"},
+    "--wide": {"help": "the stored wide table"},
     "--quarantine": {"help": "the stored table for files that are set aside"},
     "--copy": {"help": "a new folder for the tidied copy"},
     "--every": {"help": "keep running at this interval, such as '15 minutes', instead of stopping when caught up"},
@@ -139,6 +147,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "daily": (_daily, "--source --target --run-time", "--table --landing --output"),
     "extract": (_extract, "--source --target --run-time", "--table --landing --errors --counted --output"),
     "load": (_load, "--landing --raw --quarantine", "--output"),
+    "upsert": (_upsert, "--raw --wide", ""),
     "build": (_build, "--source --target --run-time", "--table --full-refresh --output"),
     "purge": (_purge, "--landing --copy --quarantine", "--output"),
     "archive": (_archive, "--landing --copy", "--output"),

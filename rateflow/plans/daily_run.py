@@ -12,14 +12,10 @@ from rateflow.plans.extract.run import LANDED, ExtractRun
 from rateflow.plans.landing import load, payloads
 from rateflow.plans.models import build, incremental, weekly
 from rateflow.plans.quality import checks
-from rateflow.sources import schemas
 from rateflow.sources.catalog import DEFAULT_RUN_TIME, Catalog, output_folder
-from rateflow.sources.stored import Batch, StoredTable, no_rows
+from rateflow.sources.stored import Batch, StoredTable
 from rateflow.sources.workspace import temporary_steps
 
-# The wide table and the model record, under this name, the version of the raw table that they have caught up with.
-_RAW_VERSION = "raw table"
-
 
 def run_daily(catalog: Catalog, target: str, run_time: datetime, landing_folder: str | None = None) -> DataFrame:
     """Run every stage, keeping all tables and files below ``target``, and return the published weekly fact.
@@ -35,17 +31,17 @@ def run_daily(catalog: Catalog, target: str, run_time: datetime, landing_folder:
     raw = catalog.stored_copy("fx_raw", target)
     with temporary_steps(spark):
         load.load_new_files(extract.landing, raw, load.raw_table(spark, f"{target}/fx_raw_quarantine"))
-    loaded = Batch(_RAW_VERSION, raw.version())
+    loaded = Batch(payloads.RAW_VERSION, raw.version())
 
-    wide = StoredTable(spark, f"{target}/cv_exchange_rates", "date_val", initial=no_rows(spark, schemas.WIDE))
+    wide = payloads.wide_table(spark, f"{target}/cv_exchange_rates")
     # What has just been fetched holds, whatever time an earlier file of the same name claims.
-    others = raw.written_since(wide.last_batch(_RAW_VERSION)).join(fetched, ["feed_id", "filename"], "left_anti")
+    others = raw.written_since(wide.last_batch(loaded.writer)).join(fetched, ["feed_id", "filename"], "left_anti")
     payloads.upsert_wide(wide, others.unionByName(fetched.select(*others.columns)), loaded)
     rates = wide.read().select("id", "feed_id", "date_val", "usdmxn", "updated_at")
     checks.store(checks.source_keys(rates), StoredTable(spark, f"{target}/source_key_checks")).require()
 
     model = incremental.model_table(spark, f"{target}/{build.WEEKLY_TABLE}")
-    changed = raw.written_since(model.last_batch(_RAW_VERSION)).withColumn("date_val", filename_date("filename"))
+    changed = raw.written_since(model.last_batch(loaded.writer)).withColumn("date_val", filename_date("filename"))
     incremental.merge_changed_weeks(model, rates, changed, build.run_stamp(run_time), loaded)
     return build.publish_view(weekly.weekly_fact(model.read()), build.FACT_VIEW)
 

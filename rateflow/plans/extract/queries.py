@@ -97,10 +97,10 @@ def finalize_requests_from_ledger(
     spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Give open requests their verdicts from the ledger alone, as after a run that stopped before doing so."""
-    catalog = Catalog(spark, folder)
-    table = catalog.stored_copy("ct_request_info", output_folder(spark, target))
+    catalog, target = Catalog(spark, folder), output_folder(spark, target)
+    table, dates = catalog.stored_copy("ct_request_info", target), catalog.stored_copy("ct_extracted_dates", target)
     still_open = requests.open_requests(table.read(), catalog["rate_feeds"])
-    verdicts = materialize(ledger.verdicts_from_ledger(still_open, catalog["ct_extracted_dates"], run_time))
+    verdicts = materialize(ledger.verdicts_from_ledger(still_open, dates.read(), run_time))
     requests.store_verdicts(table, verdicts)
     return verdicts.select("id", "status", "ts_completed", "completed_dates", "failed_dates", "untracked_dates")
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.functions.documents import filename_date, quote_numbers, reports_success
 from rateflow.operators.keyed import greatest_per_key, with_new_ids
 from rateflow.operators.merge import union_all
 from rateflow.plans.models.staging import pairs_of, rate_columns, with_known
-from rateflow.sources.stored import Batch, StoredTable
+from rateflow.sources import schemas
+from rateflow.sources.stored import Batch, StoredTable, no_rows
 from rateflow.sources.workspace import materialize, temporary_steps
 
 FEED_DATE = ("feed_id", "date_val")
+# A table that follows the raw table records, as a batch of this writer, the version that it has caught up with.
+RAW_VERSION = "raw table"
+
+
+def wide_table(spark: SparkSession, path: str) -> StoredTable:
+    """A stored wide table that starts empty."""
+    return StoredTable(spark, path, "date_val", initial=no_rows(spark, schemas.WIDE))
 
 
 def usable_payloads(raw: DataFrame) -> DataFrame:

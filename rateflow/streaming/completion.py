@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.dates import EPOCH, moment, seconds_between
 from rateflow.functions.documents import response_succeeded
-from rateflow.operators.merge import merged
 from rateflow.operators.ordered import OrderedGroups
 from rateflow.operators.skew import lookup
 from rateflow.plans.extract.requests import PROCESS_DATE, by_date, with_dates
@@ -81,15 +80,22 @@ class RequestCompletion(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         changes = materialize(rows.distinct())
         self.events.append(changes, batch)
-        at, deadline, is_request = F.col("at"), F.expr(DEADLINE), F.col("id").isNotNull()
-        nearby = self.events.read(months_of(changes, at - deadline, at, at + deadline))
-        demand, supply = nearby.where(is_request), nearby.where(~is_request)
-        newly_served = changes.where(~is_request).select(*PROCESS_DATE).distinct()
-        touched = lookup(demand, newly_served, PROCESS_DATE, "left_semi").unionByName(changes.where(is_request))
-        demand = demand.join(touched.select("id").distinct(), "id", "left_semi")
+        demand = materialize(self._affected_requests(changes))
+        supply = self.events.read(months_of(demand, "at", F.col("at") + F.expr(DEADLINE))).where(F.isnull("id"))
         supply = lookup(supply, demand.select(*PROCESS_DATE).distinct(), PROCESS_DATE, "left_semi")
-        judged = materialize(completion(with_next_success(demand.unionByName(supply))))
-        self.requests.rewrite(self.requests.months_for(judged), lambda stored: merged(stored, judged, ["id"]), batch)
+        judged = completion(with_next_success(demand.unionByName(supply)))
+        self.requests.rewrite(
+            self.requests.months_for(demand),
+            lambda stored: stored.join(demand, "id", "left_anti").unionByName(judged),
+            batch,
+        )
 
     def result(self) -> DataFrame:
         return self.requests.read().drop("at")
+
+    def _affected_requests(self, changes: DataFrame) -> DataFrame:
+        """All dates of the requests that are new, or that a new response may serve."""
+        demand = self.events.read(months_of(changes, F.col("at") - F.expr(DEADLINE), "at")).where(F.isnotnull("id"))
+        newly_served = changes.where(F.isnull("id")).select(*PROCESS_DATE).distinct()
+        touched = lookup(demand, newly_served, PROCESS_DATE, "left_semi").unionByName(changes.where(F.isnotnull("id")))
+        return demand.join(touched, "id", "left_semi")

@@ -28,7 +28,11 @@ SQL = {
 
 FREE_COLUMNS = {"backfill_requests": ["id"], "week_over_week_change": ["run_timestamp"]}
 
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "5"}
+SETTINGS = {
+    "sample": {"spark.sql.codegen.wholeStage": "true"},
+    "odd": {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "5"},
+    "empty": {},
+}
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +46,7 @@ def results(spark, folders, request):
 
     def run(name, data):
         session = spark.newSession()
-        for setting, value in (AS_IF_HUGE if data == "odd" else {}).items():
+        for setting, value in SETTINGS[data].items():
             session.conf.set(setting, value)
         return QUERIES[name](session, folders[data]).drop(*FREE_COLUMNS.get(name, [])).toArrow()
 
