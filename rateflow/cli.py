@@ -20,6 +20,7 @@ from rateflow.session import build_session
 from rateflow.sources import schemas
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.folders import FeedFolders
+from rateflow.sources.service import RateService
 from rateflow.sources.stored import Batch, StoredTable
 from rateflow.sources.workspace import temporary_steps
 from rateflow.streaming.landing import LandingLoad
@@ -30,8 +31,8 @@ logger = logging.getLogger(__name__)
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Work off the pending requests: land their files and update the control tables."""
-    rules = COUNTED if args.counted else DAILY
-    run = ExtractRun(_catalog(spark, args), args.target, args.run_time, rules, args.landing, args.errors)
+    rules, service = COUNTED if args.counted else DAILY, _service(args)
+    run = ExtractRun(_catalog(spark, args), args.target, args.run_time, rules, args.landing, args.errors, service)
     return run.run().verdicts.groupBy("status", "problem").count()
 
 
@@ -56,7 +57,7 @@ def _build(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run extract, load and models in a row."""
-    return daily_run.run_daily(_catalog(spark, args), args.target, args.run_time, args.landing)
+    return daily_run.run_daily(_catalog(spark, args), args.target, args.run_time, args.landing, _service(args))
 
 
 def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -114,6 +115,10 @@ def _catalog(spark: SparkSession, args: Namespace) -> Catalog:
     return Catalog(spark, args.source, dict(args.table or ()))
 
 
+def _service(args: Namespace) -> RateService | None:
+    return RateService(args.service, args.connections, args.pause) if args.service else None
+
+
 def _table_location(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in schemas.BY_TABLE or not path:
@@ -131,6 +136,9 @@ _ARGUMENTS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO time of the run; repeat it to finish a stopped run"},
     "--landing": {"help": "the folder that holds one landing folder per feed id"},
     "--errors": {"help": "the folder for the texts of failed fetches"},
+    "--service": {"metavar": "URL", "help": "call this address, with {date} in it, instead of reading api_responses"},
+    "--connections": {"type": int, "default": RateService.connections, "help": "how many calls may run at once"},
+    "--pause": {"type": float, "default": RateService.pause_seconds, "help": "seconds to wait after each call"},
     "--raw": {"help": "the stored table of loaded files"},
     "--wide": {"help": "the stored wide table"},
     "--quarantine": {"help": "the stored table for files that are set aside"},
@@ -142,10 +150,12 @@ _ARGUMENTS = {
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
 
+_EXTRACT_OPTIONS = "--table --landing --service --connections --pause --output"
+
 # Each subcommand with its function, the arguments it needs and those it may be given.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str, str]] = {
-    "daily": (_daily, "--source --target --run-time", "--table --landing --output"),
-    "extract": (_extract, "--source --target --run-time", "--table --landing --errors --counted --output"),
+    "daily": (_daily, "--source --target --run-time", _EXTRACT_OPTIONS),
+    "extract": (_extract, "--source --target --run-time", f"{_EXTRACT_OPTIONS} --errors --counted"),
     "load": (_load, "--landing --raw --quarantine", "--output"),
     "upsert": (_upsert, "--raw --wide", ""),
     "build": (_build, "--source --target --run-time", "--table --full-refresh --output"),
@@ -160,7 +170,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="rateflow", description="Extract, load, model and monitor daily exchange rates.")
+    parser = ArgumentParser(
+        prog="rateflow",
+        description="Extract, load, model and monitor daily exchange rates.",
+        epilog="@FILE stands for the arguments in a file, one per line. Use it for an address with an access key.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name the ready-made queries and say what each does.")
     for name, (function, needed, optional) in _COMMANDS.items():

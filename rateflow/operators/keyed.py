@@ -42,7 +42,7 @@ def greatest_in_groups(rows: DataFrame, group: Sequence[str], key: str, order: S
 def with_row_identity(rows: DataFrame, name: str) -> DataFrame:
     """Add a value that tells even exact copies apart and is the same whenever a row is read: its place on disk.
 
-    Rows that don't come straight from Parquet files are written out first.
+    Rows that have no such place are written out first. They must not have been multiplied since they were read.
     """
     try:
         place = rows.metadataColumn("_metadata")

@@ -36,13 +36,14 @@ class OrderedGroups:
     The order must tell distinct rows of a group apart. Each method adds one column; ``rows`` ends the chain::
 
         OrderedGroups.of(log, ["feed_id"], ["quote_id"]).greatest_before("mark", "updated_at").rows()
+
+    Every step reads the hot blocks twice, for their rows and for their summaries, so chains should be short.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
     hot: DataFrame | None = None
-    hot_is_written: bool = True
 
     @classmethod
     def of(
@@ -104,11 +105,11 @@ class OrderedGroups:
             combine=F.least,
         )
 
-    def rows_before(self, name: str) -> OrderedGroups:
-        """The number of earlier rows."""
+    def sum_before(self, name: str, column: ColumnOrName) -> OrderedGroups:
+        """The sum over the earlier rows; zero in a group's first row."""
         return self._add(
             name,
-            F.lit(1),
+            as_column(column),
             scan=lambda value, window: or_default(F.sum(value).over(_before(window)), 0),
             summarize=F.sum,
             combine=lambda within, across: within + across,
@@ -124,15 +125,14 @@ class OrderedGroups:
             combine=lambda _, across: across,
         )
 
-    def median(self, name: str) -> OrderedGroups:
-        """The exact median of the first order column, the lower middle value for an even count.
+    def median(self, name: str, value: str, count: str = "count") -> OrderedGroups:
+        """The exact median, the lower middle value of an even number, where a row stands for ``count`` values.
 
-        That column must not be null.
+        ``value`` must not be null and must ascend with the order.
         """
-        is_middle = F.col("_rank") == F.shiftright(F.col("_size") - 1, 1)
-        ranked = self.rows_before("_rank").overall("_size", F.sum, F.lit(1))
-        groups = ranked.overall(name, F.max, F.when(is_middle, F.col(self.order[0])))
-        return groups._each(lambda rows: rows.drop("_rank", "_size"))
+        ranked = self.sum_before("_below", count).overall("_all", F.sum, F.col(count))
+        groups = ranked.overall(name, F.max, F.when(2 * F.col("_below") < F.col("_all"), F.col(value)))
+        return groups._each(lambda rows: rows.drop("_below", "_all"))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later steps see only those."""
@@ -158,17 +158,15 @@ class OrderedGroups:
         ordinary = self.ordinary.withColumn(name, scan(value, group.orderBy(*self.order)))
         if self.hot is None:
             return replace(self, ordinary=ordinary)
-        # The blocks are read twice, for their rows and for their summaries, so earlier steps are written out.
-        blocks = self.hot if self.hot_is_written else materialize(self.hot)
         # As a struct, the key of a block matches even where a part of it is null.
         block = F.struct(*self.keys, _BLOCK)
         summaries = (
-            blocks.groupBy(*self.keys, _BLOCK)
+            self.hot.groupBy(*self.keys, _BLOCK)
             .agg(summarize(value).alias("_summary"))
             .select(block.alias("_key"), scan(F.col("_summary"), group.orderBy(_BLOCK)).alias("_across"))
         )
         within = scan(value, Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order))
-        # Fewer hot groups than slots, cut at fewer places than slots, have under two summaries per slot.
-        hot = blocks.withColumn("_key", block).join(F.broadcast(summaries), "_key")
-        hot = hot.select(*blocks.columns, combine(within, F.col("_across")).alias(name))
-        return replace(self, ordinary=ordinary, hot=hot, hot_is_written=False)
+        # There are fewer hot groups than slots and fewer cuts than slots, so under two summaries per slot.
+        hot = self.hot.withColumn("_key", block).join(F.broadcast(summaries), "_key")
+        hot = hot.select(*self.hot.columns, combine(within, F.col("_across")).alias(name))
+        return replace(self, ordinary=ordinary, hot=hot)

@@ -26,33 +26,39 @@ def listed_only(log: DataFrame, currency_pairs: DataFrame) -> DataFrame:
     return log.join(currency_pairs, "pair", "left_semi")
 
 
+def _votes_with_median(log: DataFrame) -> DataFrame:
+    """Per pair, day and positive rate: the ``count`` of feeds at that rate, and the day's ``consensus_rate``."""
+
+    def votes(statements: DataFrame) -> DataFrame:
+        counts = latest_statements(statements).where(F.col("rate") > 0).groupBy(*PAIR_DAY, "rate").count()
+        # Sorting by the double first spares nearly all of the slow comparisons of decimals.
+        return counts.withColumn("level", F.col("rate").cast("double"))
+
+    return OrderedGroups.of(log, PAIR_DAY, ["level", "rate"], votes).median("consensus_rate", "rate").rows()
+
+
 def consensus(log: DataFrame, stray_percent: int = 1) -> DataFrame:
     """Per pair and day: the exact median over the feeds, their range, and how many stray from the median.
 
     A feed counts once, with its current rate, and only if that is positive.
     """
-
-    def votes(statements: DataFrame) -> DataFrame:
-        return latest_statements(statements).where(F.col("rate") > 0).select(*PAIR_DAY, "rate", "feed_id")
-
+    strays = excess_move("consensus_rate", "rate", stray_percent) > 0
     return (
-        OrderedGroups.of(log, PAIR_DAY, ["rate", "feed_id"], votes)
-        .median("consensus_rate")
-        .rows()
-        .groupBy(*PAIR_DAY)
+        _votes_with_median(log)
+        .groupBy(*PAIR_DAY, "consensus_rate")
         .agg(
-            F.count("*").alias("feeds"),
-            F.max("consensus_rate").alias("consensus_rate"),
+            F.sum("count").alias("feeds"),
             F.min("rate").alias("min_rate"),
             F.max("rate").alias("max_rate"),
-            F.count_if(excess_move("consensus_rate", "rate", stray_percent) > 0).alias("straying_feeds"),
+            F.sum(F.when(strays, F.col("count")).otherwise(0)).alias("straying_feeds"),
         )
+        .select(*PAIR_DAY, "feeds", "consensus_rate", "min_rate", "max_rate", "straying_feeds")
     )
 
 
 def market_rates(log: DataFrame) -> DataFrame:
     """``pair, date_val, rate``: the consensus as a series of its own."""
-    return consensus(log).select(*PAIR_DAY, F.col("consensus_rate").alias("rate"))
+    return _votes_with_median(log).where(F.col("rate") == F.col("consensus_rate")).select(*PAIR_DAY, "rate")
 
 
 def correlations(log: DataFrame, min_common_days: int = 30, max_move_percent: int = 20) -> DataFrame:

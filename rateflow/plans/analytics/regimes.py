@@ -1,132 +1,175 @@
-"""Lasting changes in how a series behaves, as opposed to spikes, outages and feeds that froze for a while."""
+"""Lasting changes in how a series behaves, as opposed to spikes, turbulent weeks and feeds that froze for a while.
+
+Each day is judged by three blocks of good days before it and three from it on. All blocks are differences of
+running totals, so the cost per day doesn't depend on their length.
+"""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import or_default
 from rateflow.operators.series import along, days_around
 from rateflow.plans.history.current import SERIES, SERIES_DAY
 
+_BLOCKS = 3
+_TOTALS = ("days", "levels", "moving_days", "movement")
+# Of two kinds of evidence close to each other, the higher ranking one explains the other.
+_VOLATILITY, _PEG, _SHIFT = range(3)
+
 
 @dataclass(frozen=True)
 class RegimeRules:
-    """When a change counts. Moves are absolute logarithms of ratios, so 0.05 is about 5%."""
-
-    # Good days compared on each side of a day, and how many there must be at least.
-    horizon: int = 40
-    min_days: int = 30
-    # A level shift is one move of at least this size and this many times the usual one.
-    min_shift: float = 0.05
+    """When a change counts. Moves are absolute logarithms of ratios, so 0.1 is about 10%."""
+
+    block_days: int = 30
+    # A day that stands out from both its neighbors by this much is a bad value and is left out.
+    spike: float = 0.05
+    # A level shift is one move of at least this size, less from a peg, and this many times the usual move.
+    min_shift: float = 0.1
+    min_shift_from_peg: float = 0.02
     shift_to_usual: float = 8.0
+    # The share of that move that must still separate the average levels of the blocks on both sides.
+    shift_kept: float = 0.75
     # A series is pegged while it moves on at most the first share of days, and floats from the second on.
     pegged_share: float = 0.03
     floating_share: float = 0.7
-    # The factor by which the usual move must grow or shrink.
+    # The factor by which the usual move must change, overall and between any block before and any block after.
     volatility_factor: float = 2.5
+    block_factor: float = 2.0
+
+
+@dataclass(frozen=True)
+class _Span:
+    """The good days between two block borders. Border 0 lies just before the day that is judged."""
+
+    start: int
+    end: int
+
+    def total(self, name: str) -> Column:
+        return F.expr(f"`border {self.end}`.{name} - `border {self.start}`.{name}")
+
+    def level(self) -> Column:
+        return F.try_divide(self.total("levels"), self.total("days"))
 
+    def moving_share(self) -> Column:
+        return F.try_divide(self.total("moving_days"), self.total("days"))
 
-def _without_spikes(days: DataFrame, rules: RegimeRules) -> DataFrame:
-    """Log levels of the days that don't stand out from both their neighbors in the same direction."""
-    level = F.col("level")
-    rise, fall = level - F.lag(level).over(along(SERIES)), level - F.lead(level).over(along(SERIES))
-    is_spike = (rise * fall > 0) & (F.least(F.abs(rise), F.abs(fall)) >= rules.min_shift)
+    def usual_move(self) -> Column:
+        return F.try_divide(self.total("movement"), self.total("moving_days"))
+
+
+_BEFORE, _AFTER = _Span(-_BLOCKS, 0), _Span(0, _BLOCKS)
+
+
+def _steps(days: DataFrame, rules: RegimeRules) -> DataFrame:
+    """Each day's log ``level``, its ``step`` from the day before, and the calendar days since the rate last moved."""
+    window, level, step = along(SERIES), F.col("level"), F.col("step")
+    rise, fall = level - F.lag(level).over(window), level - F.lead(level).over(window)
+    is_spike = (rise * fall > 0) & (F.least(F.abs(rise), F.abs(fall)) >= rules.spike)
+    moved_on = F.when(step.isNull() | (step != 0), F.col("date_val"))
+    last_moved = F.max(moved_on).over(window.rowsBetween(Window.unboundedPreceding, -1))
     return (
         days.select(*SERIES_DAY, F.log("rate").alias("level"))
         .withColumn("is_spike", or_default(is_spike, False))
         .where(~F.col("is_spike"))
+        .withColumn("step", rise)
+        .select(*SERIES_DAY, "level", "step", F.datediff("date_val", last_moved).alias("idle_days"))
+        .where(step.isNotNull())
     )
 
 
-def _with_both_sides(levels: DataFrame, rules: RegimeRules) -> DataFrame:
-    """Add each day's ``step`` and the structs ``before`` and ``after``, the latter starting with the day."""
-    window = along(SERIES)
-    step, gap = F.col("step"), F.col("gap")
-    # A move over a gap is scaled to one day. Standstills and jumps say nothing about the usual size of a move.
-    move = F.when((step != 0) & (F.abs(step) < rules.min_shift), F.abs(step) / F.sqrt(gap))
-
-    def side(first: int, last: int) -> Column:
-        frame = window.rowsBetween(first, last)
-        return F.struct(
-            F.count("*").over(frame).alias("days"),
-            F.count("move").over(frame).alias("moving_days"),
-            F.avg("move").over(frame).alias("usual_move"),
-            F.avg("level").over(frame).alias("level"),
-        )
+def _with_borders(steps: DataFrame, rules: RegimeRules) -> DataFrame:
+    """Add the running totals at each block border. Blocks are cut short at the ends of the series."""
+    window, step = along(SERIES), F.col("step")
+    # A move after a gap or standstill is scaled to one day. Jumps say nothing about the usual size of a move.
+    move = F.when((step != 0) & (F.abs(step) < rules.min_shift), F.abs(step) / F.sqrt("idle_days"))
+    amounts = (F.lit(1.0), F.col("level"), move.isNotNull().cast("double"), or_default(move, 0.0))
 
-    return (
-        levels.withColumns(
-            {
-                "step": F.col("level") - F.lag("level").over(window),
-                "gap": F.datediff("date_val", F.lag("date_val").over(window)),
-            }
-        )
-        .where(step.isNotNull())
-        .withColumn("move", move)
-        .withColumns({"before": side(-rules.horizon, -1), "after": side(0, rules.horizon - 1)})
-    )
+    def totals(last_row: int) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return F.struct(*(F.sum(amount).over(frame).alias(name) for name, amount in zip(_TOTALS, amounts)))
+
+    def border(number: int) -> Column:
+        beyond = F.col("whole") if number > 0 else F.struct(*(F.lit(0.0).alias(name) for name in _TOTALS))
+        return F.coalesce(F.lead("so_far", number * rules.block_days - 1).over(window), beyond)
+
+    summed = steps.withColumns({"so_far": totals(Window.currentRow), "whole": totals(Window.unboundedFollowing)})
+    return summed.withColumns({f"border {number}": border(number) for number in range(-_BLOCKS, _BLOCKS + 1)})
 
 
-def _evidence(rules: RegimeRules) -> Column:
-    """``struct<rank, strength, kind>`` for a day on which a change may start, else null."""
-    before, after, step = F.col("before"), F.col("after"), F.col("step")
+def _evidence(rank: int, strength: Column, kind: Column) -> Column:
+    return F.struct(F.lit(rank).alias("rank"), strength.alias("strength"), kind.alias("kind"))
 
-    def candidate(rank: int, strength: Column, kind: Column) -> Column:
-        return F.struct(F.lit(rank).alias("rank"), strength.cast("double").alias("strength"), kind.alias("kind"))
 
-    def pegged(side: Column) -> Column:
-        return (side["days"] >= rules.min_days) & (side["moving_days"] <= rules.pegged_share * side["days"])
+def _is_pegged(span: _Span, rules: RegimeRules) -> Column:
+    return (span.total("days") >= 2 * rules.block_days) & (span.moving_share() <= rules.pegged_share)
 
-    def floating(side: Column) -> Column:
-        return (side["days"] >= rules.min_days) & (side["moving_days"] >= rules.floating_share * side["days"])
 
-    expected = or_default(before["usual_move"], 0.0) * F.sqrt("gap")
-    is_jump = (F.abs(step) >= rules.min_shift) & (F.abs(step) >= rules.shift_to_usual * expected)
-    holds = (F.try_divide(after["level"] - before["level"], step) >= 0.75) & (
-        F.least(before["days"], after["days"]) >= rules.min_days / 3
+def _floats(span: _Span, rules: RegimeRules, min_blocks: int) -> Column:
+    return (span.total("days") >= min_blocks * rules.block_days) & (span.moving_share() >= rules.floating_share)
+
+
+def _level_shift(rules: RegimeRules) -> Column:
+    step, before, after = F.col("step"), _Span(-1, 0), _Span(0, 1)
+    unusual = rules.shift_to_usual * before.usual_move() * F.sqrt("idle_days")
+    needed = F.when(_is_pegged(_BEFORE, rules), rules.min_shift_from_peg).otherwise(
+        F.greatest(unusual, F.lit(rules.min_shift))
     )
-    growth = F.try_divide(after["usual_move"], before["usual_move"])
-    spread_changes = floating(before) & floating(after) & (F.abs(F.log(growth)) >= math.log(rules.volatility_factor))
+    seen_long_enough = F.least(before.total("days"), after.total("days")) >= rules.block_days / 3
+    holds = F.try_divide(after.level() - before.level(), step) >= rules.shift_kept
+    kind = F.when(step > 0, "devaluation").otherwise("revaluation")
+    return F.when((F.abs(step) >= needed) & seen_long_enough & holds, _evidence(_SHIFT, F.abs(step), kind))
+
+
+def _peg_change(rules: RegimeRules) -> Column:
+    broken = (F.col("step") != 0) & _is_pegged(_BEFORE, rules) & _floats(_AFTER, rules, min_blocks=1)
+    started = (F.col("step") == 0) & _is_pegged(_AFTER, rules) & _floats(_BEFORE, rules, min_blocks=1)
+    contrast = F.abs(_AFTER.moving_share() - _BEFORE.moving_share())
+    return F.when(broken | started, _evidence(_PEG, contrast, F.when(broken, "peg_broken").otherwise("peg_started")))
+
+
+def _volatility_change(rules: RegimeRules) -> Column:
+    def exceeds(wild: _Span, calm: _Span) -> Column:
+        wild_blocks, calm_blocks = (
+            [_Span(number, number + 1).usual_move() for number in range(side.start, side.end)] for side in (wild, calm)
+        )
+        throughout = F.least(*wild_blocks) >= rules.block_factor * F.greatest(*calm_blocks)
+        return (wild.usual_move() >= rules.volatility_factor * calm.usual_move()) & throughout
+
+    rose, fell = exceeds(_AFTER, _BEFORE), exceeds(_BEFORE, _AFTER)
+    both_float = _floats(_BEFORE, rules, min_blocks=2) & _floats(_AFTER, rules, min_blocks=2)
     # How much better two Laplace distributions fit the moves than one; it peaks on the day of the change.
-    moving_days = before["moving_days"] + after["moving_days"]
-    pooled = F.try_divide(sum(side["moving_days"] * side["usual_move"] for side in (before, after)), moving_days)
-    gain = sum(side["moving_days"] * F.log(F.try_divide(pooled, side["usual_move"])) for side in (before, after))
-    contrast = F.abs(after["moving_days"] / after["days"] - F.try_divide(before["moving_days"], before["days"]))
-    return (
-        F.when(is_jump & holds, candidate(3, F.abs(step), F.when(step > 0, "devaluation").otherwise("revaluation")))
-        .when(pegged(before) & floating(after) & (step != 0), candidate(2, contrast, F.lit("peg_broken")))
-        .when(floating(before) & pegged(after) & (step == 0), candidate(2, contrast, F.lit("peg_started")))
-        .when(spread_changes, candidate(1, gain, F.when(growth > 1, "volatility_rose").otherwise("volatility_fell")))
-    )
+    pooled = _Span(-_BLOCKS, _BLOCKS).usual_move()
+    gain = sum(side.total("moving_days") * F.log(F.try_divide(pooled, side.usual_move())) for side in (_BEFORE, _AFTER))
+    kind = F.when(_AFTER.usual_move() > _BEFORE.usual_move(), "volatility_rose").otherwise("volatility_fell")
+    return F.when(both_float & (rose | fell), _evidence(_VOLATILITY, gain, kind))
 
 
 def regime_changes(days: DataFrame, rules: RegimeRules = RegimeRules()) -> DataFrame:
     """One row per series and first day of a new regime, with the level and usual daily move on both sides.
 
     ``kind`` is ``devaluation``, ``revaluation``, ``peg_broken``, ``peg_started``, ``volatility_rose`` or
-    ``volatility_fell``. Each day is judged by the good days before and after it, so a change is reported only
-    once it has lasted. Of the candidates within one horizon, the one with the strongest evidence stands.
+    ``volatility_fell``. A change is reported only once it has lasted. Every level shift stands; of the other
+    candidates, only one with the strongest evidence within two blocks.
     """
-    candidates = (
-        _with_both_sides(_without_spikes(days, rules), rules)
-        .withColumn("evidence", _evidence(rules))
-        .where(F.col("evidence").isNotNull())
-    )
+    evidence = F.coalesce(_level_shift(rules), _peg_change(rules), _volatility_change(rules))
+    sides = {
+        "rate_before": F.exp(_Span(-1, 0).level()),
+        "rate_after": F.exp(_Span(0, 1).level()),
+        "daily_move_pct_before": 100 * or_default(_BEFORE.usual_move(), 0.0),
+        "daily_move_pct_after": 100 * or_default(_AFTER.usual_move(), 0.0),
+    }
     claim = F.struct("evidence", (-F.unix_date("date_val")).alias("earliness"))
-    strongest = F.max(claim).over(days_around(SERIES, -rules.horizon, rules.horizon))
-    sides = ("before", "after")
+    strongest = F.max(claim).over(days_around(SERIES, -2 * rules.block_days, 2 * rules.block_days))
     return (
-        candidates.withColumn("stands", claim == strongest)
+        _with_borders(_steps(days, rules), rules)
+        .withColumn("evidence", evidence)
+        .where(F.isnotnull("evidence"))
+        .withColumns({**sides, "stands": (F.col("evidence.rank") == _SHIFT) | (claim == strongest)})
         .where("stands")
-        .select(
-            *SERIES,
-            F.col("date_val").alias("change_date"),
-            "evidence.kind",
-            *(F.exp(f"{side}.level").alias(f"rate_{side}") for side in sides),
-            *((100 * or_default(f"{side}.usual_move", 0.0)).alias(f"daily_move_pct_{side}") for side in sides),
-        )
+        .select(*SERIES, F.col("date_val").alias("change_date"), "evidence.kind", *sides)
     )

@@ -13,11 +13,18 @@ from rateflow.plans.landing import load, payloads
 from rateflow.plans.models import build, incremental, weekly
 from rateflow.plans.quality import checks
 from rateflow.sources.catalog import DEFAULT_RUN_TIME, Catalog, output_folder
+from rateflow.sources.service import RateService
 from rateflow.sources.stored import Batch, StoredTable
 from rateflow.sources.workspace import temporary_steps
 
 
-def run_daily(catalog: Catalog, target: str, run_time: datetime, landing_folder: str | None = None) -> DataFrame:
+def run_daily(
+    catalog: Catalog,
+    target: str,
+    run_time: datetime,
+    landing_folder: str | None = None,
+    service: RateService | None = None,
+) -> DataFrame:
     """Run every stage, keeping all tables and files below ``target``, and return the published weekly fact.
 
     The first run builds the wide table and the model from the whole raw table; later runs merge only the files
@@ -25,7 +32,7 @@ def run_daily(catalog: Catalog, target: str, run_time: datetime, landing_folder:
     stop anywhere the chain is started again with the same run time.
     """
     spark = catalog.spark
-    extract = ExtractRun(catalog, target, run_time, landing_folder=landing_folder)
+    extract = ExtractRun(catalog, target, run_time, landing_folder=landing_folder, service=service)
     fetched = load.as_raw(extract.run().files.where(F.col("outcome") == LANDED))
 
     raw = catalog.stored_copy("fx_raw", target)

@@ -31,9 +31,11 @@ def turnaround_by_week(requests: DataFrame) -> DataFrame:
         F.max(seconds).alias("max_seconds"),
         F.count_if(seconds <= SECONDS_PER_DAY).alias("within_one_day"),
     )
-    turnarounds = OrderedGroups.of(timed.where(finished).select(*keys, "seconds", "id"), keys, ["seconds", "id"])
-    medians = turnarounds.median("median_seconds").rows().select(*keys, "median_seconds")
-    return totals.join(medians.distinct(), keys, "left").select(
+    turnarounds = OrderedGroups.of(
+        timed.where(finished), keys, ["seconds"], lambda rows: rows.groupBy(*keys, "seconds").count()
+    )
+    medians = turnarounds.median("median_seconds", "seconds").rows().where(seconds == F.col("median_seconds"))
+    return totals.join(medians, keys, "left").select(
         *keys, "requests", "completed", "waiting", "failed", "median_seconds", "max_seconds", "within_one_day"
     )
 

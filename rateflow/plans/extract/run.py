@@ -28,6 +28,7 @@ from rateflow.plans.extract.requests import (
 from rateflow.session import side_by_side
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.folders import FeedFolders
+from rateflow.sources.service import RateService
 from rateflow.sources.stored import Batch, StoredTable, months_of, no_rows
 from rateflow.sources.workspace import materialize, temporary_steps
 
@@ -79,30 +80,23 @@ class Decisions:
     nothing_pending: bool = False
 
 
-def fetch(wanted: DataFrame, responses: DataFrame) -> DataFrame:
-    """The ``outcome`` and ``content`` of the latest response for each wanted process and date.
-
-    Only that response has its body parsed.
-    """
+def recorded_answers(wanted: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``http_status`` and ``body`` of the latest response for each wanted process and date; null without one."""
     answers = lookup(responses, wanted, PROCESS_DATE, "left_semi")
-    latest = greatest_per_key(answers, PROCESS_DATE, ATTEMPT_ORDER)
-    return (
-        wanted.join(latest, list(PROCESS_DATE), "left")
-        .select(*PROCESS_DATE, response_outcome().alias("outcome"), F.col("body").alias("content"))
-        .replace("success", LANDED, "outcome")
-    )
+    return wanted.join(greatest_per_key(answers, PROCESS_DATE, ATTEMPT_ORDER), list(PROCESS_DATE), "left")
 
 
-def as_files(fetches: DataFrame, feeds: DataFrame, run_time: datetime) -> DataFrame:
-    """One file per feed and fetched date: ``<date>.json`` if it landed, otherwise ``<date>.err``."""
+def as_files(answers: DataFrame, feeds: DataFrame, run_time: datetime) -> DataFrame:
+    """One file per feed and answer, with its ``outcome``: ``<date>.json`` if it lands, otherwise ``<date>.err``."""
+    judged = answers.withColumn("outcome", response_outcome()).replace("success", LANDED, "outcome")
     suffix = F.when(F.col("outcome") == LANDED, ".json").otherwise(".err")
-    return fetches.join(feeds, "process_name").select(
+    return judged.join(feeds, "process_name").select(
         "feed_id",
         *PROCESS_DATE,
         "outcome",
         F.concat(F.col("rate_date").cast("string"), suffix).alias("path"),
         moment(run_time).alias("last_modified"),
-        "content",
+        F.col("body").alias("content"),
     )
 
 
@@ -124,7 +118,7 @@ def judge_requests(dates: DataFrame, files: DataFrame, run_time: datetime, count
 
 
 class ExtractRun:
-    """One run of the extract job. The table of recorded responses stands in for calling the service.
+    """One run of the extract job. Without a ``service`` to call, it takes the answers from the recorded responses.
 
     The control tables are kept below ``target``, starting from those in the catalog. A run first decides
     everything from the tables as they are and writes that to a journal under its run time; then it lands the
@@ -140,9 +134,10 @@ class ExtractRun:
         rules: ExtractRules = DAILY,
         landing_folder: str | None = None,
         error_folder: str | None = None,
+        service: RateService | None = None,
     ) -> None:
         self.spark = spark = catalog.spark
-        self.catalog, self.run_time, self.rules = catalog, run_time, rules
+        self.catalog, self.run_time, self.rules, self.service = catalog, run_time, rules, service
         self.batch = Batch(f"extract-{rules.name}", epoch_micros(run_time))
         self.journal = f"{target}/runs/{self.batch.writer}-{naive_utc(run_time):%Y%m%dT%H%M%S.%f}"
         self.requests = catalog.stored_copy("ct_request_info", target)
@@ -215,8 +210,9 @@ class ExtractRun:
 
     def _fetch_files(self, dates: DataFrame) -> DataFrame:
         is_open = F.col("problem").isNull() & F.col("rate_date").isNotNull() & ~F.col("done")
-        fetches = fetch(dates.where(is_open).select(*PROCESS_DATE).distinct(), self.catalog["api_responses"])
-        return as_files(fetches, self.catalog["rate_feeds"], self.run_time)
+        wanted = dates.where(is_open).select(*PROCESS_DATE).distinct()
+        answers = self.service.call(wanted) if self.service else recorded_answers(wanted, self.catalog["api_responses"])
+        return as_files(answers, self.catalog["rate_feeds"], self.run_time)
 
     def _judge(self, dates: DataFrame, files: DataFrame) -> DataFrame:
         return judge_requests(dates, files, self.run_time, self.rules.count_failures_in_status)

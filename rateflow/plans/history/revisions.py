@@ -31,7 +31,7 @@ def versions(log: DataFrame) -> DataFrame:
         OrderedGroups.of(log, SERIES_DAY, STATEMENT_ORDER, DataFrame.distinct)
         .previous("before", "rate")
         .where(is_first | differs("rate", "before.rate"))
-        .rows_before("earlier_versions")
+        .sum_before("earlier_versions", F.lit(1))
         .following("successor", "updated_at")
     )
     return starts.rows().select(

@@ -23,13 +23,17 @@ class Location:
         """Whether there is such a file or folder."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is such a folder."""
+        return self._fs.isDirectory(self._path)
+
     def file_count(self) -> int:
         """How many files lie at or below this place."""
         return self._fs.getContentSummary(self._path).getFileCount()
 
     def names(self) -> list[str]:
         """The entries of this folder; none if it is no folder."""
-        if not self._fs.isDirectory(self._path):
+        if not self.is_folder():
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 

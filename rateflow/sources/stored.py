@@ -96,7 +96,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._commit_file(1).exists()
+        return Location(self.spark, self.path).is_folder() and self._commit_file(1).exists()
 
     def months(self) -> set[int]:
         """The months for which rows have been committed."""

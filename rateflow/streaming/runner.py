@@ -41,7 +41,8 @@ def replay(catalog: Catalog, name: str, folder: str, batches: int, columns: Sequ
     if StoredTable(spark, path).exists() or Location(spark, path).file_count() < enough_files:
         rows = catalog[name].select(*columns)
         path, schema = _cut_into_files(rows, f"{folder}/{name}", enough_files), rows.schema
-    files_per_batch = math.ceil(Location(spark, path).file_count() / batches)
+    # One of the files that Spark writes is only a marker.
+    files_per_batch = math.ceil((Location(spark, path).file_count() - 1) / batches)
     return read_stream(spark, path, schema, files_per_batch).select(*columns)
 
 

@@ -101,6 +101,8 @@ def test_lasting_changes_are_found_and_passing_ones_are_not(spark, tables):
         "slipped point": walk([*moves(0.003), math.log(10), -math.log(10), *moves(0.003)]),
         "bad for three days": walk([*moves(0.003), 0.4, 0, 0, -0.4, *moves(0.003)]),
         "stuck for a while": walk(moves(0.003) + moves(0, 12) + moves(0.003)),
+        "catching up": walk([*moves(0.01), *moves(0, 20), 0.12, *moves(0.01)]),
+        "turbulent month": walk(moves(0.002) + moves(0.012, 35) + moves(0.002)),
         "outage": [... if 90 < day < 120 else rate for day, rate in enumerate(walk(moves(0.005, 200)))],
     }
     tables.put("rate_history", log_of(planted | passing, first_day="2024-01-01"))

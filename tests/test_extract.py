@@ -2,12 +2,16 @@
 
 import json
 from datetime import datetime
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 
 from rateflow.plans.extract import queries
 from rateflow.plans.extract.run import COUNTED, ExtractRun
+from rateflow.sources.service import RateService
 from rateflow.sources.stored import StoredTable
 from tests.support import files_in, payload, put_file, rows_of, stopped_before_commit, wanting
 
@@ -122,6 +126,30 @@ def test_a_payload_is_replaced_by_a_new_one_but_never_by_a_failure(story, target
     assert files_in(tmp_path / "err") == FILES_AFTER["errors"]
 
 
+def test_a_live_service_is_called_once_for_each_open_date_even_across_a_restart(story, target, tmp_path):
+    calls, good, refusal = tmp_path / "calls", GOOD.encode(), REFUSAL.encode()
+
+    # A made-up service in place of the network.
+    def open_url(address, timeout):
+        day = address.removeprefix("https://rates.example/usd?day=")
+        with calls.open("a") as log:
+            log.write(f"{day}\n")
+        if day == UNANSWERED:
+            raise TimeoutError(timeout)
+        if day == KEEPS_FAILING:
+            raise HTTPError(address, 429, "Too Many Requests", {}, BytesIO(refusal))
+        return addinfourl(BytesIO(good), {}, address, 200)
+
+    story.put("api_responses", [])
+    service = RateService("https://rates.example/{process}?day={date}", connections=2, open_url=open_url)
+    run = ExtractRun(story.catalog, target, RUN_TIME, service=service)
+    with stopped_before_commit("ct_extracted_dates"):
+        run.run()
+    assert rows_of(run.run().files.where("outcome <> 'landed'"), "outcome") == [("http_error",), ("no_response",)]
+    assert_finished(run, target)
+    assert sorted(calls.read_text().split()) == [RECOVERS, KEEPS_FAILING, NEW, UNANSWERED, RUNNING]
+
+
 def test_the_counted_run_refuses_unknown_statuses_and_leaves_skipped_dates_alone(story, target):
     run = ExtractRun(story.catalog, target, RUN_TIME, COUNTED)
     run.run()

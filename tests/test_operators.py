@@ -17,6 +17,8 @@ from rateflow.session import changed_settings, side_by_side
 from rateflow.sources.workspace import materialize
 from tests.support import days_from, frame, rows_of
 
+GROUP_KEYS = ["hot"] * 300 + [None] * 201 + ["a", "b", "b", "c", "c", "c"]
+
 
 def skewed(spark, rows=600_000):
     """Key 0 holds a third of the rows; the others have a few dozen each."""
@@ -54,35 +56,43 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark):
         assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("min_hot_rows", [10, 10**6])
-def test_ordered_groups_agree_with_a_walk_through_each_group(spark, min_hot_rows):
+@pytest.fixture(params=[10, 10**6], ids=["hot", "ordinary"])
+def cut(request, spark):
+    """Makes ordered groups of rows of ``key, place, value``, once with large groups counting as hot and once not."""
+
+    def make(rows, order, condense):
+        with changed_settings(spark, {MIN_HOT_ROWS_SETTING: request.param}):
+            groups = OrderedGroups.of(frame(spark, "key string, place int, value int", rows), ["key"], order, condense)
+        assert (groups.hot is not None) == (request.param == 10)
+        return groups
+
+    return make
+
+
+def test_ordered_groups_agree_with_a_walk_through_each_group(cut):
     random = Random(3)
-    keys = ["hot"] * 300 + [None] * 200 + ["a", "b", "b", "c", "c", "c"]
-    rows = [(key, place, random.choice([None, random.randrange(99)])) for place, key in enumerate(keys)]
-    expected = {}
-    for key in set(keys):
-        group = [row for row in rows if row[0] == key]
-        places = [place for _, place, _ in group]
+    rows = [(key, place, random.choice([None, random.randrange(99)])) for place, key in enumerate(GROUP_KEYS)]
+    neighbors, totals = [], []
+    for key in dict.fromkeys(GROUP_KEYS):
+        _, places, values = zip(*(row for row in rows if row[0] == key))
+        neighbors += zip(places, [None, *places], [*places[1:], None])
         for index, place in enumerate(places):
-            earlier = [value for _, _, value in group[:index] if value is not None]
-            neighbors = [None, *places, None][index : index + 3 : 2]
-            extremes = (max(earlier, default=None), min(earlier, default=None))
-            expected[place] = (place, *neighbors, *extremes, index, median_low(places))
-
-    with changed_settings(spark, {MIN_HOT_ROWS_SETTING: min_hot_rows}):
-        repeated = frame(spark, "key string, place int, value int", rows + rows[::3])
-        groups = OrderedGroups.of(repeated, ["key"], ["place"], DataFrame.distinct)
-    assert (groups.hot is not None) == (min_hot_rows == 10)
-    found = (
-        groups.previous("before", "place")
-        .following("after", "place")
-        .greatest_before("high", "value")
-        .least_before("low", "value")
-        .rows_before("rank")
-        .median("middle")
-        .rows()
-    )
-    assert rows_of(found, "place before.place after.place high low rank middle") == sorted(expected.values())
+            earlier = [value for value in values[:index] if value is not None]
+            totals.append((place, max(earlier, default=None), min(earlier, default=None), sum(earlier)))
+
+    groups = cut(rows + rows[::3], ["place"], DataFrame.distinct)
+    linked = groups.previous("before", "place").following("after", "place")
+    assert rows_of(linked.rows(), "place before.place after.place") == neighbors
+    summed = groups.greatest_before("high", "value").least_before("low", "value").sum_before("total", "value")
+    assert rows_of(summed.rows(), "place high low total") == totals
+
+
+def test_the_median_is_the_lower_middle_value(cut):
+    random = Random(3)
+    rows = [(key, place, random.randrange(99)) for place, key in enumerate(GROUP_KEYS)]
+    groups = cut(rows, ["value"], lambda values: values.groupBy("key", "value").count())
+    medians = {(key, median_low(value for own, _, value in rows if own == key)) for key in GROUP_KEYS}
+    assert set(rows_of(groups.median("middle", "value").rows(), "key middle")) == medians
 
 
 def test_components_follow_long_chains_and_keep_graphs_apart(spark):

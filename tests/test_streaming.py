@@ -132,10 +132,11 @@ def test_a_snapshot_streams_alike_where_file_times_cannot_be_set(spark, odd, mon
     assert_same(queries.stream_landing_load(spark, odd), run_sql(sql.STREAM_LANDING_LOAD, odd))
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, odd, tmp_path, target):
-    Catalog(spark, odd)["rate_history"].repartition(8).write.parquet(f"{tmp_path}/rate_history.parquet")
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_table_is_replayed_in_batches_and_copied_only_if_it_has_few_files(spark, odd, tmp_path, target, files):
+    Catalog(spark, odd)["rate_history"].repartition(files).write.parquet(f"{tmp_path}/rate_history.parquet")
     job = LatestRates(spark, target)
     board = job.catch_up(replay(Catalog(spark, str(tmp_path)), "rate_history", f"{tmp_path}/copy", batches=3))
     assert_same(board, run_sql(sql.STREAM_LATEST_RATES, odd))
     assert job.board.version() == 3
-    assert not (tmp_path / "copy").exists()
+    assert (tmp_path / "copy").exists() == (files == 1)
