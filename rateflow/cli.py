@@ -6,11 +6,12 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.plans import daily_run
+from rateflow.plans.extract.requests import file_requests
 from rateflow.plans.extract.run import COUNTED, DAILY, ExtractRun
 from rateflow.plans.landing import housekeeping, load, payloads
 from rateflow.plans.models import build
@@ -29,6 +30,12 @@ from rateflow.streaming.runner import read_stream
 logger = logging.getLogger(__name__)
 
 
+def _request(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ask a process for some dates; its next extract run fetches them."""
+    wanted = spark.createDataFrame([(args.process, args.dates)], "process_name string, dates array<date>")
+    return file_requests(_catalog(spark, args).stored_copy("ct_request_info", args.target), wanted, datetime.now(UTC))
+
+
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Work off the pending requests: land their files and update the control tables."""
     rules, service = COUNTED if args.counted else DAILY, _service(args)
@@ -105,6 +112,11 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return query(spark, args.source, **given)
 
 
+def _show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a stored table, or export it as plain Parquet."""
+    return StoredTable(spark, args.path).read()
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """Print the data folders that a stored table no longer needs."""
     for folder in StoredTable(spark, args.path).unused_folders():
@@ -129,6 +141,8 @@ def _table_location(text: str) -> tuple[str, str]:
 _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "a query from 'rateflow list'"},
     "job": {"choices": STREAM_JOBS},
+    "process": {"help": "the process name of a feed"},
+    "dates": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE"},
     "path": {"help": "the stored table"},
     "--source": {"help": "the folder that holds each source table as <name>.parquet"},
     "--table": {"type": _table_location, "action": "append", "metavar": "NAME=PATH", "help": "a table kept elsewhere"},
@@ -155,6 +169,7 @@ _EXTRACT_OPTIONS = "--table --landing --service --connections --pause --output"
 # Each subcommand with its function, the arguments it needs and those it may be given.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str, str]] = {
     "daily": (_daily, "--source --target --run-time", _EXTRACT_OPTIONS),
+    "request": (_request, "process dates --source --target", "--table --output"),
     "extract": (_extract, "--source --target --run-time", f"{_EXTRACT_OPTIONS} --errors --counted"),
     "load": (_load, "--landing --raw --quarantine", "--output"),
     "upsert": (_upsert, "--raw --wide", ""),
@@ -165,6 +180,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "stream": (_stream, "job --source --target", "--table --every --output"),
     "watch": (_watch, "--landing --target", "--every --output"),
     "query": (_query, "name --source", "--target --run-time --full-refresh --strict --output"),
+    "show": (_show, "path", "--output"),
     "unused": (_unused, "path", ""),
 }
 

@@ -48,7 +48,7 @@ def is_object_or_array(text: ColumnOrName) -> Column:
 def payload_verdict(text: ColumnOrName) -> Column:
     """What a payload says of itself: ``bad_json``, ``no_flag`` (no boolean success), ``failed`` or ``ok``."""
 
-    def judge(document: Column) -> Column:
+    def classify(document: Column) -> Column:
         flag = F.to_json(document["success"])
         return (
             F.when(document.isNull(), "bad_json")
@@ -57,7 +57,7 @@ def payload_verdict(text: ColumnOrName) -> Column:
             .otherwise("no_flag")
         )
 
-    return let(json_fields(text, "success"), judge)
+    return let(json_fields(text, "success"), classify)
 
 
 def reports_success(text: ColumnOrName) -> Column:
@@ -118,7 +118,7 @@ def listed_dates(additional_info: ColumnOrName) -> Column:
     The problem is ``bad_json``, ``no_dates`` (the key is missing or no array) or ``bad_date``.
     """
 
-    def judge(document: Column, dates: Column) -> Column:
+    def classify(document: Column, dates: Column) -> Column:
         problem = (
             F.when(document.isNull(), "bad_json")
             .when(dates.isNull(), "no_dates")
@@ -128,6 +128,6 @@ def listed_dates(additional_info: ColumnOrName) -> Column:
 
     def read(document: Column) -> Column:
         dates = F.transform(document["dates"].try_cast("array<variant>"), variant_date)
-        return let(dates, lambda parsed: judge(document, parsed))
+        return let(dates, lambda parsed: classify(document, parsed))
 
     return let(json_fields(additional_info, "dates"), read)

@@ -41,7 +41,7 @@ def run_daily(
     loaded = Batch(payloads.RAW_VERSION, raw.version())
 
     wide = payloads.wide_table(spark, f"{target}/cv_exchange_rates")
-    # What has just been fetched holds, whatever time an earlier file of the same name claims.
+    # Among the files to merge, one that has just been fetched holds, whatever time an earlier version claims.
     others = raw.written_since(wide.last_batch(loaded.writer)).join(fetched, ["feed_id", "filename"], "left_anti")
     payloads.upsert_wide(wide, others.unionByName(fetched.select(*others.columns)), loaded)
     rates = wide.read().select("id", "feed_id", "date_val", "usdmxn", "updated_at")

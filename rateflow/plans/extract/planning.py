@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import or_default
-from rateflow.functions.dates import days_from_to, moment, month_start
+from rateflow.functions.dates import days_from_to, month_start
 from rateflow.functions.documents import response_succeeded
 from rateflow.operators.components import connected_components
-from rateflow.operators.keyed import with_new_ids
 from rateflow.operators.series import along
 from rateflow.operators.skew import lookup
 from rateflow.plans.extract.ledger import with_ledger_state
@@ -20,9 +19,9 @@ from rateflow.plans.extract.requests import (
     COMPLETED,
     FAILED,
     PROCESS_DATE,
-    REQUESTED,
     by_date,
     count_dates,
+    file_requests,
     open_requests,
 )
 from rateflow.sources.stored import StoredTable
@@ -132,8 +131,7 @@ def file_backfill_requests(table: StoredTable, wide: DataFrame, feeds: DataFrame
 
     The new requests are open themselves, so a second call finds nothing to add.
     """
-    existing = table.read()
-    asked_for = by_date(open_requests(existing, feeds)).select(*PROCESS_DATE).distinct()
+    asked_for = by_date(open_requests(table.read(), feeds)).select(*PROCESS_DATE).distinct()
     monthly = (
         missing_days(wide)
         .join(feeds.select("feed_id", "process_name"), "feed_id")
@@ -141,10 +139,4 @@ def file_backfill_requests(table: StoredTable, wide: DataFrame, feeds: DataFrame
         .groupBy("process_name", month_start("rate_date").alias("month_start"))
         .agg(F.sort_array(F.collect_set("rate_date")).alias("dates"))
     )
-    new = with_new_ids(monthly, existing).select(
-        "id", *monthly.columns, F.lit(REQUESTED).alias("status"), moment(run_time).alias("ts_requested")
-    )
-    if not new.isEmpty():
-        info = F.to_json(F.struct(F.col("dates").cast("array<string>").alias("dates")))
-        table.append(new.select("id", "process_name", "status", info.alias("additional_info"), "ts_requested"))
-    return new
+    return file_requests(table, monthly, run_time)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rateflow.functions.columns import differs
 from rateflow.functions.dates import moment
 from rateflow.functions.documents import listed_dates
+from rateflow.operators.keyed import with_new_ids
 from rateflow.operators.skew import lookup
 from rateflow.sources.stored import Batch, StoredTable
 
@@ -89,6 +90,17 @@ def with_verdict(requests: DataFrame, decided: Column, run_time: datetime, count
     return requests.withColumns({"status": status, "ts_completed": ts_completed, "changed": changed})
 
 
+def file_requests(table: StoredTable, wanted: DataFrame, run_time: datetime) -> DataFrame:
+    """Append a waiting request under a new id for each row of ``process_name, dates``, and return them."""
+    new = with_new_ids(wanted, table.read()).select(
+        "id", *wanted.columns, F.lit(REQUESTED).alias("status"), moment(run_time).alias("ts_requested")
+    )
+    if not new.isEmpty():
+        info = F.to_json(F.struct(F.col("dates").cast("array<string>").alias("dates")))
+        table.append(new.select("id", "process_name", "status", info.alias("additional_info"), "ts_requested"))
+    return new
+
+
 def store_verdicts(table: StoredTable, verdicts: DataFrame, batch: Batch | None = None) -> None:
     """Write the changed verdicts into the stored request table. All other rows and columns stay.
 

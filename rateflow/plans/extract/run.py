@@ -100,7 +100,7 @@ def as_files(answers: DataFrame, feeds: DataFrame, run_time: datetime) -> DataFr
     )
 
 
-def judge_requests(dates: DataFrame, files: DataFrame, run_time: datetime, counted: bool) -> DataFrame:
+def request_verdicts(dates: DataFrame, files: DataFrame, run_time: datetime, counted: bool) -> DataFrame:
     """Gather the rows per request and date, with their ledger state, into one verdict per request."""
     accepted, done, succeeded = F.col("problem").isNull(), F.col("done"), F.col("succeeded")
     counts = {"skipped_dates": done, "fetched_dates": succeeded & ~done, "failed_dates": ~succeeded}
@@ -167,9 +167,9 @@ class ExtractRun:
             if dates.isEmpty():
                 dates = no_rows(self.spark, dates.schema)
                 files = self._fetch_files(dates)
-                return Decisions(files, self._judge(dates, files), nothing_pending=True)
+                return Decisions(files, self._verdicts_for(dates, files), nothing_pending=True)
             files = self._files.replace(self._fetch_files(dates))
-            return Decisions(files, self._verdicts.replace(self._judge(dates, files)))
+            return Decisions(files, self._verdicts.replace(self._verdicts_for(dates, files)))
 
     def land_files(self, decisions: Decisions) -> None:
         """Write payloads to the landing folder and error texts to their own, where they can replace no payload."""
@@ -214,5 +214,5 @@ class ExtractRun:
         answers = self.service.call(wanted) if self.service else recorded_answers(wanted, self.catalog["api_responses"])
         return as_files(answers, self.catalog["rate_feeds"], self.run_time)
 
-    def _judge(self, dates: DataFrame, files: DataFrame) -> DataFrame:
-        return judge_requests(dates, files, self.run_time, self.rules.count_failures_in_status)
+    def _verdicts_for(self, dates: DataFrame, files: DataFrame) -> DataFrame:
+        return request_verdicts(dates, files, self.run_time, self.rules.count_failures_in_status)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings the jobs are meant to run under, and two helpers for working in one."""
+"""A Spark session with the settings the jobs are meant to run under, and helpers for working in one."""
 
 from __future__ import annotations
 
@@ -18,10 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep streaming state off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A micro-batch generates more classes than the default 100, and would compile them all again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building a plan several times slower.
@@ -46,6 +42,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session(settings={**sizing, **(settings or {})})
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to use the whole cluster, also while it is still gathering its executors."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from rateflow.session import task_count
 from rateflow.sources import file_tasks, schemas
 from rateflow.sources.locations import Location
 
@@ -18,7 +19,8 @@ class FeedFolders:
 
     Spark's own file sources don't fit here: they keep the whole listing on one machine, pass over empty
     files, and can't write a file of a given name. Listing is separate from reading, so that a job opens only
-    the files it hasn't seen. Work is spread by file, however many of them one feed has.
+    the files it hasn't seen. One task lists a feed, which has about a file per day of its history; reading and
+    writing are spread by file.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -77,4 +79,4 @@ class FeedFolders:
 
     def _spread(self, rows: DataFrame, *by: str) -> DataFrame:
         # The cost lies in the files, not in the bytes of their rows, so the tasks must not be coalesced.
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *by)
+        return rows.repartition(task_count(self.spark), *by)

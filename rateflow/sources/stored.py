@@ -160,9 +160,12 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer needs, for the owner to delete while no job uses it."""
-        used = {folder.split("/")[0] for _, folder in self._latest().folders}
-        names = Location(self.spark, f"{self.path}/data").names()
-        return sorted(f"{self.path}/data/{name}" for name in names if name not in used)
+        data, used = f"{self.path}/data", {folder for _, folder in self._latest().folders}
+        writes_in_use = {folder.partition("/")[0] for folder in used}
+        unused = set(Location(self.spark, data).names()) - writes_in_use
+        for name in writes_in_use:
+            unused |= {folder for _, folder in self._month_folders(name)} - used
+        return sorted(f"{data}/{folder}" for folder in unused)
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:012d}.json")
@@ -179,9 +182,7 @@ class StoredTable:
                 raise FileNotFoundError(f"No table has been written at {self.path}.")
             return self._initial
         schema = StructType.fromJson(commit.schema)
-        paths = [
-            f"{self.path}/data/{folder}" for month, folder in commit.folders if months is None or month in months
-        ]
+        paths = [f"{self.path}/data/{folder}" for month, folder in commit.folders if months is None or month in months]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _write(self, rows: DataFrame) -> list[tuple[int, str]]:
@@ -193,8 +194,11 @@ class StoredTable:
         # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
         by_month = rows.withColumn(_MONTH, self.month()).hint("rebalance", _MONTH)
         by_month.sortWithinPartitions(_MONTH, self.monthly_by).write.partitionBy(_MONTH).parquet(path)
-        parts = [part for part in Location(self.spark, path).names() if part.startswith(f"{_MONTH}=")]
-        return [(int(part.partition("=")[2]), f"{name}/{part}") for part in parts]
+        return self._month_folders(name)
+
+    def _month_folders(self, name: str) -> list[tuple[int, str]]:
+        parts, prefix = Location(self.spark, f"{self.path}/data/{name}").names(), f"{_MONTH}="
+        return [(int(part.removeprefix(prefix)), f"{name}/{part}") for part in parts if part.startswith(prefix)]
 
     def _commit(self, base: _Commit, rows: DataFrame, kept: list[tuple[int, str]], batch: Batch | None) -> None:
         commit = _Commit(

@@ -9,7 +9,7 @@ from rateflow.functions.dates import from_epoch_micros
 from rateflow.functions.documents import as_text, reports_success
 from rateflow.operators.merge import not_yet_in
 from rateflow.plans.landing.load import FILE_VERSION, raw_table, read_new_files
-from rateflow.session import changed_settings, side_by_side
+from rateflow.session import changed_settings, side_by_side, task_count
 from rateflow.sources.folders import FeedFolders
 from rateflow.sources.stored import Batch
 from rateflow.sources.workspace import materialize, temporary_steps
@@ -55,7 +55,7 @@ class LandingLoad(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         # Spark plans a task for every few dozen files, however small they are.
-        files = materialize(rows.coalesce(self.spark.sparkContext.defaultParallelism))
+        files = materialize(rows.coalesce(task_count(self.spark)))
         self._route(not_yet_in(files, [self.raw, self.quarantine], FILE_VERSION))
 
     def sweep(self) -> None:
@@ -68,7 +68,7 @@ class LandingLoad(StreamJob):
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         # By default Spark checks the files of a batch in up to 10,000 tasks, which takes longer than loading them.
-        with changed_settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+        with changed_settings(self.spark, {_LISTING_TASKS: task_count(self.spark)}):
             super().catch_up(*streams)
         self.sweep()
         return self.result()

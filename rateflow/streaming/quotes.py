@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.operators.keyed import greatest_per_key
-from rateflow.operators.merge import merged, not_yet_in
+from rateflow.operators.merge import fold_into, not_yet_in
 from rateflow.plans.analytics.anomalies import large_daily_moves
 from rateflow.plans.history.current import SERIES, SERIES_DAY, STATEMENT_ORDER, latest_statements, merge_statements
 from rateflow.plans.models.staging import with_known
 from rateflow.session import side_by_side
 from rateflow.sources import schemas
 from rateflow.sources.catalog import Catalog
-from rateflow.sources.stored import NO_MONTH, Batch, and_month_before, months_of, no_rows
+from rateflow.sources.stored import Batch, and_month_before, months_of, no_rows
 from rateflow.sources.workspace import materialize
 from rateflow.streaming.runner import StreamJob
 
@@ -61,32 +61,26 @@ class QuoteIntake(StreamJob):
 
 
 class LatestRates(StreamJob):
-    """Keeps a board with the newest positive rate of each series.
-
-    Its state is one row per series and doesn't grow with time, so here it is kept in Spark's state store.
-    """
+    """Keeps a board with the newest positive rate of each series. A row for an older date never displaces it."""
 
     name = "latest_rates"
     reads = ("rate_history",)
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.board = self.table("board", self.prepare(no_rows(spark, schemas.HISTORY)))
-
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        (log,) = streams
-        usable = log.where(F.col("rate") > 0).select(*SERIES_DAY, "rate", *STATEMENT_ORDER)
-        return greatest_per_key(usable, SERIES, ["date_val", *STATEMENT_ORDER])
+        self.board = self.table("board", self._newest(no_rows(spark, schemas.HISTORY)))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        # A stateful stream's session has adaptive execution off, so the batch is read back in the job's own.
-        changes = materialize(rows, self.spark)
-        self.board.rewrite([NO_MONTH], lambda stored: merged(stored, changes, SERIES), batch)
+        fold_into(self.board, rows.where(F.col("rate") > 0), self._newest, batch)
 
     def result(self) -> DataFrame:
         return self.board.read()
 
+    @staticmethod
+    def _newest(statements: DataFrame) -> DataFrame:
+        rates = statements.select(*SERIES_DAY, "rate", *STATEMENT_ORDER)
+        return greatest_per_key(rates, SERIES, ["date_val", *STATEMENT_ORDER])
+
 
 class DailyMoveAlerts(StreamJob):
     """Keeps an alert for each daily move of 2% or more, and amends or withdraws it when a rate is corrected."""

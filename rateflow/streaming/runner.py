@@ -63,7 +63,6 @@ class StreamJob(ABC):
 
     name: str
     reads: tuple[str, ...]
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         self.spark = spark
@@ -92,8 +91,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._handle)
             .trigger(**trigger)
             .start()

@@ -9,7 +9,7 @@ from rateflow.registry import QUERIES
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.stored import StoredTable
 from rateflow.streaming.sql import STREAM_DATE_LEDGER
-from tests.support import assert_same, files_in, run_sql
+from tests.support import assert_same, files_in, payload, rows_of, run_sql
 
 
 def rateflow(line):
@@ -37,6 +37,19 @@ def test_extract_purge_load_upsert_archive_and_expire(spark, odd, tmp_path):
     assert files_in(home / "kept") == {}
 
 
+def test_a_filed_request_reaches_the_model_in_the_next_daily_run(spark, tables, target, tmp_path):
+    tables.put("rate_feeds", [(1, "usd")], "feed_id process_name")
+    rates = {"2025-07-04": 19, "2025-07-11": 18}
+    tables.put("api_responses", [(rate, "usd", day, day, 200, payload(USDMXN=rate)) for day, rate in rates.items()])
+    (tmp_path / "places").write_text(f"--source={tables.folder}\n--target={target}\n")
+    rateflow(f"request usd {' '.join(rates)} @{tmp_path}/places")
+    rateflow(f"daily @{tmp_path}/places --run-time 2025-07-16")
+    rateflow(f"show {target}/week_over_week --output {tmp_path}/export")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/export"), "prev_last_val curr_last_val") == [(19, 18)]
+    rateflow(f"watch --landing {target}/landing --target {target} --output {tmp_path}/watched")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/watched"), "destination") == [("raw",)] * 2
+
+
 def test_build_takes_a_table_from_elsewhere_and_writes_its_report(spark, odd, tmp_path):
     source = f"--source {tmp_path} --table cv_exchange_rates={odd}/cv_exchange_rates.parquet"
     rateflow(f"build {source} --target {tmp_path} --run-time 2025-07-16 --full-refresh --output {tmp_path}/report")

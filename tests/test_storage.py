@@ -1,5 +1,6 @@
 """Stored tables, merges into them, and the working space."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -45,13 +46,16 @@ def test_merge_appends_new_columns_and_keeps_dropped_ones(spark, table):
     assert rows_of(table.read(), "value note") == [(None, "b"), (0, None), (1, None), (2, "a")]
 
 
-def test_a_stopped_merge_leaves_the_earlier_table_and_an_unused_folder(spark, table):
+def test_a_stopped_merge_leaves_the_earlier_table_and_folders_that_can_go(spark, table):
     changes = frame(spark, COLUMNS, [("2024-02-01", 20)])
     with stopped_before_commit("days", version=2):
         merge_into(table, changes, ["day"])
     assert rows_of(table.read()) == START
     assert len(table.unused_folders()) == 1
     merge_into(table, changes, ["day"])
+    assert len(table.unused_folders()) == 2
+    for folder in table.unused_folders():
+        shutil.rmtree(folder)
     assert rows_of(table.read(), "value") == [(0,), (1,), (20,)]
 
 
