@@ -69,6 +69,6 @@ def not_yet_in(rows: DataFrame, tables: Sequence[StoredTable], keys: Sequence[st
 
     Rows with the same key must be copies, and the tables must be split by the same column.
     """
-    months = tables[0].months_for(rows) if any(table.exists() for table in tables) else None
+    months = next((table.months_for(rows) for table in tables if table.exists()), None)
     seen = union_all(table.read(months).select(*keys) for table in tables).distinct()
     return rows.dropDuplicates(list(keys)).join(seen, list(keys), "left_anti")

@@ -134,7 +134,7 @@ def file_backfill_requests(table: StoredTable, wide: DataFrame, feeds: DataFrame
     asked_for = by_date(open_requests(table.read(), feeds)).select(*PROCESS_DATE).distinct()
     monthly = (
         missing_days(wide)
-        .join(feeds.select("feed_id", "process_name"), "feed_id")
+        .join(feeds.select("feed_id", "process_name").hint("merge"), "feed_id")
         .join(asked_for, list(PROCESS_DATE), "left_anti")
         .groupBy("process_name", month_start("rate_date").alias("month_start"))
         .agg(F.sort_array(F.collect_set("rate_date")).alias("dates"))

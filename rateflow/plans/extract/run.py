@@ -29,7 +29,7 @@ from rateflow.session import side_by_side
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.folders import FeedFolders
 from rateflow.sources.service import RateService
-from rateflow.sources.stored import Batch, StoredTable, months_of, no_rows
+from rateflow.sources.stored import Batch, StoredTable, no_rows
 from rateflow.sources.workspace import materialize, temporary_steps
 
 LANDED = "landed"
@@ -192,7 +192,7 @@ class ExtractRun:
         outcomes = decisions.verdicts.select("id", "process_name", "ts_requested", F.inline("outcomes"))
         if not self.rules.record_skipped_dates:
             outcomes = outcomes.where(~F.col("done"))
-        months = months_of(outcomes, "rate_date")
+        months = self.ledger.months_for(outcomes.withColumnRenamed("rate_date", "extract_date"))
         self.ledger.rewrite(months, lambda rows: record_outcomes(rows, outcomes, self.run_time), self.batch)
 
     def update_requests(self, decisions: Decisions) -> None:

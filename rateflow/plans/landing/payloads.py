@@ -47,12 +47,12 @@ def apply_payloads(wide: DataFrame, inserts: DataFrame, updates: DataFrame) -> D
 
     An update overwrites all rates of every row of its feed and date that is older than it or has no time.
     """
-    old, new = wide.alias("old"), updates.alias("new")
-    overwrites = F.expr("""
-        old.feed_id = new.feed_id AND old.date_val = new.date_val
-        AND (old.updated_at IS NULL OR old.updated_at < new.last_modified)
-    """)
-    updated = old.join(new, overwrites).select("old.id", "new.*", F.lit("updated").alias("action"))
+    is_stale = F.expr("coalesce(updated_at < last_modified, last_modified IS NOT NULL)")
+    same_day = F.expr("old.feed_id = new.feed_id AND old.date_val = new.date_val")
+    kept = wide.alias("old").join(updates.alias("new"), same_day & is_stale, "left_anti")
+    # In a left join only the updates can be broadcast, however small Spark takes a few wide columns to be.
+    matched = wide.join(updates, list(FEED_DATE), "left")
+    updated = matched.where(is_stale).select("id", *updates.columns, F.lit("updated").alias("action"))
     written = updated.unionByName(inserts.withColumn("action", F.lit("inserted"))).select(
         "id",
         *FEED_DATE,
@@ -60,7 +60,7 @@ def apply_payloads(wide: DataFrame, inserts: DataFrame, updates: DataFrame) -> D
         F.col("last_modified").alias("updated_at"),
         "action",
     )
-    return union_all([old.join(new, overwrites, "left_anti"), written])
+    return union_all([kept, written])
 
 
 def upsert_wide(table: StoredTable, raw: DataFrame, batch: Batch | None = None) -> None:
@@ -81,7 +81,7 @@ def upsert_wide(table: StoredTable, raw: DataFrame, batch: Batch | None = None)
     with temporary_steps(table.spark):
         changes = materialize(
             newest_payloads(raw)
-            .join(stored, list(FEED_DATE), "left")
+            .join(stored.hint("merge"), list(FEED_DATE), "left")
             .where(is_new | F.col("undated") | (F.col("oldest") < F.col("last_modified")))
             .select(*FEED_DATE, "last_modified", quote_numbers("data").alias("quotes"), is_new.alias("is_new"))
         )

@@ -25,9 +25,10 @@ def day_over_day(wide: DataFrame, rate: str = "usdmxn") -> DataFrame:
         F.col(rate).alias(previous_rate),
     )
     change = rounded_percent_change(previous_rate, rate).alias("prc_change")
+    # Spark takes a few columns of the wide table for far smaller than they are, and would broadcast them.
     return (
         wide.select("feed_id", "date_val", rate)
-        .join(day_before, ["feed_id", "date_val"])
+        .join(day_before.hint("merge"), ["feed_id", "date_val"])
         .select("feed_id", "prev_date", "date_val", previous_rate, rate, change)
     )
 

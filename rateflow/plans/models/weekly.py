@@ -11,6 +11,7 @@ from rateflow.functions.change import diff, mean_rate, percent_diff, rounded_per
 from rateflow.functions.dates import period_label, week_start
 from rateflow.operators.series import adjacent
 from rateflow.operators.skew import lookup
+from rateflow.sources.workspace import materialize
 
 FEED = ("feed_id",)
 WEEK = "first_week_day"
@@ -97,11 +98,12 @@ def with_week_close(wide: DataFrame, rate: str = "usdmxn") -> DataFrame:
     """Give each dated row the closing rate of its feed's week and its distance from it.
 
     The close is aggregated and joined back rather than windowed, since a week may hold any number of rows.
+    Writing the closes out lets Spark decide by their true size whether to broadcast them.
     """
     closes = weekly_totals(wide, FEED, rate).select(*FEED, WEEK, F.col("closing.rate").alias("last_weekly_value"))
     rows = wide.where(F.col("date_val").isNotNull()).select(
         "id", *FEED, "date_val", rate, week_start("date_val").alias(WEEK)
     )
-    return lookup(rows, closes, [*FEED, WEEK]).select(
+    return lookup(rows, materialize(closes), [*FEED, WEEK]).select(
         *rows.columns, "last_weekly_value", diff(rate, "last_weekly_value").alias("diff_to_last")
     )

@@ -83,8 +83,8 @@ def key_checks(rows: DataFrame, unique_within: Mapping[str, Sequence[str]], by:
         if by in scope:
             repeated = value.isNotNull() & (count > 1)
         else:
-            totals = counts.groupBy(column).agg(F.sum(count).alias("total"))
-            counts = lookup(counts, totals.where(F.col("total") > 1), [column])
+            totals = rows.groupBy(column).agg(F.count(value).alias("total"))
+            counts = lookup(counts, materialize(totals.where(F.col("total") > 1)), [column])
             repeated = F.col("total").isNotNull()
         tallies = counts.groupBy(by).agg(
             F.sum(F.when(value.isNull(), count).otherwise(0)).alias("nulls"),

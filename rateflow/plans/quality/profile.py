@@ -81,7 +81,7 @@ def subscription_coverage(feeds: DataFrame, wide: DataFrame) -> DataFrame:
     return (
         feeds.join(per_feed, "feed_id", "left")
         .select("feed_id", F.explode(subscribed).alias("pair"), "feed_rows", "last_day")
-        .join(per_pair, ["feed_id", "pair"], "left")
+        .join(per_pair.hint("merge"), ["feed_id", "pair"], "left")
         .fillna(0, ["feed_rows", "filled_rows", "nonpositive_rows"])
         .select(
             "feed_id",

@@ -67,19 +67,19 @@ def ledger_against_raw(ledger: DataFrame, raw: DataFrame, landing_files: DataFra
 def raw_against_wide(raw: DataFrame, wide: DataFrame) -> DataFrame:
     """The declared rates in which a wide row differs from the newest payload of its feed and date.
 
-    A wide row is cut down to its filled cells before the join, and only cells that differ become rows.
+    A wide row is cut down to its filled cells before the join, and only cells that differ become rows. It is a
+    left join, so that Spark never broadcasts the wide rows; those without a payload have nothing to compare.
     """
-    payloads = newest_payloads(raw).select(*FEED_DATE, quote_numbers("data").alias("quotes"))
+    quotes = F.coalesce(quote_numbers("data"), F.create_map())
+    payloads = newest_payloads(raw).select(*FEED_DATE, quotes.alias("quotes"))
     rows = wide.select("id", *FEED_DATE, F.map_from_entries(filled_cells(DECLARED_PAIRS)).alias("cells"))
     both_sides = F.map_zip_with(
-        F.coalesce("quotes", F.create_map()),
-        "cells",
-        lambda _, quoted, stored: F.struct(quoted.alias("raw_rate"), stored.alias("wide_rate")),
+        "quotes", "cells", lambda _, quoted, stored: F.struct(quoted.alias("raw_rate"), stored.alias("wide_rate"))
     )
     differing = F.map_filter(both_sides, lambda _, rates: differs(rates["raw_rate"], rates["wide_rate"]))
     finding = F.when(F.isnull("wide_rate"), "only_raw").when(F.isnull("raw_rate"), "only_wide").otherwise("different")
     return (
-        lookup(rows, payloads, FEED_DATE, "inner")
+        lookup(rows, payloads, FEED_DATE)
         .select("id", *FEED_DATE, F.explode(differing).alias("pair", "rates"))
         .where(pair_is_in(DECLARED_PAIRS))
         .select("id", *FEED_DATE, "pair", "rates.*")

@@ -16,7 +16,8 @@ from pyarrow import fs
 
 _FEED_FOLDER = re.compile(r"0|-?[1-9][0-9]*")
 _LISTING = pa.schema([("feed_id", pa.int64()), ("path", pa.string()), ("last_modified", pa.timestamp("us"))])
-_DRAFTS = "_drafts"
+# Ends the name of a file that is still being written, or that a lost task has left behind.
+_DRAFT = ".rateflow-draft"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -63,7 +64,7 @@ def list_files(root: str, recursive: bool, batches: Batches) -> Iterator[pa.Reco
         for feed_id in batch["feed_id"].to_pylist():
             folder = f"{base}/{feed_id}"
             entries = system.get_file_info(fs.FileSelector(folder, recursive=recursive))
-            files = [entry for entry in entries if entry.is_file]
+            files = [entry for entry in entries if entry.is_file and not entry.path.endswith(_DRAFT)]
             paths = [entry.path.removeprefix(f"{folder}/") for entry in files]
             times = [entry.mtime_ns // 1000 for entry in files]
             yield pa.record_batch([[feed_id] * len(files), paths, times], schema=_LISTING)
@@ -88,15 +89,17 @@ def write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = [batch[name].to_pylist() for name in ("feed_id", "path", "content")]
         for feed_id, path, content, micros in zip(*columns, batch["last_modified"].cast(pa.int64()).to_pylist()):
-            target, draft = _inside(base, feed_id, path), f"{base}/{_DRAFTS}/{uuid4().hex}"
+            target = _inside(base, feed_id, path)
             if content is None:
                 raise ValueError(f"The content for {target} is missing.")
             # Where times can't be set, writing the same content again would make the file look new.
             if not mounted and _read(system, target) == content:
                 continue
-            for folder in {posixpath.dirname(target), posixpath.dirname(draft)} - made:
+            folder = posixpath.dirname(target)
+            if folder not in made:
                 system.create_dir(folder)
                 made.add(folder)
+            draft = f"{folder}/.{uuid4().hex}{_DRAFT}"
             with system.open_output_stream(draft, compression=None) as stream:
                 stream.write(content)
             if mounted:

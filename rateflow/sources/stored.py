@@ -107,7 +107,9 @@ class StoredTable:
         return month_number(self.monthly_by) if self.monthly_by else F.lit(NO_MONTH)
 
     def months_for(self, rows: DataFrame) -> set[int]:
-        """The months under which the table would keep these rows."""
+        """The months to read or rewrite for a change to these rows; none while nothing has been committed."""
+        if not self.exists():
+            return set()
         return months_of(rows, self.monthly_by) if self.monthly_by else {NO_MONTH}
 
     def last_batch(self, writer: str) -> int | None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +41,9 @@ class LandingLoad(StreamJob):
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The ``.json`` files at the top of the feeds' landing folders, as a stream of raw rows."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_BINARY_FILE)
-            .options(pathGlobFilter="*.json", maxFileAge=ANY_FILE_AGE, **limit)
-            .load(f"{self.landing.root}/*")
-        )
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        with self._few_listing_tasks():
+            files = reader.load(f"{self.landing.root}/*", pathGlobFilter="*.json", maxFileAge=ANY_FILE_AGE, **limit)
         parts = F.split("path", "/")
         return files.select(
             F.element_at(parts, -2).try_cast("bigint").alias("feed_id"),
@@ -67,8 +66,7 @@ class LandingLoad(StreamJob):
             self._route(read_new_files(self.landing, self.raw, self.quarantine))
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
-        # By default Spark checks the files of a batch in up to 10,000 tasks, which takes longer than loading them.
-        with changed_settings(self.spark, {_LISTING_TASKS: task_count(self.spark)}):
+        with self._few_listing_tasks():
             super().catch_up(*streams)
         self.sweep()
         return self.result()
@@ -77,6 +75,10 @@ class LandingLoad(StreamJob):
         raw = self.raw.read().withColumn("destination", F.lit("raw"))
         return raw.unionByName(self.quarantine.read().withColumn("destination", F.lit("quarantine")))
 
+    def _few_listing_tasks(self) -> AbstractContextManager[None]:
+        # By default Spark looks files up in as many as 10,000 tasks, which takes longer than loading them.
+        return changed_settings(self.spark, {_LISTING_TASKS: task_count(self.spark)})
+
     def _route(self, new_files: DataFrame) -> None:
         judged = materialize(new_files.withColumn("success", reports_success("data")))
         if judged.isEmpty():

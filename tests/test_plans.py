@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from rateflow.plans.models import incremental
+from rateflow.plans.models import daily, incremental, weekly
 from rateflow.registry import QUERIES
 from rateflow.sources.catalog import Catalog
 from tests.support import frame
@@ -36,6 +36,16 @@ def test_the_change_log_is_shuffled_once(spark, odd, plan, name):
     assert len(re.findall(r"\d\) Exchange", plan(QUERIES[name](spark, odd)))) == 1
 
 
+def test_no_join_broadcasts_wide_rows_on_sparks_guess_of_their_size(spark, odd, capsys):
+    wide = Catalog(spark, odd)["cv_exchange_rates"]
+    reconciliation = QUERIES["raw_wide_reconciliation"](spark, odd)
+    for rows in (daily.day_over_day(wide), weekly.with_week_close(wide), reconciliation):
+        rows.explain()
+        tree = capsys.readouterr().out
+        assert "BuildLeft" not in tree
+        assert "usdmxn" not in tree.partition("BroadcastExchange")[2]
+
+
 def test_the_weekly_fact_reads_four_columns_of_the_wide_table(spark, odd, plan):
     (read,) = re.findall("ReadSchema: (.*)", plan(QUERIES["weekly_change_fact"](spark, odd)))
     assert re.findall(r"(\w+):", read) == ["feed_id", "date_val", "usdmxn", "updated_at"]
