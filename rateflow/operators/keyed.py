@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,18 +38,6 @@ def greatest_in_groups(rows: DataFrame, group: Sequence[str], key: str, order: S
     return candidates.withColumn("_next_key", next_key).where(differs("_next_key", key)).drop("_next_key")
 
 
-def with_row_identity(rows: DataFrame, name: str) -> DataFrame:
-    """Add a value that tells even exact copies apart and is the same whenever a row is read: its place on disk.
-
-    Rows that have no such place are written out first. They must not have been multiplied since they were read.
-    """
-    try:
-        place = rows.metadataColumn("_metadata")
-        return rows.withColumn(name, F.struct(place["file_path"].alias("file"), place["row_index"].alias("row")))
-    except AnalysisException:
-        return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-
-
 def with_new_ids(rows: DataFrame, existing: DataFrame, name: str = "id") -> DataFrame:
     """Number the rows consecutively from above the greatest id in ``existing``, without sorting them.
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.columns import or_default
 from rateflow.functions.dates import SECONDS_PER_DAY, moment, seconds_between
-from rateflow.operators.keyed import with_row_identity
 from rateflow.operators.merge import union_all
 from rateflow.operators.skew import lookup
 from rateflow.session import side_by_side
@@ -153,25 +152,27 @@ def status_vocabulary(tables: Mapping[str, DataFrame], quarantine: StoredTable,
 def with_row_verdict(wide: DataFrame, rate: str = "usdmxn") -> DataFrame:
     """Add ``verdict``: ``null_id``, ``null_date``, ``bad_rate``, ``superseded``, or ``ok`` for one row per date.
 
-    Winners are found on a few narrow columns, and only for dates that several rows contest. Those are usually
-    few enough for Spark to broadcast, and the wide rows are then never shuffled.
+    Most dates have one sound row, which passes straight through. The rows of the other dates get a number, in a
+    written table, because nothing else tells exact copies apart. Winners are joined back by that number, which
+    spreads evenly however many rows one date has.
     """
     feed_date = ["feed_id", "date_val"]
-    rows = with_row_identity(wide, "_row")
     defect = (
         F.when(F.col("id").isNull(), "null_id")
         .when(F.col("date_val").isNull(), "null_date")
         .when(F.col(rate).isNull() | (F.col(rate) <= 0), "bad_rate")
     )
-    winner = F.max(F.struct("updated_at", "id", rate, "_row"))["_row"]
-    contested = materialize(
-        rows.where(defect.isNull())
-        .groupBy(*feed_date)
-        .agg(winner.alias("_winner"), F.count("*").alias("_rivals"))
-        .where(F.col("_rivals") > 1)
-    )
-    verdict = defect.when(F.col("_row") != F.col("_winner"), "superseded").otherwise("ok")
-    return rows.join(contested, feed_date, "left").withColumn("verdict", verdict).selectExpr(*wide.columns, "verdict")
+    dates = wide.groupBy(*feed_date).agg(((F.count("*") > 1) | (F.count(defect) > 0)).alias("doubtful"))
+    rows, doubtful = wide.alias("rows"), materialize(dates.where("doubtful")).alias("dates")
+    same_date = F.expr("rows.feed_id = dates.feed_id AND rows.date_val <=> dates.date_val")
+    passed = rows.join(doubtful, same_date, "anti").withColumn("verdict", F.lit("ok"))
+
+    numbered = materialize(rows.join(doubtful, same_date, "semi").withColumn("_row", F.monotonically_increasing_id()))
+    best = F.max(F.struct("updated_at", "id", rate, "_row"))["_row"]
+    winners = numbered.where(defect.isNull()).groupBy(*feed_date).agg(best.alias("_winner")).select("_winner")
+    examined = numbered.join(winners.hint("merge"), F.col("_row") == F.col("_winner"), "left")
+    verdict = defect.when(F.isnull("_winner"), "superseded").otherwise("ok")
+    return passed.unionByName(examined.withColumn("verdict", verdict).drop("_row", "_winner"))
 
 
 def split_by_verdict(wide: DataFrame, clean: StoredTable, quarantine: StoredTable) -> DataFrame:

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from rateflow.operators.components import connected_components
 from rateflow.operators.correlation import pairwise_correlation
-from rateflow.operators.keyed import greatest_in_groups, with_new_ids, with_row_identity
+from rateflow.operators.keyed import greatest_in_groups, with_new_ids
 from rateflow.operators.ordered import OrderedGroups
 from rateflow.operators.skew import MIN_HOT_ROWS_SETTING, lookup, split_hot
 from rateflow.session import changed_settings, side_by_side
-from rateflow.sources.workspace import materialize
 from tests.support import days_from, frame, rows_of
 
 GROUP_KEYS = ["hot"] * 300 + [None] * 201 + ["a", "b", "b", "c", "c", "c"]
@@ -123,13 +122,6 @@ def test_new_ids_go_on_from_the_greatest_without_gaps(spark):
     assert rows_of(numbered, "id") == [(number,) for number in range(42, 42 + 319)]
 
 
-@pytest.mark.parametrize("from_files", [True, False])
-def test_row_identity_tells_copies_apart(spark, from_files):
-    copies = spark.range(40, numPartitions=3).select(F.lit("same").alias("value"))
-    rows = with_row_identity(materialize(copies) if from_files else copies, "row")
-    assert rows.distinct().count() == 40
-
-
 def test_a_failing_step_lets_the_steps_beside_it_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

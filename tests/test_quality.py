@@ -48,3 +48,10 @@ def test_the_clean_table_has_all_columns_and_passes_validation_itself(spark, odd
     assert rejected.columns == [*clean.columns, "verdict"]
     assert clean.count() + rejected.count() == verdicts.count()
     assert rows_of(checks.with_row_verdict(clean).select("verdict").distinct()) == [("ok",)]
+
+
+def test_one_of_many_exact_copies_is_ok_wherever_they_lie(tables):
+    rows = [(1, 1, "2024-01-01", 17)] * 40 + [(2, 1, "2024-01-02", 17), (3, 1, None, 17), (4, 1, "2024-01-03", 0)]
+    tables.put("cv_exchange_rates", rows, "id feed_id date_val usdmxn")
+    verdicts = checks.with_row_verdict(tables.catalog["cv_exchange_rates"].repartition(5)).groupBy("verdict").count()
+    assert dict(rows_of(verdicts)) == {"ok": 2, "superseded": 39, "null_date": 1, "bad_rate": 1}
