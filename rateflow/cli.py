@@ -104,11 +104,14 @@ def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run one of the ready-made queries."""
+    """Run one of the ready-made queries. The run time defaults to the clock."""
     query = QUERIES[args.name]
+    takes = inspect.signature(query).parameters.keys()
     given = {name: value for name in ("target", "run_time", "full_refresh", "strict") if (value := vars(args)[name])}
-    if refused := sorted(given.keys() - inspect.signature(query).parameters.keys()):
+    if refused := sorted(given.keys() - takes):
         raise SystemExit(f"{args.name} takes no {' and no '.join(refused)}.")
+    if "run_time" in takes:
+        given.setdefault("run_time", datetime.now(UTC))
     return query(spark, args.source, **given)
 
 

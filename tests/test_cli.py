@@ -67,6 +67,13 @@ def test_a_failed_check_sets_the_exit_status_only_if_strict(odd):
     assert rateflow(f"query source_freshness --source {odd} --strict") == 1
 
 
+def test_freshness_is_checked_against_the_clock_unless_a_time_is_given(tables):
+    tables.put("rate_feeds", [(1,)], "feed_id")
+    tables.put("cv_exchange_rates", [(1, "2025-07-15")], "feed_id updated_at")
+    assert rateflow(f"query source_freshness --source {tables.folder} --strict --run-time 2025-07-16") == 0
+    assert rateflow(f"query source_freshness --source {tables.folder} --strict") == 1
+
+
 def test_an_option_that_the_query_does_not_take_is_refused(odd):
     with pytest.raises(SystemExit, match="takes no strict"):
         rateflow(f"query max_drawdown --source {odd} --strict")
