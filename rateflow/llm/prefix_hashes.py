@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rateflow.functions.columns import ColumnOrName, or_default
+from rateflow.llm.frames import packed, unpacked
 from rateflow.llm.ordering import with_row_numbers
 
 _PRIMES = (2_147_483_647, 2_147_483_629, 2_147_483_587)
