@@ -1,8 +1,9 @@
-"""Upserts into stored tables. Only the months that a change touches are read and rewritten."""
+"""Upserts into stored tables. Each writes what has changed, and reads no more than the months it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,35 +41,55 @@ def merged(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 def merge_into(table: StoredTable, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
     """Merge by key as ``merged`` does, refusing a batch that has a key twice.
 
-    The key must determine the month in which a row is stored.
+    The column that splits the table must be among the keys.
     """
+
+    def merge(stored: DataFrame) -> DataFrame:
+        is_overwritten = table.exists() and set(stored.columns) <= set(changes.columns)
+        return changes if is_overwritten else merged(stored, changes, keys)
+
     if table.has(batch):
         return
     with temporary_steps(table.spark):
         changes = materialize(changes)
-        per_key = changes.groupBy(*keys).agg(F.min(table.month()).alias("_month"), F.count("*").alias("_rows"))
-        repeated_by_month = dict(per_key.groupBy("_month").agg(F.count_if(F.col("_rows") > 1)).collect())
-        if repeated := sum(repeated_by_month.values()):
-            raise DuplicateKeyError(f"{repeated} values of ({', '.join(keys)}) occur more than once in the batch.")
-        table.rewrite(repeated_by_month.keys(), lambda stored: merged(stored, changes, keys), batch)
+        if repeated := changes.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").first():
+            raise DuplicateKeyError(f"({', '.join(keys)}) = {repeated[:-1]} occurs more than once in the batch.")
+        table.amend(changes.select(*keys).dropna(), merge, batch)
 
 
-def fold_into(
-    table: StoredTable, partials: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None
-) -> None:
-    """Add partial aggregates to the stored ones; ``combine`` reduces both together to one row per key.
+@dataclass(frozen=True)
+class FoldedTable:
+    """Aggregates that are stored in ``parts``, one per batch, and that ``combine`` reduces to one row per key.
 
-    ``partials`` is read twice and should be cheap to compute. Counts and sums need a ``batch``, which keeps a
-    repeated call from adding them again.
+    Adding a batch neither reads nor rewrites what is stored, except to combine a month that lies in many pieces.
     """
-    table.rewrite(table.months_for(partials), lambda stored: combine(union_all([stored, partials])), batch)
+
+    parts: StoredTable
+    combine: Callable[[DataFrame], DataFrame]
+
+    def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Fold rows in. Counts and sums need a ``batch``, which keeps a repeated call from adding them again."""
+        self.parts.rewrite(self.parts.scattered_months(), lambda old: self.combine(union_all([old, rows])), batch)
+
+    def read(self, months: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The aggregates: all, or those of some months and distinct ``keys``."""
+        parts = self.parts.read(months)
+        return self.combine(parts if keys is None else parts.join(keys, keys.columns, "left_semi"))
 
 
 def not_yet_in(rows: DataFrame, tables: Sequence[StoredTable], keys: Sequence[str]) -> DataFrame:
-    """One row for each key that none of the tables has. Only the keys of the months of ``rows`` are read.
+    """One row for each key that none of the tables has. The first key column must be a number.
 
-    Rows with the same key must be copies, and the tables must be split by the same column.
+    Only keys are read, of the months of ``rows`` and within their range of that number, and none of them is shuffled
+    if the rows are few. Rows with the same key must be copies, and the tables must be split by the same column.
     """
-    months = next((table.months_for(rows) for table in tables if table.exists()), None)
-    seen = union_all(table.read(months).select(*keys) for table in tables).distinct()
-    return rows.dropDuplicates(list(keys)).join(seen, list(keys), "left_anti")
+    keys = list(keys)
+    if any(table.exists() for table in tables):
+        month = tables[0].month()
+        months, least, greatest = rows.agg(F.collect_set(month), F.min(keys[0]), F.max(keys[0])).first()
+        stored = union_all(table.read(months).select(*keys) for table in tables)
+        in_range = stored.where(F.col(keys[0]).between(F.lit(least), F.lit(greatest)))
+        seen = in_range.join(rows.select(*keys).distinct(), keys, "left_semi")
+    else:
+        seen = union_all(table.read().select(*keys) for table in tables)
+    return rows.dropDuplicates(keys).join(seen.distinct(), keys, "left_anti")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.operators.keyed import greatest_in_groups, greatest_per_key
-from rateflow.operators.merge import fold_into
-from rateflow.sources.stored import Batch, StoredTable
+from rateflow.operators.merge import FoldedTable
+from rateflow.sources import schemas
+from rateflow.sources.stored import Batch, StoredTable, no_rows
 
 SERIES = ("feed_id", "pair")
 SERIES_DAY = (*SERIES, "date_val")
@@ -41,12 +42,12 @@ def good_days(log: DataFrame) -> DataFrame:
     return current_rates(log).where(F.col("rate") > 0).select(*SERIES_DAY, "rate")
 
 
-def merge_statements(table: StoredTable, statements: DataFrame, batch: Batch | None = None) -> None:
-    """Merge log rows into a table of current rates. An older or repeated row never replaces a newer one."""
-    fold_into(table, statements, latest_statements, batch)
+def current_rates_table(spark: SparkSession, path: str) -> FoldedTable:
+    """A table of current rates to add log rows to. An older or repeated row never replaces a newer one."""
+    return FoldedTable(StoredTable(spark, path, "date_val", no_rows(spark, schemas.HISTORY)), latest_statements)
 
 
-def apply_log(table: StoredTable, log: DataFrame, batches: int = 3) -> None:
+def apply_log(table: FoldedTable, log: DataFrame, batches: int = 3) -> None:
     """Merge the part of the log that the table hasn't seen, in so many batches of consecutive quote ids.
 
     Each commit records the last quote id it covers, so a restart goes on with the unfinished batch.
@@ -54,13 +55,11 @@ def apply_log(table: StoredTable, log: DataFrame, batches: int = 3) -> None:
     quote_id = F.col("quote_id")
 
     def unseen() -> DataFrame:
-        applied = table.last_batch(_LOG_WRITER)
+        applied = table.parts.last_batch(_LOG_WRITER)
         return log if applied is None else log.where(quote_id > applied)
 
     first, last = unseen().agg(F.min(quote_id), F.max(quote_id)).first()
     if last is None:
-        if not table.exists():
-            table.replace(latest_statements(log))
         return
     for cut in sorted({first + (last - first) * number // batches for number in range(1, batches + 1)}):
-        merge_statements(table, unseen().where(quote_id <= cut), Batch(_LOG_WRITER, cut))
+        table.add(unseen().where(quote_id <= cut), Batch(_LOG_WRITER, cut))

@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.plans.history import current, revisions
-from rateflow.sources.catalog import Catalog, output_table
+from rateflow.sources.catalog import Catalog, output_folder, output_table
 
 DEFAULT_KNOWN_AT = datetime(2025, 6, 1)
 
 
 def current_rates_upsert(spark: SparkSession, folder: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the change log batch by batch into a table of current rates, and return that table."""
-    table = output_table(spark, target, "current_rates", monthly_by="date_val")
+    table = current.current_rates_table(spark, f"{output_folder(spark, target)}/current_rates")
     current.apply_log(table, Catalog(spark, folder)["rate_history"], batches)
     return table.read()
 

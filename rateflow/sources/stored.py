@@ -2,32 +2,35 @@
 
 Plain Parquet has no transactions, so each write goes to a new folder and then a small commit file names the
 folders that now make up the table. Readers therefore see a write completely or not at all, and a stopped job
-leaves the earlier table intact. A table can be split by the month of one column; a change then rewrites only
-the months it touches. Each table must have one writer at a time.
+leaves the earlier table intact. A table can be split by the month of one column, so that jobs read only the
+months they need. A change writes just the new rows and the keys of those they replace; a month is rewritten only
+when many changes have left it in pieces. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rateflow.functions.columns import ColumnOrName, as_column, or_default
 from rateflow.sources.locations import Location
 
 # Stands for the month of rows without a date, and of all rows of a table that is not split.
 NO_MONTH = 0
-# The most folders over which appends may spread one month.
+# The most folders over which changes may spread one month.
 MAX_PIECES = 64
 
 _MONTH = "_month"
+# A hidden column with the number of the commit that brought a row.
+_VERSION = "_version"
 
 
 class Batch(NamedTuple):
@@ -44,6 +47,8 @@ class _Commit:
     monthly_by: str | None = None
     folders: list[tuple[int, str]] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    replaced: list[tuple[int, str]] = field(default_factory=list)
 
 
 def month_number(day: ColumnOrName) -> Column:
@@ -121,26 +126,53 @@ class StoredTable:
         last = self.last_batch(batch.writer) if batch else None
         return last is not None and last >= batch.id
 
+    def scattered_months(self) -> list[int]:
+        """The months that lie in so many pieces that the next change should join them up."""
+        latest = self._latest()
+        pieces = Counter(month for month, _ in [*latest.folders, *latest.replaced])
+        return [month for month, count in pieces.items() if count >= MAX_PIECES]
+
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The rows as of now, of all months or of at least the given ones. Later writes don't affect them."""
-        return self._read(self._latest(), months)
+        return self._read(self._latest(), months).drop(_VERSION)
 
     def written_since(self, version: int | None) -> DataFrame:
-        """The rows that were added or rewritten after a version; without a version, all."""
-        latest, earlier = self._latest(), self._commit_at(version or 0).folders
-        return self._read(replace(latest, folders=[entry for entry in latest.folders if entry not in earlier]), None)
+        """The rows that were added or changed after a version; without a version, all."""
+        if not version:
+            return self.read()
+        latest, earlier = self._latest(), self._commit_at(version).folders
+        later = replace(latest, folders=[entry for entry in latest.folders if entry not in earlier])
+        return self._read(later, None).where(F.col(_VERSION) > version).drop(_VERSION)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
         if not self.has(batch):
-            self._commit(self._latest(), rows, [], batch)
+            self._commit(replace(self._latest(), folders=[], replaced=[]), rows, batch)
         return self.read()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. Stored ones are rewritten only to join up a month that many appends have left in pieces."""
-        pieces = Counter(month for month, _ in self._latest().folders)
-        scattered = [month for month, count in pieces.items() if count >= MAX_PIECES]
-        self.rewrite(scattered, lambda stored: stored.unionByName(rows, allowMissingColumns=True), batch)
+        """Add rows. They may have new columns, which the stored rows then read as null."""
+        if not self.has(batch):
+            rest, scattered = self._take_out(self.scattered_months())
+            self._commit(rest, scattered.unionByName(rows, allowMissingColumns=True), batch)
+
+    def amend(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+        """Replace the rows that agree with a row of ``keys`` by ``change`` of them. No stored file is rewritten.
+
+        ``keys`` must always have the same columns, among them the one that splits the table. A table without commits
+        hands ``change`` all its initial rows, so ``change`` must pass on those that don't concern it.
+        """
+        if not self.exists():
+            self.rewrite((), change, batch)
+        elif not self.has(batch):
+            rest, scattered = self._take_out(self.scattered_months())
+            if rest.replaced and rest.key != keys.columns:
+                raise ValueError(f"{self.path} is amended by {rest.key}, not by {keys.columns}.")
+            stored, wanted = self.read(self.months_for(keys)), keys.distinct()
+            old = stored.join(wanted, [stored[name].eqNullSafe(wanted[name]) for name in keys.columns], "left_semi")
+            gone = self._write(old.select(*keys.columns).distinct(), rest.number + 1)
+            rest = replace(rest, key=keys.columns, replaced=[*rest.replaced, *gone])
+            self._commit(rest, scattered.unionByName(change(old), allowMissingColumns=True), batch)
 
     def rewrite(
         self, months: Collection[int], change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
@@ -150,19 +182,14 @@ class StoredTable:
         ``change`` may add columns, which the other months then read as null, but must not drop any. For a
         table with neither commits nor initial rows it gets a DataFrame without rows or columns.
         """
-        if self.has(batch):
-            return
-        latest = self._latest()
-        if latest.number and latest.monthly_by != self.monthly_by:
-            raise ValueError(f"{self.path} is split by {latest.monthly_by}, not by {self.monthly_by}.")
-        is_blank = not latest.number and self._initial is None
-        stored = self.spark.range(0).select().limit(0) if is_blank else self._read(latest, months)
-        untouched = [(month, folder) for month, folder in latest.folders if month not in months]
-        self._commit(latest, change(stored), untouched, batch)
+        if not self.has(batch):
+            rest, stored = self._take_out(months)
+            self._commit(rest, change(stored.drop(_VERSION)), batch)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer needs, for the owner to delete while no job uses it."""
-        data, used = f"{self.path}/data", {folder for _, folder in self._latest().folders}
+        data, latest = f"{self.path}/data", self._latest()
+        used = {folder for _, folder in [*latest.folders, *latest.replaced]}
         writes_in_use = {folder.partition("/")[0] for folder in used}
         unused = set(Location(self.spark, data).names()) - writes_in_use
         for name in writes_in_use:
@@ -178,23 +205,48 @@ class StoredTable:
     def _latest(self) -> _Commit:
         return self._commit_at(self.version())
 
+    def _take_out(self, months: Collection[int]) -> tuple[_Commit, DataFrame]:
+        """The latest commit without some months, and their rows; before the first commit, all initial rows."""
+        latest = self._latest()
+        if latest.number and latest.monthly_by != self.monthly_by:
+            raise ValueError(f"{self.path} is split by {latest.monthly_by}, not by {self.monthly_by}.")
+        if not latest.number and self._initial is None:
+            return latest, self.spark.range(0).select().limit(0)
+        folders = [(month, folder) for month, folder in latest.folders if month not in months]
+        replaced = [(month, folder) for month, folder in latest.replaced if month not in months]
+        return replace(latest, folders=folders, replaced=replaced), self._read(latest, months)
+
     def _read(self, commit: _Commit, months: Collection[int] | None) -> DataFrame:
         if not commit.number:
             if self._initial is None:
                 raise FileNotFoundError(f"No table has been written at {self.path}.")
             return self._initial
         schema = StructType.fromJson(commit.schema)
-        paths = [f"{self.path}/data/{folder}" for month, folder in commit.folders if months is None or month in months]
+        wanted = {month for month, _ in commit.folders if months is None or month in months}
+        amended = wanted & {month for month, _ in commit.replaced}
+        untouched = self._scan(schema, commit.folders, wanted - amended)
+        if not amended:
+            return untouched
+        rows = self._scan(schema, commit.folders, amended)
+        gone = self._scan((schema[name] for name in commit.key), commit.replaced, amended)
+        is_older = or_default(rows[_VERSION], 0) < gone[_VERSION]
+        same_key = [rows[name].eqNullSafe(gone[name]) for name in commit.key]
+        return untouched.union(rows.join(gone, [*same_key, is_older], "left_anti"))
+
+    def _scan(self, fields: Iterable[StructField], folders: list[tuple[int, str]], months: set[int]) -> DataFrame:
+        schema = StructType([*fields]).add(_VERSION, "long")
+        paths = [f"{self.path}/data/{folder}" for month, folder in folders if month in months]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _write(self, rows: DataFrame) -> list[tuple[int, str]]:
+    def _write(self, rows: DataFrame, version: int) -> list[tuple[int, str]]:
         name = uuid4().hex
         path = f"{self.path}/data/{name}"
+        stamp = or_default(_VERSION, version) if _VERSION in rows.columns else F.lit(version).cast("long")
         if self.monthly_by is None:
-            rows.write.parquet(path)
+            rows.withColumn(_VERSION, stamp).write.parquet(path)
             return [(NO_MONTH, name)]
         # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-        by_month = rows.withColumn(_MONTH, self.month()).hint("rebalance", _MONTH)
+        by_month = rows.withColumns({_VERSION: stamp, _MONTH: self.month()}).hint("rebalance", _MONTH)
         by_month.sortWithinPartitions(_MONTH, self.monthly_by).write.partitionBy(_MONTH).parquet(path)
         return self._month_folders(name)
 
@@ -202,12 +254,13 @@ class StoredTable:
         parts, prefix = Location(self.spark, f"{self.path}/data/{name}").names(), f"{_MONTH}="
         return [(int(part.removeprefix(prefix)), f"{name}/{part}") for part in parts if part.startswith(prefix)]
 
-    def _commit(self, base: _Commit, rows: DataFrame, kept: list[tuple[int, str]], batch: Batch | None) -> None:
-        commit = _Commit(
+    def _commit(self, base: _Commit, rows: DataFrame, batch: Batch | None) -> None:
+        commit = replace(
+            base,
             number=base.number + 1,
-            schema=rows.schema.toNullable().jsonValue(),
+            schema=StructType([own for own in rows.schema if own.name != _VERSION]).toNullable().jsonValue(),
             monthly_by=self.monthly_by,
-            folders=[*kept, *self._write(rows)],
+            folders=[*base.folders, *self._write(rows, base.number + 1)],
             batches={**base.batches, **({batch.writer: batch.id} if batch else {})},
         )
         self._commit_file(commit.number).create(json.dumps(asdict(commit)))

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 No row is ever too late for these jobs, so no watermark could let a state store forget anything. State
-therefore lives in the tables themselves. Those that grow with history are split by month, and a batch reads only
-the months it touches. Every write is either named by its batch or harmless to repeat, so each job is exactly-once.
+therefore lives in the tables themselves. A batch appends its own aggregates or replaces the rows of its own keys,
+so what it writes doesn't grow with the history. Every write is either named by its batch or harmless to repeat,
+so each job is exactly-once.
 """

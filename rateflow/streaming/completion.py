@@ -84,11 +84,7 @@ class RequestCompletion(StreamJob):
         supply = self.events.read(months_of(demand, "at", F.col("at") + F.expr(DEADLINE))).where(F.isnull("id"))
         supply = lookup(supply, demand.select(*PROCESS_DATE).distinct(), PROCESS_DATE, "left_semi")
         judged = completion(with_next_success(demand.unionByName(supply)))
-        self.requests.rewrite(
-            self.requests.months_for(demand),
-            lambda stored: stored.join(demand, "id", "left_anti").unionByName(judged),
-            batch,
-        )
+        self.requests.amend(demand.select("id", "at"), lambda _: judged, batch)
 
     def result(self) -> DataFrame:
         return self.requests.read().drop("at")

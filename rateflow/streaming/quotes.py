@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.operators.keyed import greatest_per_key
-from rateflow.operators.merge import fold_into, not_yet_in
+from rateflow.operators.merge import not_yet_in
 from rateflow.plans.analytics.anomalies import large_daily_moves
-from rateflow.plans.history.current import SERIES, SERIES_DAY, STATEMENT_ORDER, latest_statements, merge_statements
+from rateflow.plans.history.current import SERIES, SERIES_DAY, STATEMENT_ORDER, current_rates_table
 from rateflow.plans.models.staging import with_known
 from rateflow.session import side_by_side
 from rateflow.sources import schemas
@@ -68,10 +68,10 @@ class LatestRates(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.board = self.table("board", self._newest(no_rows(spark, schemas.HISTORY)))
+        self.board = self.folded("board", no_rows(spark, schemas.HISTORY), self._newest)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        fold_into(self.board, rows.where(F.col("rate") > 0), self._newest, batch)
+        self.board.add(rows.where(F.col("rate") > 0), batch)
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -90,21 +90,21 @@ class DailyMoveAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        rates = latest_statements(no_rows(spark, schemas.HISTORY))
-        self.rates = self.table("current_rates", rates, "date_val")
-        self.alerts = self.table("alerts", large_daily_moves(rates), "date_val")
+        self.rates = current_rates_table(spark, f"{self.folder}/current_rates")
+        self.alerts = self.table("alerts", large_daily_moves(no_rows(spark, schemas.HISTORY)), "date_val")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        merge_statements(self.rates, rows, batch)
-        # A changed day decides its own alert and the next day's. The changed series are judged anew for the
-        # months of those two days, which takes the last day before each month too.
-        months = months_of(rows, "date_val", F.date_add("date_val", 1))
-        series = rows.select(*SERIES).distinct()
-        days = self.rates.read(and_month_before(months)).where(F.col("rate") > 0)
-        raised = large_daily_moves(days.join(series, list(SERIES), "left_semi")).where(self.alerts.month().isin(months))
-        self.alerts.rewrite(
-            months, lambda stored: stored.join(series, list(SERIES), "left_anti").unionByName(raised), batch
-        )
+        def days_around(*offsets: int) -> DataFrame:
+            days = F.explode(F.array(*(F.date_add("date_val", offset) for offset in offsets)))
+            return changed.select(*SERIES, days.alias("date_val")).distinct()
+
+        self.rates.add(rows, batch)
+        # A changed day decides its own alert and the next day's, which takes the days on both sides of it.
+        changed = materialize(rows.select(*SERIES_DAY).distinct())
+        months = and_month_before(months_of(changed, "date_val", F.date_add("date_val", 1)))
+        nearby = self.rates.read(months, days_around(-1, 0, 1)).where(F.col("rate") > 0)
+        raised = large_daily_moves(nearby).join(days_around(0, 1), list(SERIES_DAY), "left_semi")
+        self.alerts.amend(days_around(0, 1), lambda _: raised, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.columns import or_default
 from rateflow.functions.documents import response_succeeded
-from rateflow.operators.merge import fold_into
 from rateflow.plans.extract.requests import COMPLETED, FAILED, PROCESS_DATE
 from rateflow.sources import schemas
-from rateflow.sources.stored import Batch, months_of, no_rows
-from rateflow.sources.workspace import materialize
+from rateflow.sources.stored import Batch, no_rows
 from rateflow.streaming.runner import StreamJob
 
 # Failures at most this far apart belong to one outage.
@@ -27,10 +25,10 @@ class DateLedger(StreamJob):
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         no_attempts = self._attempts(no_rows(spark, schemas.RESPONSES))
-        self.ledger = self.table("ledger", self._add_up(no_attempts), "rate_date")
+        self.ledger = self.folded("ledger", no_attempts, self._add_up, "rate_date")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        fold_into(self.ledger, self._attempts(rows), self._add_up, batch)
+        self.ledger.add(self._attempts(rows), batch)
 
     def result(self) -> DataFrame:
         return self.ledger.read()
@@ -64,21 +62,23 @@ class FailureWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.windows = self.table("windows", self._counts(no_rows(spark, schemas.RESPONSES)), "window_start")
+        no_counts = self._counts(no_rows(spark, schemas.RESPONSES))
+        self.windows = self.folded("windows", no_counts, self._add_up, "window_start")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        fold_into(self.windows, materialize(self._counts(rows)), self._add_up, batch)
+        self.windows.add(self._counts(rows), batch)
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
-    def _counts(self, responses: DataFrame) -> DataFrame:
+    @staticmethod
+    def _counts(responses: DataFrame) -> DataFrame:
         # Counting by six hours first parses each body once, and copies only counts into the four windows.
         slots = responses.groupBy("process_name", F.window("fetched_at", "6 hours").start.alias("slot")).agg(
             F.count("*").alias("responses"), F.sum((~response_succeeded()).cast("int")).alias("failures")
         )
         windows = slots.withColumn("window", F.window("slot", "24 hours", "6 hours"))
-        return self._add_up(windows.withColumns({f"window_{end}": F.col("window")[end] for end in ("start", "end")}))
+        return windows.withColumns({f"window_{end}": F.col("window")[end] for end in ("start", "end")}).drop("window")
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
@@ -139,15 +139,11 @@ class Outages(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.outages = self.table("outages", failure_spans(no_rows(spark, schemas.RESPONSES)), "ended_at")
+        no_spans = failure_spans(no_rows(spark, schemas.RESPONSES))
+        self.outages = self.folded("outages", no_spans, join_outages, "ended_at")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        changes = materialize(failure_spans(rows))
-        reach = months_of(changes, F.col("started_at") - F.expr(f"INTERVAL {OUTAGE_GAP}"))
-        if reach:
-            # Outages that ended before the batch's reach can't change.
-            months = {month for month in self.outages.months() if month >= min(reach)}
-            self.outages.rewrite(months, lambda stored: join_outages(stored.unionByName(changes)), batch)
+        self.outages.add(failure_spans(rows), batch)
 
     def result(self) -> DataFrame:
         return self.outages.read().withColumn("rate_dates", F.size("dates").cast("bigint")).drop("dates")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.operators.merge import fold_into, merged
-from rateflow.plans.models.incremental import FEED_WEEK, MODEL_KEY, MODEL_WEEK, affected_by, shifted
+from rateflow.plans.models.incremental import MODEL_WEEK, affected_by, shifted
 from rateflow.plans.models.weekly import WEEK, add_up_weeks, compare_weeks, weekly_totals
 from rateflow.sources import schemas
 from rateflow.sources.stored import Batch, and_month_before, months_of, no_rows
@@ -23,17 +22,15 @@ class WeekOverWeek(StreamJob):
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         totals = weekly_totals(no_rows(spark, schemas.WIDE))
-        self.totals = self.table("weekly_totals", totals, WEEK)
+        self.totals = self.folded("weekly_totals", totals, add_up_weeks, WEEK)
         self.model = self.table("week_over_week", compare_weeks(totals), MODEL_WEEK)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         changes = materialize(weekly_totals(rows))
-        fold_into(self.totals, changes, add_up_weeks, batch)
-        months = months_of(changes, WEEK, F.date_add(WEEK, 7))
-        totals = self.totals.read(and_month_before(months))
-        nearby = totals.join(shifted(changes, -1, 0, 1), list(FEED_WEEK), "left_semi")
-        weeks = affected_by(compare_weeks(nearby), changes)
-        self.model.rewrite(months, lambda stored: merged(stored, weeks, MODEL_KEY), batch)
+        self.totals.add(changes, batch)
+        months = and_month_before(months_of(changes, WEEK, F.date_add(WEEK, 7)))
+        weeks = affected_by(compare_weeks(self.totals.read(months, shifted(changes, -1, 0, 1))), changes)
+        self.model.amend(shifted(changes, 0, 1).withColumnRenamed(WEEK, MODEL_WEEK), lambda _: weeks, batch)
 
     def result(self) -> DataFrame:
         return self.model.read()

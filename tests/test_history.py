@@ -3,7 +3,6 @@
 from rateflow.plans.history import current, queries, revisions, sql
 from rateflow.sources import schemas
 from rateflow.sources.catalog import Catalog
-from rateflow.sources.stored import StoredTable
 from tests.support import assert_same, frame, rows_of, run_sql, stopped_before_commit
 
 
@@ -16,9 +15,9 @@ def test_a_restart_goes_on_after_the_last_finished_batch_and_old_rows_undo_nothi
     with stopped_before_commit("current_rates", version=3):
         queries.current_rates_upsert(spark, odd, target, batches=5)
     queries.current_rates_upsert(spark, odd, target, batches=1)
-    table = StoredTable(spark, f"{target}/current_rates", "date_val")
-    assert table.version() == 3
-    current.merge_statements(table, Catalog(spark, odd)["rate_history"].where("quote_id < 900"))
+    table = current.current_rates_table(spark, f"{target}/current_rates")
+    assert table.parts.version() == 3
+    table.add(Catalog(spark, odd)["rate_history"].where("quote_id < 900"))
     assert_same(table.read(), run_sql(sql.CURRENT_RATES_UPSERT, odd))
 
 

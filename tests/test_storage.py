@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from rateflow.operators.merge import DuplicateKeyError, merge_into
+from rateflow.operators.merge import DuplicateKeyError, FoldedTable, merge_into
 from rateflow.sources import schemas, stored
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.stored import Batch, StoredTable, and_month_before
@@ -25,12 +25,41 @@ def table(spark, target):
     return monthly
 
 
-def test_merge_rewrites_only_the_months_it_touches(spark, table):
-    january, earlier_reader = table.read([202401]).inputFiles(), table.read()
+def test_a_merge_writes_its_own_rows_and_leaves_every_stored_file_as_it_is(spark, table):
+    earlier_reader = table.read()
     merge_into(table, frame(spark, COLUMNS, [("2024-02-01", 20), ("2024-03-01", 30)]), ["day"])
     assert rows_of(table.read()) == [(None, 0), ("2024-01-31", 1), ("2024-02-01", 20), ("2024-03-01", 30)]
-    assert table.read([202401]).inputFiles() == january
+    assert set(earlier_reader.inputFiles()) < set(table.read().inputFiles())
     assert rows_of(earlier_reader) == START
+    merge_into(table, frame(spark, COLUMNS, [("2024-02-02", 40)]), ["day"])
+    assert rows_of(table.written_since(2)) == [("2024-02-02", 40)]
+    assert rows_of(table.read([202402])) == [("2024-02-01", 20), ("2024-02-02", 40)]
+
+
+def test_amending_replaces_or_removes_rows_also_across_the_joining_up_of_a_month(spark, table, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PIECES", 4)
+    keys = frame(spark, "day date", [("2024-02-01",), ("2024-02-01",), (None,)])
+    for _ in range(5):
+        table.amend(keys, lambda rows: rows.withColumn("value", F.col("value") + 10))
+    assert rows_of(table.read()) == [(None, 50), ("2024-01-31", 1), ("2024-02-01", 52)]
+    table.amend(keys.dropna(), lambda rows: rows.limit(0))
+    assert table.unused_folders()
+    for folder in table.unused_folders():
+        shutil.rmtree(folder)
+    assert rows_of(table.read()) == [(None, 50), ("2024-01-31", 1)]
+    with pytest.raises(ValueError, match="is amended by"):
+        table.amend(table.read(), lambda rows: rows)
+
+
+def test_folding_appends_the_aggregates_of_a_batch_and_combines_scattered_months(spark, table, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PIECES", 3)
+    totals = FoldedTable(table, lambda rows: rows.groupBy("day").agg(F.sum("value").cast("int").alias("value")))
+    pieces = []
+    for number in (1, 2, 2, 3):
+        totals.add(frame(spark, COLUMNS, [("2024-02-01", 5)] * 2), Batch("test", number))
+        pieces.append(rows_of(table.read([202402]), "value"))
+    assert pieces == [[(2,), (10,)], [(2,), (10,), (10,)], [(2,), (10,), (10,)], [(32,)]]
+    assert rows_of(totals.read(), "value") == [(0,), (1,), (32,)]
 
 
 def test_merge_refuses_a_key_that_occurs_twice(spark, table):
@@ -51,9 +80,10 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_folders_that_can_go(spark,
     with stopped_before_commit("days", version=2):
         merge_into(table, changes, ["day"])
     assert rows_of(table.read()) == START
-    assert len(table.unused_folders()) == 1
+    left_over = table.unused_folders()
+    assert len(left_over) == 2
     merge_into(table, changes, ["day"])
-    assert len(table.unused_folders()) == 2
+    assert table.unused_folders() == left_over
     for folder in table.unused_folders():
         shutil.rmtree(folder)
     assert rows_of(table.read(), "value") == [(0,), (1,), (20,)]
@@ -82,6 +112,7 @@ def test_appends_join_up_a_month_that_lies_in_many_pieces(spark, table, monkeypa
     assert table.version() == 7
     assert table.read().count() == 9
     assert len(table.read([202402]).inputFiles()) == 1
+    assert rows_of(table.written_since(5), "value") == [(4,), (5,)]
 
 
 def test_month_before_january_is_in_the_year_before():
