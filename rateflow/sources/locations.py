@@ -27,9 +27,9 @@ class Location:
         """Whether there is such a folder."""
         return self._fs.isDirectory(self._path)
 
-    def file_count(self) -> int:
-        """How many files lie at or below this place."""
-        return self._fs.getContentSummary(self._path).getFileCount()
+    def size(self) -> int:
+        """How many bytes lie at or below this place."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The entries of this folder; none if it is no folder."""

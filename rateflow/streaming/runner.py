@@ -4,55 +4,59 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rateflow.operators.merge import FoldedTable
 from rateflow.sources import schemas
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.locations import Location
 from rateflow.sources.stored import Batch, StoredTable, no_rows
-from rateflow.sources.workspace import temporary_steps
+from rateflow.sources.workspace import materialize, temporary_steps
 
 # By default Spark passes over files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "100000d"
+_ANY_FILE_AGE = "100000d"
+# What a batch takes of its source at most, unless a single file is larger. The rest waits for the next batch.
+MAX_BATCH_BYTES = 256 << 30
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, **limit).parquet(folder)
+    limits = {"maxFileAge": _ANY_FILE_AGE, "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**limits).parquet(folder)
 
 
 def replay(catalog: Catalog, name: str, folder: str, batches: int, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """A whole source table as a stream of about so many batches, to fill a job's tables from history.
+    """A source table as a stream of about so many batches. A later call delivers the rows it has gained since.
 
-    A folder with enough files is streamed where it lies. Any other table is first cut into files below
-    ``folder``, once, so that a restarted job finds the same files again.
+    A folder of Parquet files is streamed where it lies, however many it holds. A single file or a stored table
+    changes in place, which a file stream can't follow. It is mirrored below ``folder`` instead: each call compares
+    the two and appends what the mirror lacks, which also finishes the work of a call that was stopped.
     """
     spark, path, schema = catalog.spark, catalog.path(name), schemas.BY_TABLE[name]
-    enough_files = 2 * batches
-    if StoredTable(spark, path).exists() or Location(spark, path).file_count() < enough_files:
+    mirror = f"{folder}/{name}"
+    is_plain_folder = Location(spark, path).is_folder() and not StoredTable(spark, path).exists()
+    if not is_plain_folder or Location(spark, mirror).exists():
         rows = catalog[name].select(*columns)
-        path, schema = _cut_into_files(rows, f"{folder}/{name}", enough_files), rows.schema
-    # One of the files that Spark writes is only a marker.
-    files_per_batch = math.ceil((Location(spark, path).file_count() - 1) / batches)
-    return read_stream(spark, path, schema, files_per_batch).select(*columns)
+        _append_missing(rows, mirror, batches)
+        path, schema = mirror, rows.schema
+    batch_bytes = min(Location(spark, path).size() // batches + 1, MAX_BATCH_BYTES)
+    return read_stream(spark, path, schema, batch_bytes).select(*columns)
 
 
-def _cut_into_files(rows: DataFrame, folder: str, files: int) -> str:
-    pointer = Location(rows.sparkSession, f"{folder}/complete")
-    if not pointer.exists():
-        attempt = uuid4().hex
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(f"{folder}/{attempt}")
-        pointer.create(attempt)
-    return f"{folder}/{pointer.read_text()}"
+def _append_missing(rows: DataFrame, mirror: str, files: int) -> None:
+    spark = rows.sparkSession
+    is_first_call = not Location(spark, mirror).exists()
+    with temporary_steps(spark):
+        missing = rows if is_first_call else materialize(rows.exceptAll(spark.read.schema(rows.schema).parquet(mirror)))
+        if (count := missing.count()) or is_first_call:
+            missing.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(mirror, mode="append")
 
 
 class StreamJob(ABC):
@@ -106,6 +110,12 @@ class StreamJob(ABC):
         """One of the job's tables. It starts empty, with the columns of ``like``."""
         return StoredTable(self.spark, f"{self.folder}/{name}", monthly_by, no_rows(self.spark, like.schema))
 
+    def folded(
+        self, name: str, like: DataFrame, combine: Callable[[DataFrame], DataFrame], monthly_by: str | None = None
+    ) -> FoldedTable:
+        """One of the job's tables of aggregates, to which each batch adds rows with the columns of ``like``."""
+        return FoldedTable(self.table(name, like, monthly_by), combine)
+
     def _handle(self, rows: DataFrame, batch_id: int) -> None:
         with temporary_steps(self.spark):
             self.process(rows, Batch("stream", batch_id))
