@@ -37,11 +37,14 @@ def raw_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, "last_modified", initial=no_rows(spark, schemas.RAW))
 
 
-def read_new_files(landing: FeedFolders, *tables: StoredTable) -> DataFrame:
-    """The payload files whose version none of the tables has, as raw rows. No other file is opened."""
-    listing = materialize(as_raw(landing.listing(subfolders=False).where(is_payload_file())))
-    new = not_yet_in(listing, tables, FILE_VERSION)
-    return as_raw(landing.read(new.withColumnRenamed("filename", "path"))).withColumn("data", as_text("data"))
+def new_payload_files(listing: DataFrame, *tables: StoredTable) -> DataFrame:
+    """The versions of the listed payload files that none of the tables has."""
+    return not_yet_in(materialize(as_raw(listing.where(is_payload_file()))), tables, FILE_VERSION)
+
+
+def read_as_raw(landing: FeedFolders, versions: DataFrame) -> DataFrame:
+    """Some versions of files as raw rows. No other file is opened."""
+    return as_raw(landing.read(versions.withColumnRenamed("filename", "path"))).withColumn("data", as_text("data"))
 
 
 def append_files(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> DataFrame:
@@ -71,9 +74,5 @@ def load_new_files(landing: FeedFolders, raw: StoredTable, quarantine: StoredTab
     The raw table is its own load history, so a repeated or restarted load neither loses nor repeats a file.
     A file that doesn't parse or can't be read is quarantined once, and tried again by later loads.
     """
-    return append_files(read_new_files(landing, raw), raw, quarantine)
-
-
-def load_snapshot(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> DataFrame:
-    """The same load for files that are given as rows of ``feed_id, path, last_modified, content``."""
-    return append_files(not_yet_in(as_raw(files.where(is_payload_file())), [raw], FILE_VERSION), raw, quarantine)
+    new = new_payload_files(landing.listing(subfolders=False), raw)
+    return append_files(read_as_raw(landing, new), raw, quarantine)

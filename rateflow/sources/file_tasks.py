@@ -9,6 +9,7 @@ import os
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyarrow import fs
 
 _FEED_FOLDER = re.compile(r"0|-?[1-9][0-9]*")
 _LISTING = pa.schema([("feed_id", pa.int64()), ("path", pa.string()), ("last_modified", pa.timestamp("us"))])
+_NAMES_PER_BATCH = 10_000
 # Ends the name of a file that is still being written, or that a lost task has left behind.
 _DRAFT = ".rateflow-draft"
 
@@ -47,27 +49,39 @@ def _read(system: fs.FileSystem, path: str) -> bytes | None:
         return None
 
 
+def _entries(system: fs.FileSystem, folder: str, recursive: bool = False) -> Iterator[fs.FileInfo]:
+    """What a folder holds. A mounted one is never in memory as a whole, and any other only one level at a time."""
+    if isinstance(system, fs.LocalFileSystem) and os.path.isdir(folder):
+        entries = (system.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        entries = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    for entry in entries:
+        yield entry
+        if recursive and entry.type == fs.FileType.Directory:
+            yield from _entries(system, entry.path, recursive)
+
+
 def list_feeds(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """The ids of the feeds that have a folder, once for each incoming batch."""
     system, base = _open(root)
     for _ in batches:
-        entries = system.get_file_info(fs.FileSelector(base, allow_not_found=True))
-        names = (entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
-        ids = [int(name) for name in names if _FEED_FOLDER.fullmatch(name)]
-        yield pa.record_batch({"feed_id": pa.array(ids, pa.int64())})
+        names = (entry.base_name for entry in _entries(system, base) if entry.type == fs.FileType.Directory)
+        for ids in batched((int(name) for name in names if _FEED_FOLDER.fullmatch(name)), _NAMES_PER_BATCH):
+            yield pa.record_batch({"feed_id": pa.array(ids, pa.int64())})
 
 
 def list_files(root: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Name and modification time of the files of each incoming feed."""
     system, base = _open(root)
-    for batch in batches:
-        for feed_id in batch["feed_id"].to_pylist():
-            folder = f"{base}/{feed_id}"
-            entries = system.get_file_info(fs.FileSelector(folder, recursive=recursive))
-            files = [entry for entry in entries if entry.is_file and not entry.path.endswith(_DRAFT)]
-            paths = [entry.path.removeprefix(f"{folder}/") for entry in files]
-            times = [entry.mtime_ns // 1000 for entry in files]
-            yield pa.record_batch([[feed_id] * len(files), paths, times], schema=_LISTING)
+    files = (
+        (feed_id, entry.path.removeprefix(f"{base}/{feed_id}/"), entry.mtime_ns // 1000)
+        for batch in batches
+        for feed_id in batch["feed_id"].to_pylist()
+        for entry in _entries(system, f"{base}/{feed_id}", recursive)
+        if entry.is_file and not entry.path.endswith(_DRAFT)
+    )
+    for some in batched(files, _NAMES_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), schema=_LISTING)
 
 
 def read_files(root: str, batches: Batches, files_per_batch: int = 256) -> Iterator[pa.RecordBatch]:

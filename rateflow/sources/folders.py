@@ -6,10 +6,12 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rateflow.session import task_count
 from rateflow.sources import file_tasks, schemas
 from rateflow.sources.locations import Location
+from rateflow.sources.stored import StoredTable
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
@@ -19,13 +21,14 @@ class FeedFolders:
 
     Spark's own file sources don't fit here: they keep the whole listing on one machine, pass over empty
     files, and can't write a file of a given name. Listing is separate from reading, so that a job opens only
-    the files it hasn't seen. One task lists a feed, which has about a file per day of its history; reading and
-    writing are spread by file.
+    the files it hasn't seen. A folder can only be listed from end to end, so one task lists the feeds and one each
+    feed's files, passing the names on in batches. Reading and writing are spread by file.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root).uri()
+        self._stated_times = StoredTable(spark, f"{self.root}/restored_times")
 
     @property
     def keeps_times(self) -> bool:
@@ -34,12 +37,12 @@ class FeedFolders:
 
     def listing(self, subfolders: bool = True) -> DataFrame:
         """``feed_id, path, last_modified`` of every file. A missing root has no files."""
-        feeds = self.spark.range(1, numPartitions=1).mapInArrow(
-            partial(file_tasks.list_feeds, self.root), "feed_id bigint"
-        )
-        return self._spread(feeds, "feed_id").mapInArrow(
-            partial(file_tasks.list_files, self.root, subfolders), schemas.FILE_LISTING
-        )
+        return self._listed(self.spark.range(1, numPartitions=1), subfolders)
+
+    def watch(self) -> DataFrame:
+        """A stream in which each micro-batch is the ``listing`` of the top-level files at that moment."""
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return self._listed(ticks.select("value"), subfolders=False)
 
     def read(self, listing: DataFrame | None = None) -> DataFrame:
         """The listed files, by default all, with their binary ``content``. It is null for an unreadable file."""
@@ -71,12 +74,30 @@ class FeedFolders:
         self.write(files)
 
     def restore(self, snapshot: DataFrame) -> FeedFolders:
-        """Turn a table of files back into folders, with the modification times the table has."""
-        if not self.keeps_times:
-            raise ValueError(f"Modification times can't be set in {self.root}; restore to a mounted folder.")
+        """Turn a table of files back into folders that are listed with the modification times the table has.
+
+        Where files can't be given a time, a table beside them records it. It holds until a file is written again.
+        """
         self.write(snapshot)
+        if not self.keeps_times:
+            uploads = self._found(self.spark.range(1, numPartitions=1), subfolders=True)
+            stated = snapshot.select("feed_id", "path", F.col("last_modified").alias("stated_time"))
+            self._stated_times.replace(uploads.join(stated, ["feed_id", "path"]))
         return self
 
+    def _found(self, ticks: DataFrame, subfolders: bool) -> DataFrame:
+        feeds = ticks.mapInArrow(partial(file_tasks.list_feeds, self.root), "feed_id bigint")
+        return self._spread(feeds, "feed_id").mapInArrow(
+            partial(file_tasks.list_files, self.root, subfolders), schemas.FILE_LISTING
+        )
+
+    def _listed(self, ticks: DataFrame, subfolders: bool) -> DataFrame:
+        found = self._found(ticks, subfolders)
+        if not self._stated_times.exists():
+            return found
+        time = F.coalesce("stated_time", "last_modified").alias("last_modified")
+        return found.join(self._stated_times.read(), found.columns, "left").select("feed_id", "path", time)
+
     def _spread(self, rows: DataFrame, *by: str) -> DataFrame:
         # The cost lies in the files, not in the bytes of their rows, so the tasks must not be coalesced.
         return rows.repartition(task_count(self.spark), *by)

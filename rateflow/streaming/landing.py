@@ -2,87 +2,62 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.functions.dates import from_epoch_micros
-from rateflow.functions.documents import as_text, reports_success
-from rateflow.operators.merge import not_yet_in
-from rateflow.plans.landing.load import FILE_VERSION, raw_table, read_new_files
-from rateflow.session import changed_settings, side_by_side, task_count
+from rateflow.functions.documents import reports_success
+from rateflow.plans.landing.load import FILE_VERSION, new_payload_files, raw_table, read_as_raw
+from rateflow.session import side_by_side
 from rateflow.sources.folders import FeedFolders
 from rateflow.sources.stored import Batch
 from rateflow.sources.workspace import materialize, temporary_steps
-from rateflow.streaming.runner import ANY_FILE_AGE, StreamJob
+from rateflow.streaming.runner import StreamJob
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+FILES_PER_BATCH = 10_000_000
 
 
 class LandingLoad(StreamJob):
     """Sends each payload file once to the raw table, if it reports success, or to quarantine, and archives it.
 
+    On every trigger the executors list the landing folder, and the two tables tell which versions of files are new.
+    So empty and rewritten files load like any other, and no file's name is kept in memory. A backlog is committed in
+    batches of about ``files_per_batch``.
+
     The archive is a folder of the job's own, which the stream never looks at. The landing folder belongs to
-    whoever fills it and is left as it is; the checkpoint and the two tables keep its files from loading again.
+    whoever fills it and is left as it is.
     """
 
     name = "landing_load"
-    reads = ("fx_raw",)
+    reads = ("landing_files",)
 
-    def __init__(self, spark: SparkSession, target: str, landing: FeedFolders) -> None:
+    def __init__(
+        self, spark: SparkSession, target: str, landing: FeedFolders, files_per_batch: int = FILES_PER_BATCH
+    ) -> None:
         super().__init__(spark, target)
-        self.landing = landing
+        self.landing, self.files_per_batch = landing, files_per_batch
         self.archive = FeedFolders(spark, f"{self.folder}/archive")
         self.raw = raw_table(spark, f"{self.folder}/raw")
         self.quarantine = raw_table(spark, f"{self.folder}/quarantine")
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The ``.json`` files at the top of the feeds' landing folders, as a stream of raw rows."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        with self._few_listing_tasks():
-            files = reader.load(f"{self.landing.root}/*", pathGlobFilter="*.json", maxFileAge=ANY_FILE_AGE, **limit)
-        parts = F.split("path", "/")
-        return files.select(
-            F.element_at(parts, -2).try_cast("bigint").alias("feed_id"),
-            F.element_at(parts, -1).alias("filename"),
-            from_epoch_micros(F.unix_micros("modificationTime")).alias("last_modified"),
-            as_text("content").alias("data"),
-        ).where(F.col("feed_id").isNotNull())
+    def stream(self) -> DataFrame:
+        """The files at the top of the feeds' landing folders, as a stream of listings."""
+        return self.landing.watch()
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        # Spark plans a task for every few dozen files, however small they are.
-        files = materialize(rows.coalesce(task_count(self.spark)))
-        self._route(not_yet_in(files, [self.raw, self.quarantine], FILE_VERSION))
-
-    def sweep(self) -> None:
-        """Load what Spark's file stream passes over: empty files, hidden names, and names it has seen before.
-
-        Call it only while the stream isn't running.
-        """
-        with temporary_steps(self.spark):
-            self._route(read_new_files(self.landing, self.raw, self.quarantine))
-
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        with self._few_listing_tasks():
-            super().catch_up(*streams)
-        self.sweep()
-        return self.result()
+        new = materialize(new_payload_files(rows, self.raw, self.quarantine))
+        shares = math.ceil(new.count() / self.files_per_batch)
+        for share in range(shares):
+            with temporary_steps(self.spark):
+                self._route(new.where(F.pmod(F.xxhash64(*FILE_VERSION), F.lit(shares)) == share))
 
     def result(self) -> DataFrame:
         raw = self.raw.read().withColumn("destination", F.lit("raw"))
         return raw.unionByName(self.quarantine.read().withColumn("destination", F.lit("quarantine")))
 
-    def _few_listing_tasks(self) -> AbstractContextManager[None]:
-        # By default Spark looks files up in as many as 10,000 tasks, which takes longer than loading them.
-        return changed_settings(self.spark, {_LISTING_TASKS: task_count(self.spark)})
-
-    def _route(self, new_files: DataFrame) -> None:
-        judged = materialize(new_files.withColumn("success", reports_success("data")))
-        if judged.isEmpty():
-            return
+    def _route(self, versions: DataFrame) -> None:
+        judged = materialize(read_as_raw(self.landing, versions).withColumn("success", reports_success("data")))
         # Archiving comes first: once a file is in a table, nothing would come back to archive it.
         self.archive.write(judged.dropna(subset="data").withColumnsRenamed({"filename": "path", "data": "content"}))
         side_by_side(

@@ -1,20 +1,19 @@
 """The streaming jobs, run over a folder of source tables by replaying each table in several batches.
 
-Called again with the same ``target``, a job goes on from its checkpoint.
+Called again with the same ``target``, a job goes on from its checkpoint with the rows that are new.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateflow.plans.landing.load import as_raw, is_payload_file
+from rateflow.plans.landing.load import is_payload_file
 from rateflow.sources.catalog import Catalog, output_folder
 from rateflow.sources.folders import FeedFolders
 from rateflow.streaming.completion import RequestCompletion
-from rateflow.streaming.landing import LandingLoad
+from rateflow.streaming.landing import FILES_PER_BATCH, LandingLoad
 from rateflow.streaming.quotes import DailyMoveAlerts, LatestRates, QuoteIntake
 from rateflow.streaming.responses import DateLedger, FailureWindows, Outages
 from rateflow.streaming.runner import StreamJob, replay
@@ -33,14 +32,11 @@ def _replay_into(
 
 def stream_landing_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load payload files as they land, each once, into the raw table or into quarantine."""
-    catalog, target = Catalog(spark, folder), output_folder(spark, target)
-    landing = FeedFolders(spark, f"{target}/{LandingLoad.name}/input")
-    job = LandingLoad(spark, target, landing)
-    if not landing.keeps_times:
-        return job.catch_up(as_raw(replay(catalog, "landing_files", landing.root, BATCHES).where(is_payload_file())))
-    snapshot = catalog["landing_files"]
-    landing.restore(snapshot)
-    return job.catch_up(job.stream(math.ceil(snapshot.where(is_payload_file()).count() / BATCHES)))
+    snapshot, target = Catalog(spark, folder)["landing_files"], output_folder(spark, target)
+    landing = FeedFolders(spark, f"{target}/{LandingLoad.name}/input").restore(snapshot)
+    files_per_batch = min(snapshot.where(is_payload_file()).count() // BATCHES + 1, FILES_PER_BATCH)
+    job = LandingLoad(spark, target, landing, files_per_batch)
+    return job.catch_up(job.stream())
 
 
 def stream_quote_intake(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

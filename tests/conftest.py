@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from rateflow.functions.dates import moment
 from rateflow.session import local_session
+from rateflow.sources.folders import FeedFolders
 from tests.odd_rows import fill_with_odd_rows
 from tests.support import Tables
 
@@ -57,3 +60,11 @@ def tables(spark: SparkSession, tmp_path: Path) -> Tables:
 def target(tmp_path: Path) -> str:
     """A folder, not yet made, for a job to write in."""
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def without_file_times(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Folders behave like an object store, where a file has the time of its upload whatever was asked for."""
+    write, uploaded = FeedFolders.write, {"last_modified": moment(datetime(2030, 1, 1))}
+    monkeypatch.setattr(FeedFolders, "keeps_times", False)
+    monkeypatch.setattr(FeedFolders, "write", lambda folders, files: write(folders, files.withColumns(uploaded)))

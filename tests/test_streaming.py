@@ -1,24 +1,27 @@
 """The streaming jobs batch by batch, and restarted in the middle of a batch."""
 
+import time
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
 from rateflow.sources import schemas
-from rateflow.sources.catalog import Catalog
 from rateflow.sources.folders import FeedFolders
+from rateflow.sources.stored import StoredTable
 from rateflow.streaming import queries, sql
 from rateflow.streaming.completion import RequestCompletion
 from rateflow.streaming.landing import LandingLoad
 from rateflow.streaming.quotes import DailyMoveAlerts, LatestRates
 from rateflow.streaming.responses import Outages
-from rateflow.streaming.runner import read_stream, replay
+from rateflow.streaming.runner import read_stream
 from rateflow.streaming.weekly import WeekOverWeek
 from tests.support import (
     arrow_table,
     assert_same,
     files_in,
+    frame,
     payload,
     put_file,
     rows_of,
@@ -127,16 +130,54 @@ def test_landed_files_load_once_even_if_empty_old_or_rewritten(spark, tmp_path,
     assert files_in(f"{job.folder}/archive") == {"1/a.json": payload(), "1/empty.json": "", "2/old.json": payload()}
 
 
-def test_a_snapshot_streams_alike_where_file_times_cannot_be_set(spark, odd, monkeypatch):
-    monkeypatch.setattr(FeedFolders, "keeps_times", False)
+def test_a_running_watch_loads_empty_rewritten_and_oddly_named_files(spark, tmp_path, target):
+    def wait_for(expected):
+        deadline = time.monotonic() + 120
+        while (found := rows_of(job.result(), "filename destination")) != expected and time.monotonic() < deadline:
+            watch.awaitTermination(1)
+        assert found == expected
+
+    def land(name, *content_and_time):
+        put_file(landing / "1/draft", *content_and_time)
+        (landing / "1/draft").replace(landing / "1" / name)
+
+    landing = tmp_path / "landing"
+    land("a.json", payload(False))
+    job = LandingLoad(spark, target, FeedFolders(spark, str(landing)))
+    watch = job.start(job.stream(), every="1 second")
+    try:
+        wait_for([("a.json", "quarantine")])
+        land("a.json", payload(), "2025-07-11 12:00")
+        land("empty.json", "")
+        land("2025-07-01T10:00.json", payload())
+        rewritten = [("a.json", "quarantine"), ("a.json", "raw")]
+        wait_for([("2025-07-01T10:00.json", "raw"), *rewritten, ("empty.json", "quarantine")])
+    finally:
+        watch.stop()
+    assert not any(b".json" in path.read_bytes() for path in Path(job.folder).glob("checkpoint/**") if path.is_file())
+
+
+@pytest.mark.usefixtures("without_file_times")
+def test_a_snapshot_streams_alike_where_file_times_cannot_be_set(spark, odd):
     assert_same(queries.stream_landing_load(spark, odd), run_sql(sql.STREAM_LANDING_LOAD, odd))
 
 
-@pytest.mark.parametrize("files", [1, 8])
-def test_a_table_is_replayed_in_batches_and_copied_only_if_it_has_few_files(spark, odd, tmp_path, target, files):
-    Catalog(spark, odd)["rate_history"].repartition(files).write.parquet(f"{tmp_path}/rate_history.parquet")
-    job = LatestRates(spark, target)
-    board = job.catch_up(replay(Catalog(spark, str(tmp_path)), "rate_history", f"{tmp_path}/copy", batches=3))
-    assert_same(board, run_sql(sql.STREAM_LATEST_RATES, odd))
-    assert job.board.version() == 3
-    assert (tmp_path / "copy").exists() == (files == 1)
+def test_a_table_in_one_file_is_replayed_in_several_batches(spark, odd, target):
+    queries.stream_latest_rates(spark, odd, target)
+    assert LatestRates(spark, target).board.parts.version() == 3
+
+
+@pytest.mark.parametrize("kind", ["folder", "file", "stored table"])
+def test_every_later_run_takes_in_the_rows_that_the_source_has_gained(spark, tmp_path, target, kind):
+    path, response, count = tmp_path / "api_responses.parquet", (1, "usd", "2025-07-01", "2025-07-02", 503, None), 0
+    for added in (1, 4, 0, 3):
+        count += added
+        if kind == "file":
+            pq.write_table(arrow_table(schemas.RESPONSES, [response] * count), path)
+        elif kind == "stored table":
+            StoredTable(spark, str(path)).append(frame(spark, schemas.RESPONSES, [response] * added))
+        else:
+            path.mkdir(exist_ok=True)
+            for _ in range(added):
+                pq.write_table(arrow_table(schemas.RESPONSES, [response]), path / uuid4().hex)
+        assert rows_of(queries.stream_date_ledger(spark, str(tmp_path), target), "attempts") == [(count,)]
