@@ -15,6 +15,7 @@ from rateflow.functions.columns import ColumnOrName, as_column, let
 from rateflow.functions.dates import iso_date
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_QUOTES = "map<string, variant>"
 
 
 def _marker(text: Column) -> Column:
@@ -26,10 +27,10 @@ def as_text(content: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(content).cast("string"))
 
 
-def json_fields(text: ColumnOrName, *names: str) -> Column:
-    """A struct of the named top-level fields as variants; null unless the text is one complete object."""
+def json_fields(text: ColumnOrName, *names: str, **typed: str) -> Column:
+    """A struct of top-level fields, as variants or with the given types; null unless the text is one whole object."""
     text = as_column(text)
-    fields = ", ".join(f"`{name}` variant" for name in names)
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in (dict.fromkeys(names, "variant") | typed).items())
     framed = F.concat(F.lit("["), text, F.lit(',{"_marker":"'), _marker(text), F.lit('"}]'))
     return let(
         F.from_json(framed, f"array<struct<{fields}, _marker string>>", _STRICT),
@@ -106,10 +107,21 @@ def quote_numbers(payload: ColumnOrName, number_type: str = RATE, field: str = "
 
     A value is null unless it is a JSON number that fits the type. Of a repeated key the last value counts.
     """
-    quotes = F.from_json(payload, f"`{field}` map<string, variant>", _STRICT)[field]
-    return F.transform_values(
-        let(quotes, _last_value_per_key), lambda _, value: F.to_json(value).try_cast(number_type)
-    )
+    return _numbers(F.from_json(payload, f"`{field}` {_QUOTES}", _STRICT)[field], number_type)
+
+
+def parsed_payload(text: ColumnOrName) -> Column:
+    """``reports_success`` and ``quote_numbers`` from one pass over the text, as ``struct<success, quotes>``."""
+
+    def read(document: Column) -> Column:
+        success = F.to_json(document["success"]).eqNullSafe("true")
+        return F.struct(success.alias("success"), _numbers(document["quotes"], RATE).alias("quotes"))
+
+    return let(json_fields(text, "success", quotes=_QUOTES), read)
+
+
+def _numbers(quotes: Column, number_type: str) -> Column:
+    return F.transform_values(let(quotes, _last_value_per_key), lambda _, value: F.to_json(value).try_cast(number_type))
 
 
 def listed_dates(additional_info: ColumnOrName) -> Column:

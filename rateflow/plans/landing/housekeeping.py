@@ -1,64 +1,170 @@
 """Tidying the landing folders: purge failed payloads, archive processed files, expire old backups.
 
-No job here deletes or moves a file that it was given. Each takes the files as rows and writes its own copy of
-the folders as they should be afterwards, which the owner then puts in place of the old one. Writing a file
-twice does no harm, so a stopped job is simply run again.
+No job here deletes or moves a file that it was given. They work on a copy of their own, which consists of two
+tables: one takes in each version of a file once, and the other records what has befallen it since. Moving or
+dropping a file is therefore one short row, every step is one commit, and no file is opened twice.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.functions.dates import SECONDS_PER_DAY, moment, seconds_between
+from rateflow.functions.columns import or_default
+from rateflow.functions.dates import epoch_micros, moment
 from rateflow.functions.documents import as_text, payload_verdict
 from rateflow.operators.keyed import greatest_per_key
-from rateflow.plans.landing.load import is_payload_file, is_top_level
+from rateflow.operators.merge import FoldedTable, not_yet_in, union_all
+from rateflow.plans.landing.load import FILE_VERSION, is_payload_file, is_top_level
 from rateflow.sources.folders import FeedFolders
-from rateflow.sources.stored import StoredTable
-from rateflow.sources.workspace import materialize
+from rateflow.sources.stored import Batch, StoredTable, month_number, months_of, no_rows
+from rateflow.sources.workspace import materialize, temporary_steps
 
 BACKUP = "backup/"
 RETENTION_DAYS = 14
 
+_VERSION = "feed_id bigint, filename string, last_modified timestamp_ntz"
+_CONTENTS = f"{_VERSION}, arrival int, size bigint, verdict string, content binary"
+_FATES = f"{_VERSION}, step int, fate string, fate_time timestamp_ntz"
 
-def purge(files: DataFrame, copy: FeedFolders, quarantine: StoredTable) -> DataFrame:
-    """Leave payloads that report no success out of the copy and quarantine them; return each payload's verdict."""
-    judged = materialize(files.withColumn("verdict", F.when(is_payload_file(), payload_verdict(as_text("content")))))
-    verdict = F.col("verdict")
-    quarantine.replace(judged.where(verdict != "ok"))
-    copy.fill(judged.where(verdict.isNull() | (verdict == "ok")))
-    return judged.where(verdict.isNotNull()).select("feed_id", "path", verdict, (verdict == "ok").alias("kept"))
-
-
-def archive(files: DataFrame, copy: FeedFolders) -> DataFrame:
-    """In the copy, move every top-level file into ``backup/``, over one of the same name; return the listing."""
-    placed = files.withColumn("moved", is_top_level()).withColumn(
-        "path", F.when(F.col("moved"), F.concat(F.lit(BACKUP), "path")).otherwise(F.col("path"))
-    )
-    survivors = materialize(greatest_per_key(placed, ["feed_id", "path"], ["moved"]))
-    copy.fill(survivors)
-    return survivors
-
-
-def expire_backups(
-    files: DataFrame, copy: FeedFolders, run_time: datetime, retention_days: int = RETENTION_DAYS
-) -> DataFrame:
-    """Leave backups older than so many whole days out of the copy; report what each feed keeps and frees."""
-    is_backup = F.col("path").startswith(BACKUP)
-    expired = seconds_between("last_modified", moment(run_time)) >= (retention_days + 1) * SECONDS_PER_DAY
-    copy.fill(files.where(~(is_backup & expired)))
-    size = F.octet_length("content").cast("bigint")
-    return (
-        files.where(is_backup)
-        .groupBy("feed_id")
-        .agg(
-            F.count_if(expired).alias("expired_files"),
-            F.sum(F.when(expired, size).otherwise(0)).alias("expired_bytes"),
-            F.count_if(~expired).alias("kept_files"),
-            F.sum(F.when(~expired, size).otherwise(0)).alias("kept_bytes"),
-            F.min(F.when(~expired, F.col("last_modified"))).alias("oldest_kept"),
+
+class LandingCopy:
+    """The jobs' own copy of the landing folders, kept in ``folder``. Every step may be repeated after a stop."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        def table(name: str, schema: str, monthly_by: str | None = None) -> StoredTable:
+            return StoredTable(spark, f"{folder}/{name}", monthly_by, no_rows(spark, schema))
+
+        self.spark = spark
+        self.contents = table("contents", _CONTENTS, "last_modified")
+        self.fates = FoldedTable(table("fates", _FATES), lambda rows: greatest_per_key(rows, FILE_VERSION, ["step"]))
+        self.loads = table("loads", _VERSION)
+
+    def history(self) -> DataFrame:
+        """Every version ever read, under the ``filename`` it came by, with its last ``fate`` and its ``path`` now.
+
+        The fate is untouched, purged, archived, replaced or expired. The path is null for a file that is gone.
+        """
+        fate = or_default("fate", "untouched")
+        archived = F.concat(F.lit(BACKUP), "filename")
+        path = F.when(fate == "untouched", F.col("filename")).when(fate == "archived", archived)
+        read = self.contents.read().where(F.isnotnull("size"))
+        return read.join(self.fates.read(), list(FILE_VERSION), "left").withColumns({"fate": fate, "path": path})
+
+    def files(self) -> DataFrame:
+        """The part of the ``history`` that the folders hold now. ``FeedFolders.fill`` writes it out as files."""
+        return self.history().where(F.isnotnull("path"))
+
+    def quarantine(self) -> DataFrame:
+        """The purged files and those that can't be read, each with its ``verdict`` and any ``content``."""
+        history = self.history()
+        unreadable = self.contents.read().where(F.isnull("size")).join(history, list(FILE_VERSION), "left_anti")
+        return union_all([history.where("fate = 'purged'"), unreadable]).select(*FILE_VERSION, "verdict", "content")
+
+    def take_in(self, landing: FeedFolders | DataFrame, run_time: datetime) -> None:
+        """Copy what is new in the folders, or in a snapshot of them. No version that has been read is opened again.
+
+        A new version replaces the file at its path. One that can't be read is noted once and tried again next time.
+        """
+        version, is_first = ["feed_id", "path", "last_modified"], not self.contents.exists()
+        known = self.contents.read().withColumnRenamed("filename", "path")
+        was_read, has_failed = known.where(F.isnotnull("size")), known.where(F.isnull("size"))
+        if isinstance(landing, FeedFolders):
+            new = landing.read(landing.listing().join(was_read, version, "left_anti"))
+        else:
+            new = landing.join(was_read, version, "left_anti")
+        content = F.col("content").cast("binary")
+        verdict = F.when(content.isNull(), "unreadable").when(is_payload_file(), payload_verdict(as_text(content)))
+        arrival, size = F.lit(self.contents.version() + 1), F.octet_length(content).cast("bigint")
+        described = new.withColumns({"arrival": arrival, "size": size, "verdict": verdict, "content": content})
+        unreported = described.join(has_failed, [*version, "verdict"], "left_anti")
+        self.contents.append(unreported.withColumnRenamed("path", "filename"))
+        if not is_first:
+            files = self.files()
+            newest = files.groupBy("feed_id", "path").agg(F.max("arrival").alias("arrival"))
+            self._record(run_time, replaced=files.join(newest, newest.columns, "left_anti"))
+
+    def purge(self, run_time: datetime) -> DataFrame:
+        """Quarantine the top-level payloads that report no success, and return the last verdict on each payload."""
+        self._record(run_time, purged=self.files().where(is_top_level() & (F.col("verdict") != "ok")))
+        judged = self.contents.read().where(F.isnotnull("verdict")).groupBy("feed_id", F.col("filename").alias("path"))
+        return judged.agg(F.max_by("verdict", "arrival").alias("verdict")).withColumn("kept", F.col("verdict") == "ok")
+
+    def load(self, raw: StoredTable) -> None:
+        """Append the top-level payloads that report success to the raw table, unless it has them."""
+        payloads = self.files().where(is_top_level() & (F.col("verdict") == "ok"))
+        with temporary_steps(self.spark):
+            waiting = materialize(payloads.select(*FILE_VERSION))
+            new = materialize(not_yet_in(waiting, [raw], FILE_VERSION))
+            # The note comes first: once a file is in the raw table, a restart wouldn't take it for new.
+            self.loads.append(new)
+            stored = self.contents.read(self.contents.months_for(new)).where(F.isnotnull("size"))
+            texts = stored.select(*FILE_VERSION, as_text("content").alias("data"))
+            raw.append(texts.join(new, list(FILE_VERSION), "left_semi"))
+
+    def archive(self, run_time: datetime) -> DataFrame:
+        """Move every top-level file into ``backup/``, over one of the same name, and return the files afterwards."""
+        files = self.files()
+        moving = files.where(is_top_level())
+        places = moving.select("feed_id", F.concat(F.lit(BACKUP), "path").alias("path"))
+        step = self._record(run_time, archived=moving, replaced=files.join(places, places.columns, "left_semi"))
+        moved = F.col("step").eqNullSafe(step).alias("moved")
+        return self.files().select("feed_id", "path", "last_modified", "content", moved)
+
+    def expire(self, run_time: datetime, retention_days: int = RETENTION_DAYS) -> DataFrame:
+        """Drop the backups older than so many whole days, and report what each feed keeps and frees.
+
+        Once a whole month is past the retention, it is rewritten without the bytes of its expired and replaced files.
+        """
+        limit = moment(run_time - timedelta(days=retention_days + 1))
+        is_backup = F.col("path").startswith(BACKUP)
+        self._record(run_time, expired=self.files().where(is_backup & (F.col("last_modified") <= limit)))
+        has_expired = (F.col("fate") == "expired") & (F.col("fate_time") == moment(run_time))
+        backups = self.history().where(is_backup | has_expired)
+        self._free(backups.where(has_expired & (self.contents.month() < month_number(limit))))
+        return backups.groupBy("feed_id").agg(
+            *_files_and_bytes("expired", has_expired),
+            *_files_and_bytes("kept", ~has_expired),
+            F.min(F.when(~has_expired, F.col("last_modified"))).alias("oldest_kept"),
         )
-    )
+
+    def account(self) -> DataFrame:
+        """The ``history`` without the contents, and whether each version was ``loaded`` from this copy."""
+        loaded = self.loads.read().distinct().withColumn("loaded", F.lit(True))
+        joined = self.history().join(loaded, list(FILE_VERSION), "left")
+        return joined.select(*FILE_VERSION, or_default("loaded", False).alias("loaded"), "fate", "fate_time", "path")
+
+    def _record(self, run_time: datetime, **files_by_fate: DataFrame) -> int:
+        step = self.fates.parts.version() + 1
+        fates = (files.select(*FILE_VERSION, F.lit(fate).alias("fate")) for fate, files in files_by_fate.items())
+        self.fates.add(union_all(fates).withColumns({"step": F.lit(step), "fate_time": moment(run_time)}))
+        return step
+
+    def _free(self, expired: DataFrame) -> None:
+        gone = self.fates.read().select(*FILE_VERSION, F.col("fate").isin("expired", "replaced").alias("is_gone"))
+
+        def without_bytes(rows: DataFrame) -> DataFrame:
+            content = F.when(~or_default("is_gone", False), F.col("content"))
+            return rows.join(gone, list(FILE_VERSION), "left").withColumn("content", content).select(*rows.columns)
+
+        if months := months_of(expired, "last_modified"):
+            self.contents.rewrite(months, without_bytes)
+
+
+def _files_and_bytes(name: str, counts: Column) -> tuple[Column, Column]:
+    size = F.when(counts, F.col("size")).otherwise(0)
+    return F.count_if(counts).alias(f"{name}_files"), F.sum(size).alias(f"{name}_bytes")
+
+
+def run_cycle(landing: FeedFolders | DataFrame, copy: LandingCopy, raw: StoredTable, run_time: datetime) -> None:
+    """One night's work: take in, purge, load, archive and expire. A cycle that has ended isn't run again."""
+    cycle = Batch("landing cycle", epoch_micros(run_time))
+    if not copy.loads.has(cycle):
+        copy.take_in(landing, run_time)
+        copy.purge(run_time)
+        copy.load(raw)
+        copy.archive(run_time)
+        copy.expire(run_time)
+        copy.loads.append(no_rows(copy.spark, _VERSION), cycle)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.functions.documents import filename_date, quote_numbers, reports_success
-from rateflow.operators.keyed import greatest_per_key, with_new_ids
+from rateflow.functions.documents import filename_date, parsed_payload, reports_success
+from rateflow.operators.keyed import with_new_ids
 from rateflow.operators.merge import union_all
 from rateflow.plans.models.staging import pairs_of, rate_columns, with_known
 from rateflow.sources import schemas
 from rateflow.sources.stored import Batch, StoredTable, no_rows
-from rateflow.sources.workspace import materialize, temporary_steps
+from rateflow.sources.workspace import materialize
 
 FEED_DATE = ("feed_id", "date_val")
 # A table that follows the raw table records, as a batch of this writer, the version that it has caught up with.
@@ -23,69 +25,88 @@ def wide_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, "date_val", initial=no_rows(spark, schemas.WIDE))
 
 
+def _named_for_a_date(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("date_val", filename_date("filename")).where(F.col("date_val").isNotNull())
+
+
 def usable_payloads(raw: DataFrame) -> DataFrame:
     """The raw rows that are named for a date and report success, with that date as ``date_val``."""
-    named = raw.withColumn("date_val", filename_date("filename")).where(F.col("date_val").isNotNull())
-    return named.where(reports_success("data")).select(*FEED_DATE, "last_modified", "data")
+    return _named_for_a_date(raw).where(reports_success("data")).select(*FEED_DATE, "last_modified", "data")
 
 
-def newest_payloads(raw: DataFrame) -> DataFrame:
-    """Per feed and date, the usable payload that was modified last."""
-    return greatest_per_key(usable_payloads(raw), FEED_DATE, ["last_modified"])
+def newest_quotes(raw: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
+    """Per feed and date: ``last_modified`` and ``quotes`` of the usable payload that was modified last.
+
+    A payload in ``fetched`` has just come from the service, so it wins whatever time the others claim; such a row
+    ``is_fetched``. Each text is parsed once, where it is read, and only the parsed quotes are shuffled.
+    """
+    sources = {False: raw} if fetched is None else {False: raw, True: fetched}
+    files = union_all(rows.withColumn("is_fetched", F.lit(flag)) for flag, rows in sources.items())
+    rank = ("is_fetched", "last_modified")
+    # Generating the columns keeps the filter from parsing the text a second time.
+    parsed = _named_for_a_date(files).select(*FEED_DATE, *rank, F.inline(F.array(parsed_payload("data"))))
+    newest = F.max_by(F.struct(*rank, "quotes"), F.struct(*rank)).alias("newest")
+    return parsed.where("success").groupBy(*FEED_DATE).agg(newest).select(*FEED_DATE, "newest.*")
 
 
 def quotes_long(raw: DataFrame, currency_pairs: DataFrame) -> DataFrame:
     """One row per feed, date and pair that the date's newest payload quotes, whether the pair is known or not."""
-    quotes = newest_payloads(raw).select(
-        *FEED_DATE, F.explode(quote_numbers("data")).alias("pair", "rate"), F.col("last_modified").alias("updated_at")
+    quotes = newest_quotes(raw).select(
+        *FEED_DATE, F.explode("quotes").alias("pair", "rate"), F.col("last_modified").alias("updated_at")
     )
     return with_known(quotes, currency_pairs)
 
 
-def apply_payloads(wide: DataFrame, inserts: DataFrame, updates: DataFrame) -> DataFrame:
-    """The wide rows with parsed payloads applied; ``action`` records how each row last got its values.
-
-    An update overwrites all rates of every row of its feed and date that is older than it or has no time.
-    """
-    is_stale = F.expr("coalesce(updated_at < last_modified, last_modified IS NOT NULL)")
-    same_day = F.expr("old.feed_id = new.feed_id AND old.date_val = new.date_val")
-    kept = wide.alias("old").join(updates.alias("new"), same_day & is_stale, "left_anti")
-    # In a left join only the updates can be broadcast, however small Spark takes a few wide columns to be.
-    matched = wide.join(updates, list(FEED_DATE), "left")
-    updated = matched.where(is_stale).select("id", *updates.columns, F.lit("updated").alias("action"))
-    written = updated.unionByName(inserts.withColumn("action", F.lit("inserted"))).select(
-        "id",
-        *FEED_DATE,
-        rate_columns(F.col("quotes"), pairs_of(wide)),
-        F.col("last_modified").alias("updated_at"),
-        "action",
-    )
-    return union_all([kept, written])
+@dataclass(frozen=True)
+class WideChanges:
+    """The rows of ``newest_quotes`` that change a wide table: ``inserts``, which have new ids, and ``updates``."""
+
+    inserts: DataFrame
+    updates: DataFrame
+
+    def applied_to(self, wide: DataFrame) -> DataFrame:
+        """The wide rows afterwards, each with its ``action``: inserted, updated or kept.
+
+        An update overwrites all rates of every row of its feed and date that is older than it or has no time,
+        and one that has just been fetched overwrites the others too.
+        """
+        is_stale = F.expr("is_fetched OR coalesce(updated_at < last_modified, last_modified IS NOT NULL)")
+        same_day = F.expr("old.feed_id = new.feed_id AND old.date_val = new.date_val")
+        kept = wide.alias("old").join(self.updates.alias("new"), same_day & is_stale, "left_anti")
+        # In a left join only the updates can be broadcast, however small Spark takes a few wide columns to be.
+        matched = wide.join(self.updates, list(FEED_DATE), "left")
+        updated = matched.where(is_stale).select("id", *self.updates.columns, F.lit("updated").alias("action"))
+        written = updated.unionByName(self.inserts.withColumn("action", F.lit("inserted"))).select(
+            "id",
+            *FEED_DATE,
+            rate_columns(F.col("quotes"), pairs_of(wide)),
+            F.col("last_modified").alias("updated_at"),
+            "action",
+        )
+        return union_all([kept.withColumn("action", F.lit("kept")), written])
 
 
-def upsert_wide(table: StoredTable, raw: DataFrame, batch: Batch | None = None) -> None:
-    """Merge the newest payload of each feed and date into the stored wide table, in one commit.
+def upsert_wide(
+    table: StoredTable, raw: DataFrame, batch: Batch | None = None, fetched: DataFrame | None = None
+) -> WideChanges:
+    """Merge the ``newest_quotes`` of each feed and date into the stored wide table, in one commit.
 
-    Only payloads that change something have their quotes parsed, and only their months are rewritten. So
-    merging the same files again writes nothing.
+    Only the rows of changed dates are written, so merging the same files again writes nothing.
     """
-    if table.has(batch):
-        return
-    file_dates = raw.select(filename_date("filename").alias("date_val"))
+    arrived = raw if fetched is None else union_all([raw, fetched])
     stored = (
-        table.read(table.months_for(file_dates))
+        table.read(table.months_for(_named_for_a_date(arrived)))
         .groupBy(*FEED_DATE)
         .agg(F.min("updated_at").alias("oldest"), F.bool_or(F.isnull("updated_at")).alias("undated"))
     )
-    is_new = F.col("undated").isNull()
-    with temporary_steps(table.spark):
-        changes = materialize(
-            newest_payloads(raw)
-            .join(stored.hint("merge"), list(FEED_DATE), "left")
-            .where(is_new | F.col("undated") | (F.col("oldest") < F.col("last_modified")))
-            .select(*FEED_DATE, "last_modified", quote_numbers("data").alias("quotes"), is_new.alias("is_new"))
-        )
-        months = table.months_for(changes)
-        if months or batch or not table.exists():
-            inserts, updates = with_new_ids(changes.where("is_new"), table.read()), changes.where(~F.col("is_new"))
-            table.rewrite(months, lambda rows: apply_payloads(rows, inserts, updates), batch)
+    due = materialize(
+        newest_quotes(raw, fetched)
+        .join(stored.hint("merge"), list(FEED_DATE), "left")
+        .withColumn("is_new", F.isnull("undated"))
+        .where("is_new OR is_fetched OR undated OR oldest < last_modified")
+        .drop("oldest", "undated")
+    )
+    changes = WideChanges(with_new_ids(due.where("is_new"), table.read()), due.where("NOT is_new"))
+    if batch or not table.exists() or not due.isEmpty():
+        table.amend(due.select(*FEED_DATE), lambda rows: changes.applied_to(rows).drop("action"), batch)
+    return changes

@@ -5,13 +5,15 @@ The table ``landing_files`` is a snapshot of the landing folders; the jobs work
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.functions.columns import or_default
-from rateflow.plans.landing import housekeeping, load, payloads
+from rateflow.functions.dates import moment
+from rateflow.functions.documents import as_text
+from rateflow.plans.landing import load, payloads
+from rateflow.plans.landing.housekeeping import LandingCopy, run_cycle
 from rateflow.sources.catalog import DEFAULT_RUN_TIME, Catalog, output_folder, output_table
 from rateflow.sources.folders import FeedFolders
 
@@ -19,32 +21,51 @@ from rateflow.sources.folders import FeedFolders
 def load_landing_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load each new or rewritten payload file into the raw table, and return the appended rows."""
     catalog, target = Catalog(spark, folder), output_folder(spark, target)
-    snapshot, landing = catalog["landing_files"], FeedFolders(spark, f"{target}/landing")
+    landing = FeedFolders(spark, f"{target}/landing").restore(catalog["landing_files"])
     raw, quarantine = catalog.stored_copy("fx_raw", target), load.raw_table(spark, f"{target}/fx_raw_quarantine")
-    if landing.keeps_times:
-        return load.load_new_files(landing.restore(snapshot), raw, quarantine)
-    return load.load_snapshot(snapshot, raw, quarantine)
+    return load.load_new_files(landing, raw, quarantine)
 
 
-def purge_failed_payloads(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def _own_copy(spark: SparkSession, folder: str, target: str | None, name: str, run_time: datetime) -> LandingCopy:
+    copy = LandingCopy(spark, f"{output_folder(spark, target)}/{name}")
+    copy.take_in(Catalog(spark, folder)["landing_files"], run_time)
+    return copy
+
+
+def purge_failed_payloads(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Clear the landing folders of payloads that report no success, and return each payload's verdict."""
-    target = output_folder(spark, target)
-    copy, quarantine = FeedFolders(spark, f"{target}/landing_purged"), output_table(spark, target, "purged_payloads")
-    return housekeeping.purge(Catalog(spark, folder)["landing_files"], copy, quarantine)
+    return _own_copy(spark, folder, target, "landing_purged", run_time).purge(run_time)
 
 
-def archive_landing_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def archive_landing_files(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Move everything at the top of each landing folder into its backup folder, and list the result."""
-    copy = FeedFolders(spark, f"{output_folder(spark, target)}/landing_archived")
-    return housekeeping.archive(Catalog(spark, folder)["landing_files"], copy)
+    files = _own_copy(spark, folder, target, "landing_archived", run_time).archive(run_time)
+    return files.withColumn("content", as_text("content"))
 
 
 def expire_backup_files(
     spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Apply the 14-day retention to the backup folders, and report what each feed keeps and frees."""
-    copy = FeedFolders(spark, f"{output_folder(spark, target)}/landing_retained")
-    return housekeeping.expire_backups(Catalog(spark, folder)["landing_files"], copy, run_time)
+    return _own_copy(spark, folder, target, "landing_retained", run_time).expire(run_time)
+
+
+def nightly_landing_cycle(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Purge, load, archive and expire on the last two nights, and tell what became of every file."""
+    catalog, target = Catalog(spark, folder), output_folder(spark, target)
+    copy, raw = LandingCopy(spark, f"{target}/landing_copy"), catalog.stored_copy("fx_raw", target)
+    files, night_before = catalog["landing_files"], run_time - timedelta(days=1)
+    landed_later = load.is_top_level() & (F.col("last_modified") >= moment(night_before))
+    run_cycle(files.where(~landed_later), copy, raw, night_before)
+    run_cycle(files, copy, raw, run_time)
+    cycle = F.when(F.col("fate_time") < moment(run_time), 1).when(F.isnotnull("fate_time"), 2)
+    return copy.account().select("feed_id", F.col("filename").alias("path"), "loaded", "fate", cycle.alias("cycle"))
 
 
 def raw_quotes_long(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -55,10 +76,9 @@ def raw_quotes_long(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def wide_rates_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge the loaded payloads into the wide table, and show what became of each row."""
+    """Merge the loaded payloads into the wide table, and show what this run did to each row."""
     catalog = Catalog(spark, folder)
     table = catalog.stored_copy("cv_exchange_rates", output_folder(spark, target))
-    payloads.upsert_wide(table, catalog["fx_raw"])
-    action = or_default("action", "kept")
-    old_id = F.when(action != "inserted", F.col("id")).alias("old_id")
-    return table.read().select(old_id, "feed_id", "date_val", "usdmxn", "usdeur", "updated_at", action.alias("action"))
+    before = table.read().select("id", "feed_id", "date_val", "usdmxn", "usdeur", "updated_at")
+    after = payloads.upsert_wide(table, catalog["fx_raw"]).applied_to(before)
+    return after.withColumn("id", F.when(F.col("action") != "inserted", F.col("id"))).withColumnRenamed("id", "old_id")

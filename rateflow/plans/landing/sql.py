@@ -75,6 +75,26 @@ SELECT feed_id, count(*) FILTER (expired) AS expired_files, sum(if(expired, size
 FROM backups GROUP BY feed_id
 """
 
+NIGHTLY_LANDING_CYCLE = f"""
+WITH files AS (
+    SELECT *, CASE WHEN path NOT LIKE '%/%' THEN if(last_modified < '2025-07-15', 1, 2) END AS handled_in,
+           {IS_PAYLOAD_FILE} AND NOT {reports_success("content")} AS purged,
+           {IS_PAYLOAD_FILE} AND NOT purged AS passed,
+           CASE WHEN path LIKE '%/%' AND NOT starts_with(path, 'backup/') THEN NULL
+                WHEN last_modified <= '2025-06-30' THEN 1 WHEN last_modified <= '2025-07-01' THEN 2 END AS expired_in
+    FROM landing_files
+),
+successors AS (
+    SELECT feed_id, 'backup/' || path AS path, handled_in AS replaced_in FROM files WHERE handled_in > 0 AND NOT purged
+),
+known AS (SELECT DISTINCT feed_id, filename AS path, last_modified, true AS in_raw FROM fx_raw)
+SELECT feed_id, path, passed AND in_raw IS NULL AS loaded,
+       CASE WHEN purged THEN 'purged' WHEN replaced_in <= coalesce(expired_in, 2) THEN 'replaced'
+            WHEN expired_in > 0 THEN 'expired' WHEN handled_in > 0 THEN 'archived' ELSE 'untouched' END AS fate,
+       CASE fate WHEN 'replaced' THEN replaced_in WHEN 'expired' THEN expired_in ELSE handled_in END AS cycle
+FROM files LEFT JOIN successors USING (feed_id, path) LEFT JOIN known USING (feed_id, path, last_modified)
+"""
+
 RAW_QUOTES_LONG = f"""
 WITH {PAYLOADS}
 SELECT feed_id, date_val, pair, {number("value")} AS rate, last_modified AS updated_at,

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import differs
-from rateflow.functions.documents import quote_numbers
 from rateflow.operators.merge import union_all
 from rateflow.operators.skew import lookup
 from rateflow.plans.extract.requests import COMPLETED, PROCESS_DATE, by_date, with_dates
 from rateflow.plans.landing.load import as_raw
-from rateflow.plans.landing.payloads import FEED_DATE, newest_payloads, usable_payloads
+from rateflow.plans.landing.payloads import FEED_DATE, newest_quotes, usable_payloads
 from rateflow.plans.models.staging import filled_cells, pair_is_in
 from rateflow.sources.schemas import DECLARED_PAIRS
 
@@ -70,8 +69,8 @@ def raw_against_wide(raw: DataFrame, wide: DataFrame) -> DataFrame:
     A wide row is cut down to its filled cells before the join, and only cells that differ become rows. It is a
     left join, so that Spark never broadcasts the wide rows; those without a payload have nothing to compare.
     """
-    quotes = F.coalesce(quote_numbers("data"), F.create_map())
-    payloads = newest_payloads(raw).select(*FEED_DATE, quotes.alias("quotes"))
+    quotes = F.coalesce("quotes", F.create_map())
+    payloads = newest_quotes(raw).select(*FEED_DATE, quotes.alias("quotes"))
     rows = wide.select("id", *FEED_DATE, F.map_from_entries(filled_cells(DECLARED_PAIRS)).alias("cells"))
     both_sides = F.map_zip_with(
         "quotes", "cells", lambda _, quoted, stored: F.struct(quoted.alias("raw_rate"), stored.alias("wide_rate"))

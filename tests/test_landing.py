@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from rateflow.plans.landing import housekeeping, load, payloads, queries, sql
+from rateflow.plans.landing import load, payloads, queries, sql
+from rateflow.plans.landing.housekeeping import LandingCopy, run_cycle
 from rateflow.sources import schemas
 from rateflow.sources.folders import FeedFolders
 from rateflow.sources.stored import StoredTable
 from tests.support import assert_same, files_in, frame, payload, put_file, rows_of, run_sql, stopped_before_commit
 
+NIGHT = datetime(2025, 7, 16)
 GOOD, REFUSAL = payload(USDMXN=18.5), payload(False)
 # Deliberately damaged files, made up for these tests.
 CUT_OFF, NOT_TEXT = GOOD[:-1], b"\xff\xfe{}"
@@ -36,6 +38,11 @@ def quarantine(spark, target):
     return load.raw_table(spark, f"{target}/quarantine")
 
 
+@pytest.fixture
+def copy(spark, target):
+    return LandingCopy(spark, f"{target}/copy")
+
+
 def put_files(root, files):
     for path, content in files.items():
         put_file(root / path, content)
@@ -73,53 +80,113 @@ def test_a_stopped_load_neither_loses_nor_repeats_a_file(root, landing, raw, qua
     assert rows_of(quarantine.read(), "filename") == [("b.json",)]
 
 
-def test_a_snapshot_loads_alike_where_file_times_cannot_be_set(spark, odd, monkeypatch):
-    monkeypatch.setattr(FeedFolders, "keeps_times", False)
-    assert_same(queries.load_landing_files(spark, odd), run_sql(sql.LOAD_LANDING_FILES, odd))
+@pytest.mark.usefixtures("without_file_times")
+def test_a_snapshot_loads_alike_from_a_folder_where_file_times_cannot_be_set(spark, odd, target):
+    assert_same(queries.load_landing_files(spark, odd, target), run_sql(sql.LOAD_LANDING_FILES, odd))
+    assert list(Path(target).glob("landing/*/*.json"))
 
 
-def test_purge_keeps_successes_and_strays_and_quarantines_the_rest(spark, root, landing, target):
+def test_purge_keeps_successes_and_strays_and_quarantines_the_rest(spark, root, landing, copy, tmp_path):
     kept = {"1/good.json": GOOD, "1/backup/refused.json": REFUSAL, "1/cut.json.tmp": CUT_OFF}
     put_files(root, kept | {"1/refused.json": REFUSAL, "1/silent.json": "{}", "1/binary.json": NOT_TEXT})
-    copy, removed = FeedFolders(spark, f"{target}/copy"), StoredTable(spark, f"{target}/removed")
-    housekeeping.purge(landing.read(), copy, removed)
-    assert files_in(f"{target}/copy") == kept
-    verdicts = dict(rows_of(removed.read(), "verdict content"))
-    assert verdicts == {"bad_json": NOT_TEXT, "failed": REFUSAL.encode(), "no_flag": b"{}"}
+    for attempt in ("first", "again"):
+        copy.take_in(landing, NIGHT)
+        copy.purge(NIGHT)
+        FeedFolders(spark, f"{tmp_path}/{attempt}").fill(copy.files())
+        assert files_in(tmp_path / attempt) == kept
+        verdicts = rows_of(copy.quarantine(), "verdict content")
+        assert verdicts == [("bad_json", NOT_TEXT), ("failed", REFUSAL.encode()), ("no_flag", b"{}")]
     assert (root / "1/refused.json").exists()
-    housekeeping.purge(copy.read(), FeedFolders(spark, f"{target}/again"), removed)
-    assert files_in(f"{target}/again") == kept
 
 
-def test_archive_finishes_a_stopped_move_and_keeps_bytes_and_times(spark, root, landing, target):
+def test_an_unreadable_file_is_reported_once_and_taken_in_when_it_can_be_read(spark, copy, raw):
+    def files(content):
+        rows = [("a.json", GOOD), ("b.json", content), ("backup/c.json", None)]
+        return frame(spark, schemas.FILES, [(1, path, "2025-07-10", own) for path, own in rows])
+
+    for day in (16, 17):
+        run_cycle(files(None), copy, raw, datetime(2025, 7, day))
+        reported = rows_of(copy.quarantine(), "filename verdict")
+        assert reported == [("b.json", "unreadable"), ("backup/c.json", "unreadable")]
+    run_cycle(files(GOOD), copy, raw, datetime(2025, 7, 18))
+    assert rows_of(copy.quarantine(), "filename") == [("backup/c.json",)]
+    assert rows_of(raw.read(), "filename") == [("a.json",), ("b.json",)]
+
+
+def test_archive_finishes_a_stopped_move_and_keeps_bytes_and_times(spark, root, landing, copy, tmp_path):
     put_files(root, {"1/a.json": "top", "1/old/a.json": "stays", "2/backup/a.json": "other feed", "2/b": NOT_TEXT})
     put_file(root / "1/backup/a.json", "newer, but replaced", modified="2025-07-12 12:00")
-    put_file(Path(target) / "1/old/a.json", "stays")
-    copy = FeedFolders(spark, target)
-    housekeeping.archive(landing.read(), copy)
-    assert rows_of(copy.read()) == [
+    copy.take_in(landing, NIGHT)
+    with stopped_before_commit("fates"):
+        copy.archive(NIGHT)
+    exported = FeedFolders(spark, f"{tmp_path}/exported")
+    exported.fill(copy.archive(NIGHT))
+    assert rows_of(exported.read()) == [
         (1, "backup/a.json", "2025-07-10 12:00:00", b"top"),
         (1, "old/a.json", "2025-07-10 12:00:00", b"stays"),
         (2, "backup/a.json", "2025-07-10 12:00:00", b"other feed"),
         (2, "backup/b", "2025-07-10 12:00:00", NOT_TEXT),
     ]
-    assert housekeeping.archive(copy.read(), FeedFolders(spark, f"{target}-again")).where("moved").isEmpty()
+    assert copy.archive(NIGHT).where("moved").isEmpty()
 
 
-def test_tidying_a_folder_into_itself_is_refused(root, landing):
+def test_exporting_into_the_landing_folder_is_refused(root, landing, copy):
     put_files(root, {"1/a.json": GOOD})
+    copy.take_in(landing, NIGHT)
     with pytest.raises(FileExistsError):
-        housekeeping.archive(landing.read(), landing)
+        landing.fill(copy.archive(NIGHT))
     assert files_in(root) == {"1/a.json": GOOD}
 
 
-def test_backups_expire_after_fifteen_whole_days(spark, root, landing, target):
+def test_backups_expire_after_fifteen_whole_days_and_past_months_give_up_their_bytes(root, landing, copy):
     put_file(root / "1/backup/expired", "día", modified="2025-07-01 00:00:00")
     put_file(root / "1/backup/kept", "k", modified="2025-07-01 00:00:01")
     put_file(root / "1/top", "t", modified="2020-01-01 00:00:00")
-    report = housekeeping.expire_backups(landing.read(), FeedFolders(spark, target), datetime(2025, 7, 16))
-    assert rows_of(report) == [(1, 1, 4, 1, 1, "2025-07-01 00:00:01")]
-    assert files_in(target) == {"1/backup/kept": "k", "1/top": "t"}
+    put_file(root / "2/backup/ancient", "a", modified="2020-01-01 00:00:00")
+    copy.take_in(landing, NIGHT)
+    assert rows_of(copy.expire(NIGHT)) == [(1, 1, 4, 1, 1, "2025-07-01 00:00:01"), (2, 1, 1, 0, 0, None)]
+    assert rows_of(copy.files(), "path content") == [("backup/kept", b"k"), ("top", b"t")]
+    assert rows_of(copy.contents.read([202001]), "filename content") == [("backup/ancient", None), ("top", b"t")]
+
+
+def test_a_second_night_opens_only_new_files_and_loads_a_rewritten_one(root, landing, copy, raw):
+    put_files(root, {"1/a.json": GOOD, "1/b.json": REFUSAL, "1/backup/c.json": "as first read", "1/old/d": "one"})
+    run_cycle(landing, copy, raw, NIGHT)
+    # This changes the content but not the time, so only opening the file again would show it.
+    put_file(root / "1/backup/c.json", "opened again")
+    for path, content in {"1/a.json": payload(USDMXN=19), "1/old/d": "two"}.items():
+        put_file(root / path, content, modified="2025-07-16 12:00")
+    run_cycle(landing, copy, raw, datetime(2025, 7, 17))
+    assert rows_of(copy.files(), "path content") == [
+        ("backup/a.json", payload(USDMXN=19).encode()),
+        ("backup/c.json", b"as first read"),
+        ("old/d", b"two"),
+    ]
+    assert rows_of(raw.read(), "data") == [(GOOD,), (payload(USDMXN=19),)]
+    assert rows_of(copy.contents.written_since(1), "filename") == [("a.json",), ("old/d",)]
+
+
+def test_every_file_meets_its_fate_however_often_the_cycles_are_stopped(spark, tables, target):
+    fates = [
+        ("backup/late.json", "2025-06-30", "", False, "expired", 1),
+        ("backup/new.json", "2025-06-30", "", False, "replaced", 1),
+        ("backup/refused.json", "2025-07-02", "", False, "untouched", None),
+        ("known.json", "2025-07-01", GOOD, False, "expired", 2),
+        ("late.json", "2025-07-15", GOOD, True, "archived", 2),
+        ("new.json", "2025-07-14", GOOD, True, "archived", 1),
+        ("note.JSON", "2025-07-14", "", False, "archived", 1),
+        ("old/new.json", "2020-01-01", GOOD, False, "untouched", None),
+        ("refused.json", "2025-07-15", REFUSAL, False, "purged", 2),
+    ]
+    tables.put("landing_files", [(1, *file[:3]) for file in fates])
+    tables.put("fx_raw", [(1, "known.json", "2025-07-01", GOOD)])
+    for table, version in (("fx_raw", 1), ("fates", 4), ("fx_raw", 3)):
+        with stopped_before_commit(table, version):
+            queries.nightly_landing_cycle(spark, tables.folder, target)
+    result = queries.nightly_landing_cycle(spark, tables.folder, target)
+    assert rows_of(result) == [(1, file[0], *file[3:]) for file in fates]
+    loaded = rows_of(StoredTable(spark, f"{target}/fx_raw").read(), "filename")
+    assert loaded == [("known.json",), ("late.json",), ("new.json",)]
 
 
 def test_a_path_in_the_data_cannot_lead_out_of_its_folder(spark, landing, tmp_path):
@@ -150,3 +217,20 @@ def test_upsert_overwrites_all_rates_of_older_rows_and_then_has_nothing_to_do(sp
         (7, 3, 3, None, "2025-07-03"),
         (8, None, 322, None, "2025-08-02"),
     ]
+
+
+def test_each_upsert_reports_its_own_changes_and_writes_only_their_days(spark, tables, target):
+    tables.put("cv_exchange_rates", [(7, 1, "2025-07-01", 17, None)], "id feed_id date_val usdmxn updated_at")
+    files = [(1, f"2025-07-0{day}.json", f"2025-07-0{day} 20:00", payload(USDMXN=day)) for day in (1, 2, 3)]
+    tables.put("fx_raw", files[:2])
+    first = queries.wide_rates_upsert(spark, tables.folder, target)
+    assert rows_of(first, "usdmxn old_id action") == [(1, 7, "updated"), (2, None, "inserted")]
+    wide = StoredTable(spark, f"{target}/cv_exchange_rates")
+    earlier_files = wide.read().inputFiles()
+    tables.put("fx_raw", files)
+    second = queries.wide_rates_upsert(spark, tables.folder, target)
+    assert rows_of(second, "usdmxn old_id action") == [(1, 7, "kept"), (2, 8, "kept"), (3, None, "inserted")]
+    assert rows_of(wide.read(), "date_val usdmxn updated_at") == rows_of(second, "date_val usdmxn updated_at")
+    assert wide.read().columns == tables.catalog["cv_exchange_rates"].columns
+    assert set(earlier_files) < set(wide.read().inputFiles())
+    assert rows_of(wide.written_since(1), "date_val") == [("2025-07-03",)]
