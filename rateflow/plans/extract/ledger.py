@@ -17,6 +17,7 @@ from rateflow.operators.skew import lookup
 from rateflow.plans.extract.requests import (
     COMPLETED,
     FAILED,
+    PENDING_STATUSES,
     PROCESS_DATE,
     UNTRACKED,
     by_date,
@@ -24,9 +25,6 @@ from rateflow.plans.extract.requests import (
     with_verdict,
 )
 
-# The date lists of a request's status record, and the name each goes by once it is taken apart again.
-BUCKETS = {"completed_dates": COMPLETED, "failed_dates": FAILED, "other_dates": "Other", "untracked_dates": UNTRACKED}
-
 
 def _by_rate_date(ledger: DataFrame) -> DataFrame:
     return ledger.withColumnRenamed("extract_date", "rate_date")
@@ -81,22 +79,31 @@ def status_buckets(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     def dates_where(condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.col("rate_date"))))
 
-    conditions = (F.col("any_completed"), F.col("any_failed"), F.col("any_other"), ~F.col("tracked"))
+    lists = {f"{kind}_dates": F.col(f"any_{kind}") for kind in ("completed", "failed", "other")}
+    lists["untracked_dates"] = ~F.col("tracked")
     return (
         with_ledger_state(by_date(requests, keep_empty=True), ledger)
         .groupBy(F.col("id").alias("request_id"))
-        .agg(*(dates_where(condition).alias(name) for name, condition in zip(BUCKETS, conditions)))
+        .agg(*(dates_where(condition).alias(name) for name, condition in lists.items()))
     )
 
 
-def explode_buckets(buckets: DataFrame) -> DataFrame:
-    """Take status records apart into one work item per request, date and ``initial_status``."""
-    lists = F.create_map(*(part for name, label in BUCKETS.items() for part in (F.lit(label), F.col(name))))
-    return buckets.select("request_id", F.explode(lists).alias("initial_status", "dates")).select(
-        "request_id", F.explode("dates").alias("requested_date"), "initial_status"
+def status_maps(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each request with dates, ``dates_by_status``: a map from each ledger status, as it is, to its dates."""
+    lists = date_statuses(requests, ledger).groupBy("request_id", "initial_status")
+    return (
+        lists.agg(F.sort_array(F.collect_list("requested_date")).alias("dates"))
+        .groupBy("request_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("initial_status", "dates"))).alias("dates_by_status"))
     )
 
 
+def work_items(records: DataFrame) -> DataFrame:
+    """Take ``status_maps`` apart into one work item per request, date and ``initial_status``."""
+    lists = records.select("request_id", F.explode("dates_by_status").alias("initial_status", "dates"))
+    return lists.select("request_id", F.explode("dates").alias("requested_date"), "initial_status")
+
+
 def record_outcomes(ledger: DataFrame, outcomes: DataFrame, run_time: datetime) -> DataFrame:
     """The ledger after a run, given one row per request and date with ``tracked`` and ``succeeded``.
 
@@ -136,15 +143,19 @@ def verdicts_from_ledger(requests: DataFrame, ledger: DataFrame, run_time: datet
 def stuck_dates(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """The dates that the requests wait for and that no run of them can ever mark as done.
 
-    A run updates only a request's own rows. An unfinished row of any other request therefore stays for good,
-    and its date is fetched again whenever it is asked for. ``blocking_rows`` counts such rows.
+    A run updates only the rows of the requests it accepts: the daily job those that are pending, and the counted
+    job those without an unknown status in the ledger. An unfinished row of any other request therefore stays, and
+    its date is fetched again whenever it is asked for. ``blocking_rows`` counts such rows.
     """
     dates = by_date(requests)
+    counted_only = by_date(requests.where(~F.col("status").isin(*PENDING_STATUSES)))
+    refused = with_ledger_state(counted_only, ledger).where("any_other").select("id")
+    updated = dates.join(refused, "id", "left_anti").withColumnRenamed("id", "request_id")
     waiting = dates.groupBy(*PROCESS_DATE).agg(F.count("*").alias("waiting_requests"))
     return (
         _by_rate_date(ledger)
         .where(F.col("status") != COMPLETED)
-        .join(dates.withColumnRenamed("id", "request_id"), ["request_id", "rate_date"], "left_anti")
+        .join(updated, ["request_id", "rate_date"], "left_anti")
         .groupBy(*PROCESS_DATE)
         .agg(F.count("*").alias("blocking_rows"), F.min("request_id").alias("first_blocking_request"))
         .join(waiting, list(PROCESS_DATE))

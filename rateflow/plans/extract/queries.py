@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.plans.extract import ledger, planning, reports, requests
+from rateflow.operators.skew import lookup
+from rateflow.plans.extract import catch_up, ledger, planning, repair, reports, requests
 from rateflow.plans.extract.run import COUNTED, ExtractRun
 from rateflow.sources.catalog import DEFAULT_RUN_TIME, Catalog, output_folder, output_table
 from rateflow.sources.workspace import materialize
@@ -57,6 +58,27 @@ def extract_run_counted(
     )
 
 
+def request_intake_runs(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME, days: int = 3
+) -> DataFrame:
+    """Run the extract job on each of the last days, and tell when and how often each request was taken."""
+    catalog, target = Catalog(spark, folder), output_folder(spark, target)
+    taken = catch_up.run_in_turn(catalog, target, [run_time - timedelta(back) for back in reversed(range(days))])
+    runs = taken.groupBy("id").agg(F.count("*").alias("runs"), F.min("run_time").alias("first_run_at"))
+    afterwards = catalog.kept_in(target)["ct_request_info"].drop("additional_info")
+    return afterwards.join(runs, "id", "left").fillna({"runs": 0})
+
+
+def repair_date_ledger(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Close the ledger's dates whose data is there, reopen those whose data is lost, and return the ledger."""
+    catalog, target = Catalog(spark, folder), output_folder(spark, target)
+    rows = repair.repair(catalog, target, run_time).drop("record_count", "ts_requested")
+    statuses = catalog.kept_in(target)["ct_request_info"].select("id", "status").toDF("request_id", "request_status")
+    return lookup(rows, statuses, ["request_id"])
+
+
 def pending_requests(
     spark: SparkSession,
     folder: str,
@@ -84,7 +106,8 @@ def request_status_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_work_items(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the status records of the open requests into one work item per date and status."""
-    return ledger.explode_buckets(request_status_buckets(spark, folder))
+    catalog = Catalog(spark, folder)
+    return ledger.work_items(ledger.status_maps(_open_requests(catalog), catalog["ct_extracted_dates"]))
 
 
 def fetch_work_list(spark: SparkSession, folder: str) -> DataFrame:

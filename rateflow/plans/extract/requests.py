@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,6 +15,9 @@ from rateflow.functions.documents import listed_dates
 from rateflow.operators.keyed import with_new_ids
 from rateflow.operators.skew import lookup
 from rateflow.sources.stored import Batch, StoredTable
+from rateflow.sources.workspace import materialize, temporary_steps
+
+logger = logging.getLogger(__name__)
 
 REQUESTED = "Requested"
 COMPLETED = "Completed"
@@ -101,6 +105,24 @@ def file_requests(table: StoredTable, wanted: DataFrame, run_time: datetime) ->
     return new
 
 
+def take_in_requests(table: StoredTable, source: DataFrame) -> None:
+    """Append the requests of the source whose ids the stored table doesn't have. Stored requests never change.
+
+    An id that the source uses for another request than the table does is logged, as that request is never served.
+    """
+    if not table.exists():
+        return
+    content = F.xxhash64("process_name", "additional_info")
+    stored = table.read().select("id", content.alias("stored_content"))
+    with temporary_steps(table.spark):
+        unlike = materialize(source.join(stored.hint("merge"), "id", "left").where(differs("stored_content", content)))
+        count, clashes = unlike.agg(F.count("*"), F.count("stored_content")).first()
+        if clashes:
+            logger.warning("%d requests in the source have the ids of other requests in %s.", clashes, table.path)
+        if count > clashes:
+            table.append(unlike.where(F.isnull("stored_content")).drop("stored_content"))
+
+
 def store_verdicts(table: StoredTable, verdicts: DataFrame, batch: Batch | None = None) -> None:
     """Write the changed verdicts into the stored request table. All other rows and columns stay.
 
@@ -114,6 +136,5 @@ def store_verdicts(table: StoredTable, verdicts: DataFrame, batch: Batch | None
         current = F.coalesce("verdict", F.struct(*columns))
         return joined.withColumns({name: current[name] for name in columns}).select(*requests.columns)
 
-    months = table.months_for(changed)
-    if months or batch or not table.exists():
-        table.rewrite(months, with_changes, batch)
+    if batch or not table.exists() or not changed.isEmpty():
+        table.amend(changed.select("id", "ts_requested"), with_changes, batch)

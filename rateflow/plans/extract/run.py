@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -23,17 +23,20 @@ from rateflow.plans.extract.requests import (
     count_dates,
     pull_requests,
     store_verdicts,
+    take_in_requests,
     with_verdict,
 )
 from rateflow.session import side_by_side
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.folders import FeedFolders
+from rateflow.sources.locations import Location
 from rateflow.sources.service import RateService
 from rateflow.sources.stored import Batch, StoredTable, no_rows
 from rateflow.sources.workspace import materialize, temporary_steps
 
 LANDED = "landed"
 
+_JOURNAL_TIME = "%Y%m%dT%H%M%S.%f"
 _REQUEST_COLUMNS = ("status", "ts_requested", "ts_completed", "problem")
 
 
@@ -79,11 +82,21 @@ class Decisions:
     verdicts: DataFrame
     nothing_pending: bool = False
 
+    def payloads(self) -> DataFrame:
+        """``feed_id, path, last_modified, content`` of the files that land."""
+        return self.files.where(F.col("outcome") == LANDED).select("feed_id", "path", "last_modified", "content")
 
-def recorded_answers(wanted: DataFrame, responses: DataFrame) -> DataFrame:
-    """The ``http_status`` and ``body`` of the latest response for each wanted process and date; null without one."""
-    answers = lookup(responses, wanted, PROCESS_DATE, "left_semi")
-    return wanted.join(greatest_per_key(answers, PROCESS_DATE, ATTEMPT_ORDER), list(PROCESS_DATE), "left")
+
+@dataclass(frozen=True)
+class RecordedService:
+    """Stands in for a rate service with a table of its earlier ``responses``."""
+
+    responses: DataFrame
+
+    def call(self, wanted: DataFrame) -> DataFrame:
+        """Add ``http_status`` and ``body`` of the latest response for each process and date; null without one."""
+        answers = lookup(self.responses, wanted, PROCESS_DATE, "left_semi")
+        return wanted.join(greatest_per_key(answers, PROCESS_DATE, ATTEMPT_ORDER), list(PROCESS_DATE), "left")
 
 
 def as_files(answers: DataFrame, feeds: DataFrame, run_time: datetime) -> DataFrame:
@@ -117,13 +130,24 @@ def request_verdicts(dates: DataFrame, files: DataFrame, run_time: datetime, cou
     return with_verdict(requests, accepted, run_time, counted)
 
 
+def runs_unseen_by(table: StoredTable, target: str) -> Iterator[tuple[Batch, Decisions]]:
+    """The decisions in the journals below ``target``, of the runs whose batches a table hasn't taken yet."""
+    for name in sorted(Location(table.spark, f"{target}/runs").names()):
+        writer, _, time = name.rpartition("-")
+        batch = Batch(writer, epoch_micros(datetime.strptime(time, _JOURNAL_TIME)))
+        files, verdicts = (StoredTable(table.spark, f"{target}/runs/{name}/{part}") for part in ("files", "verdicts"))
+        if not table.has(batch) and verdicts.exists():
+            yield batch, Decisions(files.read(), verdicts.read())
+
+
 class ExtractRun:
     """One run of the extract job. Without a ``service`` to call, it takes the answers from the recorded responses.
 
-    The control tables are kept below ``target``, starting from those in the catalog. A run first decides
-    everything from the tables as they are and writes that to a journal under its run time; then it lands the
-    files, updates the ledger and last gives the verdicts. A restart with the same run time finds the journal
-    and the steps already committed, and so ends exactly like a run that never stopped.
+    The control tables are kept below ``target``, starting from those in the catalog, and each run takes in the
+    requests that have been added to the catalog since. It then decides everything from the tables as they are and
+    writes that to a journal under its run time; then it lands the files, updates the ledger and last gives the
+    verdicts. A restart with the same run time finds the journal and the steps already committed, and so ends
+    exactly like a run that never stopped.
     """
 
     def __init__(
@@ -134,12 +158,12 @@ class ExtractRun:
         rules: ExtractRules = DAILY,
         landing_folder: str | None = None,
         error_folder: str | None = None,
-        service: RateService | None = None,
+        service: RateService | RecordedService | None = None,
     ) -> None:
         self.spark = spark = catalog.spark
         self.catalog, self.run_time, self.rules, self.service = catalog, run_time, rules, service
         self.batch = Batch(f"extract-{rules.name}", epoch_micros(run_time))
-        self.journal = f"{target}/runs/{self.batch.writer}-{naive_utc(run_time):%Y%m%dT%H%M%S.%f}"
+        self.journal = f"{target}/runs/{self.batch.writer}-{naive_utc(run_time):{_JOURNAL_TIME}}"
         self.requests = catalog.stored_copy("ct_request_info", target)
         self.ledger = catalog.stored_copy("ct_extracted_dates", target)
         self.landing = FeedFolders(spark, landing_folder or f"{target}/landing")
@@ -156,12 +180,17 @@ class ExtractRun:
         self.update_requests(decisions)
         return decisions
 
+    def is_overtaken(self) -> bool:
+        """Whether it is too late for this run: it has decided nothing, and a later one has updated the ledger."""
+        return self.ledger.has(self.batch) and not self._verdicts.exists()
+
     def decide(self) -> Decisions:
         """Work out the files and verdicts, or take them from the journal of a stopped run."""
         if self._verdicts.exists():
             return Decisions(self._files.read(), self._verdicts.read())
-        if self.ledger.has(self.batch):
+        if self.is_overtaken():
             raise ValueError(f"{self.ledger.path} already holds a run at or after {self.run_time}.")
+        take_in_requests(self.requests, self.catalog["ct_request_info"])
         with temporary_steps(self.spark):
             dates = materialize(self._requested_dates())
             if dates.isEmpty():
@@ -175,7 +204,7 @@ class ExtractRun:
         """Write payloads to the landing folder and error texts to their own, where they can replace no payload."""
         if decisions.nothing_pending or self.ledger.has(self.batch):
             return
-        self.landing.write(decisions.files.where(F.col("outcome") == LANDED))
+        self.landing.write(decisions.payloads())
         if self.rules.write_error_files:
             self.errors.write(decisions.files.where(F.col("outcome") != LANDED).fillna({"content": ""}))
 
@@ -192,8 +221,8 @@ class ExtractRun:
         outcomes = decisions.verdicts.select("id", "process_name", "ts_requested", F.inline("outcomes"))
         if not self.rules.record_skipped_dates:
             outcomes = outcomes.where(~F.col("done"))
-        months = self.ledger.months_for(outcomes.withColumnRenamed("rate_date", "extract_date"))
-        self.ledger.rewrite(months, lambda rows: record_outcomes(rows, outcomes, self.run_time), self.batch)
+        own_rows = outcomes.select(F.col("id").alias("request_id"), F.col("rate_date").alias("extract_date"))
+        self.ledger.amend(own_rows, lambda rows: record_outcomes(rows, outcomes, self.run_time), self.batch)
 
     def update_requests(self, decisions: Decisions) -> None:
         """Give the requests their verdicts in one commit."""
@@ -202,7 +231,10 @@ class ExtractRun:
 
     def _requested_dates(self) -> DataFrame:
         pulled = pull_requests(self.requests.read(), self.catalog["rate_feeds"], self.rules.statuses)
-        dates = with_ledger_state(by_date(pulled, *_REQUEST_COLUMNS, keep_empty=True), self.ledger.read())
+        dates = materialize(by_date(pulled, *_REQUEST_COLUMNS, keep_empty=True))
+        asked = dates.select("process_name", F.col("rate_date").alias("extract_date")).distinct()
+        ledger = lookup(self.ledger.read(self.ledger.months_for(asked)), asked, asked.columns, "left_semi")
+        dates = with_ledger_state(dates, ledger)
         if self.rules.refuse_unknown_ledger_status:
             unknown = F.bool_or("any_other").over(Window.partitionBy("id"))
             dates = dates.withColumn("problem", F.when(unknown, "unknown_ledger_status").otherwise(F.col("problem")))
@@ -211,7 +243,7 @@ class ExtractRun:
     def _fetch_files(self, dates: DataFrame) -> DataFrame:
         is_open = F.col("problem").isNull() & F.col("rate_date").isNotNull() & ~F.col("done")
         wanted = dates.where(is_open).select(*PROCESS_DATE).distinct()
-        answers = self.service.call(wanted) if self.service else recorded_answers(wanted, self.catalog["api_responses"])
+        answers = (self.service or RecordedService(self.catalog["api_responses"])).call(wanted)
         return as_files(answers, self.catalog["rate_feeds"], self.run_time)
 
     def _verdicts_for(self, dates: DataFrame, files: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from rateflow.functions.sql import (
     reports_success,
     whole_seconds,
 )
+from rateflow.plans.landing.sql import file_date
 
 PARSED_REQUESTS = f"""
 listed AS (
@@ -102,6 +103,76 @@ SELECT id, failed_dates IS NULL AS rejected,
 FROM pulled LEFT JOIN counts USING (id)
 """
 
+
+def _daily_run(number: int, time: str, sees_all: bool = False) -> str:
+    """``requests_<number>`` and ``ledger_<number>`` after a run, from those of the number before."""
+    horizon, requests, ledger = "'infinity'" if sees_all else time, f"requests_{number - 1}", f"ledger_{number - 1}"
+    return f"""
+taken_{number} AS MATERIALIZED (
+    FROM {requests} WHERE status IN ('Requested', 'Failed') AND problem IS NULL
+        AND process_name IN (SELECT process_name FROM rate_feeds) AND coalesce(ts_requested < {horizon}, true)
+),
+dates_{number} AS MATERIALIZED (
+    SELECT id, process_name, rate_date, done IS NOT NULL AS tracked, if(done OR ok, 'Completed', 'Failed') AS outcome
+    FROM (SELECT DISTINCT id, process_name, unnest(dates) AS rate_date FROM taken_{number})
+    LEFT JOIN (
+        SELECT process_name, rate_date, bool_and(status = 'Completed') AS done FROM {ledger} GROUP BY ALL
+    ) USING (process_name, rate_date)
+    LEFT JOIN (
+        SELECT process_name, rate_date, last({RESPONSE_SUCCEEDED} ORDER BY fetched_at, response_id) AS ok
+        FROM api_responses WHERE fetched_at < {horizon} GROUP BY ALL
+    ) USING (process_name, rate_date)
+),
+ledger_{number} AS MATERIALIZED (
+    SELECT id, l.process_name, rate_date, coalesce(outcome, status) AS status
+    FROM {ledger} l LEFT JOIN (FROM dates_{number} WHERE tracked) USING (id, rate_date)
+    UNION ALL SELECT id, process_name, rate_date, outcome FROM dates_{number} WHERE NOT tracked
+),
+requests_{number} AS MATERIALIZED (
+    SELECT r.* REPLACE (
+        coalesce(verdict, status) AS status, if(verdict = 'Completed', {time}, ts_completed) AS ts_completed,
+        runs + (verdict IS NOT NULL)::INT AS runs,
+        coalesce(first_run_at, if(verdict IS NULL, NULL, {time})) AS first_run_at)
+    FROM {requests} r LEFT JOIN (
+        SELECT id, coalesce(max(outcome), 'Completed') AS verdict
+        FROM taken_{number} LEFT JOIN dates_{number} USING (id) GROUP BY id
+    ) USING (id)
+)"""
+
+
+REQUEST_INTAKE_RUNS = f"""
+WITH {PARSED_REQUESTS},
+requests_0 AS (SELECT *, 0::BIGINT AS runs, NULL::TIMESTAMP AS first_run_at FROM parsed),
+ledger_0 AS (SELECT request_id AS id, process_name, extract_date AS rate_date, status FROM ct_extracted_dates),
+{_daily_run(1, "TIMESTAMP '2025-07-14'")}, {_daily_run(2, "TIMESTAMP '2025-07-15'")}, {_daily_run(3, RUN_TIME, True)}
+SELECT id, process_name, status, ts_requested, ts_completed, runs, first_run_at FROM requests_3
+"""
+
+REPAIR_DATE_LEDGER = f"""
+WITH holdings(feed_id, extract_date) AS (
+    SELECT feed_id, date_val FROM cv_exchange_rates
+    UNION SELECT feed_id, {file_date("filename")} FROM fx_raw WHERE {reports_success("data")}
+    UNION SELECT feed_id, {file_date("path")} FROM landing_files WHERE {reports_success("content")}
+),
+judged AS (
+    SELECT l.*, CASE WHEN holders = feeds AND status <> 'Completed' THEN 'closed'
+                     WHEN coalesce(holders, 0) < feeds AND status = 'Completed' THEN 'reopened'
+                     ELSE 'kept' END AS action
+    FROM ct_extracted_dates l
+    LEFT JOIN (SELECT process_name, count(*) AS feeds FROM rate_feeds GROUP BY ALL) USING (process_name)
+    LEFT JOIN (
+        SELECT process_name, extract_date, count(*) AS holders
+        FROM holdings JOIN rate_feeds USING (feed_id) GROUP BY ALL
+    ) USING (process_name, extract_date)
+)
+SELECT request_id, j.process_name, extract_date,
+       CASE action WHEN 'closed' THEN 'Completed' WHEN 'reopened' THEN 'Failed' ELSE j.status END AS status,
+       if(action = 'closed', {RUN_TIME}, j.ts_completed) AS ts_completed, action,
+       if(r.status = 'Completed' AND id IN (SELECT request_id FROM judged WHERE action = 'reopened'),
+          'Failed', r.status) AS request_status
+FROM judged j LEFT JOIN ct_request_info r ON id = request_id
+"""
+
 PENDING_REQUESTS = f"""
 WITH {_OPEN_DATES}
 SELECT id, (SELECT min(feed_id) FROM rate_feeds f WHERE f.process_name = pulled.process_name) AS feed_id,
@@ -139,9 +210,7 @@ FROM taken LEFT JOIN matches m USING (id) GROUP BY id
 
 REQUEST_WORK_ITEMS = f"""
 WITH {_LEDGER_MATCHES}
-SELECT DISTINCT id AS request_id, rate_date AS requested_date,
-       CASE WHEN status IS NULL THEN 'Untracked' WHEN status IN ('Completed', 'Failed') THEN status
-            ELSE 'Other' END AS initial_status
+SELECT DISTINCT id AS request_id, rate_date AS requested_date, coalesce(status, 'Untracked') AS initial_status
 FROM matches
 """
 
@@ -171,11 +240,13 @@ FROM taken JOIN counts USING (id)
 
 STUCK_LEDGER_DATES = f"""
 WITH {_OPEN_DATES},
-waiting AS (SELECT process_name, rate_date AS extract_date, count(*) AS waiting_requests FROM asked GROUP BY ALL)
+waiting AS (SELECT process_name, rate_date AS extract_date, count(*) AS waiting_requests FROM asked GROUP BY ALL),
+refused AS (SELECT id FROM asked JOIN taken USING (id) WHERE any_unknown AND status NOT IN ('Requested', 'Failed')),
+updated AS (FROM asked ANTI JOIN refused USING (id))
 SELECT process_name, extract_date AS rate_date, count(*) AS blocking_rows, min(request_id) AS first_blocking_request,
        waiting_requests
 FROM ct_extracted_dates l JOIN waiting USING (process_name, extract_date)
-WHERE status <> 'Completed' AND NOT EXISTS (FROM asked a WHERE a.id = l.request_id AND a.rate_date = l.extract_date)
+WHERE status <> 'Completed' AND NOT EXISTS (FROM updated a WHERE a.id = l.request_id AND a.rate_date = l.extract_date)
 GROUP BY ALL
 """
 

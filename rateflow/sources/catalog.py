@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +28,19 @@ _MONTHLY_BY = {
 class Catalog:
     """Finds the table ``name`` at ``<folder>/<name>.parquet``, unless ``locations`` names another place.
 
-    A place can be a Parquet file, a folder of them, or a stored table that another job keeps.
+    A place can be a Parquet file, a folder of them, or a stored table that another job keeps. Another catalog can
+    stand in for the folder, so every query that takes a folder of source tables also takes a catalog.
     """
 
     spark: SparkSession
-    folder: str
+    folder: str | Catalog
     locations: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return self.locations.get(name, f"{self.folder}/{name}.parquet")
+        if name in self.locations:
+            return self.locations[name]
+        return self.folder.path(name) if isinstance(self.folder, Catalog) else f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         stored = StoredTable(self.spark, self.path(name))
@@ -45,6 +48,12 @@ class Catalog:
             return stored.read()
         return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(self.path(name))
 
+    def kept_in(self, target: str) -> Catalog:
+        """This catalog with the tables that jobs keep below ``target`` in place of the sources they started from."""
+        kept = {name: f"{target}/{name}" for name in _MONTHLY_BY}
+        existing = {name: path for name, path in kept.items() if StoredTable(self.spark, path).exists()}
+        return replace(self, locations={**self.locations, **existing})
+
     def stored_copy(self, name: str, target: str) -> StoredTable:
         """The table ``<target>/<name>``, which starts out as a copy of the source table of that name."""
         return StoredTable(self.spark, f"{target}/{name}", _MONTHLY_BY[name], initial=self[name])

@@ -10,6 +10,7 @@ from urllib.response import addinfourl
 import pytest
 
 from rateflow.plans.extract import queries
+from rateflow.plans.extract.requests import take_in_requests
 from rateflow.plans.extract.run import COUNTED, ExtractRun
 from rateflow.sources.service import RateService
 from rateflow.sources.stored import StoredTable
@@ -19,6 +20,7 @@ NOW, ASKED, EARLIER = "2025-07-16", "2025-07-10", "2025-07-11"
 RUN_TIME = datetime.fromisoformat(NOW)
 DONE, RECOVERS, KEEPS_FAILING, NEW, UNANSWERED, RUNNING = (f"2025-07-0{day}" for day in range(1, 7))
 GOOD, REFUSAL = payload(USDMXN=18.5), payload(False)
+REQUEST_COLUMNS = "id process_name status additional_info"
 
 FILES_AFTER = {
     "landing": {f"1/{day}.json": GOOD for day in (RECOVERS, NEW, RUNNING)},
@@ -181,6 +183,58 @@ def test_an_unfinished_row_of_a_request_that_is_gone_blocks_its_date(spark, stor
     assert rows_of(queries.stuck_ledger_dates(spark, story.folder)) == [("usd", RUNNING, 1, 8, 1)]
 
 
+def test_a_request_that_neither_job_accepts_blocks_all_its_dates(spark, story):
+    requests = [(1, "usd", "Failed: 1", wanting(RUNNING, NEW)), (2, "usd", "Failed: 1", wanting(DONE))]
+    story.put("ct_request_info", [*requests, (3, "usd", "Failed", wanting(RECOVERS))], REQUEST_COLUMNS)
+    ledger = [(1, RUNNING, "Running"), (1, NEW, "Failed"), (2, DONE, "Failed"), (3, RECOVERS, "Running")]
+    story.put("ct_extracted_dates", [(i, "usd", day, status, 1, None, None) for i, day, status in ledger])
+    assert rows_of(queries.stuck_ledger_dates(spark, story.folder), "rate_date") == [(NEW,), (RUNNING,)]
+
+
+def test_a_source_request_under_the_id_of_another_is_reported_and_changes_nothing(story, target, caplog):
+    ExtractRun(story.catalog, target, RUN_TIME).run()
+    story.put("ct_request_info", [(1, "usd", "Requested", wanting(UNANSWERED))], REQUEST_COLUMNS)
+    stored = story.catalog.stored_copy("ct_request_info", target)
+    take_in_requests(stored, story.catalog["ct_request_info"])
+    assert "1 requests in the source have the ids of other requests" in caplog.text
+    assert rows_of(stored.read(), "id status ts_completed") == REQUESTS_AFTER
+
+
+def test_daily_runs_see_requests_and_responses_as_they_come_even_across_a_stop(spark, story, target):
+    asked = {1: ("2025-07-14", NEW), 2: ("2025-07-14 12:00", DONE), 3: ("2030-01-01", UNANSWERED)}
+    story.put("ct_request_info", [(i, "usd", "Requested", wanting(day), at, None) for i, (at, day) in asked.items()])
+    story.put("api_responses", [(1, "usd", NEW, "2025-07-15", 200, GOOD)])
+    with stopped_before_commit("ct_extracted_dates", version=2):
+        queries.request_intake_runs(spark, story.folder, target)
+    result = queries.request_intake_runs(spark, story.folder, target)
+    assert rows_of(result, "id status ts_completed runs first_run_at") == [
+        (1, "Completed", NOW, 2, "2025-07-15"),
+        (2, "Completed", "2025-07-15", 1, "2025-07-15"),
+        (3, "Failed", None, 1, NOW),
+    ]
+
+
+def test_a_repair_closes_held_dates_and_reopens_lost_ones_once_even_across_a_stop(spark, story, target):
+    story.put("rate_feeds", [(1, "usd"), (2, "usd")], "feed_id process_name")
+    story.put("ct_request_info", [(1, "usd", "Completed", None), (2, "usd", "Requested", None)], REQUEST_COLUMNS)
+    story.put("cv_exchange_rates", [(1, DONE), (1, RECOVERS), (1, KEEPS_FAILING), (1, RUNNING)], "feed_id date_val")
+    story.put("fx_raw", [(2, f"{RECOVERS}.json", NOW, GOOD), (2, f"{KEEPS_FAILING}.json", NOW, REFUSAL)])
+    story.put("landing_files", [(2, f"{RUNNING}.json", NOW, GOOD), (2, f"backup/{DONE}.json", NOW, GOOD)])
+    with stopped_before_commit("ct_extracted_dates"):
+        queries.repair_date_ledger(spark, story.folder, target)
+    expected = [
+        (1, "usd", DONE, "Failed", EARLIER, "reopened", "Failed"),
+        (1, "usd", RECOVERS, "Completed", NOW, "closed", "Failed"),
+        (2, "usd", KEEPS_FAILING, "Failed", EARLIER, "kept", "Requested"),
+        (8, "usd", RUNNING, "Completed", NOW, "closed", None),
+        (9, "fuel", NEW, "Completed", EARLIER, "kept", None),
+    ]
+    assert rows_of(queries.repair_date_ledger(spark, story.folder, target)) == expected
+    again = queries.repair_date_ledger(spark, story.folder, target, datetime(2025, 7, 17))
+    assert rows_of(again) == [(*row[:5], "kept", row[6]) for row in expected]
+    assert StoredTable(spark, f"{target}/ct_extracted_dates").version() == 1
+
+
 def test_backfill_files_one_request_per_month_and_only_once(spark, story, target):
     days = ("2025-06-28", "2025-07-08", None)
     story.put("cv_exchange_rates", [(1, day) for day in days], "feed_id date_val")
