@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateflow.sources.workspace import materialize
+
 # The session setting for the size below which no group counts as hot, and its default.
 MIN_HOT_ROWS_SETTING = "spark.rateflow.minHotGroupRows"
 MIN_HOT_ROWS = 100_000
@@ -65,6 +68,28 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return _forget_partitioning(rows.join(_forget_partitioning(summary), list(keys), how))
 
 
+def join_repeats(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may repeat on both sides, without broadcasting either.
+
+    Spark splits a key by the size of its input, which can be small while the product of its two sides is huge.
+    If a key is repeated often enough for that, the left rows are dealt out to shares by their position in the
+    input, and the right rows of such keys go to every share.
+    """
+    spark, keys = left.sparkSession, list(keys)
+    repeats = math.isqrt(int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))))
+    shares = F.least(F.ceil(F.count("*") / repeats), F.lit(slot_count(spark))).alias("_shares")
+    crowded = left.groupBy(*keys).agg(shares).dropna().where("_shares > 1")
+    if crowded.isEmpty():
+        return left.join(right.hint("merge"), keys)
+    crowded, count = materialize(crowded), F.coalesce("_shares", F.lit(1))
+    numbered = materialize(left.withColumn("_share", F.monotonically_increasing_id()))
+    dealt = lookup(numbered, crowded, keys).withColumn("_share", F.pmod(F.xxhash64("_share"), count))
+    copied = lookup(right, crowded, keys).withColumn("_share", F.explode(F.sequence(F.lit(0), count - 1)))
+    # A stated number of partitions keeps Spark from putting the small shares together again.
+    dealt, copied = (rows.drop("_shares").repartition(slot_count(spark), *keys, "_share") for rows in (dealt, copied))
+    return dealt.join(copied.hint("merge"), [*keys, "_share"]).drop("_share")
+
+
 def _forget_partitioning(rows: DataFrame) -> DataFrame:
     # Asked for more partitions than there are, coalesce moves no row; it only hides how they are spread.
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_STAGE)

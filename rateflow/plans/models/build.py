@@ -10,29 +10,23 @@ from pyspark.sql import functions as F
 from rateflow.functions.dates import moment
 from rateflow.operators.merge import union_all
 from rateflow.plans.models import daily, incremental, staging, weekly
+from rateflow.plans.models.views import FACT_VIEW, STAGING_VIEW, as_session_view, publish_views
 from rateflow.plans.quality import checks
 from rateflow.session import side_by_side
+from rateflow.sources.catalog import Catalog
 from rateflow.sources.stored import StoredTable
 
-STAGING_VIEW = "staged_rates"
-FACT_VIEW = "weekly_change_fact"
 DAILY_TABLE = "day_over_day"
 WEEKLY_TABLE = "week_over_week"
 
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make rows available to SQL in this session under a name, and return that view."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
-
-
 def run_stamp(run_time: datetime) -> dict[str, Column]:
     """The column that tells which run wrote a row of the stored weekly model."""
     return {"run_timestamp": moment(run_time)}
 
 
 def build_weekly(wide: DataFrame, target: str, run_time: datetime, full_refresh: bool = False) -> DataFrame:
-    """Replace the stored weekly model or merge the weeks past its high-water marks into it, and return it."""
+    """Replace the stored weekly model or merge the weeks that may have changed into it, and return it."""
     table = incremental.model_table(wide.sparkSession, f"{target}/{WEEKLY_TABLE}")
     if full_refresh:
         return table.replace(weekly.week_over_week(wide).withColumns(run_stamp(run_time)))
@@ -47,7 +41,7 @@ def build_models(source: DataFrame, target: str, run_time: datetime, full_refres
     be repeated, so a stopped build is simply run again.
     """
     spark = source.sparkSession
-    staged = publish_view(staging.stage(source), STAGING_VIEW)
+    staged = as_session_view(staging.stage(source), STAGING_VIEW)
 
     def table(name: str) -> StoredTable:
         return StoredTable(spark, f"{target}/{name}")
@@ -59,7 +53,7 @@ def build_models(source: DataFrame, target: str, run_time: datetime, full_refres
         lambda: checks.store(checks.source_keys(source), table("source_key_checks")),
     )
     weekly_checks = checks.store(checks.weekly_keys(weekly_model), table("weekly_key_checks"))
-    fact = publish_view(weekly.weekly_fact(weekly_model), FACT_VIEW)
+    fact = as_session_view(weekly.weekly_fact(weekly_model), FACT_VIEW)
 
     one, failures = F.lit(1), F.col("failures")
     tallies = {
@@ -78,3 +72,10 @@ def build_models(source: DataFrame, target: str, run_time: datetime, full_refres
         .fillna(0, list(tallies))
         .withColumn("passed", (F.col("source_failures") == 0) & (F.col("weekly_failures") == 0))
     )
+
+
+def build_and_publish(catalog: Catalog, target: str, run_time: datetime, full_refresh: bool = False) -> DataFrame:
+    """``build_models`` on the catalog's wide table, with the views published for later sessions."""
+    report = build_models(catalog["cv_exchange_rates"], target, run_time, full_refresh)
+    publish_views(catalog.spark, target, catalog.path("cv_exchange_rates"), f"{target}/{WEEKLY_TABLE}")
+    return report

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.change import rounded_percent_change
 from rateflow.operators.series import adjacent
+from rateflow.operators.skew import join_repeats
 
 
 def day_over_day(wide: DataFrame, rate: str = "usdmxn") -> DataFrame:
@@ -25,12 +26,8 @@ def day_over_day(wide: DataFrame, rate: str = "usdmxn") -> DataFrame:
         F.col(rate).alias(previous_rate),
     )
     change = rounded_percent_change(previous_rate, rate).alias("prc_change")
-    # Spark takes a few columns of the wide table for far smaller than they are, and would broadcast them.
-    return (
-        wide.select("feed_id", "date_val", rate)
-        .join(day_before.hint("merge"), ["feed_id", "date_val"])
-        .select("feed_id", "prev_date", "date_val", previous_rate, rate, change)
-    )
+    pairs = join_repeats(wide.select("feed_id", "date_val", rate), day_before, ["feed_id", "date_val"])
+    return pairs.select("feed_id", "prev_date", "date_val", previous_rate, rate, change)
 
 
 def day_over_day_by_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:

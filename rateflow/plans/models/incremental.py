@@ -46,6 +46,11 @@ def past_high_water_mark(wide: DataFrame, model: DataFrame) -> DataFrame:
     return marked.where(F.col("updated_at") >= F.coalesce("mark", moment(FIRST_MARK))).drop("mark")
 
 
+def _possibly_changed(wide: DataFrame, model: DataFrame) -> DataFrame:
+    """The rows past the high-water marks, and those without a time, which may have come at any moment."""
+    return past_high_water_mark(wide, model).unionByName(wide.where(F.isnull("updated_at")))
+
+
 def weeks_of(rows: DataFrame) -> DataFrame:
     """The distinct feeds and weeks of dated rows."""
     dated = rows.where(F.col("date_val").isNotNull())
@@ -95,14 +100,14 @@ def merge_changed_weeks(
 ) -> None:
     """The exact incremental run: recompute the weeks of the changed rows in full, and the weeks after them.
 
-    Without ``changed_rows`` those past the high-water marks are taken. The first run builds the whole table.
-    ``stamps`` are extra columns for the rows that this run writes.
+    Without ``changed_rows`` those past the high-water marks or without ``updated_at`` are taken. The first run
+    builds the whole table. ``stamps`` are extra columns for the rows that this run writes.
     """
     if table.has(batch):
         return
     with temporary_steps(table.spark):
         if table.exists():
-            changed = past_high_water_mark(wide, table.read()) if changed_rows is None else changed_rows
+            changed = _possibly_changed(wide, table.read()) if changed_rows is None else changed_rows
             weeks = materialize(weeks_of(changed))
             model = affected_by(week_over_week(rows_in_weeks(wide, shifted(weeks, -1, 0, 1))), weeks)
         else:

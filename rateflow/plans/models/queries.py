@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateflow.plans.history.current import SERIES, current_rates, current_rates_by_day
-from rateflow.plans.models import build, daily, incremental, staging, weekly
+from rateflow.plans.models import build, daily, incremental, staging, views, weekly
 from rateflow.plans.quality import checks
 from rateflow.sources.catalog import DEFAULT_RUN_TIME, Catalog, output_folder, output_table
 from rateflow.sources.stored import Batch
@@ -16,6 +16,7 @@ from rateflow.sources.stored import Batch
 # The incremental queries build their table as of this time and then bring it up to date in a second run.
 DEFAULT_FIRST_RUN = datetime(2025, 7, 3)
 
+_PESO_COLUMNS = ("id", "feed_id", "date_val", "usdmxn", "updated_at")
 _FIRST, _SECOND = Batch("incremental run", 1), Batch("incremental run", 2)
 
 
@@ -24,12 +25,12 @@ def _staged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _peso_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return Catalog(spark, folder)["cv_exchange_rates"].select("id", "feed_id", "date_val", "usdmxn", "updated_at")
+    return Catalog(spark, folder)["cv_exchange_rates"].select(*_PESO_COLUMNS)
 
 
 def staged_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the staging view: the wide table with its declared columns only."""
-    return build.publish_view(_staged(spark, folder), build.STAGING_VIEW)
+    return views.as_session_view(_staged(spark, folder), views.STAGING_VIEW)
 
 
 def wide_to_long_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +84,8 @@ def week_over_week_all_pairs(spark: SparkSession, folder: str, target: str | Non
 
 def weekly_change_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the weekly USD/MXN fact as a view over the weekly model."""
-    return build.publish_view(weekly.weekly_fact(weekly.week_over_week(_peso_rows(spark, folder))), build.FACT_VIEW)
+    fact = weekly.weekly_fact(weekly.week_over_week(_peso_rows(spark, folder)))
+    return views.as_session_view(fact, views.FACT_VIEW)
 
 
 def week_over_week_incremental(
@@ -138,5 +140,32 @@ def model_build_run(
     full_refresh: bool = False,
 ) -> DataFrame:
     """Build all models, run their checks, and report the rows and failures of each feed."""
-    source = Catalog(spark, folder)["cv_exchange_rates"]
-    return build.build_models(source, output_folder(spark, target), run_time, full_refresh)
+    return build.build_and_publish(Catalog(spark, folder), output_folder(spark, target), run_time, full_refresh)
+
+
+def publish_model_views(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    first_run: datetime = DEFAULT_FIRST_RUN,
+) -> DataFrame:
+    """Publish the views after an earlier build, build again, and show what a new session read each time."""
+    wide, target = Catalog(spark, folder)["cv_exchange_rates"], output_folder(spark, target)
+    source, readings = (output_table(spark, target, name) for name in ("source/cv_exchange_rates", "fact_readings"))
+    position = F.row_number().over(Window.partitionBy("feed_id").orderBy(*views.WEEK_ORDER)).cast("bigint")
+    shown = ["prev_first_week_day", "curr_first_week_day", *weekly.CLOSING_VALUES, "slope"]
+    for batch, build_time, arrived in (
+        (_FIRST, first_run, incremental.written_before(wide, first_run)),
+        (_SECOND, run_time, incremental.written_since(wide, first_run)),
+    ):
+        if readings.has(batch):
+            continue
+        source.append(arrived, batch)
+        build.build_weekly(source.read().select(*_PESO_COLUMNS), target, build_time)
+        if batch == _FIRST:
+            views.publish_views(spark, target, source.path, f"{target}/{build.WEEKLY_TABLE}")
+        fact = views.open_view(spark.newSession(), target, views.FACT_VIEW)
+        build_no = F.lit(batch.id).alias("build_no")
+        readings.append(fact.select(build_no, "feed_id", position.alias("position"), *shown), batch)
+    return readings.read()

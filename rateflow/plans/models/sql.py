@@ -147,3 +147,13 @@ SELECT feed_id, staging_rows, coalesce(days, 0) AS daily_rows, coalesce(weeks, 0
        source_failures = 0 AS passed
 FROM staged JOIN checked USING (feed_id) LEFT JOIN daily USING (feed_id) LEFT JOIN weekly USING (feed_id)
 """
+
+PUBLISH_MODEL_VIEWS = f"""
+SELECT build_no, feed_id, row_number() OVER (PARTITION BY build_no, feed_id ORDER BY prev_first_week_day) AS position,
+       prev_first_week_day, curr_first_week_day, curr_last_val, prev_last_val, diff_last_val,
+       percentage_diff_last_val, slope
+FROM (
+    SELECT 1 AS build_no, * FROM {weekly_fact(weekly_model(_peso_rows(_IN_FIRST_RUN)))}
+    UNION ALL SELECT 2, * FROM {weekly_fact(weekly_model(_peso_rows()))}
+)
+"""

@@ -16,6 +16,7 @@ from rateflow.sources.workspace import materialize
 FEED = ("feed_id",)
 WEEK = "first_week_day"
 MEASURES = ("last_val", "max_val", "avg_val")
+CLOSING_VALUES = ("curr_last_val", "prev_last_val", "diff_last_val", "percentage_diff_last_val")
 
 
 def weekly_totals(rows: DataFrame, keys: Sequence[str] = FEED, rate: str = "usdmxn") -> DataFrame:

@@ -1,11 +1,14 @@
 """The daily and weekly models, the two ways of keeping the weekly one up to date, and the build."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from rateflow.plans.models import build, daily, incremental, queries, sql, staging, weekly
+from rateflow.operators.skew import MIN_HOT_ROWS_SETTING
+from rateflow.plans.models import build, daily, incremental, queries, sql, staging, views, weekly
+from rateflow.session import changed_settings
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.stored import StoredTable
 from tests.support import assert_same, days_from, frame, rows_of, run_sql, stopped_before_commit
@@ -94,8 +97,35 @@ def test_builds_on_growing_data_end_like_a_full_refresh_even_if_one_is_stopped(s
     with stopped_before_commit(build.WEEKLY_TABLE, version=2):
         build.build_models(source, target, run_time)
     assert_same(build.build_models(source, target, run_time), run_sql(sql.MODEL_BUILD_RUN, odd))
-    assert_same(spark.sql(f"SELECT * FROM {build.FACT_VIEW}"), run_sql(sql.WEEKLY_CHANGE_FACT, odd))
-    assert "usdxcg" not in spark.table(build.STAGING_VIEW).columns
+    assert_same(spark.sql(f"SELECT * FROM {views.FACT_VIEW}"), run_sql(sql.WEEKLY_CHANGE_FACT, odd))
+    assert "usdxcg" not in spark.table(views.STAGING_VIEW).columns
+
+
+def test_a_later_build_sees_rows_without_a_time_and_the_published_views_follow_it(spark, tables, target):
+    def read(name, column):
+        return [row[column] for row in views.open_view(spark.newSession(), target, name, in_order=True).collect()]
+
+    columns = "id feed_id date_val usdmxn updated_at"
+    rows = [(1, 1, "2024-02-05", 3, "2024-02-05"), (2, 1, "2024-01-29", 2, "2024-01-29")]
+    tables.put("cv_exchange_rates", rows, columns)
+    queries.model_build_run(spark, tables.folder, target)
+    assert read(views.FACT_VIEW, "prev_last_val") == [2]
+    definitions = sorted(Path(target).glob("views/*/*.txt"))
+    tables.put("cv_exchange_rates", [*rows, (3, 1, "2024-01-22", 1, None)], columns)
+    assert rows_of(queries.model_build_run(spark, tables.folder, target), "weekly_rows fact_rows") == [(2, 2)]
+    assert read(views.FACT_VIEW, "prev_last_val") == read(views.WEEKLY_VIEW, "prev_last_val") == [1, 2]
+    assert read(views.STAGING_VIEW, "usdmxn") == [1, 2, 3]
+    assert sorted(Path(target).glob("views/*/*.txt")) == definitions
+
+
+def test_the_pairs_of_two_much_repeated_dates_are_spread_over_tasks(spark):
+    rows = [(day, rate, None) for day in days_from("2024-01-01", 2) for rate in [*range(1, 31), *[7] * 30]]
+    with changed_settings(spark, {MIN_HOT_ROWS_SETTING: 25}):
+        pairs = daily.day_over_day(wide(spark, [*rows, ("2024-01-03", 5, None)]))
+        by_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 60 * 60 + 60
+    assert pairs.distinct().count() == 30 * 30 + 30
+    assert max(by_task) < sum(by_task) / 2
 
 
 def test_a_full_refresh_forgets_rows_that_are_gone(spark, target):
