@@ -9,13 +9,17 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rateflow.functions.dates import moment
 from rateflow.plans import daily_run
 from rateflow.plans.extract.requests import file_requests
 from rateflow.plans.extract.run import COUNTED, DAILY, ExtractRun
-from rateflow.plans.landing import housekeeping, load, payloads
-from rateflow.plans.models import build
+from rateflow.plans.landing import load, payloads
+from rateflow.plans.landing.housekeeping import LandingCopy, run_cycle
+from rateflow.plans.models import build, views
 from rateflow.plans.quality.checks import CheckFailedError
+from rateflow.plans.quality.health import check_health
 from rateflow.registry import QUERIES, STREAM_JOBS
 from rateflow.session import build_session
 from rateflow.sources import schemas
@@ -25,7 +29,7 @@ from rateflow.sources.service import RateService
 from rateflow.sources.stored import Batch, StoredTable
 from rateflow.sources.workspace import temporary_steps
 from rateflow.streaming.landing import LandingLoad
-from rateflow.streaming.runner import read_stream
+from rateflow.streaming.runner import MAX_BATCH_BYTES, read_stream
 
 logger = logging.getLogger(__name__)
 
@@ -58,8 +62,7 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the staging, daily, weekly and fact models and run their checks."""
-    source = _catalog(spark, args)["cv_exchange_rates"]
-    return build.build_models(source, args.target, args.run_time, args.full_refresh)
+    return build.build_and_publish(_catalog(spark, args), args.target, args.run_time, args.full_refresh)
 
 
 def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -67,29 +70,56 @@ def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
     return daily_run.run_daily(_catalog(spark, args), args.target, args.run_time, args.landing, _service(args))
 
 
+def _health(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check the tables that the jobs keep below the target. The run time defaults to the clock."""
+    health = check_health(_catalog(spark, args), args.target, _run_time(args))
+    if args.strict:
+        health.require()
+    return health.summary
+
+
+def _view(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a published view in order, or export it as plain Parquet."""
+    return views.open_view(spark, args.target, args.view, in_order=True)
+
+
+def _cycle(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Purge, load, archive and expire in a row, and account for the files of this night."""
+    copy = LandingCopy(spark, args.copy)
+    run_cycle(FeedFolders(spark, args.landing), copy, load.raw_table(spark, args.raw), args.run_time)
+    return copy.account().where(F.col("fate_time") == moment(args.run_time))
+
+
 def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy the landing folders without the payloads that report no success."""
-    files, quarantine = FeedFolders(spark, args.landing).read(), StoredTable(spark, args.quarantine)
-    return housekeeping.purge(files, FeedFolders(spark, args.copy), quarantine)
+    """In the copy of the landing folders, quarantine the payloads that report no success."""
+    return _landing_copy(spark, args).purge(_run_time(args))
 
 
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy the landing folders with every top-level file moved into backup/."""
-    files = FeedFolders(spark, args.landing).read()
-    return housekeeping.archive(files, FeedFolders(spark, args.copy)).drop("content")
+    """In the copy of the landing folders, move every top-level file into backup/."""
+    return _landing_copy(spark, args).archive(_run_time(args)).drop("content")
 
 
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy the landing folders without the backups that are past their retention."""
-    files = FeedFolders(spark, args.landing).read()
-    return housekeeping.expire_backups(files, FeedFolders(spark, args.copy), args.run_time)
+    """In the copy of the landing folders, drop the backups that are past their retention."""
+    return _landing_copy(spark, args).expire(_run_time(args))
+
+
+def _quarantined(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the files that the copy of the landing folders has purged or can't read."""
+    return LandingCopy(spark, args.copy).quarantine()
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write what the copy of the landing folders holds now as files, in a new folder."""
+    FeedFolders(spark, args.to).fill(LandingCopy(spark, args.copy).files())
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on the Parquet files that arrive in the folders of its source tables."""
     catalog = _catalog(spark, args)
     job = STREAM_JOBS[args.job].for_catalog(catalog, args.target)
-    streams = (read_stream(spark, catalog.path(name), schemas.BY_TABLE[name]) for name in job.reads)
+    streams = (read_stream(spark, catalog.path(name), schemas.BY_TABLE[name], args.batch_bytes) for name in job.reads)
     job.start(*streams, every=args.every).awaitTermination()
     return job.result()
 
@@ -97,9 +127,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the payload files of the landing folders as a stream."""
     job = LandingLoad(spark, args.target, FeedFolders(spark, args.landing))
-    job.catch_up(job.stream())
-    if args.every:
-        job.start(job.stream(), every=args.every).awaitTermination()
+    job.start(job.stream(), every=args.every).awaitTermination()
     return job.result().drop("data")
 
 
@@ -112,7 +140,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
         raise SystemExit(f"{args.name} takes no {' and no '.join(refused)}.")
     if "run_time" in takes:
         given.setdefault("run_time", datetime.now(UTC))
-    return query(spark, args.source, **given)
+    catalog = _catalog(spark, args)
+    return query(spark, catalog.kept_in(args.kept) if args.kept else catalog, **given)
 
 
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -130,6 +159,16 @@ def _catalog(spark: SparkSession, args: Namespace) -> Catalog:
     return Catalog(spark, args.source, dict(args.table or ()))
 
 
+def _run_time(args: Namespace) -> datetime:
+    return args.run_time or datetime.now(UTC)
+
+
+def _landing_copy(spark: SparkSession, args: Namespace) -> LandingCopy:
+    copy = LandingCopy(spark, args.copy)
+    copy.take_in(FeedFolders(spark, args.landing), _run_time(args))
+    return copy
+
+
 def _service(args: Namespace) -> RateService | None:
     return RateService(args.service, args.connections, args.pause) if args.service else None
 
@@ -144,6 +183,7 @@ def _table_location(text: str) -> tuple[str, str]:
 _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "a query from 'rateflow list'"},
     "job": {"choices": STREAM_JOBS},
+    "view": {"choices": views.VIEWS},
     "process": {"help": "the process name of a feed"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE"},
     "path": {"help": "the stored table"},
@@ -159,7 +199,10 @@ _ARGUMENTS = {
     "--raw": {"help": "the stored table of loaded files"},
     "--wide": {"help": "the stored wide table"},
     "--quarantine": {"help": "the stored table for files that are set aside"},
-    "--copy": {"help": "a new folder for the tidied copy"},
+    "--copy": {"help": "the folder for the jobs' own copy of the landing folders; give the same one on every run"},
+    "--to": {"help": "the new folder"},
+    "--kept": {"metavar": "TARGET", "help": "read the tables that jobs keep there instead of their sources"},
+    "--batch-bytes": {"type": int, "default": MAX_BATCH_BYTES, "help": "how much of a source one batch takes at most"},
     "--every": {"help": "keep running at this interval, such as '15 minutes', instead of stopping when caught up"},
     "--counted": {"action": "store_true", "help": "retry all failed requests and count failed dates in the verdict"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the weekly model instead of merging into it"},
@@ -177,12 +220,17 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "load": (_load, "--landing --raw --quarantine", "--output"),
     "upsert": (_upsert, "--raw --wide", ""),
     "build": (_build, "--source --target --run-time", "--table --full-refresh --output"),
-    "purge": (_purge, "--landing --copy --quarantine", "--output"),
-    "archive": (_archive, "--landing --copy", "--output"),
-    "expire": (_expire, "--landing --copy --run-time", "--output"),
-    "stream": (_stream, "job --source --target", "--table --every --output"),
+    "health": (_health, "--source --target", "--table --run-time --strict --output"),
+    "view": (_view, "view --target", "--output"),
+    "cycle": (_cycle, "--landing --copy --raw --run-time", "--output"),
+    "purge": (_purge, "--landing --copy", "--run-time --output"),
+    "archive": (_archive, "--landing --copy", "--run-time --output"),
+    "expire": (_expire, "--landing --copy", "--run-time --output"),
+    "quarantined": (_quarantined, "--copy", "--output"),
+    "export": (_export, "--copy --to", ""),
+    "stream": (_stream, "job --source --target", "--table --every --batch-bytes --output"),
     "watch": (_watch, "--landing --target", "--every --output"),
-    "query": (_query, "name --source", "--target --run-time --full-refresh --strict --output"),
+    "query": (_query, "name --source", "--table --kept --target --run-time --full-refresh --strict --output"),
     "show": (_show, "path", "--output"),
     "unused": (_unused, "path", ""),
 }

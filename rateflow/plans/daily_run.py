@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rateflow.functions.documents import filename_date
-from rateflow.plans.extract.run import LANDED, ExtractRun
+from rateflow.operators.merge import not_yet_in
+from rateflow.plans.extract.run import ExtractRun, runs_unseen_by
 from rateflow.plans.landing import load, payloads
-from rateflow.plans.models import build, incremental, weekly
+from rateflow.plans.models import build, incremental, views, weekly
 from rateflow.plans.quality import checks
+from rateflow.plans.quality.health import check_health
 from rateflow.sources.catalog import DEFAULT_RUN_TIME, Catalog, output_folder
 from rateflow.sources.service import RateService
 from rateflow.sources.stored import Batch, StoredTable
@@ -28,29 +29,34 @@ def run_daily(
     """Run every stage, keeping all tables and files below ``target``, and return the published weekly fact.
 
     The first run builds the wide table and the model from the whole raw table; later runs merge only the files
-    loaded since. Every stage either remembers how far it got or changes nothing when it is repeated, so after a
-    stop anywhere the chain is started again with the same run time.
+    loaded since. The files that extract runs have landed are known from their journals, so the landing folder is
+    listed only if it is given, and may hold files of others. Every stage either remembers how far it got or changes
+    nothing when it is repeated, so after a stop anywhere the chain is started again with the same run time.
     """
     spark = catalog.spark
     extract = ExtractRun(catalog, target, run_time, landing_folder=landing_folder, service=service)
-    fetched = load.as_raw(extract.run().files.where(F.col("outcome") == LANDED))
+    fetched = load.as_raw(extract.run().payloads())
+    raw, wide = catalog.stored_copy("fx_raw", target), payloads.wide_table(spark, f"{target}/cv_exchange_rates")
+    model = incremental.model_table(spark, f"{target}/{build.WEEKLY_TABLE}")
 
-    raw = catalog.stored_copy("fx_raw", target)
     with temporary_steps(spark):
-        load.load_new_files(extract.landing, raw, load.raw_table(spark, f"{target}/fx_raw_quarantine"))
-    loaded = Batch(payloads.RAW_VERSION, raw.version())
+        for run, decisions in runs_unseen_by(raw, target):
+            raw.append(not_yet_in(load.as_raw(decisions.payloads()), [raw], load.FILE_VERSION), run)
+        if landing_folder:
+            load.load_new_files(extract.landing, raw, load.raw_table(spark, f"{target}/fx_raw_quarantine"))
+        loaded = Batch(payloads.RAW_VERSION, raw.version())
 
-    wide = payloads.wide_table(spark, f"{target}/cv_exchange_rates")
-    # Among the files to merge, one that has just been fetched holds, whatever time an earlier version claims.
-    others = raw.written_since(wide.last_batch(loaded.writer)).join(fetched, ["feed_id", "filename"], "left_anti")
-    payloads.upsert_wide(wide, others.unionByName(fetched.select(*others.columns)), loaded)
-    rates = wide.read().select("id", "feed_id", "date_val", "usdmxn", "updated_at")
-    checks.store(checks.source_keys(rates), StoredTable(spark, f"{target}/source_key_checks")).require()
+        if not wide.has(loaded):
+            payloads.upsert_wide(wide, raw.written_since(wide.last_batch(loaded.writer)), loaded, fetched)
+        rates = wide.read().select("id", "feed_id", "date_val", "usdmxn", "updated_at")
+        checks.store(checks.source_keys(rates), StoredTable(spark, f"{target}/source_key_checks")).require()
 
-    model = incremental.model_table(spark, f"{target}/{build.WEEKLY_TABLE}")
-    changed = raw.written_since(model.last_batch(loaded.writer)).withColumn("date_val", filename_date("filename"))
-    incremental.merge_changed_weeks(model, rates, changed, build.run_stamp(run_time), loaded)
-    return build.publish_view(weekly.weekly_fact(model.read()), build.FACT_VIEW)
+        files = raw.written_since(model.last_batch(loaded.writer)).unionByName(fetched)
+        changed = files.withColumn("date_val", filename_date("filename"))
+        incremental.merge_changed_weeks(model, rates, changed, build.run_stamp(run_time), loaded)
+
+    views.publish_views(spark, target, wide.path, model.path)
+    return views.open_view(spark, target, views.FACT_VIEW)
 
 
 def daily_run_end_to_end(
@@ -58,5 +64,20 @@ def daily_run_end_to_end(
 ) -> DataFrame:
     """Run the whole chain from pending requests on, and return the closing values of the weekly fact."""
     fact = run_daily(Catalog(spark, folder), output_folder(spark, target), run_time)
-    closing = (f"{side}_last_val" for side in ("curr", "prev", "diff", "percentage_diff"))
-    return fact.select(*incremental.MODEL_KEY, *closing, "slope")
+    return fact.select(*incremental.MODEL_KEY, *weekly.CLOSING_VALUES, "slope")
+
+
+def daily_run_health_check(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = False,
+) -> DataFrame:
+    """Run the whole chain, check the tables that it keeps, and sum up the state of each feed."""
+    catalog, target = Catalog(spark, folder), output_folder(spark, target)
+    run_daily(catalog, target, run_time)
+    health = check_health(catalog, target, run_time)
+    if strict:
+        health.require()
+    return health.summary

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rateflow.plans.analytics import queries as analytics
-from rateflow.plans.daily_run import daily_run_end_to_end
+from rateflow.plans.daily_run import daily_run_end_to_end, daily_run_health_check
 from rateflow.plans.extract import queries as extract
 from rateflow.plans.history import queries as history
 from rateflow.plans.landing import queries as landing
@@ -25,6 +25,7 @@ from rateflow.streaming.weekly import WeekOverWeek
 # Each query takes a session and the folder of the source tables, and any other argument has a default.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     daily_run_end_to_end.__name__: daily_run_end_to_end,
+    daily_run_health_check.__name__: daily_run_health_check,
     **{
         name: function
         for module in (extract, landing, models, quality, history, analytics, learning, streaming)

@@ -25,15 +25,18 @@ def test_list_describes_every_query(capsys):
 def test_extract_purge_load_upsert_archive_and_expire(spark, odd, tmp_path):
     home = tmp_path
     assert rateflow(f"extract --source {odd} --target {home} --run-time 2025-07-16 --landing {home}/in") == 0
-    assert rateflow(f"purge --landing {home}/in --copy {home}/purged --quarantine {home}/removed") == 0
+    folders = f"--landing {home}/in --copy {home}/copy"
+    assert rateflow(f"purge {folders}") == rateflow(f"quarantined --copy {home}/copy") == 0
+    assert rateflow(f"export --copy {home}/copy --to {home}/purged") == 0
     assert rateflow(f"load --landing {home}/purged --raw {home}/raw --quarantine {home}/unparsed") == 0
     landed = f"SELECT feed_id, filename, content AS data FROM ({EXTRACT_LAND_RESPONSES}) WHERE outcome = 'landed'"
     assert_same(StoredTable(spark, f"{home}/raw").read().drop("last_modified"), run_sql(landed, odd))
     assert rateflow(f"upsert --raw {home}/raw --wide {home}/wide") == 0
     assert StoredTable(spark, f"{home}/wide").read().count() == len(files_in(home / "in"))
-    assert rateflow(f"archive --landing {home}/purged --copy {home}/archived") == 0
+    assert rateflow(f"archive {folders}") == rateflow(f"export --copy {home}/copy --to {home}/archived") == 0
     assert files_in(home / "archived").keys() == {path.replace("/", "/backup/") for path in files_in(home / "in")}
-    assert rateflow(f"expire --landing {home}/archived --copy {home}/kept --run-time 2025-07-31") == 0
+    assert rateflow(f"expire {folders} --run-time 2025-07-31") == 0
+    assert rateflow(f"export --copy {home}/copy --to {home}/kept") == 0
     assert files_in(home / "kept") == {}
 
 
@@ -48,6 +51,15 @@ def test_a_filed_request_reaches_the_model_in_the_next_daily_run(spark, tables,
     assert rows_of(spark.read.parquet(f"{tmp_path}/export"), "prev_last_val curr_last_val") == [(19, 18)]
     rateflow(f"watch --landing {target}/landing --target {target} --output {tmp_path}/watched")
     assert rows_of(spark.read.parquet(f"{tmp_path}/watched"), "destination") == [("raw",)] * 2
+    folders = f"--landing {target}/landing --copy {tmp_path}/copy --raw {tmp_path}/raw"
+    rateflow(f"cycle {folders} --run-time 2025-07-17 --output {tmp_path}/night")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/night"), "loaded fate") == [(True, "archived")] * 2
+    rateflow(f"view weekly_change_fact --target {target} --output {tmp_path}/fact")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/fact"), "slope") == [("INCREASE",)]
+    freshness = f"query source_freshness --source {tables.folder} --strict --run-time 2025-07-17"
+    assert (rateflow(freshness), rateflow(f"{freshness} --kept {target}")) == (1, 0)
+    health = f"health @{tmp_path}/places --strict"
+    assert (rateflow(f"{health} --run-time 2025-07-17"), rateflow(f"{health} --run-time 2025-08-17")) == (0, 1)
 
 
 def test_build_takes_a_table_from_elsewhere_and_writes_its_report(spark, odd, tmp_path):

@@ -1,8 +1,11 @@
-"""The whole chain over two days, with a stop in every stage of the second."""
+"""The whole chain day after day on one target, with stops in every stage."""
 
 from datetime import datetime
+from pathlib import Path
 
 from rateflow.plans.daily_run import run_daily
+from rateflow.plans.extract.run import COUNTED, ExtractRun
+from rateflow.plans.quality.health import check_health
 from rateflow.sources.stored import StoredTable
 from tests.support import files_in, payload, rows_of, stopped_before_commit, wanting
 
@@ -33,3 +36,34 @@ def test_two_days_from_requests_to_the_fact(spark, tables, target):
     assert StoredTable(spark, f"{target}/fx_raw").read().count() == 4
     assert rows_of(wide.read(), "id") == [(1,), (2,), (3,)]
     assert wide.read([202506]).inputFiles() == june
+
+
+def test_a_later_run_takes_a_request_added_to_the_source_and_its_payload_beats_any_stored_time(spark, tables, target):
+    tables.put("rate_feeds", [(1, "usd")], "feed_id process_name")
+    files = [("2025-07-04.json", "2025-07-05", 20), ("2025-07-11.json", "2025-07-17 09:00", 99)]
+    tables.put("fx_raw", [(1, name, modified, payload(USDMXN=rate)) for name, modified, rate in files])
+    first = (1, "usd", "Requested", wanting(), "2025-07-12", None)
+    tables.put("ct_request_info", [first])
+    assert rows_of(run_daily(tables.catalog, target, datetime(2025, 7, 16)), "curr_last_val") == [(99,)]
+
+    tables.put("ct_request_info", [first, (2, "usd", "Requested", wanting("2025-07-11"), None, None)])
+    tables.put("api_responses", [(1, "usd", "2025-07-11", "2025-07-16", 200, payload(USDMXN=19))])
+    assert rows_of(run_daily(tables.catalog, target, datetime(2025, 7, 17)), "curr_last_val") == [(19,)]
+    requests = rows_of(tables.catalog.kept_in(target)["ct_request_info"], "id status ts_completed")
+    assert requests == [(1, "Completed", "2025-07-16"), (2, "Completed", "2025-07-17")]
+
+    commits = sorted(Path(target).glob("*/commits/*.json"))
+    health = check_health(tables.catalog, target, datetime(2025, 7, 24, 0, 0, 1))
+    assert rows_of(health.summary) == [(1, 2, "2025-07-17", 0, "warn")]
+    assert health.failed == ["freshness", "ledger_raw"]
+    assert rows_of(health.reports["ledger_raw"].results, "date_val finding") == [("2025-07-04", "not_in_ledger")]
+    assert sorted(Path(target).glob("*/commits/*.json")) == commits
+
+
+def test_the_chain_loads_what_a_separate_extract_run_has_landed(spark, tables, target):
+    tables.put("rate_feeds", [(1, "usd")], "feed_id process_name")
+    tables.put("ct_request_info", [(1, "usd", "Failed: 1", wanting("2025-07-04"), None, None)])
+    tables.put("api_responses", [(1, "usd", "2025-07-04", "2025-07-05", 200, payload(USDMXN=19))])
+    ExtractRun(tables.catalog, target, datetime(2025, 7, 15), COUNTED).run()
+    run_daily(tables.catalog, target, datetime(2025, 7, 16))
+    assert rows_of(tables.catalog.kept_in(target)["cv_exchange_rates"], "usdmxn updated_at") == [(19, "2025-07-15")]
