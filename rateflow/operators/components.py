@@ -7,17 +7,18 @@ the chains are.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rateflow.operators.forest import least_reachable
+
 # A graph's edges are thinned in up to this many shares, so the second pass sees as many rows per node at most.
 _SHARES = 64
-_ROWS_PER_BATCH = 10_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,36 +35,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _thin(edges: DataFrame) -> DataFrame:
     """Replace the edges in each partition by one edge from every node to the least node it reaches there."""
 
-    def roots(links: Iterable[tuple]) -> dict:
-        parent: dict = {}
-
-        def find(node: object) -> object:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for _, node, other in links:
-            low, high = sorted((find(node), find(other)))
-            parent[high] = low
-        return {node: find(node) for node in parent}
+    def stars(links: pa.Table) -> pa.Table:
+        ends = pa.concat_tables([links.select([0, end]).rename_columns(["graph", "node"]) for end in (1, 2)])
+        graphs, nodes = (pc.rank(column, tiebreaker="dense").to_numpy() for column in ends.columns)
+        _, firsts, numbers = np.unique(graphs * (len(ends) + 1) + nodes, return_index=True, return_inverse=True)
+        roots = firsts[least_reachable(len(firsts), *np.split(numbers, 2))]
+        return pa.table([*ends.take(firsts).columns, ends["node"].take(roots)], schema=links.schema)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = None
-
-        def links() -> Iterator[tuple]:
-            nonlocal schema
-            for batch in batches:
-                schema = batch.schema
-                yield from zip(*batch.to_pydict().values())
-
-        forest: list[tuple] = []
-        for graph, own_links in groupby(links(), key=itemgetter(0)):
-            forest.extend((graph, node, root) for node, root in roots(own_links).items())
-            if len(forest) >= _ROWS_PER_BATCH:
-                yield pa.record_batch(list(zip(*forest)), schema=schema)
-                forest = []
-        if forest:
-            yield pa.record_batch(list(zip(*forest)), schema=schema)
-
-    return edges.sortWithinPartitions("graph").mapInArrow(thin, edges.schema)
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            forest = stars(pa.Table.from_batches([*unfinished, batch]))
+            # The last graph may go on in the next batch.
+            ranks = pc.rank(forest["graph"], tiebreaker="dense").to_numpy()
+            start = int(np.searchsorted(ranks, ranks[-1]))
+            yield from forest.slice(0, start).to_batches()
+            unfinished = forest.slice(start).to_batches()
+        yield from unfinished
+
+    return edges.sortWithinPartitions(F.asc_nulls_last("graph")).mapInArrow(thin, edges.schema)
