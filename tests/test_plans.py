@@ -1,6 +1,5 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
-import inspect
 import re
 
 import pytest
@@ -10,7 +9,6 @@ from rateflow.registry import QUERIES
 from rateflow.sources.catalog import Catalog
 from tests.support import frame
 
-READ_ONLY = [name for name, query in QUERIES.items() if "target" not in inspect.signature(query).parameters]
 ALONG_SERIES = """
     daily_rates_forward_filled missing_date_ranges rate_spike_alerts frozen_rate_runs rate_regime_changes
     period_rate_summaries slope_streaks rolling_rate_statistics smoothed_rates max_drawdown late_correction_impact
@@ -26,11 +24,6 @@ def plan(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_step_pairs_all_rows_gathers_all_rows_or_calls_python_per_row(spark, odd, plan, name):
-    assert not re.findall("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan(QUERIES[name](spark, odd)))
-
-
 @pytest.mark.parametrize("name", [*ALONG_SERIES, "feed_consensus_rates", "cross_rates_in_mxn", "watermark_missed_rows"])
 def test_the_change_log_is_shuffled_once(spark, odd, plan, name):
     assert len(re.findall(r"\d\) Exchange", plan(QUERIES[name](spark, odd)))) == 1

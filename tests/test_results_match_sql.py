@@ -1,9 +1,13 @@
 """Every query with an exact result against its SQL: on the sample tables, on odd rows and on empty tables.
 
-The odd rows run as a huge table would, with no broadcast joins and with even small groups counting as hot.
+The odd rows run as a huge table would, with no broadcast joins and with even small groups counting as hot. The
+plans of those runs are checked too, with those of everything that they write.
 """
 
+import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
@@ -26,6 +30,10 @@ SQL = {
     if hasattr(module, name.upper())
 } | {"backfill_requests": extract.BACKFILL_REQUESTS_WITHOUT_IDS, "week_over_week_change": models.WEEK_OVER_WEEK}
 
+# A session that has this setting records its plans under that name.
+PLANS_OF = "spark.rateflow.test.plansOf"
+
+SCORED_MODELS = ("next_day_rate_forecast", "weekly_slope_classifier", "fetch_failure_model")
 FREE_COLUMNS = {"backfill_requests": ["id"], "week_over_week_change": ["run_timestamp"]}
 
 SETTINGS = {
@@ -41,14 +49,37 @@ def folders(spark, sample, odd, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, folders, request):
+def plans(spark):
+    """The physical plans by query, recorded whenever the writer of a DataFrame is asked for."""
+    recorded, frame = defaultdict(list), type(spark.range(0))
+    writer = frame.write.fget
+
+    def recording_writer(rows):
+        if name := rows.sparkSession.conf.get(PLANS_OF, None):
+            recorded[name].append(physical_plan(rows))
+        return writer(rows)
+
+    with patch.object(frame, "write", property(recording_writer)):
+        yield recorded
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, plans, request):
     """The results for the selected tests. Small queries mostly wait, so several run at once, each in its session."""
 
     def run(name, data):
         session = spark.newSession()
         for setting, value in SETTINGS[data].items():
             session.conf.set(setting, value)
-        return QUERIES[name](session, folders[data]).drop(*FREE_COLUMNS.get(name, [])).toArrow()
+        if data == "odd":
+            session.conf.set(PLANS_OF, name)
+        result = QUERIES[name](session, folders[data])
+        plans[name].append(physical_plan(result))
+        return result.drop(*FREE_COLUMNS.get(name, [])).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
@@ -70,3 +101,14 @@ def test_query_without_sql_gives_whole_rows(results, name, data):
     result = results[name, data].result()
     assert all(column.null_count == 0 for column in result.columns)
     assert result.num_rows == 0 or data != "empty"
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("data", ["odd"])
+def test_no_step_pairs_all_rows_gathers_all_rows_or_calls_python_per_row(results, plans, name, data):
+    results[name, data].result()
+    steps = "\n".join(plans[name])
+    if name in SCORED_MODELS:
+        # Their test error is one row, for which each task sends only its sums.
+        steps = re.sub(r"SinglePartition.*\n.*HashAggregate\(keys=\[\], functions=\[partial_", "", steps)
+    assert not re.findall(".*(?:Cartesian|NestedLoop|SinglePartition|BatchEvalPython).*", steps)
