@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from contextvars import copy_context
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import ColumnOrName, let, or_default
 from rateflow.session import changed_settings
-from rateflow.sources.workspace import materialize
+from rateflow.sources.workspace import materialize, temporary_steps
 
 # The most rows of a few numbers each that are ever broadcast: about 50 MB in memory.
 MAX_BROADCAST_ROWS = 500_000
@@ -26,6 +28,13 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Settle the rows that ``build`` makes, and free all that it settled on the way to them."""
+    outside = copy_context()
+    with temporary_steps(spark):
+        return outside.run(settle, build())
+
+
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark settled rows of fixed width for broadcast if there are few enough; more are left to a shuffle.
 
@@ -51,7 +60,8 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     """The fields of ``row`` followed by the ``added`` columns, which replace fields of the same name."""
-    fields = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    replaced = {name.lower() for name in added}
+    fields = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
     return rows.select(*(F.col("row")[name].alias(name) for name in fields), *added)
 
 

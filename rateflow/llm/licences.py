@@ -99,8 +99,8 @@ def fit_licence_model(
 ) -> LicenceModel:
     """Train on the templates, each of two words or more, against lookalike sentences and the prose of ``docs``.
 
-    The features are the n-grams of the templates. At most ``max_paragraphs`` paragraphs, drawn by hash, stand for
-    the class ``unknown``; those that resemble a template are left out. Without documents the lookalikes alone do.
+    The features are the n-grams of the templates. At most ``max_paragraphs`` short paragraphs, drawn by hash, stand
+    for ``unknown``; those that resemble a template are left out. Without documents the lookalikes alone do.
     A fifth of the examples is held out for the calibration.
     """
     spark, classes = docs.sparkSession, [UNKNOWN, *sorted(templates)]
@@ -146,8 +146,9 @@ def _calibrated(model: LicenceModel, examples: DataFrame) -> LicenceModel:
 
 def _sampled_paragraphs(docs: DataFrame, count: int) -> DataFrame:
     drawn = docs.select(F.xxhash64("doc_id", "text").alias("lot"), _paragraphs().alias("paragraphs"))
-    one = F.col("paragraphs")[F.pmod("lot", F.size("paragraphs"))]
-    return drawn.select("lot", F.left(one, F.lit(_MAX_SAMPLED_CHARACTERS)).alias("text")).orderBy("lot").limit(count)
+    one = F.slice("paragraphs", (F.pmod("lot", F.size("paragraphs")) + 1).cast("int"), 1)
+    short = drawn.select("lot", F.explode_outer(one).alias("text")).where(F.length("text") <= _MAX_SAMPLED_CHARACTERS)
+    return short.orderBy("lot").limit(count)
 
 
 def _variants(given: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def _paragraphs() -> Column:
 def _words(paragraph: Column) -> Column:
     """Runs of letters and digits that begin with a letter, in lower case and with one spelling of "license"."""
     lowered = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(lowered, F.lit(r"[a-zÀ-῿][a-z0-9À-῿]*"), 0)
+    return F.regexp_extract_all(lowered, F.lit(r"[a-z\xC0-\x{1FFF}][a-z0-9\xC0-\x{1FFF}]*"), 0)
 
 
 def _pairs(words: Column) -> Column:

@@ -16,8 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.functions.columns import let, or_default
-from rateflow.llm.frames import settle
+from rateflow.functions.columns import or_default
+from rateflow.llm.frames import settle, settle_alone
 from rateflow.llm.json_schema import parse_strictly, violations
 from rateflow.llm.ordering import with_totals_before
 
@@ -76,8 +76,8 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], part_bytes:
     white space. So that no row grows without bound, a conversation of more than ``part_bytes`` goes on in further
     rows with rising ``part``, cut between events; the other columns then describe the part. No messages, no rows.
     """
-    events = settle(link_tool_calls(messages, tools)).withColumn("size", F.octet_length("json"))
-    placed = with_totals_before(events, ["conv_id"], ["place"], offset="size")
+    events = settle_alone(messages.sparkSession, lambda: link_tool_calls(messages, tools))
+    placed = with_totals_before(events.withColumn("size", F.octet_length("json")), ["conv_id"], ["place"], offset="size")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "json")))["json"]
     problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
     return placed.groupBy("conv_id", F.floor(F.col("offset") / part_bytes).alias("part")).agg(

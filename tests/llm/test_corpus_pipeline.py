@@ -29,7 +29,8 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     # Deliberately corrupted texts, made up for the test.
     junk = [(number, prose(number, 80).replace(" ", "$$$ ")) for number in range(300, 360)]
     item = prose(400, 14)
-    planted = [(401, clean[0][1]), (402, clean[1][1].replace(" k", "\nK")), clean[2], (403, f"{prose(403, 150)} {item}")]
+    copies = [(401, clean[0][1]), (402, clean[1][1].replace(" k", "\nK")), clean[2]]
+    planted = [*copies, (403, f"{prose(403, 150)} {item}")]
     texts = [*clean, *junk, *planted, *odd_rows(3000)]
     documents = [(i, text, ("a", "b", "c", None)[len(text or "") % 4], "extra", None) for i, text in texts]
     labels = [(i, 1) for i, _ in clean[20:]] + [(i, 0) for i, _ in junk[20:]] + [(None, None)]

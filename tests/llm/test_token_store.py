@@ -17,7 +17,7 @@ from rateflow.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import bag, documents, odd_rows, prose
 from tests.support import frame
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x7f\x85\xa0 　aZé漢🙂19.,'<", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x7f\x85\xa0\u2003\u3000aZé漢🙂19.,'<", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
