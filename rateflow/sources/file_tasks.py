@@ -8,12 +8,16 @@ from __future__ import annotations
 import os
 import posixpath
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FEED_FOLDER = re.compile(r"0|-?[1-9][0-9]*")
 _LISTING = pa.schema([("feed_id", pa.int64()), ("path", pa.string()), ("last_modified", pa.timestamp("us"))])
@@ -29,7 +33,8 @@ def is_mounted(uri: str) -> bool:
     return uri.startswith("file:")
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def open_place(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path for a URI as Spark gives it."""
     if is_mounted(uri):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
@@ -63,7 +68,7 @@ def _entries(system: fs.FileSystem, folder: str, recursive: bool = False) -> Ite
 
 def list_feeds(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """The ids of the feeds that have a folder, once for each incoming batch."""
-    system, base = _open(root)
+    system, base = open_place(root)
     for _ in batches:
         names = (entry.base_name for entry in _entries(system, base) if entry.type == fs.FileType.Directory)
         for ids in batched((int(name) for name in names if _FEED_FOLDER.fullmatch(name)), _NAMES_PER_BATCH):
@@ -72,7 +77,7 @@ def list_feeds(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def list_files(root: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Name and modification time of the files of each incoming feed."""
-    system, base = _open(root)
+    system, base = open_place(root)
     files = (
         (feed_id, entry.path.removeprefix(f"{base}/{feed_id}/"), entry.mtime_ns // 1000)
         for batch in batches
@@ -86,7 +91,7 @@ def list_files(root: str, recursive: bool, batches: Batches) -> Iterator[pa.Reco
 
 def read_files(root: str, batches: Batches, files_per_batch: int = 256) -> Iterator[pa.RecordBatch]:
     """Add each file's bytes; null if it is gone or may not be read."""
-    system, base = _open(root)
+    system, base = open_place(root)
     for batch in batches:
         for start in range(0, len(batch), files_per_batch):
             part = batch.slice(start, files_per_batch)
@@ -97,7 +102,7 @@ def read_files(root: str, batches: Batches, files_per_batch: int = 256) -> Itera
 
 def write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Write each file under a draft name and rename it into place, so that a repeated task does no harm."""
-    system, base = _open(root)
+    system, base = open_place(root)
     mounted = is_mounted(root)
     made: set[str] = set()
     for batch in batches:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +12,6 @@ from rateflow.sources import file_tasks, schemas
 from rateflow.sources.locations import Location
 from rateflow.sources.stored import StoredTable
 
-cloudpickle.register_pickle_by_value(file_tasks)
-
 
 class FeedFolders:
     """Lists, reads and writes the files on the executors.
