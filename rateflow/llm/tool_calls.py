@@ -77,7 +77,8 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], part_bytes:
     rows with rising ``part``, cut between events; the other columns then describe the part. No messages, no rows.
     """
     events = settle_alone(messages.sparkSession, lambda: link_tool_calls(messages, tools))
-    placed = with_totals_before(events.withColumn("size", F.octet_length("json")), ["conv_id"], ["place"], offset="size")
+    sized = events.withColumn("size", F.octet_length("json"))
+    placed = with_totals_before(sized, ["conv_id"], ["place"], offset="size")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "json")))["json"]
     problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
     return placed.groupBy("conv_id", F.floor(F.col("offset") / part_bytes).alias("part")).agg(

@@ -59,16 +59,18 @@ def learn_word_vectors(
     # What is left after taking away the average context is what sets a word apart.
     contexts, neighbours = sums[:, :-1], sums[:, -1:]
     contexts = contexts - neighbours * contexts.sum(axis=0) / max(neighbours.sum(), 1)
-    return (contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    return _directions(contexts).astype(np.float32)
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """For each text: the mean and the deviation of its word vectors, the length of that mean, and the mean cosine
-    of neighbouring words. A text without words gives zeros.
+    """One row for each text that sums up the vectors of all its words.
+
+    It holds the directions of their mean and of their deviation, the length of the mean, how alike the vectors of
+    words one and two places apart are, and how unsure so few words leave all that.
     """
     hasher = SpanHasher()
     sums, squares = np.zeros((2, len(texts), vectors.shape[1]))
-    counts, cosines = np.zeros((2, len(texts), 1))
+    counts, likeness = np.zeros((len(texts), 1)), np.zeros((len(texts), 4))
     for chunk in chunks(texts):
         words, pieces = _words(chunk, hasher, len(vectors))
         for row, own in zip(chunk.rows, np.split(words, np.searchsorted(pieces, np.arange(1, len(chunk.rows))))):
@@ -76,12 +78,19 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
             counts[row] += len(own)
             sums[row] += np.einsum("wd->d", stacked)
             squares[row] += np.einsum("wd,wd->d", stacked, stacked)
-            cosines[row] += np.einsum("wd,wd->", stacked[1:], stacked[:-1])
+            # The fourth power of a cosine counts little but nearly equal vectors, as in text that stutters.
+            cosines = (np.einsum("wd,wd->w", stacked[gap:], stacked[:-gap]) for gap in (1, 2))
+            likeness[row] += [total for each in cosines for total in (each.sum(), np.square(each) @ np.square(each))]
     counts = np.maximum(counts, 1)
     means = sums / counts
-    deviations = np.sqrt(np.maximum(squares / counts - means**2, 0))
+    deviations = np.sqrt(np.maximum(squares / counts - means**2, 1e-6))
     lengths = np.linalg.norm(means, axis=1, keepdims=True)
-    return np.hstack((means, deviations, lengths, cosines / counts)).astype(np.float32)
+    parts = (_directions(means), _directions(deviations), lengths, likeness / counts, counts**-0.5)
+    return np.hstack(parts, dtype=np.float32)
+
+
+def _directions(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
 def _words(chunk: Chunk, hasher: SpanHasher, rows: int) -> tuple[np.ndarray, np.ndarray]:
