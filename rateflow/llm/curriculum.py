@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import let, or_default
-from rateflow.llm.frames import constant, document_key, packed, settle, unpacked
+from rateflow.llm.frames import broadcast_if_few, constant, document_key, packed, settle, unpacked
 from rateflow.llm.ordering import with_row_numbers, with_totals_before
 
 
@@ -34,29 +34,43 @@ class Curriculum:
     seed: int = 0
 
     def plan(self, docs: DataFrame) -> DataFrame:
-        """For every row: ``doc_id, size, source_size, target, taken, source``, and the ``positions`` of its copies.
+        """For every row: ``doc_id, size, source_size, target, taken, source``, and where its copies stand in training.
 
+        ``positions`` gives their moments, and ``starts`` the words that precede each once all are sorted by position.
         Sizes count the words between ASCII white space. Documents are taken whole, so a source misses its target
         by half a document at most. Null, empty and blank texts have size 0 and are never taken. The null source is
         a source like any other. Rows with null or repeated ids, and repeated rows, each count as a document.
         Reruns agree however the table is partitioned, and an empty table gives no rows.
         """
-        taken = (F.col("size") * F.size("positions")).alias("taken")
-        return self._place(docs).select("key.doc_id", "size", "source_size", "target", taken, "source", "positions")
+        own, position = ("size", "source_size", "target"), F.col("position")
+        placed = self._place(_sized(docs)).select("key", "source", *own, "positions")
+        copies = (
+            settle(placed.withColumn("serial", F.monotonically_increasing_id()))
+            .withColumn("position", F.explode_outer("positions"))
+            .withColumn("words", F.when(position.isNull(), 0).otherwise(F.col("size")))
+        )
+        return (
+            with_totals_before(copies.drop("positions"), [], ["position", "key"], start="words")
+            .groupBy("serial", "key", "source", *own)
+            .agg(
+                F.sum("words").alias("taken"),
+                F.sort_array(F.collect_list(position)).alias("positions"),
+                F.sort_array(F.collect_list(F.when(position.isNotNull(), F.col("start")))).alias("starts"),
+            )
+            .select("key.doc_id", *own, "taken", "source", "positions", "starts")
+        )
 
     def mix(self, docs: DataFrame, with_positions: bool = True) -> DataFrame:
         """The copies that ``plan`` takes, range-sorted by position, with all their columns.
 
         ``with_positions`` adds ``epoch`` and ``position``, in place of any columns of those names.
         """
-        copies = self._place(docs).select("key", F.posexplode("positions").alias("epoch", "position"))
-        rows = packed(docs, key=_row_key()).dropDuplicates(["key"])
-        in_order = rows.join(copies, "key").orderBy("position", "key")
+        sized = _sized(docs)
+        copies = self._place(sized).select("key", F.posexplode("positions").alias("epoch", "position"))
+        in_order = _one_per_key(packed(docs, key=_row_key()), sized).join(copies, "key").orderBy("position", "key")
         return unpacked(in_order, "epoch", "position") if with_positions else unpacked(in_order)
 
-    def _place(self, docs: DataFrame) -> DataFrame:
-        size = or_default(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), 0).cast("long")
-        sized = settle(docs.select(_row_key().alias("key"), "source", size.alias("size")))
+    def _place(self, sized: DataFrame) -> DataFrame:
         shuffled = sized.withColumn("lot", F.xxhash64(F.lit(self.seed), "key"))
         queued = with_totals_before(shuffled, ["source"], ["lot", "key"], words_before="size")
         targets = self._targets(sized).withColumnRenamed("source", "own_source")
@@ -104,6 +118,20 @@ def _row_key() -> Column:
     return document_key(F.to_json(F.struct("*").dropFields("text")))
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    size = or_default(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), 0).cast("long")
+    return settle(docs.select(_row_key().alias("key"), "source", size.alias("size")))
+
+
+def _one_per_key(rows: DataFrame, sized: DataFrame) -> DataFrame:
+    """The rows without repeats. Only those that have any are shuffled for it, so a later join can split a hot key."""
+    repeated = settle(sized.groupBy("key").count().where("count > 1").select("key"))
+    if repeated.isEmpty():
+        return rows
+    single, several = (rows.join(broadcast_if_few(repeated), "key", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(several.dropDuplicates(["key"]))
+
+
 def _checked(weights: Column) -> Column:
     """A schedule of at least two moments: a single weight is constant, and none is zero."""
     weights = weights.cast("array<double>")

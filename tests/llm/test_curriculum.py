@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import cycle
+from itertools import accumulate, cycle
 
 import numpy as np
 import pytest
@@ -54,8 +54,9 @@ def test_odd_rows_meet_their_targets_in_every_run_and_the_mix_holds_what_the_pla
     plan = curriculum.plan(docs).collect()
     assert_meets_targets(plan, rows)
     mixed = curriculum.mix(docs.coalesce(1)).collect()
-    planned = [(row.doc_id, row.source, *copy) for row in plan for copy in enumerate(row.positions)]
-    assert bag((row.doc_id, row.source, row.epoch, row.position) for row in mixed) == bag(planned)
+    planned = [(row.doc_id, row.source, *copy) for row in plan for copy in zip((0, 1), row.positions, row.starts)]
+    starts = accumulate((size(row.text) for row in mixed), initial=0)
+    assert bag((row.doc_id, row.source, row.epoch, row.position, at) for row, at in zip(mixed, starts)) == bag(planned)
     assert [row.position for row in mixed] == sorted(row.position for row in mixed)
     assert {row.key for row in mixed} == {"extra"}
 
