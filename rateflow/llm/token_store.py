@@ -12,13 +12,11 @@ import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +26,7 @@ from rateflow.llm.ordering import with_totals_before
 from rateflow.llm.tokenizing import TextEncoder
 from rateflow.llm.wavelet import WaveletMatrix
 from rateflow.session import task_count
+from rateflow.sources.file_tasks import open_place
 from rateflow.sources.locations import Location
 from rateflow.sources.workspace import temporary_steps
 
@@ -91,11 +90,12 @@ def write_tokens(
     store = TokenStore(spark, folder)
     if Location(spark, store.manifest_path).exists():
         raise FileExistsError(store.manifest_path)
-    definition = spark.sparkContext.broadcast(Path(tokenizer or default_tokenizer()).read_text("utf-8"))
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer or default_tokenizer()).read_text("utf-8")})
     uri = store.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition.value)
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+        encoder = shared.value["encoder"] = shared.value.get("encoder") or TextEncoder(shared.value["definition"])
         encoded = (pair for batch in batches for pair in zip(batch["doc_id"].tolist(), encoder.encode(batch["text"])))
         for number, shard in enumerate(_fill_shards(encoded, end_id, shard_tokens)):
             name = f"shard-{TaskContext.get().partitionId():07d}-{number:07d}.wm"
@@ -130,7 +130,7 @@ def _fill_shards(encoded: Iterable[tuple[int | None, np.ndarray]], end_id: int,
 
 
 def _put_file(uri: str, name: str, content: bytes) -> None:
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = open_place(uri)
     files.create_dir(folder)
     draft = f"{folder}/.{uuid4().hex}.draft"
     with files.open_output_stream(draft) as stream:
@@ -139,7 +139,7 @@ def _put_file(uri: str, name: str, content: bytes) -> None:
 
 
 def _read_shard(uri: str, name: str) -> Shard:
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = open_place(uri)
     with files.open_input_stream(f"{folder}/{name}") as stream:
         return Shard.from_bytes(stream.read())
 
@@ -150,7 +150,7 @@ class TokenStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.manifest_path = f"{folder}/manifest"
-        self.uri = quote(Location(spark, folder).uri(), safe="/:@")
+        self.uri = Location(spark, folder).uri()
 
     def manifest(self) -> DataFrame:
         """``file, n_docs, n_tokens, start`` of each shard."""

@@ -9,12 +9,13 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _GROUP_BYTES = 4 << 20
 _TEXTS_PER_CALL = 256
-_MAX_REMEMBERED_WORDS = 500_000
-_LONGEST_WORD = 40
+_MAX_MEMORY_BYTES = 48 << 20
+_MEMORY = pa.schema({"word": pa.large_string(), "ids": pa.large_list(pa.uint32())})
 
 # The first bytes in UTF-8 of the white space characters beyond ASCII.
 _MAY_START_WHITE_SPACE = b"\xc2\xe1\xe2\xe3"
@@ -40,7 +41,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = _encodes_words_alone(self._tokenizer)
-        self._remembered: dict[str, bytes] = {}
+        self._memory = _MEMORY.empty_table()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of a binary array without nulls."""
@@ -64,10 +65,8 @@ class TextEncoder:
         borders = np.flatnonzero(is_border)
         words = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data))
         words = words.dictionary_encode()
-        encoded = pa.array(self._recall(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        _, offsets, ids = encoded.take(words.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(borders))[np.searchsorted(borders, text_bounds)] // 4
-        return np.split(np.frombuffer(ids, np.uint32, bounds[-1]), bounds[1:-1])
+        ids = self._recall(words.dictionary).take(words.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(borders, text_bounds[1:-1])])
 
     def _word_borders(self, data: bytes) -> np.ndarray:
         kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
@@ -87,13 +86,26 @@ class TextEncoder:
                 is_border[max(at - 1, 0) : at + len(content)] = False
         return is_border
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        new = [word for word in words if word not in self._remembered]
-        self._remembered.update(zip(new, (ids.tobytes() for ids in self._whole(new))))
-        # Long runs without a border rarely come again, and would make the memory grow with the texts.
-        return [self._remembered[word] if len(word) <= _LONGEST_WORD else self._remembered.pop(word) for word in words]
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Only those that aren't in the memory yet go to the library."""
+        if self._memory.nbytes > _MAX_MEMORY_BYTES:
+            self._memory = _MEMORY.empty_table()
+        places = pc.index_in(self._memory["word"], words)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
+        new = self._encoded(words.filter(is_new))
+        ids = pa.concat_tables([self._memory.filter(places.is_valid()), new])["ids"].combine_chunks()
+        self._memory = pa.concat_tables([self._memory, new])
+        return ids.take(np.argsort(np.concatenate((known, np.flatnonzero(is_new)))))
+
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        ids, counts = [], [[0]]
+        for some in batched(words.to_numpy(False), _TEXTS_PER_CALL):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
+        lists = pa.LargeListArray.from_arrays(np.concatenate(counts).cumsum(), pa.array(ids, pa.uint32()))
+        return pa.table([words, lists], schema=_MEMORY)
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
