@@ -8,8 +8,9 @@ windows meet:
 3. That order is cut into shards. Each gets a suffix array, whose common prefixes show its repeated windows.
 4. Where an anchor's passages run over several shards, those shards are merged by binary search.
 
-An anchor with too many passages for one task, such as a common line, has them put through the same steps with
-longer anchors. Hashes only decide where a window goes; whether it is repeated is decided on its bytes.
+An anchor with too many passages for one task, such as a common line, has them dealt out to several. Each of its
+shards then passes on every distinct window once, and those go through the same steps with the whole window as the
+anchor. Hashes only decide where a window goes; whether it is repeated is decided on its bytes.
 """
 
 from __future__ import annotations
@@ -23,7 +24,16 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.columns import or_default
 from rateflow.llm.anchors import anchored_runs
-from rateflow.llm.frames import document_key, merged_spans, packed, settle, unpacked, utf8
+from rateflow.llm.frames import (
+    broadcast_if_few,
+    document_key,
+    merged_spans,
+    packed,
+    settle,
+    settle_alone,
+    unpacked,
+    utf8,
+)
 from rateflow.llm.suffix_array import SuffixShard
 from rateflow.operators.skew import lookup
 from rateflow.session import task_count
@@ -37,6 +47,7 @@ class _Passage(NamedTuple):
     digest: bytes
     text: bytes
     copies: int
+    is_split: bool
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = 1 << 17) -> DataFrame:
@@ -50,10 +61,14 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = 1
     """
     if not 2 <= min_length <= _MAX_LENGTH:
         raise ValueError(f"min_length must be from 2 to {_MAX_LENGTH}.")
-    texts = docs.select(document_key().alias("key"), utf8().alias("text"))
-    found = _repeated_spans(texts, min_length, max(min_length // 5, 1), shard_bytes)
-    spans = found.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    spans = settle(spans.withColumn("spans", merged_spans(F.col("spans"))))
+
+    def find_spans() -> DataFrame:
+        texts = docs.select(document_key().alias("key"), utf8().alias("text"))
+        found = _repeated_spans(texts, min_length, max(min_length // 5, 1), shard_bytes)
+        by_document = found.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+        return by_document.withColumn("spans", merged_spans(F.col("spans")))
+
+    spans = settle_alone(docs.sparkSession, find_spans)
     marked = packed(docs, key=document_key()).join(spans, "key", "left").withColumn("spans", or_default("spans", []))
     return unpacked(marked.withColumn("kept", _without(utf8("row.text"), F.col("spans"))), "spans", "kept")
 
@@ -74,19 +89,28 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, shard_byte
     occurrences = _passages_with_shared_anchors(texts, window, anchor_bytes)
     distinct = occurrences.groupBy("anchor", "digest", "text").agg(F.count("*").alias("copies"))
     lengths = occurrences.select("anchor", "digest", "length").distinct()
-    sizes = lengths.groupBy("anchor").agg(F.sum("length").alias("size"))
-    crowded = settle(sizes.where(F.col("size") > _MAX_SHARDS_PER_ANCHOR * shard_bytes).select("anchor"))
+    shares = F.ceil(F.sum("length") / (_MAX_SHARDS_PER_ANCHOR * shard_bytes)).alias("shares")
+    crowded = lengths.groupBy("anchor").agg(shares).where("shares > 1")
     # An anchor as long as the window is that one window, so its distinct passages are few.
-    if anchor_bytes == window or crowded.isEmpty():
-        spans = _search_shards(distinct, window, shard_bytes)
+    if anchor_bytes == window or (crowded := settle(crowded)).isEmpty():
+        spans = _search_shards(distinct.withColumn("is_split", F.lit(False)), window, shard_bytes)
     else:
-        again = occurrences.join(crowded, "anchor", "left_semi").select(F.col("digest").alias("key"), "text")
-        deeper = _repeated_spans(again, window, (anchor_bytes + window + 1) // 2, shard_bytes).distinct()
-        spans = _search_shards(distinct.join(crowded, "anchor", "left_anti"), window, shard_bytes).union(deeper)
+        share = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), "shares"))
+        dealt = distinct.join(broadcast_if_few(crowded), "anchor", "left")
+        dealt = dealt.withColumns({"anchor": share, "is_split": F.isnotnull("shares")})
+        spans = _merge_shares(settle(_search_shards(dealt, window, shard_bytes)), window, shard_bytes)
     placed = lookup(occurrences.select("key", "offset", "digest"), spans, ["digest"], "inner")
     return placed.select("key", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
 
 
+def _merge_shares(searched: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """The spans that ``_search_shards`` found, and those that lie in two shards of a split anchor."""
+    passed_on = searched.where(F.isnotnull("text")).select(F.struct("digest", "start").alias("key"), "text")
+    found = _repeated_spans(passed_on, window, window, shard_bytes)
+    between = found.select("key.digest", *((F.col("key.start") + F.col(end)).alias(end) for end in ("start", "stop")))
+    return searched.where(F.isnull("text")).drop("text").unionByName(between)
+
+
 def _passages_with_shared_anchors(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     runs = settle(anchored_runs(texts, window, anchor_bytes))
     shared = runs.groupBy("anchor").agg(F.sum("places").alias("places")).where(F.col("places") > 1).select("anchor")
@@ -103,28 +127,36 @@ def _passages_with_shared_anchors(texts: DataFrame, window: int, anchor_bytes: i
 
 
 def _search_shards(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """``digest, start, stop`` of the repeated windows in distinct passages."""
+    """``digest, start, stop`` of the repeated windows in distinct passages, with a null ``text``.
+
+    Passages whose anchor ``is_split`` also give rows with a ``text``, which hold each distinct window of a shard once.
+    """
 
-    def report(members: list[_Passage], shard: SuffixShard) -> pa.RecordBatch:
-        owners, starts, stops = shard.repeated_spans()
-        digests = pa.array([passage.digest for passage in members]).take(owners)
-        return pa.record_batch([digests, starts, stops], ["digest", "start", "stop"])
+    def report(members: list[_Passage], shard: SuffixShard) -> Iterator[pa.RecordBatch]:
+        names, digests = ["digest", "start", "stop", "text"], pa.array([passage.digest for passage in members])
+        owners, *ends = shard.repeated_spans()
+        yield pa.record_batch([digests.take(owners), *ends, pa.nulls(len(owners), pa.binary())], names)
+        if any(is_split := [passage.is_split for passage in members]):
+            owners, *ends = shard.distinct_spans(is_split)
+            texts = [members[owner].text[start:stop] for owner, start, stop in zip(owners, *ends)]
+            yield pa.record_batch([digests.take(owners), *ends, pa.array(texts, pa.binary())], names)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (_Passage(*row) for batch in batches for row in zip(*(column.to_numpy(False) for column in batch)))
         unfinished: list[tuple[list[_Passage], SuffixShard]] = []
         for members in _fill_shards(rows, shard_bytes):
-            anchors, _, texts, copies = zip(*members)
+            anchors, _, texts, copies, _ = zip(*members)
             while unfinished and unfinished[0][0][-1].anchor != anchors[0]:
-                yield report(*unfinished.pop(0))
+                yield from report(*unfinished.pop(0))
             shard = SuffixShard(texts, copies, window)
             for _, earlier in unfinished:
                 shard.merge(anchors.count(anchors[0]), earlier)
             unfinished.append((members, shard))
-        yield from (report(*entry) for entry in unfinished)
+        for members, shard in unfinished:
+            yield from report(members, shard)
 
     by_anchor = passages.repartition(task_count(passages.sparkSession), "anchor").sortWithinPartitions("anchor")
-    return by_anchor.select(*_Passage._fields).mapInArrow(search, "digest binary, start long, stop long")
+    return by_anchor.select(*_Passage._fields).mapInArrow(search, "digest binary, start long, stop long, text binary")
 
 
 def _fill_shards(passages: Iterable[_Passage], shard_bytes: int) -> Iterator[list[_Passage]]:

@@ -84,8 +84,9 @@ class SuffixShard:
         slots = np.flatnonzero(self._is_window[order])
         self._sorted = order[slots]
         groups = np.cumsum(common_prefixes(data, order) < window, dtype=np.int32)[slots]
-        twins = np.flatnonzero(groups[1:] == groups[:-1])
-        self._is_repeated[self._sorted[twins]] = self._is_repeated[self._sorted[twins + 1]] = True
+        self._is_first = run_starts(groups)
+        twins = np.flatnonzero(~self._is_first)
+        self._is_repeated[self._sorted[twins]] = self._is_repeated[self._sorted[twins - 1]] = True
 
     def merge(self, first_passages: int, other: SuffixShard) -> None:
         """Look the windows of the first passages up in another shard by binary search, and mark finds in both."""
@@ -101,6 +102,15 @@ class SuffixShard:
 
     def repeated_spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each run of marked windows: its passage, and where the bytes that it covers start and stop in it."""
-        edges = np.flatnonzero(np.diff(self._is_repeated, prepend=False, append=False))
+        return self._spans(self._is_repeated)
+
+    def distinct_spans(self, is_wanted: Sequence[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Likewise for one occurrence of each distinct window, as far as it lies in a wanted passage."""
+        is_chosen = np.zeros_like(self._is_window)
+        is_chosen[self._sorted[self._is_first]] = True
+        return self._spans(is_chosen & np.repeat(is_wanted, np.diff(self._bounds)))
+
+    def _spans(self, is_marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        edges = np.flatnonzero(np.diff(is_marked, prepend=False, append=False))
         passages = np.searchsorted(self._bounds, edges[::2], side="right") - 1
         return passages, edges[::2] - self._bounds[passages], edges[1::2] + self._window - 1 - self._bounds[passages]
