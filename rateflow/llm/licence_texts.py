@@ -85,7 +85,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 
 # Invented sentences that share words with the notices but state no licence.
 LOOKALIKES: tuple[str, ...] = (
-    "The driver was licensed in 2019 and lost the license under the new law.",
+    "The pilot was licensed in 2019 and lost the license under the new law.",
     "She studied at MIT and released the results of this project under the name of her teacher.",
     "Der Zug kam mit dem Gast, und mit ihm kam die Post.",
     "The Apache people lived in the south, and version 2 of the Apache server was released later.",
