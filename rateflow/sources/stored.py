@@ -88,10 +88,11 @@ class StoredTable:
         self.path = str(path)
         self.monthly_by = monthly_by
         self._initial = initial
+        self._last_seen = _Commit()
 
     def version(self) -> int:
         """The number of commits so far. They are numbered without gaps, so a few probes find the last."""
-        version, step = 0, 1
+        version, step = self._last_seen.number, 1
         while step:
             if self._commit_file(version + step).exists():
                 version, step = version + step, step * 2
@@ -101,7 +102,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return Location(self.spark, self.path).is_folder() and self._commit_file(1).exists()
+        return self._last_seen.number > 0 or (Location(self.spark, self.path).is_folder() and self.version() > 0)
 
     def months(self) -> set[int]:
         """The months for which rows have been committed."""
@@ -203,7 +204,9 @@ class StoredTable:
         return _Commit(**json.loads(self._commit_file(version).read_text())) if version else _Commit()
 
     def _latest(self) -> _Commit:
-        return self._commit_at(self.version())
+        if (version := self.version()) > self._last_seen.number:
+            self._last_seen = self._commit_at(version)
+        return self._last_seen
 
     def _take_out(self, months: Collection[int]) -> tuple[_Commit, DataFrame]:
         """The latest commit without some months, and their rows; before the first commit, all initial rows."""
