@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import or_default
-from rateflow.llm.frames import settle, settle_alone
+from rateflow.llm.frames import broadcast_if_few, settle
 from rateflow.llm.json_schema import parse_strictly, violations
 from rateflow.llm.ordering import with_totals_before
 
 TOOL_CALLS = "array<struct<id string, name string, arguments string, after array<string>>>"
 
+# About what an event takes besides its text or arguments.
+_EVENT_BYTES = 64
 _ROLES = ("system", "user", "assistant")
 
 
@@ -40,7 +42,50 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     A null text is empty, null turns come first, and equal turns are ordered by a hash of the message. Repeated rows
     count once. Rows with a null ``conv_id`` form one conversation, and other columns are ignored.
     """
-    messages = _normalised(messages)
+    return _events(_normalised(messages), tools).distinct()
+
+
+def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], part_bytes: int = 1 << 22) -> DataFrame:
+    """``conv_id, part, n_events, n_calls, n_results, valid, problems, json`` for each conversation.
+
+    ``json`` is the array of the events of ``link_tool_calls`` in order, with sorted keys at every depth and no
+    white space. So that no row grows without bound, a conversation whose messages exceed ``part_bytes`` is
+    range-sorted and cut between events into parts of about that size; the other columns then describe the part.
+    No messages give no rows.
+    """
+    messages, chat = _normalised(messages), F.struct("conv_id")
+    size = F.octet_length("text") + F.octet_length(F.to_json("tool_calls")) + _EVENT_BYTES
+    huge = settle(messages.groupBy(chat.alias("chat")).agg(F.sum(size).alias("size")).where(F.col("size") > part_bytes))
+    events = _events(messages, tools).withColumns({"chat": chat, "part": F.lit(0).cast("long")})
+    if not huge.isEmpty():
+        whole, cut = (events.join(broadcast_if_few(huge), "chat", how) for how in ("left_anti", "left_semi"))
+        sized = settle(cut.distinct().withColumn("size", F.octet_length("json")))
+        placed = with_totals_before(sized, ["conv_id"], ["place"], offset="size")
+        events = whole.union(placed.withColumn("part", F.floor(F.col("offset") / part_bytes)).select(whole.columns))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "kind", "json", "problems"))).alias("events")
+    problems = F.sort_array(F.array_distinct(F.flatten("events.problems")))
+
+    def count(*kinds: str) -> Column:
+        return F.size(F.filter("events.kind", lambda kind: kind.isin(*kinds))).cast("long")
+
+    return (
+        events.groupBy("conv_id", "part")
+        .agg(in_order)
+        .select(
+            "conv_id",
+            "part",
+            count("message", "call", "result").alias("n_events"),
+            count("call").alias("n_calls"),
+            count("result").alias("n_results"),
+            (F.size(problems) == 0).alias("valid"),
+            problems.alias("problems"),
+            F.concat(F.lit("["), F.array_join("events.json", ","), F.lit("]")).alias("json"),
+        )
+    )
+
+
+def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """The events, in which those of a repeated message are still repeated."""
     is_result = F.col("role").eqNullSafe("tool")
     calls = settle(_calls(messages, tools))
     results = messages.where(is_result).withColumn("link", _link("tool_call_id"))
@@ -53,8 +98,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     link_problems = {
         "missing id": F.col("id").isNull(),
         "repeated id": F.col("n_calls") > 1,
-        "no result": F.col("n_results").isNull(),
-        "several results": F.col("n_results") > 1,
+        "no result": F.col("has_several_results").isNull(),
+        "several results": F.col("has_several_results"),
         "unmet need": F.col("has_unmet_need"),
     }
     called = calls.join(links, "link", "left").select(
@@ -69,30 +114,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     return spoken.unionByName(called).unionByName(answered)
 
 
-def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], part_bytes: int = 1 << 22) -> DataFrame:
-    """``conv_id, part, n_events, n_calls, n_results, valid, problems, json`` for each conversation.
-
-    ``json`` is the array of the events of ``link_tool_calls`` in order, with sorted keys at every depth and no
-    white space. So that no row grows without bound, a conversation of more than ``part_bytes`` goes on in further
-    rows with rising ``part``, cut between events; the other columns then describe the part. No messages, no rows.
-    """
-    events = settle_alone(messages.sparkSession, lambda: link_tool_calls(messages, tools))
-    sized = events.withColumn("size", F.octet_length("json"))
-    placed = with_totals_before(sized, ["conv_id"], ["place"], offset="size")
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "json")))["json"]
-    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
-    return placed.groupBy("conv_id", F.floor(F.col("offset") / part_bytes).alias("part")).agg(
-        F.count("*").alias("n_events"),
-        F.count_if(F.col("kind") == "call").alias("n_calls"),
-        F.count_if(F.col("kind") == "result").alias("n_results"),
-        (F.size(problems) == 0).alias("valid"),
-        problems.alias("problems"),
-        F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),
-    )
-
-
 def _normalised(messages: DataFrame) -> DataFrame:
-    """The distinct messages, each with ``message``, which names it and sorts it within its conversation."""
+    """The messages, each with ``message``, which names it and sorts it within its conversation."""
 
     def optional(name: str, kind: str) -> Column:
         return (F.col(name) if name in messages.columns else F.lit(None)).cast(kind)
@@ -106,12 +129,13 @@ def _normalised(messages: DataFrame) -> DataFrame:
         optional("tool_call_id", "string").alias("tool_call_id"),
     )
     content = F.xxhash64("text", F.to_json(F.struct("role", "tool_calls", "tool_call_id")))
-    return settle(rows.distinct().withColumn("message", F.struct("turn", content.alias("content"))))
+    return rows.withColumn("message", F.struct("turn", content.alias("content")))
 
 
 def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """A row for each call, with its ``step`` within the message and the ``problems`` that it shows on its own."""
-    ordered = messages.select("conv_id", "message", F.posexplode(_by_need(F.col("tool_calls"))).alias("step", "call"))
+    asking = messages.where(F.size("tool_calls") > 0).select("conv_id", "message", "tool_calls").distinct()
+    ordered = asking.select("conv_id", "message", F.posexplode(_by_need(F.col("tool_calls"))).alias("step", "call"))
     calls = ordered.select("*", "call.*").withColumn("parsed", parse_strictly(F.col("arguments")))
     broken_rules = F.array(F.lit("unknown tool"))
     for name, schema in tools.items():
@@ -150,7 +174,10 @@ def _by_need(calls: Column) -> Column:
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """One row for each id of a conversation: its first ``call``, ``n_calls, n_results, has_unmet_need``."""
+    """One row for each id of a conversation: its first ``call``, ``n_calls`` and two flags.
+
+    ``has_several_results`` is null for an id without any, and ``has_unmet_need`` is true or null.
+    """
     first = F.min(F.struct("message", "step", "name")).alias("call")
     ids = calls.where(F.col("id").isNotNull()).groupBy("link").agg(first, F.count("*").alias("n_calls"))
     needs = calls.select(F.col("link").alias("needy"), "conv_id", "message", F.explode("after").alias("needed"))
@@ -161,7 +188,7 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
         .select(F.col("needy").alias("link"), F.lit(True).alias("has_unmet_need"))
         .distinct()
     )
-    answers = results.groupBy("link").agg(F.count("*").alias("n_results"))
+    answers = results.groupBy("link").agg((F.min("message") != F.max("message")).alias("has_several_results"))
     return ids.join(answers, "link", "left").join(unmet, "link", "left")
 
 

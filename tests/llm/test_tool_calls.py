@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rateflow.llm.json_schema import parse_strictly, violations
-from rateflow.llm.tool_calls import TOOL_CALLS, format_chats
+from rateflow.llm.tool_calls import TOOL_CALLS, format_chats, link_tool_calls
 from tests.llm.corpora import documents, prose
 from tests.support import frame
 
@@ -82,6 +82,8 @@ def test_calls_follow_what_they_need_and_results_follow_their_calls(spark):
     ]
     first, second, last = ({"type": "message", "role": rows[i][2], "content": rows[i][3]} for i in (5, 4, 0))
     assert chat == (1, 0, 9, 3, 3, True, [], canonical([first, second, *linked, last]))
+    events = link_tool_calls(documents(spark, rows * 2, MESSAGES), TOOLS).orderBy("place").collect()
+    assert [json.loads(event.json) for event in events] == json.loads(chat.json)
 
 
 def test_faults_are_named_and_nothing_is_dropped(spark):
@@ -106,9 +108,9 @@ def test_faults_are_named_and_nothing_is_dropped(spark):
 
 def test_a_huge_conversation_without_tool_columns_goes_on_in_parts(spark):
     texts = [prose(turn, 60_000 if turn == 7 else 20) for turn in range(300)]
-    messages = documents(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)], PLAIN)
-    parts = sorted(format_chats(messages, {}, part_bytes=5000).collect())
-    assert len(parts) > 5
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)] * 2 + [(2, 0, "user", "Hello.")]
+    *parts, small = sorted(format_chats(documents(spark, rows, PLAIN), {}, part_bytes=5000).collect())
+    assert len(parts) > 5 and small[:3] == (2, 0, 1)
     assert [event["content"] for part in parts for event in json.loads(part.json)] == texts
 
 
