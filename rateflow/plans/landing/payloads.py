@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.functions.documents import filename_date, parsed_payload, reports_success
-from rateflow.operators.keyed import with_new_ids
+from rateflow.functions.documents import filename_date, quote_numbers, reports_success
+from rateflow.operators.keyed import greatest_per_key, with_new_ids
 from rateflow.operators.merge import union_all
 from rateflow.plans.models.staging import pairs_of, rate_columns, with_known
 from rateflow.sources import schemas
@@ -34,32 +34,28 @@ def usable_payloads(raw: DataFrame) -> DataFrame:
     return _named_for_a_date(raw).where(reports_success("data")).select(*FEED_DATE, "last_modified", "data")
 
 
-def newest_quotes(raw: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
-    """Per feed and date: ``last_modified`` and ``quotes`` of the usable payload that was modified last.
+def newest_payloads(raw: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
+    """Per feed and date, the usable payload that was modified last.
 
     A payload in ``fetched`` has just come from the service, so it wins whatever time the others claim; such a row
-    ``is_fetched``. Each text is parsed once, where it is read, and only the parsed quotes are shuffled.
+    ``is_fetched``.
     """
     sources = {False: raw} if fetched is None else {False: raw, True: fetched}
-    files = union_all(rows.withColumn("is_fetched", F.lit(flag)) for flag, rows in sources.items())
-    rank = ("is_fetched", "last_modified")
-    # Generating the columns keeps the filter from parsing the text a second time.
-    parsed = _named_for_a_date(files).select(*FEED_DATE, *rank, F.inline(F.array(parsed_payload("data"))))
-    newest = F.max_by(F.struct(*rank, "quotes"), F.struct(*rank)).alias("newest")
-    return parsed.where("success").groupBy(*FEED_DATE).agg(newest).select(*FEED_DATE, "newest.*")
+    usable = union_all(usable_payloads(rows).withColumn("is_fetched", F.lit(flag)) for flag, rows in sources.items())
+    return greatest_per_key(usable, FEED_DATE, ["is_fetched", "last_modified"])
 
 
 def quotes_long(raw: DataFrame, currency_pairs: DataFrame) -> DataFrame:
     """One row per feed, date and pair that the date's newest payload quotes, whether the pair is known or not."""
-    quotes = newest_quotes(raw).select(
-        *FEED_DATE, F.explode("quotes").alias("pair", "rate"), F.col("last_modified").alias("updated_at")
+    quotes = newest_payloads(raw).select(
+        *FEED_DATE, F.explode(quote_numbers("data")).alias("pair", "rate"), F.col("last_modified").alias("updated_at")
     )
     return with_known(quotes, currency_pairs)
 
 
 @dataclass(frozen=True)
 class WideChanges:
-    """The rows of ``newest_quotes`` that change a wide table: ``inserts``, which have new ids, and ``updates``."""
+    """The rows of ``newest_payloads`` that change a wide table: ``inserts``, which have new ids, and ``updates``."""
 
     inserts: DataFrame
     updates: DataFrame
@@ -89,9 +85,10 @@ class WideChanges:
 def upsert_wide(
     table: StoredTable, raw: DataFrame, batch: Batch | None = None, fetched: DataFrame | None = None
 ) -> WideChanges:
-    """Merge the ``newest_quotes`` of each feed and date into the stored wide table, in one commit.
+    """Merge the ``newest_payloads`` of each feed and date into the stored wide table, in one commit.
 
-    Only the rows of changed dates are written, so merging the same files again writes nothing.
+    Only payloads that change something have their quotes parsed, which costs far more than testing their success.
+    Only the rows of their dates are written, so merging the same files again writes nothing.
     """
     arrived = raw if fetched is None else union_all([raw, fetched])
     stored = (
@@ -100,11 +97,11 @@ def upsert_wide(
         .agg(F.min("updated_at").alias("oldest"), F.bool_or(F.isnull("updated_at")).alias("undated"))
     )
     due = materialize(
-        newest_quotes(raw, fetched)
+        newest_payloads(raw, fetched)
         .join(stored.hint("merge"), list(FEED_DATE), "left")
         .withColumn("is_new", F.isnull("undated"))
         .where("is_new OR is_fetched OR undated OR oldest < last_modified")
-        .drop("oldest", "undated")
+        .select(*FEED_DATE, "last_modified", "is_fetched", "is_new", quote_numbers("data").alias("quotes"))
     )
     changes = WideChanges(with_new_ids(due.where("is_new"), table.read()), due.where("NOT is_new"))
     if batch or not table.exists() or not due.isEmpty():
