@@ -79,7 +79,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     members = _members(docs, shingle_words, max_distance)
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     keepers = members.groupBy("root").agg(first.alias("key"))
-    return unpacked(packed(docs, key=document_key()).dropDuplicates(["key"]).join(keepers, "key", "left_semi"))
+    # With the very type that the keys have when read back, the join goes on from the shuffle that drops repeats.
+    rows = packed(docs, key=document_key().cast(keepers.schema["key"].dataType))
+    return unpacked(rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi"))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
