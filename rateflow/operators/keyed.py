@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.columns import differs
 from rateflow.operators.skew import split_hot
+from rateflow.session import side_by_side
 from rateflow.sources.workspace import materialize
 
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
@@ -44,8 +45,11 @@ def with_new_ids(rows: DataFrame, existing: DataFrame, name: str = "id") -> Data
     The numbers are fixed in a written table, so a lost executor can't change them. One count per partition
     is collected.
     """
-    greatest = existing.agg(F.max(name)).first()[0] or 0
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    greatest, placed = side_by_side(
+        rows.sparkSession,
+        lambda: existing.agg(F.max(name)).first()[0] or 0,
+        lambda: materialize(rows.withColumn("_place", F.monotonically_increasing_id())),
+    )
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=greatest + 1)

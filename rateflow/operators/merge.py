@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rateflow.session import in_commit_order
 from rateflow.sources.stored import Batch, StoredTable
 from rateflow.sources.workspace import materialize, temporary_steps
 
@@ -48,13 +49,15 @@ def merge_into(table: StoredTable, changes: DataFrame, keys: Sequence[str], batc
         is_overwritten = table.exists() and set(stored.columns) <= set(changes.columns)
         return changes if is_overwritten else merged(stored, changes, keys)
 
+    def refuse_repeats() -> None:
+        if repeated := changes.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").first():
+            raise DuplicateKeyError(f"({', '.join(keys)}) = {repeated[:-1]} occurs more than once in the batch.")
+
     if table.has(batch):
         return
     with temporary_steps(table.spark):
         changes = materialize(changes)
-        if repeated := changes.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").first():
-            raise DuplicateKeyError(f"({', '.join(keys)}) = {repeated[:-1]} occurs more than once in the batch.")
-        table.amend(changes.select(*keys).dropna(), merge, batch)
+        in_commit_order(table.spark, refuse_repeats, lambda: table.amend(changes.select(*keys).dropna(), merge, batch))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from rateflow.plans.landing import load, payloads
 from rateflow.plans.models import build, incremental, views, weekly
 from rateflow.plans.quality import checks
 from rateflow.plans.quality.health import check_health
+from rateflow.session import in_commit_order
 from rateflow.sources.catalog import DEFAULT_RUN_TIME, Catalog, output_folder
 from rateflow.sources.service import RateService
 from rateflow.sources.stored import Batch, StoredTable
@@ -35,13 +36,18 @@ def run_daily(
     """
     spark = catalog.spark
     extract = ExtractRun(catalog, target, run_time, landing_folder=landing_folder, service=service)
-    fetched = load.as_raw(extract.run().payloads())
+    decided = extract.decide()
+    fetched = load.as_raw(decided.payloads())
     raw, wide = catalog.stored_copy("fx_raw", target), payloads.wide_table(spark, f"{target}/cv_exchange_rates")
     model = incremental.model_table(spark, f"{target}/{build.WEEKLY_TABLE}")
+    key_checks = StoredTable(spark, f"{target}/source_key_checks")
 
-    with temporary_steps(spark):
+    def load_journals() -> None:
         for run, decisions in runs_unseen_by(raw, target):
             raw.append(not_yet_in(load.as_raw(decisions.payloads()), [raw], load.FILE_VERSION), run)
+
+    with temporary_steps(spark):
+        in_commit_order(spark, lambda: extract.carry_out(decided), load_journals)
         if landing_folder:
             load.load_new_files(extract.landing, raw, load.raw_table(spark, f"{target}/fx_raw_quarantine"))
         loaded = Batch(payloads.RAW_VERSION, raw.version())
@@ -49,11 +55,14 @@ def run_daily(
         if not wide.has(loaded):
             payloads.upsert_wide(wide, raw.written_since(wide.last_batch(loaded.writer)), loaded, fetched)
         rates = wide.read().select("id", "feed_id", "date_val", "usdmxn", "updated_at")
-        checks.store(checks.source_keys(rates), StoredTable(spark, f"{target}/source_key_checks")).require()
 
         files = raw.written_since(model.last_batch(loaded.writer)).unionByName(fetched)
         changed = files.withColumn("date_val", filename_date("filename"))
-        incremental.merge_changed_weeks(model, rates, changed, build.run_stamp(run_time), loaded)
+        in_commit_order(
+            spark,
+            lambda: checks.store(checks.source_keys(rates), key_checks).require(),
+            lambda: incremental.merge_changed_weeks(model, rates, changed, build.run_stamp(run_time), loaded),
+        )
 
     views.publish_views(spark, target, wide.path, model.path)
     return views.open_view(spark, target, views.FACT_VIEW)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from rateflow.plans.extract.requests import (
     take_in_requests,
     with_verdict,
 )
-from rateflow.session import side_by_side
+from rateflow.session import in_commit_order, side_by_side
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.folders import FeedFolders
 from rateflow.sources.locations import Location
@@ -174,10 +175,12 @@ class ExtractRun:
 
     def run(self) -> Decisions:
         """Carry out all steps that are still open. If no request is pending, nothing is written."""
-        decisions = self.decide()
-        side_by_side(self.spark, lambda: self.land_files(decisions), lambda: self.report_rejected(decisions))
-        self.update_ledger(decisions)
-        self.update_requests(decisions)
+        return self.carry_out(self.decide())
+
+    def carry_out(self, decisions: Decisions) -> Decisions:
+        """Act on the decisions. All is written at once, but the ledger commits after the files, the verdicts last."""
+        steps = (self.land_files, self.report_rejected, self.update_ledger, self.update_requests)
+        in_commit_order(self.spark, *(partial(step, decisions) for step in steps))
         return decisions
 
     def is_overtaken(self) -> bool:
@@ -204,9 +207,11 @@ class ExtractRun:
         """Write payloads to the landing folder and error texts to their own, where they can replace no payload."""
         if decisions.nothing_pending or self.ledger.has(self.batch):
             return
-        self.landing.write(decisions.payloads())
+        writes = [partial(self.landing.write, decisions.payloads())]
         if self.rules.write_error_files:
-            self.errors.write(decisions.files.where(F.col("outcome") != LANDED).fillna({"content": ""}))
+            failures = decisions.files.where(F.col("outcome") != LANDED).fillna({"content": ""})
+            writes.append(partial(self.errors.write, failures))
+        side_by_side(self.spark, *writes)
 
     def report_rejected(self, decisions: Decisions) -> None:
         """Write the requests that the run can't work on, each with its ``problem``, to the table ``set_aside``."""

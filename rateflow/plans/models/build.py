@@ -46,13 +46,16 @@ def build_models(source: DataFrame, target: str, run_time: datetime, full_refres
     def table(name: str) -> StoredTable:
         return StoredTable(spark, f"{target}/{name}")
 
-    daily_model, weekly_model, source_checks = side_by_side(
+    def checked_weekly_model() -> tuple[DataFrame, DataFrame]:
+        model = build_weekly(staged, target, run_time, full_refresh)
+        return model, checks.store(checks.weekly_keys(model), table("weekly_key_checks")).results
+
+    daily_model, (weekly_model, weekly_findings), source_checks = side_by_side(
         spark,
         lambda: table(DAILY_TABLE).replace(daily.day_over_day(staged)),
-        lambda: build_weekly(staged, target, run_time, full_refresh),
+        checked_weekly_model,
         lambda: checks.store(checks.source_keys(source), table("source_key_checks")),
     )
-    weekly_checks = checks.store(checks.weekly_keys(weekly_model), table("weekly_key_checks"))
     fact = as_session_view(weekly.weekly_fact(weekly_model), FACT_VIEW)
 
     one, failures = F.lit(1), F.col("failures")
@@ -62,7 +65,7 @@ def build_models(source: DataFrame, target: str, run_time: datetime, full_refres
         "weekly_rows": (weekly_model, one),
         "fact_rows": (fact, one),
         "source_failures": (source_checks.results, failures),
-        "weekly_failures": (weekly_checks.results, failures),
+        "weekly_failures": (weekly_findings, failures),
     }
     parts = (rows.select("feed_id", amount.alias(name)) for name, (rows, amount) in tallies.items())
     return (

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Inside ``in_commit_order``: the end of the step before the one that is running.
+_step_before: ContextVar[Future | None] = ContextVar("step before", default=None)
+
 
 def build_session(name: str = "rateflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of a job. Master, sizing and ``spark.checkpoint.dir`` come from ``spark-submit``."""
@@ -71,3 +75,30 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def in_commit_order(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps side by side, but hold the commits of each back until all steps before it have ended well.
+
+    Readers and restarts find the stored tables as if the steps had run one after the other, and after a failure no
+    later step commits anything. A step must not read what an earlier one commits.
+    """
+
+    def in_turn(step: Callable[[], Any], before: Future | None, end: Future) -> Any:
+        _step_before.set(before)
+        try:
+            result = step()
+            wait_for_turn()
+            end.set_result(result)
+        except BaseException as error:
+            end.set_exception(error)
+        return end.result()
+
+    ends = [Future() for _ in steps]
+    return side_by_side(spark, *(partial(in_turn, *turn) for turn in zip(steps, [_step_before.get(), *ends], ends)))
+
+
+def wait_for_turn() -> None:
+    """Inside ``in_commit_order``: wait for the end of all earlier steps, and raise the error of one that failed."""
+    if before := _step_before.get():
+        before.result()

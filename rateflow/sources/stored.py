@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rateflow.functions.columns import ColumnOrName, as_column, or_default
+from rateflow.session import side_by_side, wait_for_turn
 from rateflow.sources.locations import Location
 
 # Stands for the month of rows without a date, and of all rows of a table that is not split.
@@ -171,9 +172,14 @@ class StoredTable:
                 raise ValueError(f"{self.path} is amended by {rest.key}, not by {keys.columns}.")
             stored, wanted = self.read(self.months_for(keys)), keys.distinct()
             old = stored.join(wanted, [stored[name].eqNullSafe(wanted[name]) for name in keys.columns], "left_semi")
-            gone = self._write(old.select(*keys.columns).distinct(), rest.number + 1)
+            rows = scattered.unionByName(change(old), allowMissingColumns=True)
+            written, gone = side_by_side(
+                self.spark,
+                lambda: self._write(rows, rest.number + 1),
+                lambda: self._write(old.select(*keys.columns).distinct(), rest.number + 1),
+            )
             rest = replace(rest, key=keys.columns, replaced=[*rest.replaced, *gone])
-            self._commit(rest, scattered.unionByName(change(old), allowMissingColumns=True), batch)
+            self._publish(rest, rows.schema, written, batch)
 
     def rewrite(
         self, months: Collection[int], change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
@@ -258,12 +264,16 @@ class StoredTable:
         return [(int(part.removeprefix(prefix)), f"{name}/{part}") for part in parts if part.startswith(prefix)]
 
     def _commit(self, base: _Commit, rows: DataFrame, batch: Batch | None) -> None:
+        self._publish(base, rows.schema, self._write(rows, base.number + 1), batch)
+
+    def _publish(self, base: _Commit, schema: StructType, written: list[tuple[int, str]], batch: Batch | None) -> None:
         commit = replace(
             base,
             number=base.number + 1,
-            schema=StructType([own for own in rows.schema if own.name != _VERSION]).toNullable().jsonValue(),
+            schema=StructType([own for own in schema if own.name != _VERSION]).toNullable().jsonValue(),
             monthly_by=self.monthly_by,
-            folders=[*base.folders, *self._write(rows, base.number + 1)],
+            folders=[*base.folders, *written],
             batches={**base.batches, **({batch.writer: batch.id} if batch else {})},
         )
+        wait_for_turn()
         self._commit_file(commit.number).create(json.dumps(asdict(commit)))

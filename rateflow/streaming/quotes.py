@@ -98,10 +98,13 @@ class DailyMoveAlerts(StreamJob):
             days = F.explode(F.array(*(F.date_add("date_val", offset) for offset in offsets)))
             return changed.select(*SERIES, days.alias("date_val")).distinct()
 
-        self.rates.add(rows, batch)
+        _, changed, months = side_by_side(
+            self.spark,
+            lambda: self.rates.add(rows, batch),
+            lambda: materialize(rows.select(*SERIES_DAY).distinct()),
+            lambda: and_month_before(months_of(rows, "date_val", F.date_add("date_val", 1))),
+        )
         # A changed day decides its own alert and the next day's, which takes the days on both sides of it.
-        changed = materialize(rows.select(*SERIES_DAY).distinct())
-        months = and_month_before(months_of(changed, "date_val", F.date_add("date_val", 1)))
         nearby = self.rates.read(months, days_around(-1, 0, 1)).where(F.col("rate") > 0)
         raised = large_daily_moves(nearby).join(days_around(0, 1), list(SERIES_DAY), "left_semi")
         self.alerts.amend(days_around(0, 1), lambda _: raised, batch)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rateflow.plans.models.incremental import MODEL_WEEK, affected_by, shifted
 from rateflow.plans.models.weekly import WEEK, add_up_weeks, compare_weeks, weekly_totals
+from rateflow.session import side_by_side
 from rateflow.sources import schemas
 from rateflow.sources.stored import Batch, and_month_before, months_of, no_rows
 from rateflow.sources.workspace import materialize
@@ -27,8 +28,11 @@ class WeekOverWeek(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         changes = materialize(weekly_totals(rows))
-        self.totals.add(changes, batch)
-        months = and_month_before(months_of(changes, WEEK, F.date_add(WEEK, 7)))
+        _, months = side_by_side(
+            self.spark,
+            lambda: self.totals.add(changes, batch),
+            lambda: and_month_before(months_of(changes, WEEK, F.date_add(WEEK, 7))),
+        )
         weeks = affected_by(compare_weeks(self.totals.read(months, shifted(changes, -1, 0, 1))), changes)
         self.model.amend(shifted(changes, 0, 1).withColumnRenamed(WEEK, MODEL_WEEK), lambda _: weeks, batch)
 

@@ -1,6 +1,7 @@
 """Stored tables, merges into them, and the working space."""
 
 import shutil
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rateflow.operators.merge import DuplicateKeyError, FoldedTable, merge_into
+from rateflow.session import in_commit_order
 from rateflow.sources import schemas, stored
 from rateflow.sources.catalog import Catalog
 from rateflow.sources.stored import Batch, StoredTable, and_month_before
@@ -142,3 +144,32 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_later_step_writes_at_once_but_commits_in_its_turn(spark, target):
+    later = StoredTable(spark, target)
+
+    def look_once_it_has_written():
+        deadline = time.monotonic() + 120
+        while not any(Path(target).glob("data/*/_SUCCESS")):
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+        time.sleep(0.5)
+        return StoredTable(spark, target).exists()
+
+    was_visible, rows = in_commit_order(spark, look_once_it_has_written, lambda: later.replace(spark.range(3)))
+    assert not was_visible and rows.count() == 3
+
+
+def test_no_step_after_a_failed_one_commits(spark, target):
+    before, after, nested = (StoredTable(spark, f"{target}/{name}") for name in ("before", "after", "nested"))
+    with pytest.raises(ZeroDivisionError):
+        in_commit_order(
+            spark,
+            lambda: before.replace(spark.range(3)),
+            lambda: 1 / 0,
+            lambda: None,
+            lambda: after.replace(spark.range(3)),
+            lambda: in_commit_order(spark, lambda: nested.replace(spark.range(3))),
+        )
+    assert (before.exists(), after.exists(), nested.exists()) == (True, False, False)
