@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import ColumnOrName, as_column, or_default
-from rateflow.operators.skew import slot_count, split_hot
+from rateflow.operators.skew import gather, group_sizes, slot_count, split_hot
 from rateflow.sources.workspace import materialize
 
 _BLOCK = "_block"
@@ -58,12 +58,15 @@ class OrderedGroups:
         ``condense`` is an aggregation within the groups to apply first, such as ``DataFrame.distinct``. For
         ordinary groups it shares the shuffle of the windows.
         """
-        ordinary, hot = split_hot(rows, keys)
+        sizes = group_sizes(rows, keys)
+        ordinary, hot = split_hot(rows, keys, sizes)
         if hot is not None:
-            blocks = condense(hot).repartitionByRange(slot_count(rows.sparkSession), *keys, *order)
+            hot_size = sum(sizes.hot.values())
+            blocks = condense(hot).repartitionByRange(slot_count(rows.sparkSession, hot_size), *keys, *order)
             # Range bounds come from a sample. Writing the blocks keeps them the same if a task is retried.
             hot = materialize(blocks.withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(keys, order, condense(ordinary.repartition(*keys)), hot)
+            hot = gather(hot, [*keys, _BLOCK], hot_size)
+        return cls(keys, order, condense(gather(ordinary, keys, sizes.total)), hot)
 
     def previous(self, name: str, *columns: str) -> OrderedGroups:
         """A struct of columns of the row before; null in a group's first row."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from rateflow.sources.workspace import materialize
 # The session setting for the size below which no group counts as hot, and its default.
 MIN_HOT_ROWS_SETTING = "spark.rateflow.minHotGroupRows"
 MIN_HOT_ROWS = 100_000
+# The session setting for about how many rows a task gets where whole groups are gathered, and its default.
+TASK_ROWS_SETTING = "spark.rateflow.rowsPerTask"
+TASK_ROWS = 400_000
 
 # Groups reach their tasks by hash, which evens out only if each task gets several of the largest.
 _SLOTS_PER_TASK = 4
@@ -21,32 +25,63 @@ _SAMPLED_ROWS = 100
 _MORE_PARTITIONS_THAN_ANY_STAGE = 10_000_000
 
 
-def slot_count(spark: SparkSession) -> int:
-    """Into how many equal parts a table has to be cut to load all tasks of a shuffle evenly."""
-    return _SLOTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+class GroupSizes(NamedTuple):
+    """Estimated numbers of rows: of a whole table, and of each hot group by the hash of its keys."""
 
+    total: float
+    hot: dict[int, float]
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups and those of hot ones, or ``None`` if no group is hot.
+
+def slot_count(spark: SparkSession, size: float = 0) -> int:
+    """Into how many equal parts a table of ``size`` rows has to be cut to load all tasks of a shuffle evenly."""
+    return _SLOTS_PER_TASK * max(_shuffle_partitions(spark), _tasks_for(spark, size))
+
+
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Estimate from a sample how large the table and its hot groups are.
 
     A group is hot if it is larger than one of the ``slot_count`` equal parts of the table. Fewer groups than
-    there are parts can be that large, which bounds what is collected here. The sizes are estimates, and they
-    only choose the route: every row is in exactly one of the two results, together with its whole group.
+    there are parts can be that large, which bounds what is collected here to a few numbers per task.
     """
     spark = rows.sparkSession
-    min_rows, slots = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))), slot_count(spark)
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     fraction = _SAMPLED_ROWS / max(min_rows, _SAMPLED_ROWS)
-    group = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).select(group.alias("group")).rollup("group").count()
-    largest = dict(sizes.orderBy(F.desc("count")).take(slots + 1))
-    threshold = max(largest.pop(None, 0) / slots, min_rows * fraction)
-    hot_groups = [key for key, size in largest.items() if size > threshold]
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("group"))
+    sizes = sample.rollup("group").agg((F.count("*") / fraction).alias("size")).orderBy(F.desc("size"))
+    largest = dict(sizes.take(slot_count(spark) + 1))
+    total = largest.get(None, 0)
+    slots = slot_count(spark, total)
+    threshold = max(total / slots, min_rows)
+    if slots > slot_count(spark) and min(largest.values()) > threshold:
+        largest = dict(sizes.take(slots + 1))
+    return GroupSizes(total, {key: size for key, size in largest.items() if key is not None and size > threshold})
+
+
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], sizes: GroupSizes | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups and those of hot ones, or ``None`` if no group is hot.
+
+    The ``sizes`` are estimated here unless they are given. They only choose the route: every row is in exactly one
+    of the two results, together with its whole group.
+    """
+    hot_groups = list((sizes or group_sizes(rows, keys)).hot)
     if not hot_groups:
         return rows, None
-    is_hot = group.isin(hot_groups)
+    is_hot = F.xxhash64(*keys).isin(hot_groups)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def gather(rows: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+    """Shuffle about ``size`` rows so that each group lies in one task. More rows take more tasks, not larger ones."""
+    spark = rows.sparkSession
+    tasks = _tasks_for(spark, size)
+    if tasks <= min(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    # Unless their number is stated, Spark joins partitions by compressed size, a fraction of what a sort holds.
+    return rows.repartition(tasks, *keys)
+
+
 def aggregate_in_groups(
     rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -54,8 +89,9 @@ def aggregate_in_groups(
 
     Hot groups aren't gathered. They go through the chain as they are, reduced before each of its shuffles.
     """
-    ordinary, hot = split_hot(rows, keys)
-    result = aggregate(ordinary.repartition(*keys))
+    sizes = group_sizes(rows, keys)
+    ordinary, hot = split_hot(rows, keys, sizes)
+    result = aggregate(gather(ordinary, keys, sizes.total))
     return result if hot is None else result.unionByName(aggregate(hot))
 
 
@@ -90,6 +126,14 @@ def join_repeats(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return dealt.join(copied.hint("merge"), [*keys, "_share"]).drop("_share")
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _tasks_for(spark: SparkSession, size: float) -> int:
+    return math.ceil(size / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+
+
 def _forget_partitioning(rows: DataFrame) -> DataFrame:
     # Asked for more partitions than there are, coalesce moves no row; it only hides how they are spread.
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_STAGE)

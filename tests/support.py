@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,6 +97,17 @@ def log_of(series: Mapping[str, Sequence[object]], first_day: str = "2024-01-01"
     return [(feed_id * 1_000_000 + number, *statement) for number, statement in enumerate(statements)]
 
 
+def falling_log(spark: SparkSession, size: int) -> DataFrame:
+    """A change log in which each feed states one rate on ten consecutive days, the latest day first."""
+    statements = enumerate(product(range(size // 10), reversed(days_from("2024-01-01", 10))))
+    return frame(spark, schemas.HISTORY, [(number, feed, "USDMXN", day, 17, day) for number, (feed, day) in statements])
+
+
+def task_sizes(rows: DataFrame) -> list[int]:
+    """How many of the rows each task of the last step gives."""
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def _plain(value: object) -> object:
     if isinstance(value, list):
         return [_plain(item) for item in value]

@@ -1,9 +1,13 @@
 """The change log: current rates, versions and late rows."""
 
+import pytest
+
+from rateflow.operators.skew import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from rateflow.plans.history import current, queries, revisions, sql
+from rateflow.session import changed_settings
 from rateflow.sources import schemas
 from rateflow.sources.catalog import Catalog
-from tests.support import assert_same, frame, rows_of, run_sql, stopped_before_commit
+from tests.support import assert_same, falling_log, frame, rows_of, run_sql, stopped_before_commit, task_sizes
 
 
 def one_day(spark, statements):
@@ -34,3 +38,11 @@ def test_a_row_at_the_high_water_mark_is_not_missed(spark):
     log = one_day(spark, [(1, 5, "2024-01-03"), (2, 5, "2024-01-03"), (3, 5, "2024-01-02"), (3, 5, "2024-01-02")])
     missed = revisions.missed_by_high_water_mark(log)
     assert rows_of(missed, "quote_id watermark seconds_late") == [(3, "2024-01-03", 86_400)]
+
+
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_missed_rows_of_a_longer_log_take_more_tasks_and_not_larger_ones(spark, size):
+    with changed_settings(spark, {TASK_ROWS_SETTING: 1000, MIN_HOT_ROWS_SETTING: 100}):
+        sizes = task_sizes(revisions.missed_by_high_water_mark(falling_log(spark, size)))
+    assert sum(sizes) == size * 9 // 10
+    assert max(sizes) < 1500

@@ -12,9 +12,9 @@ from rateflow.operators.components import connected_components
 from rateflow.operators.correlation import pairwise_correlation
 from rateflow.operators.keyed import greatest_in_groups, with_new_ids
 from rateflow.operators.ordered import OrderedGroups
-from rateflow.operators.skew import MIN_HOT_ROWS_SETTING, lookup, split_hot
+from rateflow.operators.skew import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING, lookup, split_hot
 from rateflow.session import changed_settings, side_by_side
-from tests.support import days_from, frame, rows_of
+from tests.support import days_from, frame, rows_of, task_sizes
 
 GROUP_KEYS = ["hot"] * 300 + [None] * 201 + ["a", "b", "b", "c", "c", "c"]
 
@@ -32,6 +32,16 @@ def test_hot_groups_are_split_off_whole(spark):
     assert split_hot(ordinary, ["key"])[1] is None
 
 
+def test_groups_too_large_for_a_task_are_cut_however_many_there_are(spark):
+    rows = spark.range(24_000).withColumn("key", F.col("id") % 24)
+    with changed_settings(spark, {TASK_ROWS_SETTING: 2000, MIN_HOT_ROWS_SETTING: 100}):
+        groups = OrderedGroups.of(rows, ["key"], ["id"]).greatest_before("before", "id")
+        assert groups.ordinary.isEmpty()
+        sizes = task_sizes(groups.rows().where("before = id - 24"))
+    assert sum(sizes) == 24_000 - 24
+    assert len(sizes) > 8
+
+
 def test_a_hot_group_is_reduced_to_the_same_winners(spark):
     rows = skewed(spark)
     found = greatest_in_groups(rows, ["key"], "day", ["id"]).select("key", "day", "id")
