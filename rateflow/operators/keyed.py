@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import differs
-from rateflow.operators.skew import split_hot
+from rateflow.operators.skew import gather, group_sizes, split_hot
 from rateflow.session import side_by_side
 from rateflow.sources.workspace import materialize
 
@@ -33,8 +33,10 @@ def greatest_in_groups(rows: DataFrame, group: Sequence[str], key: str, order: S
     Windows and aggregations over the groups then need no further shuffle. A hot group is reduced to one row
     per key before it is gathered, so the key must come from a bounded set, such as the days of the calendar.
     """
-    ordinary, hot = split_hot(rows, group)
+    sizes = group_sizes(rows, group)
+    ordinary, hot = split_hot(rows, group, sizes)
     candidates = ordinary if hot is None else ordinary.unionByName(greatest_per_key(hot, [*group, key], order))
+    candidates = gather(candidates, group, sizes.total)
     next_key = F.lead(key).over(Window.partitionBy(*group).orderBy(key, *order))
     return candidates.withColumn("_next_key", next_key).where(differs("_next_key", key)).drop("_next_key")
 

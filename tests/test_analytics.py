@@ -8,8 +8,11 @@ from random import Random
 import pytest
 
 from rateflow.functions.sql import whole_seconds
-from rateflow.plans.analytics import queries, sql
-from tests.support import log_of, rows_of, run_sql
+from rateflow.operators.skew import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
+from rateflow.plans.analytics import anomalies, queries, sql
+from rateflow.plans.history.current import good_days
+from rateflow.session import changed_settings
+from tests.support import falling_log, log_of, rows_of, run_sql, task_sizes
 
 
 def assert_within_ranks(estimates, shares, values, slack):
@@ -111,3 +114,11 @@ def test_lasting_changes_are_found_and_passing_ones_are_not(spark, tables):
     for row in found:
         slack = 5 if row.kind.startswith("volatility") else 0
         assert abs((row.change_date - date(2024, 1, 1)).days - change_day) <= slack
+
+
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_frozen_runs_of_more_series_take_more_tasks_and_not_larger_ones(spark, size):
+    with changed_settings(spark, {TASK_ROWS_SETTING: 1000, MIN_HOT_ROWS_SETTING: 100}):
+        sizes = task_sizes(anomalies.frozen_runs(good_days(falling_log(spark, size))).where("usual AND run_days = 10"))
+    assert sum(sizes) == size // 10
+    assert max(sizes) < 150
