@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.operators.keyed import greatest_per_key
 from rateflow.operators.merge import not_yet_in
+from rateflow.operators.skew import gather
 from rateflow.plans.analytics.anomalies import large_daily_moves
 from rateflow.plans.history.current import SERIES, SERIES_DAY, STATEMENT_ORDER, current_rates_table
 from rateflow.plans.models.staging import with_known
 from rateflow.session import side_by_side
 from rateflow.sources import schemas
 from rateflow.sources.catalog import Catalog
-from rateflow.sources.stored import Batch, and_month_before, months_of, no_rows
+from rateflow.sources.stored import Batch, and_month_before, month_number, months_of, no_rows
 from rateflow.sources.workspace import materialize
 from rateflow.streaming.runner import StreamJob
 
+# The spans of at most this many series take a few megabytes. Sent to every task, they spare the others a shuffle.
+_MAX_BROADCAST_SERIES = 100_000
+
 
 class QuoteIntake(StreamJob):
     """Drops redelivered rows, however late they come, and diverts unusable ones to a quarantine table."""
@@ -94,20 +100,39 @@ class DailyMoveAlerts(StreamJob):
         self.alerts = self.table("alerts", large_daily_moves(no_rows(spark, schemas.HISTORY)), "date_val")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        def days_around(*offsets: int) -> DataFrame:
-            days = F.explode(F.array(*(F.date_add("date_val", offset) for offset in offsets)))
-            return changed.select(*SERIES, days.alias("date_val")).distinct()
-
-        _, changed, months = side_by_side(
+        def near_changes(stored: DataFrame, *days: Column) -> DataFrame:
+            """The rows with one of the days in a changed month and in the span of their series, gathered by series."""
+            near = stored.where(reduce(or_, (month_number(one).isin(months) for one in days)))
+            size = near.count()
+            if are_few:
+                near = gather(near.join(F.broadcast(spans), list(SERIES)), SERIES, size)
+            else:
+                near = gather(near, SERIES, size).join(gather(spans, SERIES, size).hint("shuffle_hash"), list(SERIES))
+            in_span = (one.between(F.col("first_due"), F.col("last_due")) for one in days)
+            return near.where(reduce(or_, in_span)).select(*stored.columns)
+
+        # A changed day decides its own alert and the next day's. One span per series covers all those days.
+        day, next_day = F.col("date_val"), F.date_add("date_val", 1)
+        reach = rows.groupBy(*SERIES).agg(F.min(day).alias("first_due"), F.max(next_day).alias("last_due"))
+        _, spans, months = side_by_side(
             self.spark,
             lambda: self.rates.add(rows, batch),
-            lambda: materialize(rows.select(*SERIES_DAY).distinct()),
-            lambda: and_month_before(months_of(rows, "date_val", F.date_add("date_val", 1))),
+            lambda: materialize(reach, self.spark),
+            lambda: months_of(rows, day, next_day),
         )
-        # A changed day decides its own alert and the next day's, which takes the days on both sides of it.
-        nearby = self.rates.read(months, days_around(-1, 0, 1)).where(F.col("rate") > 0)
-        raised = large_daily_moves(nearby).join(days_around(0, 1), list(SERIES_DAY), "left_semi")
-        self.alerts.amend(days_around(0, 1), lambda _: raised, batch)
+        are_few = spans.count() <= _MAX_BROADCAST_SERIES
+        # Each alert also takes the day before it. A stored part has one row per day, so no series is hot here.
+        nearby = self.rates.combine(near_changes(self.rates.parts.read(and_month_before(months)), day, next_day))
+        raised = large_daily_moves(nearby.where(F.col("rate") > 0))
+        changes = materialize(self._differences(near_changes(self.alerts.read(months), day), raised))
+        self.alerts.amend(changes.select(*SERIES_DAY), lambda _: changes.where("is_new").drop("is_new"), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+    @staticmethod
+    def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+        """The alerts that only one side has, with ``is_new`` telling which."""
+        both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        sides = both.groupBy(*new.columns).agg(F.max("is_new").alias("is_new"), F.count("*").alias("sides"))
+        return sides.where("sides = 1").drop("sides")

@@ -10,7 +10,7 @@ import pytest
 from rateflow.sources import schemas
 from rateflow.sources.folders import FeedFolders
 from rateflow.sources.stored import StoredTable
-from rateflow.streaming import queries, sql
+from rateflow.streaming import queries, quotes, sql
 from rateflow.streaming.completion import RequestCompletion
 from rateflow.streaming.landing import LandingLoad
 from rateflow.streaming.quotes import DailyMoveAlerts, LatestRates
@@ -22,6 +22,7 @@ from tests.support import (
     assert_same,
     files_in,
     frame,
+    log_of,
     payload,
     put_file,
     rows_of,
@@ -78,6 +79,24 @@ def test_a_correction_amends_and_withdraws_alerts_across_the_end_of_a_month(deli
     assert state(4, "2024-12-31", None) == []
 
 
+@pytest.mark.parametrize("broadcast_series", [0, 100], ids=["many series", "few series"])
+def test_a_batch_writes_only_the_alerts_that_it_changes(spark, deliver, target, monkeypatch, broadcast_series):
+    monkeypatch.setattr(quotes, "_MAX_BROADCAST_SERIES", broadcast_series)
+    log = log_of({"USDMXN": [100, 110] * 60, "USDEUR": [1, 2] * 60})
+    columns = "pair date_val prc_change"
+    expected = {(pair, day): move for pair, day, move in rows_of(deliver(DailyMoveAlerts, rate_history=log), columns)}
+    assert len(expected) == 2 * 119
+
+    # No row touches March, which lies between the two corrections.
+    corrected = [(1, 1, "USDMXN", "2024-01-31", 55, "2024-06-01"), (2, 1, "USDMXN", "2024-04-01", None, "2024-06-01")]
+    alerts = deliver(DailyMoveAlerts, rate_history=corrected + log[-20:])
+    amended = {("USDMXN", "2024-01-31"): -50, ("USDMXN", "2024-02-01"): 100}
+    del expected["USDMXN", "2024-04-01"], expected["USDMXN", "2024-04-02"]
+    assert rows_of(alerts, columns) == [(*key, move) for key, move in (expected | amended).items()]
+    written = DailyMoveAlerts(spark, target).alerts.written_since(1)
+    assert rows_of(written, columns) == [(*key, move) for key, move in amended.items()]
+
+
 def test_a_late_week_joins_the_weeks_around_it(deliver):
     columns = "feed_id date_val usdmxn"
     assert deliver(WeekOverWeek, columns, cv_exchange_rates=[(1, "2024-01-22", 1), (1, "2024-02-05", 3)]).isEmpty()
