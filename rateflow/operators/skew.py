@@ -23,6 +23,8 @@ _SLOTS_PER_TASK = 4
 # Sizes are estimated from a sample in which the smallest hot group has about this many rows.
 _SAMPLED_ROWS = 100
 _MORE_PARTITIONS_THAN_ANY_STAGE = 10_000_000
+# About what Parquet leaves of a single column of distinct ids. Whole rows take more, so their number is overestimated.
+_LEAST_ROW_BYTES = 4
 
 
 class GroupSizes(NamedTuple):
@@ -37,6 +39,16 @@ def slot_count(spark: SparkSession, size: float = 0) -> int:
     return _SLOTS_PER_TASK * max(_shuffle_partitions(spark), _tasks_for(spark, size))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of the rows, going by the files behind them. No row is read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def estimated_rows(stored: DataFrame) -> float:
+    """A generous guess at the number of rows in a Parquet table, for ``gather``. No row is read."""
+    return estimated_bytes(stored) / _LEAST_ROW_BYTES
+
+
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Estimate from a sample how large the table and its hot groups are.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rateflow.operators.keyed import greatest_per_key
 from rateflow.operators.merge import not_yet_in
-from rateflow.operators.skew import gather
+from rateflow.operators.skew import estimated_rows, gather
 from rateflow.plans.analytics.anomalies import large_daily_moves
 from rateflow.plans.history.current import SERIES, SERIES_DAY, STATEMENT_ORDER, current_rates_table
 from rateflow.plans.models.staging import with_known
@@ -24,6 +24,7 @@ from rateflow.streaming.runner import StreamJob
 
 # The spans of at most this many series take a few megabytes. Sent to every task, they spare the others a shuffle.
 _MAX_BROADCAST_SERIES = 100_000
+_SPAN = ("first_due", "last_due")
 
 
 class QuoteIntake(StreamJob):
@@ -100,36 +101,60 @@ class DailyMoveAlerts(StreamJob):
         self.alerts = self.table("alerts", large_daily_moves(no_rows(spark, schemas.HISTORY)), "date_val")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        def near_changes(stored: DataFrame, *days: Column) -> DataFrame:
-            """The rows with one of the days in a changed month and in the span of their series, gathered by series."""
-            near = stored.where(reduce(or_, (month_number(one).isin(months) for one in days)))
-            size = near.count()
+        def near_changes(stored: DataFrame, days_before: int = 0) -> DataFrame:
+            """The rows in, or so many days before, a stretch and the span of their series, gathered by series."""
+            near, size = stored.where(self._in_stretches(stretches, days_before)), estimated_rows(stored)
             if are_few:
                 near = gather(near.join(F.broadcast(spans), list(SERIES)), SERIES, size)
             else:
                 near = gather(near, SERIES, size).join(gather(spans, SERIES, size).hint("shuffle_hash"), list(SERIES))
-            in_span = (one.between(F.col("first_due"), F.col("last_due")) for one in days)
-            return near.where(reduce(or_, in_span)).select(*stored.columns)
+            in_span = day.between(F.date_sub("first_due", days_before), F.col("last_due"))
+            return near.where(in_span).select(*stored.columns)
 
-        # A changed day decides its own alert and the next day's. One span per series covers all those days.
+        # A changed day decides its own alert and the next day's. One span per series covers all those days, and so
+        # does one span per month. A single pass over the batch gives both.
         day, next_day = F.col("date_val"), F.date_add("date_val", 1)
-        reach = rows.groupBy(*SERIES).agg(F.min(day).alias("first_due"), F.max(next_day).alias("last_due"))
-        _, spans, months = side_by_side(
-            self.spark,
-            lambda: self.rates.add(rows, batch),
-            lambda: materialize(reach, self.spark),
-            lambda: months_of(rows, day, next_day),
-        )
+        groups = rows.withColumn("month", month_number(day)).groupingSets([SERIES, ["month"]], *SERIES, "month")
+        reach = groups.agg(F.min(day).alias("first_due"), F.max(next_day).alias("last_due"))
+        _, reach = side_by_side(self.spark, lambda: self.rates.add(rows, batch), lambda: materialize(reach, self.spark))
+        spans, month_spans = self._spans_by(reach, *SERIES), self._spans_by(reach, "month")
+        months, stretches = months_of(month_spans, *_SPAN), self._stretches(month_spans)
         are_few = spans.count() <= _MAX_BROADCAST_SERIES
         # Each alert also takes the day before it. A stored part has one row per day, so no series is hot here.
-        nearby = self.rates.combine(near_changes(self.rates.parts.read(and_month_before(months)), day, next_day))
+        nearby = self.rates.combine(near_changes(self.rates.parts.read(and_month_before(months)), days_before=1))
         raised = large_daily_moves(nearby.where(F.col("rate") > 0))
-        changes = materialize(self._differences(near_changes(self.alerts.read(months), day), raised))
-        self.alerts.amend(changes.select(*SERIES_DAY), lambda _: changes.where("is_new").drop("is_new"), batch)
+        changes = materialize(self._differences(near_changes(self.alerts.read(months)), raised))
+        outdated = changes.where("NOT is_new").select(*SERIES_DAY)
+        self.alerts.amend(outdated, lambda _: changes.where("is_new").drop("is_new"), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    @staticmethod
+    def _spans_by(reach: DataFrame, *keys: str) -> DataFrame:
+        """The spans of one of the groupings in ``reach``."""
+        columns = [*keys, *_SPAN]
+        return reach.select(columns).where(reduce(and_, map(F.isnotnull, columns)))
+
+    @staticmethod
+    def _stretches(month_spans: DataFrame) -> list[tuple[int, int]]:
+        """The first and last day number of each run of spans. The calendar bounds what is collected.
+
+        A single day between two spans is taken in: it and the day before it are read anyway, so it gets judged.
+        """
+        stretches = []
+        for first, last in sorted(month_spans.select(*map(F.unix_date, _SPAN)).collect()):
+            if stretches and first - stretches[-1][1] <= 2:
+                first, _ = stretches.pop()
+            stretches.append((first, last))
+        return stretches
+
+    @staticmethod
+    def _in_stretches(stretches: list[tuple[int, int]], days_before: int) -> Column:
+        """Plain ranges of dates, by which a scan skips the other days of files that are sorted by date."""
+        between = "date_val BETWEEN date_from_unix_date({}) AND date_from_unix_date({})"
+        return F.expr(" OR ".join(between.format(first - days_before, last) for first, last in stretches) or "false")
+
     @staticmethod
     def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
         """The alerts that only one side has, with ``is_new`` telling which."""

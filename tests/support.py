@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -12,6 +13,7 @@ from decimal import Decimal
 from functools import cache
 from itertools import product
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -108,6 +110,29 @@ def task_sizes(rows: DataFrame) -> list[int]:
     return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+@contextmanager
+def counted_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: how many rows its tasks have ``read`` from files and ``shuffled``."""
+    context, jvm, rows = spark._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield rows
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_text().splitlines()):
+            if task := event.get("Task Metrics"):
+                rows["read"] += task["Input Metrics"]["Records Read"]
+                rows["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def _plain(value: object) -> object:
     if isinstance(value, list):
         return [_plain(item) for item in value]

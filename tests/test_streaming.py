@@ -20,6 +20,7 @@ from rateflow.streaming.weekly import WeekOverWeek
 from tests.support import (
     arrow_table,
     assert_same,
+    counted_rows,
     files_in,
     frame,
     log_of,
@@ -97,6 +98,51 @@ def test_a_batch_writes_only_the_alerts_that_it_changes(spark, deliver, target,
     assert rows_of(written, columns) == [(*key, move) for key, move in amended.items()]
 
 
+@pytest.mark.parametrize("broadcast_series", [0, 100], ids=["many series", "few series"])
+def test_alerts_take_two_passes_over_a_batch_and_one_over_the_stored_rates(
+    spark, deliver, monkeypatch, broadcast_series
+):
+    monkeypatch.setattr(quotes, "_MAX_BROADCAST_SERIES", broadcast_series)
+    series = {f"USD{number:03}": [100] * 59 + [110] for number in range(20)}
+    earlier, batch = log_of(series, feed_id=1), log_of(series, feed_id=2)
+    deliver(DailyMoveAlerts, rate_history=earlier)
+    with counted_rows(spark) as rows:
+        alerts = deliver(DailyMoveAlerts, rate_history=batch)
+    assert alerts.count() == 2 * len(series)
+    spans_and_alerts = 15 * len(series)
+    assert len(batch) < rows["read"] <= 2 * len(batch) + len(earlier + batch) + spans_and_alerts
+
+
+@pytest.mark.parametrize("broadcast_series", [0, 100], ids=["many series", "few series"])
+def test_repeats_empty_batches_and_rows_without_a_key_change_no_alert(deliver, monkeypatch, broadcast_series):
+    monkeypatch.setattr(quotes, "_MAX_BROADCAST_SERIES", broadcast_series)
+    log = log_of({"USDMXN": [100, 110], None: [1, 2]}, first_day="2024-01-31")
+    keyless = [
+        (1, None, "USDMXN", "2024-01-31", 1, "2024-03-01"),
+        (2, None, "USDMXN", "2024-02-01", 2, "2024-03-01"),
+        (3, 1, "USDMXN", None, 3, "2024-03-01"),
+    ]
+    for batch in (log + log + keyless, [], keyless):
+        alerts = deliver(DailyMoveAlerts, rate_history=batch)
+        assert rows_of(alerts) == [(1, "USDMXN", "2024-02-01", 100, 110, 10)]
+
+
+def test_an_alert_between_two_corrected_days_stays_as_it_is(deliver):
+    log = log_of({"USDMXN": [100, 110] * 20}, first_day="2024-01-28")
+    expected = rows_of(deliver(DailyMoveAlerts, rate_history=log))
+    again = [row for row in log if row[3] in ("2024-01-30", "2024-02-02", "2024-02-27", "2024-03-02")]
+    assert rows_of(deliver(DailyMoveAlerts, rate_history=again)) == expected
+
+
+def test_a_correction_reads_only_the_stored_days_around_it(spark, deliver):
+    january = log_of({f"USD{number:03}": [100] * 31 for number in range(20)})
+    deliver(DailyMoveAlerts, rate_history=january + [(1, 1, "USD000", "2024-02-10", 100, "2024-02-10")])
+    with counted_rows(spark) as rows:
+        alerts = deliver(DailyMoveAlerts, rate_history=[(2, 1, "USD000", "2024-02-11", 110, "2024-02-11")])
+    assert rows_of(alerts, "date_val prc_change") == [("2024-02-11", 10)]
+    assert 0 < rows["read"] < len(january) / 10
+
+
 def test_a_late_week_joins_the_weeks_around_it(deliver):
     columns = "feed_id date_val usdmxn"
     assert deliver(WeekOverWeek, columns, cv_exchange_rates=[(1, "2024-01-22", 1), (1, "2024-02-05", 3)]).isEmpty()
