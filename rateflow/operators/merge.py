stream_quote_intake: stop rereading a batch for its keys and its refused rows

Symptom: The intake read 30.1 million rows for a log of 5.1 million.
Evidence: Each later batch was scanned once more for its keys alone, to narrow down stored keys that were shuffled anyway; that join held the most memory. The quarantine write scanned all 5.1 million new rows to keep about one in a hundred.
Fix: A batch too large to broadcast meets the stored keys on the shuffle that already drops its copies; small batches keep their plan. Accepted and refused rows are staged in separate files, so each write reads only its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 971 -> 928 s, shuffle 3.43 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.67 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 841 -> 403 MB; at 6 GB of input CPU 4222 -> 3883 s, shuffle 20.83 -> 19.80 GB, spill 2.36 -> 0.00 GB, read 25.08 -> 16.63 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1813 -> 738 MB; with hot keys, at 1 GB of input CPU 948 -> 856 s, shuffle 3.32 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 487 -> 369 MB.

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rateflow.operators.skew import fits_broadcast
 from rateflow.session import in_commit_order
 from rateflow.sources.stored import Batch, StoredTable
 from rateflow.sources.workspace import materialize, temporary_steps
@@ -80,11 +81,14 @@ class FoldedTable:
         return self.combine(parts if keys is None else parts.join(keys, keys.columns, "left_semi"))
 
 
-def not_yet_in(rows: DataFrame, tables: Sequence[StoredTable], keys: Sequence[str]) -> DataFrame:
+def not_yet_in(
+    rows: DataFrame, tables: Sequence[StoredTable], keys: Sequence[str], stored_once: bool = False
+) -> DataFrame:
     """One row for each key that none of the tables has. The first key column must be a number.
 
     Only keys are read, of the months of ``rows`` and within their range of that number, and none of them is shuffled
     if the rows are few. Rows with the same key must be copies, and the tables must be split by the same column.
+    ``stored_once`` says that the tables repeat no key, so that none is hot. That spares many rows one pass.
     """
     keys = list(keys)
     if any(table.exists() for table in tables):
@@ -92,7 +96,11 @@ def not_yet_in(rows: DataFrame, tables: Sequence[StoredTable], keys: Sequence[st
         months, least, greatest = rows.agg(F.collect_set(month), F.min(keys[0]), F.max(keys[0])).first()
         stored = union_all(table.read(months).select(*keys) for table in tables)
         in_range = stored.where(F.col(keys[0]).between(F.lit(least), F.lit(greatest)))
-        seen = in_range.join(rows.select(*keys).distinct(), keys, "left_semi")
+        arrived = rows.select(*keys).distinct()
+        if stored_once and not fits_broadcast(arrived):
+            # The stored keys are shuffled either way, so they meet the rows on the shuffle that drops the copies.
+            return rows.dropDuplicates(keys).join(in_range.hint("merge"), keys, "left_anti")
+        seen = in_range.join(arrived, keys, "left_semi")
     else:
         seen = union_all(table.read().select(*keys) for table in tables)
     return rows.dropDuplicates(keys).join(seen.distinct(), keys, "left_anti")

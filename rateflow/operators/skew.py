@@ -49,6 +49,11 @@ def estimated_rows(stored: DataFrame) -> float:
     return estimated_bytes(stored) / _LEAST_ROW_BYTES
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check would let it broadcast the rows in a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Estimate from a sample how large the table and its hot groups are.
 

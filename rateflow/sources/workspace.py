@@ -11,10 +11,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rateflow.session import changed_settings
 from rateflow.sources.locations import Location
 
 # Inside ``temporary_steps``: the folders that ``materialize`` has made there so far.
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary steps", default=None)
+# A write that may keep more files open than a boolean has values needn't sort its rows by that column.
+_UNSORTED_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": 4}
 
 
 @cache
@@ -43,15 +46,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rateflow/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, split_by: str | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table in the shared folder, and go on from that table.
 
     Besides cutting the lineage this gives the optimizer the true size, so it broadcasts a small result
     and shuffles a large one. The table is read in ``spark``, by default the session of the rows.
+    ``split_by`` names a boolean last column whose values get separate files, so that a filter reads only its side.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    if split_by is None:
+        rows.write.parquet(path)
+    else:
+        with changed_settings(rows.sparkSession, _UNSORTED_SPLIT):
+            rows.write.partitionBy(split_by).parquet(path)
     if (made := _temporary.get()) is not None:
         made.append(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,13 +7,14 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from rateflow.session import changed_settings
 from rateflow.sources import schemas
 from rateflow.sources.folders import FeedFolders
 from rateflow.sources.stored import StoredTable
 from rateflow.streaming import queries, quotes, sql
 from rateflow.streaming.completion import RequestCompletion
 from rateflow.streaming.landing import LandingLoad
-from rateflow.streaming.quotes import DailyMoveAlerts, LatestRates
+from rateflow.streaming.quotes import DailyMoveAlerts, LatestRates, QuoteIntake
 from rateflow.streaming.responses import Outages
 from rateflow.streaming.runner import read_stream
 from rateflow.streaming.weekly import WeekOverWeek
@@ -48,6 +49,23 @@ def deliver(spark, tmp_path, target):
     return run
 
 
+@pytest.fixture
+def take_in(spark, tmp_path, tables, target):
+    """Hands the quote intake one more batch under a limit for broadcasts, and returns the job."""
+    tables.put("currency_pairs", [("USDMXN",)], "pair")
+    arriving = tmp_path / "arriving"
+    arriving.mkdir()
+
+    def run(rows, broadcast_limit):
+        pq.write_table(arrow_table(schemas.HISTORY, rows), arriving / uuid4().hex)
+        job = QuoteIntake.for_catalog(tables.catalog, target)
+        with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            job.catch_up(read_stream(spark, str(arriving), schemas.HISTORY))
+        return job
+
+    return run
+
+
 @pytest.mark.parametrize(
     ("name", "last_table"),
     [
@@ -69,6 +87,38 @@ def test_a_job_stopped_in_its_second_batch_goes_on_to_the_same_result(spark, odd
     assert_same(query(spark, odd, target), run_sql(getattr(sql, name.upper()), odd))
 
 
+def test_the_intake_reads_a_large_batch_twice_and_its_new_rows_once(spark, take_in):
+    log = [(number, 1, "USDMXN", "2024-01-01", number % 4, "2024-01-02") for number in range(1200)]
+    stored, new, batch = log[:400], log[400:], log[200:]
+    take_in(stored, "-1")
+    with counted_rows(spark) as rows:
+        job = take_in(batch, "-1")
+    assert (job.accepted.read().count(), job.quarantine.read().count()) == (900, 300)
+    known_pairs = 1
+    assert len(batch) < rows["read"] <= 2 * len(batch) + len(new) + len(stored) + known_pairs
+
+
+def test_the_intake_shuffles_no_stored_keys_for_a_small_batch(spark, take_in):
+    log = [(number, 1, "USDMXN", "2024-01-01", 17, "2024-01-02") for number in range(1000)]
+    take_in(log, "10m")
+    with counted_rows(spark) as rows:
+        job = take_in([log[0], log[-1]], "10m")
+    assert job.result().count() == len(log)
+    assert 0 < rows["shuffled"] < 20
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"], ids=["large batches", "small batches"])
+def test_the_intake_drops_repeats_and_keeps_one_row_without_an_id_per_batch(take_in, broadcast_limit):
+    stated = [(1, "USDMXN", 17), (2, None, 17), (3, "USDMXN", None), (None, "USDMXN", 0)]
+    log = [(quote_id, 1, pair, "2024-01-01", rate, "2024-01-02") for quote_id, pair, rate in stated]
+    undated = [(4, None, "USDMXN", None, 17, None)]
+    for batch in (log + log + undated, [], undated + log):
+        job = take_in(batch, broadcast_limit)
+    assert rows_of(job.accepted.read(), "quote_id verdict") == [(1, "ok"), (4, "ok")]
+    refused = [(None, "nonpositive_rate"), (None, "nonpositive_rate"), (2, "unknown_pair"), (3, "null_rate")]
+    assert rows_of(job.quarantine.read(), "quote_id verdict") == refused
+
+
 def test_a_correction_amends_and_withdraws_alerts_across_the_end_of_a_month(deliver):
     def state(quote_id, day, rate):
         alerts = deliver(DailyMoveAlerts, rate_history=[(quote_id, 1, "USDMXN", day, rate, "2025-01-05")])
