@@ -66,17 +66,29 @@ class FoldedTable:
     """Aggregates that are stored in ``parts``, one per batch, and that ``combine`` reduces to one row per key.
 
     Adding a batch neither reads nor rewrites what is stored, except to combine a month that lies in many pieces.
+    If every key lies ``within_a_month``, a month in one piece is combined already and is read as it is.
     """
 
     parts: StoredTable
     combine: Callable[[DataFrame], DataFrame]
+    within_a_month: bool = False
 
-    def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Fold rows in. Counts and sums need a ``batch``, which keeps a repeated call from adding them again."""
-        self.parts.rewrite(self.parts.scattered_months(), lambda old: self.combine(union_all([old, rows])), batch)
+    def add(
+        self, rows: DataFrame, batch: Batch | None = None, combine_new: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Fold rows in. Counts and sums need a ``batch``, which keeps a repeated call from adding them again.
+
+        ``combine_new`` is a form of ``combine`` that is sized for these rows. It serves unless stored ones join them.
+        """
+        scattered = self.parts.scattered_months()
+        combine = combine_new if combine_new and not scattered else self.combine
+        self.parts.rewrite(scattered, lambda old: combine(union_all([old, rows])), batch)
 
     def read(self, months: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The aggregates: all, or those of some months and distinct ``keys``."""
+        if self.within_a_month and keys is None:
+            whole, in_pieces = self.parts.read_by_pieces(months)
+            return self.combine(in_pieces).unionByName(whole)
         parts = self.parts.read(months)
         return self.combine(parts if keys is None else parts.join(keys, keys.columns, "left_semi"))
 

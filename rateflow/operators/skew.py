@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ _SLOTS_PER_TASK = 4
 # Sizes are estimated from a sample in which the smallest hot group has about this many rows.
 _SAMPLED_ROWS = 100
 _MORE_PARTITIONS_THAN_ANY_STAGE = 10_000_000
+# A value gets tasks for this many times its rows, which leaves each room for groups that are nearly hot.
+_HEADROOM = 2
 # About what Parquet leaves of a single column of distinct ids. Whole rows take more, so their number is overestimated.
 _LEAST_ROW_BYTES = 4
 
@@ -99,6 +102,20 @@ def gather(rows: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def gather_per_value(rows: DataFrame, by: str, sizes: Mapping[int, int], keys: Sequence[str], task: str) -> DataFrame:
+    """Give each value of ``by`` tasks of its own, more for more rows, and gather its groups in those.
+
+    ``sizes`` has the number of rows of every value. The column ``task`` is added: an aggregation that has it among
+    its keys needs no further shuffle.
+    """
+    counts = [_tasks_for(rows.sparkSession, _HEADROOM * size) for size in sizes.values()]
+    *starts, total = accumulate(counts, initial=0)
+    position = F.array_position(F.lit(list(sizes)), F.col(by)).cast("int")
+    start, count = (F.element_at(F.lit(numbers), position) for numbers in (starts, counts))
+    placed = rows.withColumn(task, start + F.pmod(F.hash(*keys), count))
+    return placed.repartitionById(total, task)
+
+
 def aggregate_in_groups(
     rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.operators.keyed import greatest_in_groups, greatest_per_key
 from rateflow.operators.merge import FoldedTable
+from rateflow.operators.skew import GroupSizes, gather_per_value, group_sizes, split_hot
 from rateflow.sources import schemas
-from rateflow.sources.stored import Batch, StoredTable, no_rows
+from rateflow.sources.stored import MONTH, Batch, StoredTable, month_number, no_rows
 
 SERIES = ("feed_id", "pair")
 SERIES_DAY = (*SERIES, "date_val")
@@ -44,7 +48,18 @@ def good_days(log: DataFrame) -> DataFrame:
 
 def current_rates_table(spark: SparkSession, path: str) -> FoldedTable:
     """A table of current rates to add log rows to. An older or repeated row never replaces a newer one."""
-    return FoldedTable(StoredTable(spark, path, "date_val", no_rows(spark, schemas.HISTORY)), latest_statements)
+    parts = StoredTable(spark, path, "date_val", no_rows(spark, schemas.HISTORY))
+    return FoldedTable(parts, latest_statements, within_a_month=True)
+
+
+def _latest_by_month(log: DataFrame, month_sizes: Mapping[int, int], day_sizes: GroupSizes) -> DataFrame:
+    """``latest_statements`` in tasks of one month each, so that storing them takes no second shuffle."""
+    ordinary, hot = split_hot(_statements(log), SERIES_DAY, day_sizes)
+    candidates = ordinary if hot is None else ordinary.unionByName(latest_statements(hot))
+    dated = candidates.withColumn(MONTH, month_number("date_val"))
+    gathered = gather_per_value(dated, MONTH, month_sizes, SERIES_DAY, task="_task")
+    # With the keys in this order, the aggregation leaves the rows sorted as the table stores them.
+    return greatest_per_key(gathered, [MONTH, "date_val", *SERIES, "_task"], STATEMENT_ORDER).drop("_task")
 
 
 def apply_log(table: FoldedTable, log: DataFrame, batches: int = 3) -> None:
@@ -58,8 +73,13 @@ def apply_log(table: FoldedTable, log: DataFrame, batches: int = 3) -> None:
         applied = table.parts.last_batch(_LOG_WRITER)
         return log if applied is None else log.where(quote_id > applied)
 
-    first, last = unseen().agg(F.min(quote_id), F.max(quote_id)).first()
-    if last is None:
+    waiting = unseen().where(quote_id.isNotNull())
+    summary = waiting.groupBy(month_number("date_val")).agg(F.count("*"), F.min(quote_id), F.max(quote_id)).collect()
+    if not summary:
         return
+    months, counts, least_ids, greatest_ids = zip(*summary)
+    first, last = min(least_ids), max(greatest_ids)
+    month_sizes, day_sizes = dict(zip(months, counts)), group_sizes(waiting, SERIES_DAY)
+    combine = partial(_latest_by_month, month_sizes=month_sizes, day_sizes=day_sizes)
     for cut in sorted({first + (last - first) * number // batches for number in range(1, batches + 1)}):
-        table.add(unseen().where(quote_id <= cut), Batch(_LOG_WRITER, cut))
+        table.add(unseen().where(quote_id <= cut), Batch(_LOG_WRITER, cut), combine)

@@ -28,8 +28,9 @@ from rateflow.sources.locations import Location
 NO_MONTH = 0
 # The most folders over which changes may spread one month.
 MAX_PIECES = 64
+# The column by which a write splits its rows. Rows that bring it along are stored from the tasks in which they lie.
+MONTH = "_month"
 
-_MONTH = "_month"
 # A hidden column with the number of the commit that brought a row.
 _VERSION = "_version"
 
@@ -138,6 +139,14 @@ class StoredTable:
         """The rows as of now, of all months or of at least the given ones. Later writes don't affect them."""
         return self._read(self._latest(), months).drop(_VERSION)
 
+    def read_by_pieces(self, months: Collection[int] | None = None) -> tuple[DataFrame, DataFrame]:
+        """``read`` in two parts of the same version: the months that come from a single write, and all others."""
+        latest = self._latest()
+        pieces = Counter(month for month, _ in latest.folders if months is None or month in months)
+        whole = {month for month, count in pieces.items() if count == 1}
+        others = self._read(latest, pieces.keys() - whole).drop(_VERSION)
+        return self._read(latest, whole).drop(_VERSION) if whole else others.limit(0), others
+
     def written_since(self, version: int | None) -> DataFrame:
         """The rows that were added or changed after a version; without a version, all."""
         if not version:
@@ -254,13 +263,16 @@ class StoredTable:
         if self.monthly_by is None:
             rows.withColumn(_VERSION, stamp).write.parquet(path)
             return [(NO_MONTH, name)]
-        # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-        by_month = rows.withColumns({_VERSION: stamp, _MONTH: self.month()}).hint("rebalance", _MONTH)
-        by_month.sortWithinPartitions(_MONTH, self.monthly_by).write.partitionBy(_MONTH).parquet(path)
+        if MONTH in rows.columns:
+            by_month = rows.withColumn(_VERSION, stamp)
+        else:
+            # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
+            by_month = rows.withColumns({_VERSION: stamp, MONTH: self.month()}).hint("rebalance", MONTH)
+        by_month.sortWithinPartitions(MONTH, self.monthly_by).write.partitionBy(MONTH).parquet(path)
         return self._month_folders(name)
 
     def _month_folders(self, name: str) -> list[tuple[int, str]]:
-        parts, prefix = Location(self.spark, f"{self.path}/data/{name}").names(), f"{_MONTH}="
+        parts, prefix = Location(self.spark, f"{self.path}/data/{name}").names(), f"{MONTH}="
         return [(int(part.removeprefix(prefix)), f"{name}/{part}") for part in parts if part.startswith(prefix)]
 
     def _commit(self, base: _Commit, rows: DataFrame, batch: Batch | None) -> None:
@@ -270,7 +282,7 @@ class StoredTable:
         commit = replace(
             base,
             number=base.number + 1,
-            schema=StructType([own for own in schema if own.name != _VERSION]).toNullable().jsonValue(),
+            schema=StructType([own for own in schema if own.name not in (_VERSION, MONTH)]).toNullable().jsonValue(),
             monthly_by=self.monthly_by,
             folders=[*base.folders, *written],
             batches={**base.batches, **({batch.writer: batch.id} if batch else {})},

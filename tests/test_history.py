@@ -1,13 +1,25 @@
 """The change log: current rates, versions and late rows."""
 
+from pathlib import Path
+
 import pytest
 
 from rateflow.operators.skew import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from rateflow.plans.history import current, queries, revisions, sql
 from rateflow.session import changed_settings
-from rateflow.sources import schemas
+from rateflow.sources import schemas, stored
 from rateflow.sources.catalog import Catalog
-from tests.support import assert_same, falling_log, frame, rows_of, run_sql, stopped_before_commit, task_sizes
+from tests.support import (
+    assert_same,
+    counted_rows,
+    falling_log,
+    frame,
+    log_of,
+    rows_of,
+    run_sql,
+    stopped_before_commit,
+    task_sizes,
+)
 
 
 def one_day(spark, statements):
@@ -25,6 +37,42 @@ def test_a_restart_goes_on_after_the_last_finished_batch_and_old_rows_undo_nothi
     assert_same(table.read(), run_sql(sql.CURRENT_RATES_UPSERT, odd))
 
 
+def test_a_batch_is_shuffled_once_and_only_months_in_pieces_again(spark, tables, target):
+    tables.put("rate_history", log_of({"USDMXN": [17] * 300}))
+    with counted_rows(spark) as rows:
+        assert len(queries.current_rates_upsert(spark, tables.folder, target).collect()) == 300
+    # The batches are cut in April and July.
+    months, days_in_pieces = 10, 30 + 31
+    assert 300 <= rows["shuffled"] <= 300 + days_in_pieces + 2 * months
+    assert len(list(Path(target).rglob("*.parquet"))) == months + 2
+
+
+def test_a_much_restated_day_is_reduced_before_the_shuffle_and_a_large_month_is_spread(spark, tables, target):
+    restated = [(number, 1, "USDEUR", "2024-01-15", number, "2024-02-01") for number in range(2000)]
+    tables.put("rate_history", restated + log_of({"USDMXN": [17] * 31}))
+    with changed_settings(spark, {TASK_ROWS_SETTING: 1000, MIN_HOT_ROWS_SETTING: 100}), counted_rows(spark) as rows:
+        rates = queries.current_rates_upsert(spark, tables.folder, target, batches=1)
+    assert_same(rates, run_sql(sql.CURRENT_RATES_UPSERT, tables.folder))
+    assert rows["shuffled"] < 100
+    assert len(list(Path(target).rglob("*.parquet"))) > 1
+
+
+@pytest.mark.parametrize("max_pieces", [1, 64], ids=["joined up", "in pieces"])
+def test_null_keys_are_merged_and_rows_without_an_id_are_left_out(spark, tables, monkeypatch, max_pieces):
+    monkeypatch.setattr(stored, "MAX_PIECES", max_pieces)
+    assert queries.current_rates_upsert(spark, tables.folder).isEmpty()
+    log = [
+        (1, None, None, None, 1, "2024-01-03"),
+        (2, 1, "USDMXN", "2024-01-01", 2, None),
+        (5, 1, "USDMXN", "2024-02-01", 0, "2024-02-01"),
+        (8, 1, "USDMXN", "2024-01-01", None, "2024-01-02"),
+        (9, None, None, None, 9, "2024-01-02"),
+        (None, 1, "USDMXN", "2024-03-01", 3, "2024-03-01"),
+    ]
+    tables.put("rate_history", log + log)
+    assert rows_of(queries.current_rates_upsert(spark, tables.folder), "quote_id rate") == [(1, 1), (5, 0), (8, None)]
+
+
 def test_only_a_different_value_starts_a_version(spark):
     log = one_day(spark, [(4, 5, "2024-01-02"), (1, 5, "2024-01-03"), (2, 7, "2024-01-04"), (3, None, "2024-01-04")])
     assert rows_of(revisions.versions(log), "version rate valid_from valid_to diff") == [
